@@ -1,0 +1,116 @@
+"""Avro's binary form of longs, doubles and strings, as column expressions.
+
+Built-in functions need no connector package, keep the work in generated JVM code, and turn damaged
+input into nulls without allocating what a corrupt length asks for.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MAX_VARINT_BYTES = 10
+_VARINT_HEX = r"\A(?:[89A-F].)*[0-7]."
+
+# The layout of an IEEE 754 double.
+_FRACTION_BITS = 52
+_MIN_EXPONENT = -1022
+_SPECIAL_EXPONENT = 0x7FF
+_INFINITY_BITS = 0x7FF0000000000000
+_NAN_BITS = 0x7FF8000000000000
+_SIGN_BIT = -(2**63)
+
+
+def _swap_byte_order(hex_digits: Column) -> Column:
+    return F.regexp_replace(hex_digits, "(..)" * 8, "$8$7$6$5$4$3$2$1")
+
+
+def _hex_number(hex_digits: Column, position: int, length: int) -> Column:
+    return F.conv(F.substring(hex_digits, position, length), 16, 10).cast("long")
+
+
+def big_endian_long(value: Column) -> Column:
+    """The eight bytes of a long, highest first."""
+    return F.unhex(F.lpad(F.hex(value), 16, "0"))
+
+
+def encode_long(value: Column, max_bytes: int = _MAX_VARINT_BYTES) -> Column:
+    """The shortest zigzag varint of a long that is known to fit ``max_bytes``."""
+    every_byte = F.unhex(F.lit(bytes(range(256)).hex()))
+    zigzag = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
+    pieces = []
+    for index in range(max_bytes):
+        rest = F.shiftrightunsigned(zigzag, 7 * index)
+        byte = F.when(rest.between(0, 0x7F), rest).otherwise(rest.bitwiseAND(0x7F) + 0x80)
+        length = (rest != 0).cast("int") if index else F.lit(1)
+        pieces.append(F.substring(every_byte, byte.cast("int") + 1, length))
+    return F.concat(*pieces)
+
+
+def encode_string(text: Column) -> Column:
+    """The UTF-8 length, then the bytes."""
+    return F.concat(encode_long(F.octet_length(text).cast("long"), 5), text.cast("binary"))
+
+
+def encode_double(value: Column) -> Column:
+    """The eight IEEE 754 bytes, lowest first. Every NaN becomes the standard quiet one."""
+    size = F.abs(value)
+    # The logarithm is inexact, so aim at the exponent or the one below it. In the second case the
+    # significand has one bit too many, and the smaller of the two terms moves it into the exponent.
+    exponent = F.greatest(F.floor(F.log2(size) - 0.5), F.lit(_MIN_EXPONENT))
+    significand = (size / F.pow(2.0, exponent - _FRACTION_BITS)).cast("long")
+    finite = F.shiftleft(exponent - _MIN_EXPONENT, _FRACTION_BITS) + F.least(
+        significand, F.shiftright(significand, 1) + 2**_FRACTION_BITS
+    )
+    magnitude = (
+        F.when(F.isnan(value), _NAN_BITS)
+        .when(size == float("inf"), _INFINITY_BITS)
+        .otherwise(finite)
+    )
+    negative = (value < 0) | ((value == 0) & (F.pow(value, -1.0) < 0))
+    bits = magnitude + F.when(negative, _SIGN_BIT).otherwise(0)
+    return F.unhex(_swap_byte_order(F.lpad(F.hex(bits), 16, "0")))
+
+
+def encode_optional(value: Column, encoded: Column) -> Column:
+    """A union of null and one other type: the branch, then ``encoded`` unless the value is null."""
+    return F.when(value.isNull(), F.unhex(F.lit("00"))).otherwise(
+        F.concat(F.unhex(F.lit("02")), encoded)
+    )
+
+
+def varint_at(payload: Column, position: Column) -> Column:
+    """The hex digits of the varint that starts at a 1-based position; null if it never ends."""
+    ahead = F.hex(F.substring(payload, position, _MAX_VARINT_BYTES))
+    return F.regexp_substr(ahead, F.lit(_VARINT_HEX))
+
+
+def decode_long(varint: Column) -> Column:
+    """The long that the hex digits of a zigzag varint stand for."""
+    padded = F.rpad(varint, 2 * _MAX_VARINT_BYTES, "0")
+    halves = [_hex_number(padded, 1, 10), _hex_number(padded, 11, 10)]
+    groups = [
+        F.shiftright(half, shift).bitwiseAND(0x7F) for half in halves for shift in range(32, -1, -8)
+    ]
+    zigzag = reduce(
+        lambda low, high: low.bitwiseOR(high),
+        (F.shiftleft(group, 7 * index) for index, group in enumerate(groups)),
+    )
+    return F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-groups[0].bitwiseAND(1))
+
+
+def double_at(payload: Column, position: Column) -> Column:
+    """The hex digits, highest first, of the double at a 1-based position; null if cut short."""
+    complete = position + 7 <= F.octet_length(payload)
+    return F.when(complete, _swap_byte_order(F.hex(F.substring(payload, position, 8))))
+
+
+def decode_double(bits: Column) -> Column:
+    """The double with these 16 hex digits as its bits. Scaling by a power of two is exact."""
+    head, fraction = _hex_number(bits, 1, 3), _hex_number(bits, 4, 13)
+    exponent = head.bitwiseAND(_SPECIAL_EXPONENT)
+    significand = fraction + F.least(exponent, F.lit(1)) * 2**_FRACTION_BITS
+    scale = F.pow(2.0, F.greatest(exponent, F.lit(1)) - 1 + _MIN_EXPONENT - _FRACTION_BITS)
+    sign = 1 - 2 * F.shiftright(head, 11)
+    not_a_number = (exponent == _SPECIAL_EXPONENT) & (fraction != 0)
+    return significand * scale * sign * F.when(not_a_number, float("nan")).otherwise(1.0)

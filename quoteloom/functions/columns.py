@@ -1,0 +1,13 @@
+"""General column helpers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(**columns: Column) -> Column:
+    """Select ``columns`` so that later filters read their values and do not recompute them.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
+    would parse a payload once per mention. It leaves filters above a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
