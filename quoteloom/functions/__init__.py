@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions that run in the JVM."""
+"""Column expressions for times, prices, symbols, posted JSON and Avro records."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.defaults import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 
+FOUR_DIGIT_YEARS_MS = (-377_705_116_800_000, 253_402_300_799_999)
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
 _FAR_MS = 2**63 - 2**40
 
@@ -52,7 +53,10 @@ def parse_instant(text: Column) -> Column:
 
 
 def format_instant(millis: Column | str) -> Column:
-    """ISO text in UTC, such as ``2024-03-05T09:30:00.250Z``; a zero fraction is left out."""
+    """ISO text in UTC, such as ``2024-03-05T09:30:00.250Z``; a zero fraction is left out.
+
+    Null beyond the four-digit years, where a time can only mean an open end.
+    """
 
     def digits(within_ms: int, unit_ms: int, length: int) -> Column:
         units = (F.pmod(millis, F.lit(within_ms)) / unit_ms).cast("int")
@@ -65,5 +69,5 @@ def format_instant(millis: Column | str) -> Column:
         digits(MINUTE_MS, SECOND_MS, 2),
     )
     fraction = F.nullif(digits(SECOND_MS, 1, 3), F.lit("000"))
-    day = utc_day(millis).cast("string")
+    day = F.when(_column(millis).between(*FOUR_DIGIT_YEARS_MS), utc_day(millis).cast("string"))
     return F.concat(day, F.lit("T"), F.concat_ws(".", clock, fraction), F.lit("Z"))

@@ -1,7 +1,5 @@
 """Feed the input logs from posted JSON."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,25 +8,7 @@ from quoteloom.defaults import HOUR_MS
 from quoteloom.functions.times import floor_to
 from quoteloom.operators.posts import Feed, accepted_records, check_posts, rejected_posts
 from quoteloom.runtime import cached, together
-from quoteloom.sources.datasets import BatchLog
-
-
-def append_unseen(
-    log: BatchLog, rows: DataFrame, time: str, keys: Sequence[str], batch_id: int | None = None
-) -> None:
-    """Append the ``rows`` that the log does not hold yet, telling them by ``time`` and ``keys``.
-
-    Since a copy has the time of its original, only the log's files in the rows' time span are read.
-    Null keys equal each other.
-    """
-    if batch_id is not None and log.has(batch_id):
-        return
-    if log.last_batch() >= 0:
-        span = rows.agg(F.min(time), F.max(time)).first()
-        seen = log.read().where(F.col(time).between(*span))
-        same = [rows[name].eqNullSafe(seen[name]) for name in (time, *keys)]
-        rows = rows.join(seen, same, "left_anti")
-    log.append(rows, batch_id)
+from quoteloom.sources.datasets import DistinctLog
 
 
 class PostIntake:
@@ -36,21 +16,24 @@ class PostIntake:
 
     def __init__(self, spark: SparkSession, feed: Feed, output_dir: str):
         self.feed = feed
-        self.log = BatchLog(spark, f"{output_dir}/{feed.name}_log", feed.log_schema)
-        self.quarantine = BatchLog(
-            spark, f"{output_dir}/quarantine/{feed.name}_posts", schemas.REJECTED_POSTS
+        self.log = DistinctLog(
+            spark, f"{output_dir}/{feed.name}_log", feed.log_schema, "record_ms", ["seq"]
+        )
+        self.quarantine = DistinctLog(
+            spark,
+            f"{output_dir}/quarantine/{feed.name}_posts",
+            schemas.REJECTED_POSTS,
+            "received_ms",
+            ["post_id"],
         )
 
     def add(self, posts: DataFrame, batch_id: int | None = None) -> None:
         """Validate a load of posts. Those taken in before are skipped, also after a crash."""
-        with cached(check_posts(posts, self.feed)) as checked:
-            accepted, rejected = accepted_records(checked, self.feed), rejected_posts(checked)
+        with cached(check_posts(posts.distinct(), self.feed)) as checked:
             together(
                 posts.sparkSession,
-                lambda: append_unseen(self.log, accepted, "record_ms", ["seq"], batch_id),
-                lambda: append_unseen(
-                    self.quarantine, rejected, "received_ms", ["post_id"], batch_id
-                ),
+                lambda: self.log.append(accepted_records(checked, self.feed), batch_id),
+                lambda: self.quarantine.append(rejected_posts(checked), batch_id),
             )
 
     def hourly_account(self) -> DataFrame:

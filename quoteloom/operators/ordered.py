@@ -110,18 +110,15 @@ def asof_join(
     every column of ``changes`` but the key, and is null if no change came early enough.
     """
     details = [column for column in changes.columns if column not in (key, *change_order)]
-
-    def placed(side: int, order: tuple[str, str]) -> list[Column]:
-        time, tie = order
-        return [F.col(time).alias("_time"), F.lit(side).alias("_side"), F.col(tie).alias("_tie")]
-
-    timeline = rows.select("*", *placed(1, row_order)).unionByName(
-        changes.select(
-            key, *placed(0, change_order), F.struct(*change_order, *details).alias("_change")
-        ),
-        allowMissingColumns=True,
+    time, tie = row_order
+    placed = changes.select(
+        key,
+        *(F.col(own).alias(shared) for own, shared in zip(change_order, row_order)),
+        F.lit(0).alias("_side"),
+        F.struct(*change_order, *details).alias("_change"),
     )
-    order = SlicedOrder.fit(timeline, [key], ["_time", "_side", "_tie"])
+    timeline = rows.withColumn("_side", F.lit(1)).unionByName(placed, allowMissingColumns=True)
+    order = SlicedOrder.fit(timeline, [key], [time, "_side", tie])
     return (
         order.earlier_max(timeline, F.col("_change"), name)
         .where("_side = 1")

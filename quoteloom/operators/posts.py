@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom import schemas
-from quoteloom.functions.columns import computed_once
 from quoteloom.functions.json_bodies import is_one_object, is_string_field, parse_object
 from quoteloom.functions.prices import parse_price
 from quoteloom.functions.times import parse_instant
+from quoteloom.operators.columns import with_costly_column
 
 
 @dataclass(frozen=True)
@@ -52,25 +52,24 @@ def check_posts(posts: DataFrame, feed: Feed) -> DataFrame:
         feed.amount_column: parse_price(amount),
         "trade_time": parse_instant(time),
     }
-    return (
-        posts.select("*", computed_once(parsed=parse_object(body, fields)))
-        .withColumns(typed)
-        .select("post_id", "received_ms", "body", *typed, computed_once(reason=reason))
-        .withColumn("body", F.when(F.col("reason").isNotNull(), body))
+    read = with_costly_column(posts, "parsed", parse_object(body, fields)).withColumns(typed)
+    kept_body = F.when(F.col("reason").isNotNull(), body).alias("body")
+    return with_costly_column(read, "reason", reason).select(
+        "post_id", "received_ms", kept_body, *typed, "reason"
     )
 
 
 def accepted_records(checked: DataFrame, feed: Feed) -> DataFrame:
-    """One log record per accepted post: keyed by symbol, published when received, ``seq`` its id."""
+    """Accepted posts as log records: keyed by symbol, published on receipt, the id as ``seq``."""
     envelope = {
         "seq": F.col("post_id"),
         "record_key": F.col("symbol"),
         "record_ms": F.col("received_ms"),
     }
     accepted = checked.where("reason IS NULL").withColumns(envelope)
-    return accepted.select(*feed.log_schema.names).distinct()
+    return accepted.select(*feed.log_schema.names)
 
 
 def rejected_posts(checked: DataFrame) -> DataFrame:
-    """One row per rejected post, with its body and the reason."""
-    return checked.where("reason IS NOT NULL").select(*schemas.REJECTED_POSTS.names).distinct()
+    """The rejected posts, with their body and the reason."""
+    return checked.where("reason IS NOT NULL").select(*schemas.REJECTED_POSTS.names)

@@ -1,30 +1,23 @@
 """Answers in the JSON form that the service's clients read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import format_instant
 
 
+def _json(**fields: str) -> Column:
+    named = (F.col(column).alias(field) for field, column in fields.items())
+    return F.to_json(F.struct(*named), {"ignoreNullFields": "false"})
+
+
 def with_leverage_reply(answers: DataFrame, symbol: str = "symbol") -> DataFrame:
     """Add ``reply``: ``{"symbol": ..., "leverage": ...}``, with a number that reads back equal."""
-    return answers.withColumn(
-        "reply", F.to_json(F.struct(F.col(symbol).alias("symbol"), "leverage"))
-    )
+    return answers.withColumn("reply", _json(symbol=symbol, leverage="leverage"))
 
 
 def count_replies(answers: DataFrame) -> DataFrame:
     """Render range counts with ISO bounds and a ``reply`` of symbol, count, start and end."""
-    reply = F.struct(
-        "symbol",
-        F.col("quote_count").alias("count"),
-        F.col("start_iso").alias("start"),
-        F.col("end_iso").alias("end"),
-    )
-    return answers.select(
-        "request_id",
-        "symbol",
-        "quote_count",
-        format_instant("start_time").alias("start_iso"),
-        format_instant("end_time").alias("end_iso"),
-    ).withColumn("reply", F.to_json(reply))
+    bounds = {"start_iso": format_instant("start_time"), "end_iso": format_instant("end_time")}
+    reply = _json(symbol="symbol", count="quote_count", start="start_iso", end="end_iso")
+    return answers.withColumns(bounds).drop("start_time", "end_time").withColumn("reply", reply)

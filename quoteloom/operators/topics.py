@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quoteloom import records
 from quoteloom.defaults import LEVERAGE_TOPIC, TOTALS_TOPIC, WINDOWS_TOPIC
-from quoteloom.functions.avro_values import big_endian_long
 from quoteloom.operators.wire import encode_payload
 
 
@@ -24,22 +23,21 @@ def encode_leverage(
     leverage_log: DataFrame, schema_id: int = records.LEVERAGE_PRICE_ID
 ) -> DataFrame:
     """Leverage records. A delete has no payload; a payload without a symbol takes the key."""
-    payload = encode_payload(records.LEVERAGE_PRICE, schema_id)
     return leverage_log.withColumn("symbol", F.coalesce("symbol", "record_key")).select(
         "seq",
         F.lit(LEVERAGE_TOPIC).alias("topic"),
         "record_key",
         "record_ms",
-        F.when(F.col("leverage").isNotNull(), payload).alias("payload"),
+        encode_payload(records.LEVERAGE_PRICE, schema_id).alias("payload"),
     )
 
 
 def encode_totals(totals: DataFrame) -> DataFrame:
-    """Totals, whose payload is not Avro but the bare count in eight bytes."""
+    """Totals, whose payload is not Avro but the bare count in eight bytes, highest first."""
     return totals.select(
         F.lit(TOTALS_TOPIC).alias("topic"),
         F.col("symbol").alias("record_key"),
-        big_endian_long(F.col("quote_count")).alias("payload"),
+        F.unhex(F.lpad(F.hex("quote_count"), 16, "0")).alias("payload"),
     )
 
 

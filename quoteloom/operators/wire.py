@@ -6,74 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
-from quoteloom.functions import avro_values
-from quoteloom.functions.columns import computed_once
+from quoteloom.functions.avro_records import decode_fields, encode_fields
+from quoteloom.operators.columns import with_costly_column
 from quoteloom.records import Field, Record
 
 _HEADER_BYTES = 5
-_ENCODERS = {
-    "string": avro_values.encode_string,
-    "long": avro_values.encode_long,
-    "double": avro_values.encode_double,
-}
 
 
-def _header_hex(schema_id: int) -> str:
-    return "00" + schema_id.to_bytes(4, "big").hex().upper()
+def _header(schema_id: int) -> Column:
+    return F.lit(b"\0" + schema_id.to_bytes(4, "big"))
 
 
 def encode_payload(record: Record, schema_id: int) -> Column:
-    """The bytes of ``record``, taken from the columns that its fields name."""
-    pieces = [F.unhex(F.lit(_header_hex(schema_id)))]
-    for field in record.fields:
-        value = F.col(field.column)
-        encoded = _ENCODERS[field.kind](value)
-        pieces.append(avro_values.encode_optional(value, encoded) if field.optional else encoded)
-    return F.concat(*pieces)
+    """The bytes of ``record``, from the columns that it names; null if a required one is null."""
+    return F.concat(_header(schema_id), encode_fields(record.fields))
 
 
-# Each reader takes the value at the position `_at` in the rows where `wanted` holds and moves the
-# position past it. A value that is cut short or impossible sets the position to null for good.
-
-
-def _advance(wanted: Column, size: Column) -> Column:
-    return F.col("_at") + F.when(wanted, size.cast("int")).otherwise(0)
-
-
-def _read_long(rows: DataFrame, name: str, wanted: Column) -> DataFrame:
-    found = F.when(wanted, avro_values.varint_at(F.col("payload"), F.col("_at")))
-    digits = F.col("_digits")
-    return rows.withColumn("_digits", found).withColumns(
-        {name: avro_values.decode_long(digits), "_at": _advance(wanted, F.length(digits) / 2)}
-    )
-
-
-def _read_double(rows: DataFrame, name: str, wanted: Column) -> DataFrame:
-    found = F.when(wanted, avro_values.double_at(F.col("payload"), F.col("_at")))
-    digits = F.col("_digits")
-    return rows.withColumn("_digits", found).withColumns(
-        {name: avro_values.decode_double(digits), "_at": _advance(wanted, F.length(digits) / 2)}
-    )
-
-
-def _read_string(rows: DataFrame, name: str, wanted: Column) -> DataFrame:
-    remaining = F.octet_length("payload") - F.col("_at") + 1
-    size = F.when(F.col("_size").between(0, remaining), F.col("_size").try_cast("int"))
-    text = F.make_valid_utf8(F.substring("payload", F.col("_at"), size).cast("string"))
-    return _read_long(rows, "_size", wanted).withColumns(
-        {name: text, "_at": _advance(wanted, size)}
-    )
-
-
-_READERS = {"string": _read_string, "long": _read_long, "double": _read_double}
-
-
-def _read_field(rows: DataFrame, field: Field, wanted: Column) -> DataFrame:
-    if field.optional:
-        rows = _read_long(rows, "_branch", wanted)
-        rows = rows.withColumn("_at", F.expr("if(_branch NOT IN (0, 1), NULL, _at)"))
-        wanted = F.col("_branch") == 1
-    return _READERS[field.kind](rows, field.column, wanted)
+def _typed(field: Field) -> Column:
+    value = F.col("_record")[field.column]
+    if field.kind == "string":
+        value = F.make_valid_utf8(value.cast("string"))
+    return value.alias(field.column)
 
 
 def decode_records(encoded: DataFrame, versions: Mapping[int, Record]) -> DataFrame:
@@ -81,35 +34,30 @@ def decode_records(encoded: DataFrame, versions: Mapping[int, Record]) -> DataFr
 
     ``versions`` maps schema ids to versions of one record, where a newer version appends fields.
     The status is ok, or the first that applies of no_payload, bad_header, unknown_schema and
-    bad_record; then all fields are null. Trailing bytes are ignored.
+    bad_record; then all fields are null. Invalid UTF-8 becomes U+FFFD.
     """
-    newest = max(versions.values(), key=lambda record: len(record.fields))
-    if any(old.fields != newest.fields[: len(old.fields)] for old in versions.values()):
+    fields = max((record.fields for record in versions.values()), key=len)
+    if any(old.fields != fields[: len(old.fields)] for old in versions.values()):
         raise ValueError("a newer version of a record may only append fields")
-    headers = {_header_hex(schema_id): record for schema_id, record in versions.items()}
-    header = F.col("_header")
-    rows = encoded.withColumns(
-        {
-            "_header": F.hex(F.substring("payload", 1, _HEADER_BYTES)),
-            "_at": F.lit(_HEADER_BYTES + 1),
-        }
+    payload = F.col("payload")
+    size, header = F.octet_length(payload), F.substring(payload, 1, _HEADER_BYTES)
+    present = F.coalesce(
+        *(F.when(header == _header(key), len(record.fields)) for key, record in versions.items())
     )
-    for field in newest.fields:
-        having = [text for text, record in headers.items() if field in record.fields]
-        rows = _read_field(rows, field, header.isin(having))
     status = (
-        F.when(header.isNull(), "no_payload")
-        .when((F.length(header) < 2 * _HEADER_BYTES) | ~header.startswith("00"), "bad_header")
-        .when(~header.isin(list(headers)), "unknown_schema")
-        .when(F.col("_at").isNull(), "bad_record")
+        F.when(payload.isNull(), "no_payload")
+        .when((size < _HEADER_BYTES) | (F.substring(payload, 1, 1) != F.lit(b"\0")), "bad_header")
+        .when(present.isNull(), "unknown_schema")
+        .when(F.col("_record").isNull(), "bad_record")
         .otherwise("ok")
     )
-    values = {name: F.when(F.col("_status") == "ok", F.col(name)) for name in newest.columns}
-    return rows.withColumn("_status", status).select(
-        *encoded.columns, computed_once(status=F.col("_status"), **values)
+    record = decode_fields(F.substring(payload, _HEADER_BYTES + 1, size), fields, present)
+    return with_costly_column(encoded, "_record", record).select(
+        *encoded.columns, status.alias("status"), *map(_typed, fields)
     )
 
 
 def undecoded_records(decoded: DataFrame) -> DataFrame:
     """The records that did not decode, with their bytes and their status as the ``reason``."""
-    return decoded.where("status != 'ok'").selectExpr(*schemas.ENCODED_LOG.names, "status AS reason")
+    damaged = decoded.where("status != 'ok'")
+    return damaged.selectExpr(*schemas.ENCODED_LOG.names, "status AS reason")

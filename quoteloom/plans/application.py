@@ -11,9 +11,10 @@ from quoteloom.plans.inputs import read_leverage_log, replay_quote_log
 from quoteloom.runtime import new_workspace
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.inputs import read_table
-from quoteloom.streaming.application import Outputs, run_from_logs, run_from_posts
+from quoteloom.streaming.application import run_from_logs, run_from_posts
 from quoteloom.streaming.enrichment import start_wire_routing
 from quoteloom.streaming.replay import Replay
+from quoteloom.tables.outputs import Outputs
 
 _ROUTED = ("symbol", "trade_value", "trade_time", "leverage", "topic")
 

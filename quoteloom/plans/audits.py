@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom import schemas
 from quoteloom.operators import audits
 from quoteloom.operators.counts import count_totals
 from quoteloom.operators.lateness import losses_by_grace
 from quoteloom.operators.routing import rule_loads
 from quoteloom.plans.inputs import read_leverage_log, read_quotes, replay_quote_log
-from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.inputs import read_checked_table, read_table
-from quoteloom.streaming.intake import start_resend_filter
+from quoteloom.streaming.intake import cleaned_quote_log, start_resend_filter
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +65,6 @@ def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quotes into a cleaned log without the copies that redelivery added."""
     replay = replay_quote_log(spark, data_dir)
-    cleaned = BatchLog(spark, f"{replay.output_dir}/cleaned_quotes", schemas.QUOTES)
+    cleaned = cleaned_quote_log(spark, f"{replay.output_dir}/cleaned_quotes")
     replay.play(start_resend_filter, cleaned)
     return cleaned.read()

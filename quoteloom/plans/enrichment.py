@@ -16,7 +16,6 @@ from quoteloom.plans.inputs import read_leverage_log, read_quotes, replay_quote_
 from quoteloom.runtime import new_workspace
 from quoteloom.sources.datasets import BatchLog, Snapshot
 from quoteloom.sources.inputs import read_table
-from quoteloom.streaming.application import Outputs
 from quoteloom.streaming.enrichment import (
     start_asof_enrichment,
     start_leverage_table,
@@ -25,6 +24,7 @@ from quoteloom.streaming.enrichment import (
 from quoteloom.streaming.replay import Replay
 from quoteloom.streaming.runner import wait_for
 from quoteloom.tables.leverage import BY_PUBLISH_TIME, LeverageTable
+from quoteloom.tables.outputs import Outputs
 
 _PROCESSED = ("seq", "symbol", "trade_value", "trade_time", "leverage")
 

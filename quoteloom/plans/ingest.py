@@ -44,7 +44,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
         for feed in _FEEDS
     )
     path = f"{output_dir or new_workspace(spark, 'rejects')}/quarantine"
-    return Snapshot(spark, path, quotes.schema).replace(quotes.union(leverage))
+    return Snapshot(spark, path, quotes.schema).replace(quotes.union(leverage).distinct())
 
 
 def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

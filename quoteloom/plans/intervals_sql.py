@@ -1,5 +1,6 @@
 """What the range queries return, in DuckDB SQL."""
 
+from quoteloom.functions.times import FOUR_DIGIT_YEARS_MS
 from quoteloom.plans.inputs_sql import LOGS
 
 _RANGES = """
@@ -11,7 +12,8 @@ hits AS (
 
 def _replies(answers: str) -> str:
     def iso(millis: str) -> str:
-        instant = f"epoch_ms({millis})"
+        first, last = FOUR_DIGIT_YEARS_MS
+        instant = f"epoch_ms(if({millis} BETWEEN {first} AND {last}, {millis}, NULL))"
         return f"""printf(if(year({instant}) < 0, '%05d', '%04d'), year({instant}))
             || replace(strftime({instant}, '-%m-%dT%H:%M:%S.%gZ'), '.000', '')"""
 

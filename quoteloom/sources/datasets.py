@@ -44,9 +44,9 @@ class _Dataset:
     def _newest(self, parent: str = "") -> str | None:
         return next(filter(self._is_complete, reversed(self._versions(parent))), None)
 
-    def _write(self, rows: DataFrame, parent: str = "") -> None:
+    def _write(self, rows: DataFrame, parent: str = "", suffix: str = "") -> None:
         numbers = [int(name.rpartition("=")[2].partition("-")[0]) for name in self._versions(parent)]
-        version = f"version={max(numbers, default=-1) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        version = f"version={max(numbers, default=-1) + 1:08d}-{uuid.uuid4().hex[:8]}{suffix}"
         (
             rows.select(*self.schema.names)
             .write.format(self.file_format)
@@ -83,11 +83,6 @@ class Snapshot(_Dataset):
         """The last complete write; no rows before the first."""
         return self._read(filter(None, [self._newest()]), self.schema)
 
-    def superseded(self) -> list[str]:
-        """The folders that no new reader will use, for the storage's clean-up to remove."""
-        newest = self._newest() or ""
-        return [f"{self.folder.path}/{name}" for name in self._versions("") if name < newest]
-
 
 class PartitionedTable(_Dataset):
     """A dataset in which a write replaces just the partitions that it has rows for."""
@@ -134,11 +129,50 @@ class BatchLog(_Dataset):
         """Store ``rows`` in place of whatever the batch holds."""
         self._write(rows, f"batch={batch_id}/")
 
+    def _folders(self, after: int | None = None, through: int | None = None) -> list[str]:
+        newest = (self._newest(f"batch={batch_id}/") for batch_id in self._ids(after, through))
+        return list(filter(None, newest))
+
     def read_batches(self, after: int | None = None, through: int | None = None) -> DataFrame:
         """The rows of the complete batches in ``(after, through]``, with their ``batch``."""
-        folders = (self._newest(f"batch={batch_id}/") for batch_id in self._ids(after, through))
-        return self._read(filter(None, folders), schema_of(self.schema, batch=LONG))
+        return self._read(self._folders(after, through), schema_of(self.schema, batch=LONG))
 
     def read(self, after: int | None = None, through: int | None = None) -> DataFrame:
         """The rows of the complete batches in ``(after, through]``."""
         return self.read_batches(after, through).drop("batch")
+
+
+class DistinctLog(BatchLog):
+    """A log that takes no row twice. Rows are the same if their ``time`` and ``keys`` are.
+
+    A copy has the time of its original, and each batch's folder is named after the span of time it
+    holds. Looking for copies therefore reads only the batches that overlap the new one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, time: str, keys: Sequence[str]
+    ):
+        super().__init__(spark, path, schema)
+        self.time = time
+        self.keys = keys
+        self._spans: dict[str, tuple[int, int]] = {}
+        self._indexed_through = -1
+
+    def rewrite(self, rows: DataFrame, batch_id: int) -> None:
+        """Store those of the distinct ``rows`` that no earlier batch holds. Null equals null."""
+        first, last = rows.agg(F.min(self.time), F.max(self.time)).first()
+        if first is None:
+            first, last = 0, -1
+        seen = self._read(self._overlapping(first, last, batch_id - 1), self.schema)
+        same = [rows[name].eqNullSafe(seen[name]) for name in (self.time, *self.keys)]
+        unseen = rows.join(seen.where(F.col(self.time).between(first, last)), same, "left_anti")
+        self._write(unseen, f"batch={batch_id}/", f"_{first}_{last}")
+
+    def _overlapping(self, first: int, last: int, through: int) -> list[str]:
+        if through < self._indexed_through:
+            raise ValueError("batches must be added in ascending order")
+        for folder in self._folders(self._indexed_through, through):
+            _, start, end = folder.split("_")
+            self._spans[folder] = int(start), int(end)
+        self._indexed_through = through
+        return [name for name, (start, end) in self._spans.items() if start <= last and first <= end]

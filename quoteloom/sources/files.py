@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -23,7 +24,10 @@ class Folder:
         if not self.exists(relative):
             return []
         entries = self._system.listStatus(self._at(relative))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # One call for the whole listing; a call per entry would slow a stream down as it ages.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def create(self, relative: str = "") -> None:
         self._system.mkdirs(self._at(relative))

@@ -1,57 +1,22 @@
 """The whole service as streaming jobs: two inputs, a leverage table and five outputs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom import schemas
-from quoteloom.defaults import TOTALS_TOPIC, WINDOWS_TOPIC
 from quoteloom.jobs.ingest import PostIntake
 from quoteloom.operators.posts import LEVERAGE_FEED, QUOTE_FEED
 from quoteloom.operators.quotes import to_quotes
 from quoteloom.operators.routing import route
 from quoteloom.runtime import together
 from quoteloom.settings import Settings
-from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.inputs import read_inbox
 from quoteloom.streaming.counts import start_totals, start_windows
 from quoteloom.streaming.enrichment import enrich_in_order, start_leverage_table, start_routing
 from quoteloom.streaming.runner import start, wait_for
-from quoteloom.tables.counts import LiveWindowTable, TotalsTable
-from quoteloom.tables.leverage import BY_OFFSET, BY_PUBLISH_TIME, LeverageTable
-
-
-class Outputs:
-    """Everything the service stores under one folder. Any session can read it during a run."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        settings: Settings = Settings(),
-        leverage_order: Sequence[str] = BY_OFFSET,
-    ):
-        self.settings = settings
-        self.leverage = LeverageTable(spark, f"{output_dir}/leverage", leverage_order)
-        self.routed = BatchLog(spark, f"{output_dir}/routed", schemas.ROUTED_QUOTES, ["topic"])
-        self.quarantine = BatchLog(spark, f"{output_dir}/quarantine/quotes", schemas.REJECTED_QUOTES)
-        self.totals = TotalsTable(spark, f"{output_dir}/{TOTALS_TOPIC}")
-        self.windows = LiveWindowTable(
-            spark, f"{output_dir}/{WINDOWS_TOPIC}", settings.width_ms, settings.retention_ms
-        )
-
-    def content(self) -> DataFrame:
-        """All five outputs in one table: the routed quotes and the last update of each count."""
-        totals = self.totals.published().withColumn("topic", F.lit(TOTALS_TOPIC))
-        windows = self.windows.published().withColumn("topic", F.lit(WINDOWS_TOPIC))
-        return (
-            self.routed.read()
-            .select("topic", "symbol", "seq", "trade_value", "trade_time", "leverage")
-            .unionByName(windows, allowMissingColumns=True)
-            .unionByName(totals, allowMissingColumns=True)
-        )
+from quoteloom.tables.leverage import BY_PUBLISH_TIME
+from quoteloom.tables.outputs import Outputs
 
 
 def start_from_logs(
@@ -140,12 +105,13 @@ def run_from_posts(
             write_routed,
             lambda: outputs.leverage.merge(changes, batch_id),
             lambda: outputs.totals.merge(quotes, batch_id),
-            lambda: outputs.windows.merge(quotes, batch_id),
+            lambda: outputs.windows.merge_on_time(quotes, batch_id),
         )
 
     quote_posts, leverage_posts = (
         read_inbox(spark, folder, schemas.POSTS).withColumn("feed", F.lit(feed.name))
         for folder, feed in ((quotes_dir, QUOTE_FEED), (leverage_dir, LEVERAGE_FEED))
     )
-    wait_for(start(quote_posts.union(leverage_posts), handle, progress_dir, every))
+    sinks = [quote_intake.log, leverage_intake.log, outputs.routed]
+    wait_for(start(quote_posts.union(leverage_posts), handle, sinks, progress_dir, every))
     return outputs

@@ -22,7 +22,7 @@ def _publish_updates(
             # The state store commits a batch only when its rows are consumed.
             changed.write.format("noop").mode("append").save()
 
-    return start(aggregate, publish, progress_dir, every, "update")
+    return start(aggregate, publish, [table.updates], progress_dir, every, "update")
 
 
 def start_totals(
@@ -40,7 +40,7 @@ def start_windows(
     Batches must follow the log's offsets; within a batch the rows may be in any order.
     """
     arrivals = to_quotes(quote_log).select("seq", "symbol", "record_ms")
-    return start(arrivals, windows.merge, progress_dir, every)
+    return start(arrivals, windows.merge, [windows.updates], progress_dir, every)
 
 
 def start_watermarked_windows(
@@ -73,4 +73,4 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep each symbol's quoting sessions current, however late a quote comes."""
     times = to_quotes(quote_log).select("symbol", "record_ms")
-    return start(times, sessions.merge, progress_dir, every)
+    return start(times, sessions.merge, [sessions.updates], progress_dir, every)

@@ -24,7 +24,7 @@ def start_leverage_table(
     leverage_log: DataFrame, table: LeverageTable, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Apply the changelog's upserts and deletes to the table, which stays readable throughout."""
-    return start(leverage_log, table.merge, progress_dir, every)
+    return start(leverage_log, table.merge, [table.updates], progress_dir, every)
 
 
 def start_routing(
@@ -44,7 +44,7 @@ def start_routing(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _route_batch(batch, unusable_records(batch), batch_id, leverage, routed, quarantine, settings)
 
-    return start(quote_log, handle, progress_dir, every)
+    return start(quote_log, handle, [routed, quarantine], progress_dir, every)
 
 
 def start_wire_routing(
@@ -65,7 +65,8 @@ def start_wire_routing(
             skipped = unusable_records(batch).withColumn("reason", reason)
             _route_batch(batch, skipped, batch_id, leverage, routed, quarantine, settings)
 
-    return start(decode_records(encoded, versions), handle, progress_dir, every)
+    decoded = decode_records(encoded, versions)
+    return start(decoded, handle, [routed, quarantine], progress_dir, every)
 
 
 def _route_batch(
@@ -113,18 +114,15 @@ def start_asof_enrichment(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quotes = to_quotes(batch.where("is_quote"))
-            changes = batch.where("NOT is_quote").select(*schemas.LEVERAGE_LOG.names)
-            together(
-                batch.sparkSession,
-                lambda: enriched.append(
-                    enrich_in_order(quotes, changes, leverage, batch_id), batch_id
-                ),
-                lambda: leverage.merge(changes, batch_id),
-            )
+        quotes = to_quotes(batch.where("is_quote"))
+        with cached(batch.where("NOT is_quote").select(*schemas.LEVERAGE_LOG.names)) as changes:
+
+            def write_enriched() -> None:
+                enriched.append(enrich_in_order(quotes, changes, leverage, batch_id), batch_id)
+
+            together(batch.sparkSession, write_enriched, lambda: leverage.merge(changes, batch_id))
 
     both = quote_log.withColumn("is_quote", F.lit(True)).unionByName(
         leverage_log.withColumn("is_quote", F.lit(False)), allowMissingColumns=True
     )
-    return start(both, handle, progress_dir, every)
+    return start(both, handle, [enriched, leverage.updates], progress_dir, every)

@@ -1,11 +1,12 @@
 """Streams that feed the logs: posted JSON, and quotes with their resent copies removed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.jobs.ingest import PostIntake, append_unseen
+from quoteloom import schemas
+from quoteloom.jobs.ingest import PostIntake
 from quoteloom.operators.quotes import first_arrivals, to_quotes
-from quoteloom.sources.datasets import BatchLog
+from quoteloom.sources.datasets import DistinctLog
 from quoteloom.streaming.runner import start
 
 
@@ -13,11 +14,17 @@ def start_post_intake(
     posts: DataFrame, intake: PostIntake, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append good posts to the feed's log and quarantine the rest, each post once."""
-    return start(posts, intake.add, progress_dir, every)
+    return start(posts, intake.add, [intake.log, intake.quarantine], progress_dir, every)
+
+
+def cleaned_quote_log(spark: SparkSession, path: str) -> DistinctLog:
+    """A log of quotes in which no two differ only in their offset."""
+    identity = ["symbol", "trade_value", "trade_time"]
+    return DistinctLog(spark, path, schemas.QUOTES, "record_ms", identity)
 
 
 def start_resend_filter(
-    quote_log: DataFrame, cleaned: BatchLog, progress_dir: str, every: str | None = None
+    quote_log: DataFrame, cleaned: DistinctLog, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the first arrival of every quote to a cleaned log. Batches must follow the offsets.
 
@@ -26,7 +33,6 @@ def start_resend_filter(
     """
 
     def handle(quotes: DataFrame, batch_id: int) -> None:
-        identity = ["symbol", "trade_value", "trade_time"]
-        append_unseen(cleaned, first_arrivals(quotes), "record_ms", identity, batch_id)
+        cleaned.append(first_arrivals(quotes), batch_id)
 
-    return start(to_quotes(quote_log), handle, progress_dir, every)
+    return start(to_quotes(quote_log), handle, [cleaned], progress_dir, every)

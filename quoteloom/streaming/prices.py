@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom.operators.compaction import last_per_key
 from quoteloom.operators.prices import price_jumps
 from quoteloom.operators.quotes import to_priced_quotes
-from quoteloom.runtime import cached, together
+from quoteloom.runtime import together
 from quoteloom.schemas import DOUBLE, LONG, STRING, schema_of
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.streaming.runner import start
@@ -21,7 +21,8 @@ def start_bars(
     quote_log: DataFrame, bars: BarTable, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the bars that each batch opened or corrected."""
-    return start(to_priced_quotes(quote_log).drop("trade_time"), bars.merge, progress_dir, every)
+    quotes = to_priced_quotes(quote_log).drop("trade_time")
+    return start(quotes, bars.merge, [bars.updates], progress_dir, every)
 
 
 class JumpMonitor:
@@ -36,14 +37,13 @@ class JumpMonitor:
 
     def check(self, prices: DataFrame, batch_id: int) -> None:
         """Raise the alerts of the next stretch of the log."""
-        with cached(prices):
-            # A stored price is the first of its symbol here, so it cannot raise an alert again.
-            known = prices.unionByName(self.last_prices.read(batch_id - 1))
-            together(
-                prices.sparkSession,
-                lambda: self.alerts.append(price_jumps(known, *self.ratios), batch_id),
-                lambda: self.last_prices.publish(last_per_key(prices, ["symbol"]), batch_id),
-            )
+        # A stored price is the first of its symbol here, so it cannot raise an alert again.
+        known = prices.unionByName(self.last_prices.read(batch_id - 1))
+        together(
+            prices.sparkSession,
+            lambda: self.alerts.append(price_jumps(known, *self.ratios), batch_id),
+            lambda: self.last_prices.publish(last_per_key(prices, ["symbol"]), batch_id),
+        )
 
 
 def start_jump_alerts(
@@ -51,4 +51,5 @@ def start_jump_alerts(
 ) -> StreamingQuery:
     """Alert on every price far from its symbol's previous one. Batches must follow the offsets."""
     prices = to_priced_quotes(quote_log).select(*_PRICES.names)
-    return start(prices, monitor.check, progress_dir, every)
+    sinks = [monitor.alerts, monitor.last_prices.updates]
+    return start(prices, monitor.check, sinks, progress_dir, every)

@@ -14,6 +14,8 @@ from quoteloom.streaming.runner import wait_for
 
 DELIVERIES = 3
 _CUT_ACCURACY = 100
+# Small row groups let a delivery of few files still be read by many tasks.
+_ROW_GROUP_BYTES = 2 * 1024**2
 
 
 class Replay:
@@ -73,5 +75,6 @@ class Replay:
     def _stage(self, name: str) -> None:
         passed = ((F.col(self._order_by) >= cut).cast("int") for cut in self._cuts)
         numbered = self._logs[name].withColumn("delivery", sum(passed, F.lit(0)))
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/staged/{name}")
+        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(f"{self._folder.path}/staged/{name}")
         self._folder.create(f"inbox/{name}")

@@ -1,21 +1,33 @@
 """Start streaming queries and wait for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.sources.datasets import BatchLog
+from quoteloom.sources.files import Folder
+
 _POLL_SECONDS = 1
 
 
 def start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
+    sinks: Sequence[BatchLog],
     progress_dir: str,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch and its number to ``handle_batch``, which must tolerate a repeat."""
+    """Pass each micro-batch and its number to ``handle_batch``, which appends it to ``sinks``.
+
+    Sinks skip a batch number that they already hold. A query without saved progress would count
+    from zero and so lose its first batches, which is why it may only start on empty sinks.
+    """
+    if not Folder(stream.sparkSession, progress_dir).names("offsets"):
+        for sink in sinks:
+            if sink.last_batch() >= 0:
+                raise ValueError(f"{sink.folder.path} was not written from {progress_dir}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle_batch)

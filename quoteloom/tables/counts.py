@@ -45,6 +45,7 @@ class WindowTable(Changelog):
         super().__init__(spark, path, schemas.WINDOW_COUNTS, ["symbol", "start_time"])
         self.width_ms = width_ms
         self.retention_ms = retention_ms
+        self._newest_window: tuple[int, int | None] = (-1, None)
 
     def merge(self, quotes: DataFrame, batch_id: int) -> None:
         """Add a load of quotes. Only the stored windows in the load's time span are read."""
@@ -61,9 +62,11 @@ class WindowTable(Changelog):
         Stream time lies in the newest window, which therefore never expires. The table thus holds
         its own clock, and the two cannot drift apart in a crash.
         """
-        if self.updates.last_batch(through) < 0:
-            return None
-        newest = self.records(through).agg(F.max("start_time")).first()[0]
+        batch_id = self.updates.last_batch(through)
+        known_batch, newest = self._newest_window
+        if batch_id != known_batch:
+            newest = self.records(batch_id).agg(F.max("start_time")).first()[0]
+            self._newest_window = batch_id, newest
         return None if newest is None else newest - self.retention_ms + self.width_ms
 
     def retained(self) -> DataFrame:
@@ -83,20 +86,20 @@ class LiveWindowTable(WindowTable):
         """Add the next stretch of the quote log. The result does not depend on where it was cut."""
         if not self.needs(batch_id):
             return
-        oldest = self.oldest_retained(batch_id - 1)
         grace_ms = self.retention_ms - self.width_ms
-        arrivals = quotes.where(_from(oldest, "record_ms")).select("seq", "symbol", "record_ms")
-        with (
-            cached(arrivals),
-            cached(window_closings(arrivals, self.width_ms, [grace_ms])) as closings,
-        ):
-            on_time = on_time_quotes(arrivals, self.width_ms, grace_ms, closings)
-            self._add(on_time, batch_id, _from(oldest, "start_time"))
+        with cached(window_closings(quotes, self.width_ms, [grace_ms])) as closings:
+            self.merge_on_time(on_time_quotes(quotes, self.width_ms, grace_ms, closings), batch_id)
+
+    def merge_on_time(self, quotes: DataFrame, batch_id: int) -> None:
+        """Add quotes that only an earlier batch can have made late, such as ones in time order."""
+        if not self.needs(batch_id):
+            return
+        oldest = self.oldest_retained(batch_id - 1)
+        self._add(quotes.where(_from(oldest, "record_ms")), batch_id, _from(oldest, "start_time"))
         if oldest is not None:
             step_ms = self.retention_ms // _EXPIRIES_PER_RETENTION or 1
-            now_oldest = self.oldest_retained(batch_id)
-            if now_oldest // step_ms > oldest // step_ms:
-                self.compact(_from(now_oldest, "start_time"))
+            if self.oldest_retained(batch_id) // step_ms > oldest // step_ms:
+                self.expire()
 
 
 def _from(oldest: int | None, column: str) -> Column:
