@@ -21,7 +21,7 @@ from quoteloom.plans import (
     prices,
 )
 from quoteloom.runtime import build_session
-from quoteloom.streaming.application import run_from_logs, run_from_posts
+from quoteloom.streaming.application import run_from_kafka, run_from_logs, run_from_posts
 from quoteloom.tables.outputs import Outputs
 
 _PLAN_MODULES = (
@@ -89,6 +89,17 @@ def _stream(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _kafka(arguments: argparse.Namespace) -> int:
+    run_from_kafka(
+        build_session(),
+        arguments.servers,
+        arguments.output_dir,
+        arguments.progress_dir,
+        arguments.every,
+    )
+    return 0
+
+
 def _print_reply(replies: DataFrame) -> int:
     answer = replies.first()
     if answer is None:
@@ -129,9 +140,14 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "run the service on two folders that files arrive in")
     stream.add_argument("source", choices=_SERVICES, help="what the folders hold")
-    for folder in ("quotes", "leverage", "output", "progress"):
-        stream.add_argument(f"--{folder}-dir", required=True)
-    stream.add_argument("--every", help='keep running with this trigger, such as "30 seconds"')
+    stream.add_argument("--quotes-dir", required=True)
+    stream.add_argument("--leverage-dir", required=True)
+    kafka = command("kafka", _kafka, "run the service between its Kafka topics")
+    kafka.add_argument("servers", help="the brokers to connect to, as host:port")
+    for service in (stream, kafka):
+        service.add_argument("--output-dir", required=True)
+        service.add_argument("--progress-dir", required=True)
+        service.add_argument("--every", help='keep running with this trigger, such as "30 seconds"')
 
     lookup = command("leverage", _leverage, "print a symbol's current leverage")
     count = command("count", _count, "print a symbol's quote count over the past minutes")

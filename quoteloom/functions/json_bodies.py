@@ -28,9 +28,11 @@ def is_one_object(body: Column, parsed: Column) -> Column:
     """Whether ``body`` is exactly one JSON object, given its ``parse_object`` result.
 
     Trailing text that happens to continue the outer object cannot also continue an outer array.
+    Most bodies end at their first closing brace and need no such second reading.
     """
+    flat = F.instr(body, "}") == F.length(body)
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
-    return parsed["post"].isNotNull() & parsed["corrupt"].isNull() & alone
+    return parsed["post"].isNotNull() & parsed["corrupt"].isNull() & (flat | alone)
 
 
 def is_string_field(body: Column, field: str, text: Column) -> Column:

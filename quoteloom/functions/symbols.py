@@ -6,33 +6,33 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Only the first two planes of Unicode have letters with a case.
+_CASED_LETTERS_END = 0x20000
+
 
 def equals_ignoring_case(symbol: Column, literal: str) -> Column:
     """Whether the whole symbol equals ``literal``, ignoring case letter by letter."""
     letters = "".join(f"\\x{{{ord(letter):x}}}" for letter in literal)
-    return symbol.rlike(rf"(?iu)\A{letters}\z")
+    return (F.length(symbol) == len(literal)) & symbol.rlike(rf"(?iu)\A{letters}\z")
 
 
 @cache
-def _variant_letters() -> tuple[str, str]:
-    """Small letters that share a capital with another one, such as final sigma, and that other."""
-    letters = (chr(point) for point in range(0x10000))
-    usual = {
-        letter: letter.upper().lower()
-        for letter in letters
-        if letter == letter.lower() and len(letter.upper()) == 1
-    }
-    variants = [letter for letter in usual if usual[letter] != letter]
-    return "".join(variants), "".join(usual[letter] for letter in variants)
+def _case_table() -> tuple[str, str]:
+    """Every letter that is not the small form of its own capital, and that small form."""
+    folded = {}
+    for letter in map(chr, range(_CASED_LETTERS_END)):
+        capital = letter.upper() if len(letter.upper()) == 1 else letter
+        if (small := capital.lower()[0]) != letter:
+            folded[letter] = small
+    return "".join(folded), "".join(folded.values())
 
 
 def fold_case(symbol: Column) -> Column:
     """A join key that is equal for symbols that differ only in case, letter by letter.
 
-    ``upper`` would let a sharp s match "SS". ``lower`` expands only the dotted capital I, so that
-    letter is mapped first.
+    ``upper`` would let a sharp s match "SS", and ``lower`` would keep the two small sigmas apart.
     """
-    return F.translate(F.lower(F.replace(symbol, F.lit("İ"), F.lit("i"))), *_variant_letters())
+    return F.translate(symbol, *_case_table())
 
 
 def plain_spelling(symbol: Column) -> Column:

@@ -1,16 +1,15 @@
 """Rebuild the service's five outputs from the history of its two logs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.defaults import TOTALS_TOPIC, WINDOWS_TOPIC
-from quoteloom.operators.counts import count_totals, count_windows
-from quoteloom.operators.lateness import on_time_quotes
+from quoteloom.operators.columns import aggregate
+from quoteloom.operators.lateness import mark_late
 from quoteloom.operators.leverage import with_leverage_in_force
 from quoteloom.operators.quotes import to_quotes, unusable_records
 from quoteloom.operators.routing import route
-from quoteloom.runtime import together
+from quoteloom.runtime import cached, together
 from quoteloom.settings import Settings
 from quoteloom.sources.datasets import Snapshot
 
@@ -35,28 +34,42 @@ class Backfill:
 
     def write_routed(self, quote_log: DataFrame, leverage_log: DataFrame) -> None:
         """Write each quote, with the leverage of its own time, to its topic's folder."""
-        self.quarantine.replace(unusable_records(quote_log))
-        enriched = with_leverage_in_force(to_quotes(quote_log), leverage_log)
-        self.routed.replace(route(enriched, self.settings.routes, self.settings.default_topic))
+
+        def write_quotes() -> None:
+            enriched = with_leverage_in_force(to_quotes(quote_log), leverage_log)
+            self.routed.replace(route(enriched, self.settings.routes, self.settings.default_topic))
+
+        together(
+            quote_log.sparkSession,
+            write_quotes,
+            lambda: self.quarantine.replace(unusable_records(quote_log)),
+        )
 
     def write_counts(self, quote_log: DataFrame) -> None:
-        """Write both count tables. Counts do not depend on the leverage, so they skip the join."""
-        quotes, width_ms = to_quotes(quote_log), self.settings.width_ms
-        self.totals.replace(count_totals(quotes))
-        on_time = on_time_quotes(quotes, width_ms, self.settings.grace_ms)
-        self.windows.replace(count_windows(on_time, width_ms))
+        """Write both count tables from one aggregate. Counts need no leverage and skip the join."""
+        width_ms = self.settings.width_ms
+        marked = mark_late(to_quotes(quote_log), width_ms, self.settings.grace_ms)
+        counts = aggregate(
+            marked.groupBy("symbol", "start_time"),
+            end_time=f"start_time + {width_ms}",
+            quote_count="count_if(NOT late)",
+            arrivals="count(*)",
+        )
+        with cached(counts):
+            self.windows.replace(counts.where("quote_count > 0"))
+            self.totals.replace(aggregate(counts.groupBy("symbol"), quote_count="sum(arrivals)"))
 
     def summary(self) -> DataFrame:
         """Per symbol, what each of the stored outputs holds, to check them against each other."""
-        routed = (
-            self.routed.read()
-            .groupBy("symbol", "topic")
-            .agg(F.count("*").alias("routed_quotes"), F.count("leverage").alias("leveraged_quotes"))
+        routed = aggregate(
+            self.routed.read().groupBy("symbol", "topic"),
+            routed_quotes="count(*)",
+            leveraged_quotes="count(leverage)",
         )
-        windowed = (
-            self.windows.read()
-            .groupBy("symbol")
-            .agg(F.sum("quote_count").alias("windowed_quotes"), F.count("*").alias("active_windows"))
+        windowed = aggregate(
+            self.windows.read().groupBy("symbol"),
+            windowed_quotes="sum(quote_count)",
+            active_windows="count(*)",
         )
         totals = self.totals.read().withColumnRenamed("quote_count", "total_count")
         return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom import records, schemas
 from quoteloom.operators.wire import decode_records, undecoded_records
-from quoteloom.runtime import cached
+from quoteloom.runtime import cached, together
 from quoteloom.sources.avro_files import write_avro
 from quoteloom.sources.datasets import Snapshot
 
@@ -41,10 +41,11 @@ def archive_quotes(quote_log: DataFrame, output_dir: str) -> str:
         F.col("trade_value").isNull(), "no_value"
     )
     checked = quote_log.withColumn("reason", reason)
-    quarantine = Snapshot(
-        quote_log.sparkSession, f"{output_dir}/quarantine", schemas.REJECTED_QUOTES
+    spark, archive = quote_log.sparkSession, f"{output_dir}/archive"
+    quarantine = Snapshot(spark, f"{output_dir}/quarantine", schemas.REJECTED_QUOTES)
+    together(
+        spark,
+        lambda: write_avro(checked.where("reason IS NULL"), archive, records.STOCK_QUOTE),
+        lambda: quarantine.replace(checked.where("reason IS NOT NULL")),
     )
-    quarantine.replace(checked.where("reason IS NOT NULL"))
-    archive = f"{output_dir}/archive"
-    write_avro(checked.where("reason IS NULL"), archive, records.STOCK_QUOTE)
     return archive

@@ -8,7 +8,7 @@ from quoteloom.defaults import HOUR_MS
 from quoteloom.functions.times import floor_to
 from quoteloom.operators.posts import Feed, accepted_records, check_posts, rejected_posts
 from quoteloom.runtime import cached, together
-from quoteloom.sources.datasets import DistinctLog
+from quoteloom.tables.distinct import DistinctLog
 
 
 class PostIntake:

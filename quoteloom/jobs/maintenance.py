@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom.operators.columns import aggregate
 from quoteloom.operators.compaction import last_per_key
 from quoteloom.operators.joins import lookup_join
 from quoteloom.runtime import together
@@ -39,8 +40,12 @@ class CountTables:
     def report(self) -> DataFrame:
         """Every window's count before and after the last load, with its symbol's total."""
         load_id = self.last_load()
-        windows = self.windows.with_stored(self.windows.read(load_id), load_id).selectExpr(
-            "symbol", "start_time", "coalesce(stored.quote_count, 0) AS old_count", "quote_count"
+        windows = aggregate(
+            self.windows.updates.read_batches(load_id - 1, load_id)
+            .union(self.windows.records(load_id - 1))
+            .groupBy("symbol", "start_time"),
+            old_count=f"max(if(batch < {load_id}, quote_count, 0))",
+            quote_count="max(quote_count)",
         )
         totals = self.totals.read(load_id).withColumnRenamed("quote_count", "total_count")
         return lookup_join(windows, totals, ["symbol"])

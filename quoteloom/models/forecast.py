@@ -22,7 +22,7 @@ from quoteloom.sources.datasets import Snapshot
 
 _ESTIMATES = {
     "adjacent_hours": "(earlier + later) / 2",
-    "median_hour": "greatest(least(earlier, later), least(greatest(earlier, later), baseline_count))",
+    "median_hour": "sort_array(array(earlier, baseline_count, later))[1]",
     "whole_market": "volume * market[hour]",
     "damped_bursts": "coalesce(volume * try_divide(damped[hour], damped_volume), 0)",
 }

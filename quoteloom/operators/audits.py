@@ -1,12 +1,13 @@
 """Reports on the health of the feeds and on what the enrichment and the counts make of them."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.defaults import GRACE_MS, WINDOW_MS
 from quoteloom.functions.prices import is_finite
 from quoteloom.functions.symbols import plain_spelling
 from quoteloom.functions.times import floor_to, utc_day
+from quoteloom.operators.columns import aggregate
 from quoteloom.operators.counts import count_totals
 from quoteloom.operators.joins import lookup_join
 from quoteloom.operators.lateness import mark_late
@@ -17,10 +18,6 @@ from quoteloom.runtime import cut_lineage
 _DELETED = "change IS NOT NULL AND change.leverage IS NULL"
 
 
-def _aggregate(grouped: GroupedData, **columns: str) -> DataFrame:
-    return grouped.agg(*(F.expr(sql).alias(name) for name, sql in columns.items()))
-
-
 def log_quality(log: DataFrame, feed: str, amount_column: str) -> DataFrame:
     """Per UTC day, how many of a log's records are keyless, empty, mislabelled or oddly priced."""
     amount = F.col(amount_column)
@@ -41,13 +38,13 @@ def reconcile_routes(
 ) -> DataFrame:
     """Per output and UTC day, split the routed quotes into those the windows count and the late."""
     marked = mark_late(quotes.select("seq", "symbol", "record_ms"), width_ms, grace_ms)
-    per_symbol = _aggregate(
+    per_symbol = aggregate(
         marked.groupBy("symbol", utc_day("record_ms").alias("utc_day")),
         routed="count(*)",
         late="count_if(late)",
         short="count(DISTINCT if(late, start_time, NULL))",
     )
-    return _aggregate(
+    return aggregate(
         route(per_symbol).groupBy("topic", "utc_day"),
         routed_quotes="sum(routed)",
         symbol_count="count(*)",
@@ -62,7 +59,7 @@ def split_spellings(quotes: DataFrame, leverage_log: DataFrame) -> DataFrame:
     totals = cut_lineage(
         count_totals(quotes).withColumn("plain_symbol", plain_spelling(F.col("symbol")))
     )
-    groups = _aggregate(
+    groups = aggregate(
         totals.groupBy("plain_symbol"),
         spellings="count(*)",
         main_symbol="min_by(symbol, struct(-quote_count, symbol))",
@@ -88,7 +85,7 @@ def replay_drift(quotes: DataFrame, leverage_log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("quotes"))
     )
     replayed = current_leverage(leverage_log).selectExpr("symbol", "leverage AS replay")
-    return _aggregate(
+    return aggregate(
         lookup_join(cut_lineage(per_value), replayed, ["symbol"]).groupBy("symbol"),
         same_quotes="sum(if(live <=> replay, quotes, 0))",
         changed_quotes="sum(if(live != replay, quotes, 0))",
@@ -105,7 +102,7 @@ def _with_known(summary: DataFrame, leverage_log: DataFrame) -> DataFrame:
 
 def coverage(quotes: DataFrame, leverage_log: DataFrame) -> DataFrame:
     """Per symbol and UTC day, the quotes with a leverage, why the rest had none, and staleness."""
-    days = _aggregate(
+    days = aggregate(
         with_change_in_force(quotes, leverage_log).groupBy(
             "symbol", utc_day("record_ms").alias("utc_day")
         ),
@@ -128,7 +125,7 @@ def coverage(quotes: DataFrame, leverage_log: DataFrame) -> DataFrame:
 def lookup_misses(lookups: DataFrame, leverage_log: DataFrame) -> DataFrame:
     """Per symbol with a lookup that came back empty at its own time, how often and why."""
     seen = with_change_in_force(lookups.distinct(), leverage_log, "requested_ms", "request_id")
-    missed = _aggregate(
+    missed = aggregate(
         seen.groupBy("symbol"),
         request_count="count(*)",
         deleted_misses=f"count_if({_DELETED})",
@@ -149,7 +146,7 @@ def clock_differences(quotes: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame
     """The windows whose count would change if they followed the trade time."""
     starts = F.array(floor_to("record_ms", width_ms), floor_to("trade_time", width_ms))
     placed = quotes.select("symbol", F.posexplode(starts).alias("clock", "start_time"))
-    return _aggregate(
+    return aggregate(
         placed.where("start_time IS NOT NULL").groupBy("symbol", "start_time"),
         publish_count="count_if(clock = 0)",
         trade_count="count_if(clock = 1)",

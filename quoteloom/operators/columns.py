@@ -1,9 +1,14 @@
-"""Adding columns that are expensive to compute."""
+"""Two ways to add columns that the DataFrame API has no short form for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
+def aggregate(grouped: GroupedData, **columns: str) -> DataFrame:
+    """Like ``agg``, with each column given by its name and its SQL."""
+    return grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters read the result and do not compute it again.
 

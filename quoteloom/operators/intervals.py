@@ -4,6 +4,8 @@ A range selects the windows that *start* in it, both ends included, and each of
 A range without windows has no answer, which is not the same as an answer of zero.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from quoteloom.functions.times import floor_to, minutes_before, with_headroom
 from quoteloom.operators.joins import narrow_to, salted_join
 from quoteloom.operators.ordered import totals_until
 from quoteloom.operators.quotes import with_window
+from quoteloom.runtime import cut_lineage
 
 # Grids for the range join, as bit shifts of the time: cells of 17 minutes, 12 days, 35 years, ...
 _GRID_SHIFTS = (20, 30, 40, 50, 60)
@@ -76,19 +79,11 @@ def fetch_ranges(windows: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_window_sum(
-    requests: DataFrame, windows: DataFrame, first_start: Column, last_start: Column
-) -> DataFrame:
-    """Add ``quote_count``, the sum of the symbol's windows that start between the two bounds."""
-    totals = totals_until(
-        requests,
-        windows.select("symbol", "start_time", "quote_count"),
-        ["symbol"],
-        "start_time",
-        F.col("quote_count"),
-        {"_before": with_headroom(first_start) - 1, "_through": last_start},
-    )
-    return totals.selectExpr(*requests.columns, "greatest(_through - _before, 0) AS quote_count")
+def _count_spans(spans: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``quote_count``: the sum of the key's ``counts`` with a ``time`` in [first, last]."""
+    instants = {"_before": with_headroom("first") - 1, "_through": F.col("last")}
+    totals = totals_until(spans, counts, keys, "time", F.col("quote_count"), instants)
+    return totals.selectExpr(*spans.columns, "greatest(_through - _before, 0) AS quote_count")
 
 
 def _answers(counted: DataFrame) -> DataFrame:
@@ -99,8 +94,9 @@ def _answers(counted: DataFrame) -> DataFrame:
 
 def count_ranges(windows: DataFrame, requests: DataFrame) -> DataFrame:
     """Each interval request's count, with its own bounds. ``windows`` is read several times."""
-    ranges = answerable_ranges(requests)
-    return _answers(_with_window_sum(ranges, windows, F.col("start_ms"), F.col("end_ms")))
+    spans = answerable_ranges(requests).selectExpr("*", "start_ms AS first", "end_ms AS last")
+    counts = windows.selectExpr("symbol", "start_time AS time", "quote_count")
+    return _answers(_count_spans(spans, counts, ["symbol"]))
 
 
 def count_look_backs(
@@ -115,33 +111,30 @@ def count_look_backs(
     Windows that had ended by then come from ``windows``, unless they had expired. The one that was
     still open is recounted from ``quotes`` up to the moment of the request.
     """
-    ranges = (
+    ranges = cut_lineage(
         requests.where("past_minutes >= 0")
+        .distinct()
         .select(
             "request_id",
             "symbol",
             minutes_before("requested_ms", "past_minutes").alias("start_ms"),
             F.col("requested_ms").alias("end_ms"),
+            floor_to("requested_ms", width_ms).alias("open_start"),
         )
-        .distinct()
     )
-    oldest_start = F.greatest("start_ms", F.col("end_ms") - retention_ms + 1)
-    open_start = floor_to("end_ms", width_ms)
-    ended = _with_window_sum(ranges, windows, oldest_start, open_start - 1)
-
-    window = ["symbol", "start_time"]
-    reaching = ranges.where(open_start >= oldest_start).withColumn("start_time", open_start)
-    arrivals = with_window(quotes.select("seq", "symbol", "record_ms"), width_ms)
-    still_open = totals_until(
-        reaching,
-        narrow_to(arrivals, reaching.select(*window)),
-        window,
-        "record_ms",
-        F.lit(1),
-        {"quote_count": F.col("end_ms")},
+    oldest = f"greatest(start_ms, end_ms - {retention_ms} + 1)"
+    ended = ranges.selectExpr("*", "false AS open", f"{oldest} AS first", "open_start - 1 AS last")
+    still_open = ranges.where(f"open_start >= {oldest}").selectExpr(
+        "*", "true AS open", "open_start AS first", "end_ms AS last"
     )
+
+    recounted = narrow_to(
+        with_window(quotes, width_ms), still_open.selectExpr("symbol", "open_start AS start_time")
+    ).selectExpr("symbol", "true AS open", "record_ms AS time", "1 AS quote_count", "seq")
+    stored = windows.selectExpr("symbol", "false AS open", "start_time AS time", "quote_count")
+    counts = recounted.unionByName(stored, allowMissingColumns=True)
     return _answers(
-        ended.unionByName(still_open.drop("start_time"))
+        _count_spans(ended.union(still_open), counts, ["symbol", "open"])
         .groupBy(*ranges.columns)
         .agg(F.sum("quote_count").alias("quote_count"))
     )

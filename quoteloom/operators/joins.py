@@ -1,22 +1,16 @@
 """Equi-joins of a large, skewed table with a table that has few rows per key."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.slices import key_hash, split_points, with_slice
+from quoteloom.runtime import broadcast_limit
 
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 _FIELD_BYTES = 8
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+_HASH_ROW_BYTES = 2 * _FIELD_BYTES
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -41,6 +35,8 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     hashed = key_hash(keys)
     position = F.array(hashed, F.xxhash64(*facts.columns))
     points = split_points(facts, position)
+    if not points:
+        return facts.join(table.hint("merge"), list(keys), how)
     copies = with_slice(table, F.array(hashed, F.lit(_LONG_MIN)), points, "_first")
     copies = with_slice(copies, F.array(hashed, F.lit(_LONG_MAX)), points, "_last")
     copies = copies.select(*table.columns, F.explode(F.sequence("_first", "_last")).alias("_salt"))
@@ -54,7 +50,10 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Broadcast ``table`` if it is measured to be small enough; otherwise salt and shuffle."""
+    """Broadcast ``table`` if it is measured to be small enough; otherwise salt and shuffle.
+
+    ``table`` is read twice, so a costly one should be stored, cached or checkpointed first.
+    """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
     return salted_join(facts, table, keys, how)
@@ -63,8 +62,11 @@ def lookup_join(
 def narrow_to(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the rows whose key is not in ``wanted`` if that is possible without a shuffle.
 
-    This only saves work for a later join: with too many keys to broadcast, all rows stay.
+    This only saves work for a later join or aggregate. Keys are compared by hash, so null matches
+    null and a stray row may pass; with too many keys to broadcast, all rows stay.
     """
-    if fits_broadcast(wanted):
-        return facts.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*facts.columns)
-    return facts
+    if wanted.count() * _HASH_ROW_BYTES > broadcast_limit(facts.sparkSession):
+        return facts
+    hashed = key_hash(wanted.columns)
+    hashes = F.broadcast(wanted.select(hashed.alias("_wanted")))
+    return facts.join(hashes, hashed == F.col("_wanted"), "left_semi")

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from quoteloom.defaults import DAY_MS, GRACE_MS, HOUR_MS, MINUTE_MS, WINDOW_MS
 from quoteloom.functions.times import floor_to
-from quoteloom.operators.joins import lookup_join
+from quoteloom.operators.joins import salted_join
 from quoteloom.operators.ordered import SlicedOrder
 from quoteloom.operators.quotes import with_window
-from quoteloom.runtime import cut_lineage
+from quoteloom.runtime import broadcast_limit, cut_lineage
 
 CANDIDATE_GRACES_MS = (0, WINDOW_MS, 5 * MINUTE_MS, HOUR_MS, 6 * HOUR_MS, GRACE_MS, 2 * DAY_MS)
-_WINDOWS_PER_BLOCK = 10_000
+_CLOSING_ROW_BYTES = 32
 
 
 def final_stream_time(quotes: DataFrame) -> int | None:
@@ -45,87 +45,99 @@ def _each_grace(graces_ms: Sequence[int]) -> Column:
     return F.explode(F.lit(sorted(set(graces_ms))).cast("array<bigint>")).alias("grace_ms")
 
 
-def window_closings(
+def clock_ticks(
     quotes: DataFrame, width_ms: int = WINDOW_MS, graces_ms: Sequence[int] = (GRACE_MS,)
 ) -> DataFrame:
-    """Per ``grace_ms`` and closed window (``start_time``), the ``closing_seq`` that closed it.
+    """The first arrival (``seq``) and a time (``ms``) in each stretch between two deadlines.
 
-    Windows close for all symbols at once, so this table grows with the calendar and not with the
-    traffic. Joining it tells late quotes from the rest without sorting them.
+    That is all it takes to know when windows closed. They close for all symbols at once, so this
+    summary grows with the calendar and not with the traffic.
     """
-    # Stream time passes a window's deadline at the same point of every window, given by the grace.
+    # Stream time passes a deadline at the same point of every window, given by the grace.
     offsets = sorted({grace_ms % width_ms for grace_ms in graces_ms} | {0})
-    cells = [floor_to(F.col("record_ms") - offset, width_ms) for offset in offsets]
-    ticks = quotes.groupBy(*cells).agg(F.min("record_ms").alias("ms"), F.min("seq").alias("seq"))
-
-    newest_closed = floor_to(F.col("ms") - F.col("grace_ms"), width_ms) - width_ms
-    roles = F.array(
-        F.struct(newest_closed.alias("start_time"), F.col("seq").alias("closer")),
-        F.struct(floor_to("ms", width_ms).alias("start_time"), F.lit(None).alias("closer")),
-    )
-    calendar = (
-        ticks.select("ms", "seq", _each_grace(graces_ms))
-        .select("grace_ms", F.inline(roles))
-        .withColumn("block", floor_to("start_time", _WINDOWS_PER_BLOCK * width_ms))
-    )
-
-    # Whatever closes a window also closes all older ones: a running minimum from the newest down.
-    in_block = Window.partitionBy("grace_ms", "block").orderBy(F.desc("start_time"))
-    newer_blocks = (
-        Window.partitionBy("grace_ms")
-        .orderBy(F.desc("block"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        calendar.groupBy("grace_ms", "block")
-        .agg(F.min("closer").alias("closer"))
-        .select("grace_ms", "block", F.min("closer").over(newer_blocks).alias("carried"))
-    )
+    stretches = [floor_to(F.col("record_ms") - offset, width_ms) for offset in offsets]
     return (
-        calendar.withColumn("local", F.min("closer").over(in_block))
-        .join(carried, ["grace_ms", "block"])
-        .where("closer IS NULL")
-        .groupBy("grace_ms", "block", "start_time")
-        .agg(F.min(F.least("local", "carried")).alias("closing_seq"))
-        .where("closing_seq IS NOT NULL")
-        .drop("block")
+        quotes.groupBy(*stretches)
+        .agg(F.min("record_ms").alias("ms"), F.min("seq").alias("seq"))
+        .select("ms", "seq")
     )
 
 
-def mark_late(
-    quotes: DataFrame,
-    width_ms: int = WINDOW_MS,
-    grace_ms: int = GRACE_MS,
-    closings: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``start_time`` and the flag ``late``. Pass ``closings`` if they are already at hand."""
-    if closings is None:
-        closings = cut_lineage(window_closings(quotes, width_ms, [grace_ms]))
-    joined = lookup_join(with_window(quotes, width_ms), closings.drop("grace_ms"), ["start_time"])
-    return joined.selectExpr(
-        *quotes.columns, "start_time", "coalesce(seq > closing_seq, false) AS late"
-    )
+class StreamClock:
+    """Tells late quotes from the rest by a join with the calendar, without sorting them.
+
+    ``ticks`` are the ``clock_ticks`` for the same width and graces, cached or checkpointed.
+    """
+
+    def __init__(
+        self, ticks: DataFrame, width_ms: int = WINDOW_MS, graces_ms: Sequence[int] = (GRACE_MS,)
+    ):
+        self._ticks = ticks
+        self._width_ms = width_ms
+        self._graces_ms = graces_ms
+        self._tick_count, newest_ms = ticks.selectExpr("count(*)", "max(ms)").first()
+        self.newest_window = None if newest_ms is None else newest_ms - newest_ms % width_ms
+
+    @classmethod
+    def of(cls, quotes: DataFrame, width_ms: int, graces_ms: Sequence[int]) -> "StreamClock":
+        return cls(cut_lineage(clock_ticks(quotes, width_ms, graces_ms)), width_ms, graces_ms)
+
+    def mark(self, quotes: DataFrame) -> DataFrame:
+        """Add ``start_time`` and the flag ``late``, once for each ``grace_ms``."""
+        arrivals, closings = with_window(quotes, self._width_ms), self._closings()
+        most_bytes = self._tick_count * len(self._graces_ms) * _CLOSING_ROW_BYTES
+        if most_bytes <= broadcast_limit(quotes.sparkSession):
+            joined = arrivals.join(F.broadcast(closings), "start_time", "left")
+        else:
+            joined = salted_join(arrivals, closings, ["start_time"], "left")
+        return joined.selectExpr(
+            *quotes.columns, "start_time", "grace_ms", "coalesce(seq > closing_seq, false) AS late"
+        )
+
+    def _closings(self) -> DataFrame:
+        """Per grace and window, the ``closing_seq`` that closed it; null while it is open."""
+        width_ms = self._width_ms
+        newest_closed = floor_to(F.expr("ms - grace_ms"), width_ms) - width_ms
+        starts = F.array(newest_closed, floor_to("ms", width_ms))
+        calendar = (
+            self._ticks.select("*", _each_grace(self._graces_ms))
+            .select("grace_ms", "seq", F.posexplode(starts).alias("is_window", "start_time"))
+            .selectExpr("*", "~start_time AS age")
+        )
+        # What closes a window also closes all older ones: a running minimum from the newest down.
+        # Complementing the offsets turns it into a maximum.
+        row_count = 2 * self._tick_count * len(self._graces_ms)
+        newest_first = SlicedOrder.fit(calendar, ["grace_ms"], ["age", "is_window"], row_count)
+        return (
+            newest_first.earlier_max(calendar, F.expr("if(is_window = 0, ~seq, NULL)"), "closer")
+            .where("is_window = 1")
+            .selectExpr("grace_ms", "start_time", "~closer AS closing_seq")
+            .distinct()
+        )
+
+
+def mark_late(quotes: DataFrame, width_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Add ``start_time`` and the flag ``late``."""
+    return StreamClock.of(quotes, width_ms, [grace_ms]).mark(quotes).drop("grace_ms")
 
 
 def on_time_quotes(
-    quotes: DataFrame,
-    width_ms: int = WINDOW_MS,
-    grace_ms: int = GRACE_MS,
-    closings: DataFrame | None = None,
+    quotes: DataFrame, width_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS
 ) -> DataFrame:
-    """The quotes that arrived while their window was open, with its ``start_time``."""
-    return mark_late(quotes, width_ms, grace_ms, closings).where("NOT late").drop("late")
+    """``seq``, ``symbol``, ``record_ms`` and ``start_time`` of the quotes that were not late."""
+    arrivals = quotes.select("seq", "symbol", "record_ms")
+    return mark_late(arrivals, width_ms, grace_ms).where("NOT late").drop("late")
 
 
 def losses_by_grace(
     quotes: DataFrame, graces_ms: Sequence[int] = CANDIDATE_GRACES_MS, width_ms: int = WINDOW_MS
 ) -> DataFrame:
     """Per grace period, the quotes it would drop and the windows and symbols they belong to."""
-    closings = cut_lineage(window_closings(quotes, width_ms, graces_ms))
-    arrivals = with_window(quotes, width_ms).select("seq", "symbol", "start_time")
+    arrivals = quotes.select("seq", "symbol", "record_ms")
     per_symbol = (
-        lookup_join(arrivals, closings, ["start_time"], "inner")
-        .where("seq > closing_seq")
+        StreamClock.of(arrivals, width_ms, graces_ms)
+        .mark(arrivals)
+        .where("late")
         .groupBy("grace_ms", "symbol")
         .agg(F.count("*").alias("dropped"), F.count_distinct("start_time").alias("windows"))
     )

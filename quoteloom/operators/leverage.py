@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators.compaction import last_per_key
 from quoteloom.operators.joins import lookup_join
 from quoteloom.operators.ordered import SlicedOrder, asof_join
+from quoteloom.runtime import cut_lineage
 
 
 def live_leverage(compacted_log: DataFrame) -> DataFrame:
@@ -32,6 +33,12 @@ def with_current_leverage(quotes: DataFrame, leverage_table: DataFrame) -> DataF
     return joined.select(*quotes.columns, "leverage")
 
 
+def with_final_leverage(quotes: DataFrame, leverage_log: DataFrame) -> DataFrame:
+    """Attach the ``leverage`` that each quote's symbol has at the end of the log, or null."""
+    table = cut_lineage(current_leverage(leverage_log).select("symbol", "leverage"))
+    return with_current_leverage(quotes, table)
+
+
 def look_up_leverage(requests: DataFrame, leverage_table: DataFrame) -> DataFrame:
     """Answer point lookups. Repeated requests count once; unknown symbols give no row."""
     return lookup_join(

@@ -22,22 +22,28 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class SlicedOrder:
-    """An order within each key, cut into slices. Keys and the integer order columns are not null."""
+    """An order within each key, cut into slices. Keys and the integer order columns are filled."""
 
     keys: Sequence[str]
     order: Sequence[str]
     points: Sequence[Position]
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedOrder":
+    def fit(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> "SlicedOrder":
         """Choose slices that balance ``rows``, or any table that is distributed like them."""
-        return cls(keys, order, split_points(rows, _position(keys, order)))
+        return cls(keys, order, split_points(rows, _position(keys, order), row_count))
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` over the key's rows up to and including each row."""
 
         def add(local: Column, carried: Column) -> Column:
-            return F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0))
+            return F.zeroifnull(local) + F.zeroifnull(carried)
 
         return self._scan(rows, value, name, F.sum, add, Window.currentRow)
 
@@ -57,15 +63,17 @@ class SlicedOrder:
         combine: Callable[[Column, Column], Column],
         frame_end: int,
     ) -> DataFrame:
+        def within(*group: str) -> Column:
+            ordered = Window.partitionBy(*group).orderBy(*self.order)
+            return aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, frame_end))
+
+        if self.keys and not self.points:
+            return rows.withColumn(name, combine(within(*self.keys), F.lit(None)))
         group = [*self.keys, "_slice"]
         sliced = with_slice(rows, _position(self.keys, self.order), self.points, "_slice")
-        frame = (
-            Window.partitionBy(*group)
-            .orderBy(*self.order)
-            .rowsBetween(Window.unboundedPreceding, frame_end)
-        )
         return (
-            sliced.withColumn("_local", aggregate(value).over(frame))
+            sliced.repartitionById(len(self.points) + 1, "_slice")
+            .withColumn("_local", within(*group))
             .join(F.broadcast(self._carried(sliced, value, aggregate)), group, "left")
             .select(*rows.columns, combine(F.col("_local"), F.col("_carried")).alias(name))
         )
@@ -73,26 +81,28 @@ class SlicedOrder:
     def _carried(
         self, sliced: DataFrame, value: Column, aggregate: Callable[[Column], Column]
     ) -> DataFrame:
-        """What each slice inherits within its key: fewer than ``MAX_SLICES`` rows."""
-        last_slices = {point[0]: index + 1 for index, point in enumerate(self.points)} or {0: 0}
-        split_hashes = ", ".join(f"{hashed}L" for hashed in last_slices)
-        last_slice = F.from_json(F.lit(json.dumps(last_slices)), "map<string, int>")[
-            F.col("_hash").cast("string")
-        ]
+        """What each slice inherits within its key: fewer than ``MAX_SLICES`` rows.
+
+        A slice hands its running aggregate on to every later slice of its key, up to and including
+        the next one that has values of its own.
+        """
+        last_slices = {point[0]: index + 1 for index, point in enumerate(self.points)}
+        last_slice = f"from_json('{json.dumps(last_slices)}', 'map<string, int>')[string(_hash)]"
+        split_hashes = ", ".join(f"{hashed}L" for hashed in last_slices) or "NULL"
         by_slice = Window.partitionBy("_hash", *self.keys).orderBy("_slice")
         return (
-            sliced.withColumn("_hash", key_hash(self.keys))
-            .where(value.isNotNull() & F.expr(f"_hash IN ({split_hashes})"))
+            sliced.withColumns({"_hash": key_hash(self.keys), "_value": value})
+            .where(f"_value IS NOT NULL AND _hash IN ({split_hashes})")
             .groupBy(*self.keys, "_slice")
-            .agg(F.max("_hash").alias("_hash"), aggregate(value).alias("_own"))
-            .select(
-                *self.keys,
-                (F.col("_slice") + 1).alias("_first"),
-                F.coalesce(F.lead("_slice").over(by_slice), last_slice).alias("_last"),
-                aggregate(F.col("_own")).over(by_slice).alias("_carried"),
+            .agg(F.max("_hash").alias("_hash"), aggregate(F.col("_value")).alias("_own"))
+            .withColumns(
+                {
+                    "_last": F.coalesce(F.lead("_slice").over(by_slice), F.expr(last_slice)),
+                    "_carried": aggregate(F.col("_own")).over(by_slice),
+                }
             )
-            .where("_first <= _last")
-            .select(*self.keys, F.explode(F.sequence("_first", "_last")).alias("_slice"), "_carried")
+            .where("_slice < _last")
+            .selectExpr(*self.keys, "explode(sequence(_slice + 1, _last)) AS _slice", "_carried")
         )
 
 

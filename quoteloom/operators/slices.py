@@ -9,13 +9,15 @@ built on them give the same result for any points.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MIN_SLICE_ROWS_SETTING = "spark.quoteloom.minSliceRows"
 MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 4
-_TARGET_SLICE_ROWS = 1_000_000
-_SAMPLES_PER_SLICE = 16
+_MIN_SLICE_ROWS = 100_000
+_TARGET_SLICE_ROWS = 2_000_000
+_SAMPLES_PER_SLICE = 256
+_MAX_SAMPLES = 16 * MAX_SLICES
 
 Position = list[int]
 
@@ -25,18 +27,25 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def split_points(rows: DataFrame, position: Column) -> list[Position]:
+def slice_count(spark: SparkSession, row_count: int) -> int:
+    """One slice per shuffle partition; fewer if they would be tiny, more if they would be huge."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    slices = max(min(partitions, row_count // min_rows), row_count // _TARGET_SLICE_ROWS)
+    return min(max(slices, 1), MAX_SLICES)
+
+
+def split_points(rows: DataFrame, position: Column, row_count: int | None = None) -> list[Position]:
     """Fewer than ``MAX_SLICES`` ascending positions that cut ``rows`` evenly.
 
-    They come from a sample whose size depends on the number of slices, not on the number of rows.
+    They come from a sample of bounded size. Passing a known ``row_count`` saves counting the rows.
     """
-    row_count = rows.count()
-    if row_count == 0:
+    if row_count is None:
+        row_count = rows.count()
+    slices = slice_count(rows.sparkSession, row_count)
+    if slices == 1:
         return []
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(_SLICES_PER_PARTITION * partitions, row_count // _TARGET_SLICE_ROWS)
-    slices = min(slices, MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
+    fraction = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, row_count) / row_count
     sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(position).collect())
     slices = min(slices, len(sample))
     return [sample[len(sample) * index // slices] for index in range(1, slices)]

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from quoteloom import records
 from quoteloom.defaults import LEVERAGE_TOPIC, TOTALS_TOPIC, WINDOWS_TOPIC
-from quoteloom.operators.wire import encode_payload
+from quoteloom.operators.compaction import last_per_key
+from quoteloom.operators.wire import decode_records, encode_payload
+from quoteloom.settings import Settings
 
 
 def encode_routed(routed: DataFrame, schema_id: int = records.PROCESSED_QUOTE_ID) -> DataFrame:
@@ -32,6 +34,15 @@ def encode_leverage(
     )
 
 
+def decode_leverage(encoded: DataFrame, schema_id: int = records.LEVERAGE_PRICE_ID) -> DataFrame:
+    """Add ``status``, ``symbol`` and ``leverage``. A record without a payload is a valid delete.
+
+    A damaged record has a null leverage too, so only its status tells it from a delete.
+    """
+    decoded = decode_records(encoded, {schema_id: records.LEVERAGE_PRICE})
+    return decoded.withColumn("status", F.expr("if(payload IS NULL, 'ok', status)"))
+
+
 def encode_totals(totals: DataFrame) -> DataFrame:
     """Totals, whose payload is not Avro but the bare count in eight bytes, highest first."""
     return totals.select(
@@ -48,3 +59,37 @@ def encode_windows(windows: DataFrame, schema_id: int = records.QUOTES_PER_WINDO
         F.col("symbol").alias("record_key"),
         encode_payload(records.QUOTES_PER_WINDOW, schema_id).alias("payload"),
     )
+
+
+def in_one_table(routed: DataFrame, totals: DataFrame, windows: DataFrame) -> DataFrame:
+    """The five outputs, told apart by ``topic``. Columns that a topic lacks are null."""
+    quote = [name for name in routed.columns if name not in ("topic", "symbol", "record_ms")]
+    return (
+        routed.select("topic", "symbol", *quote)
+        .unionByName(windows.withColumn("topic", F.lit(WINDOWS_TOPIC)), allowMissingColumns=True)
+        .unionByName(totals.withColumn("topic", F.lit(TOTALS_TOPIC)), allowMissingColumns=True)
+    )
+
+
+def consume_outputs(messages: DataFrame, order: str, settings: Settings = Settings()) -> DataFrame:
+    """Read the five output topics as their consumers do: every quote, and each count's last update.
+
+    The column ``order`` tells which of two updates is the later one.
+    """
+    topic = F.col("topic")
+    routed = decode_records(
+        messages.where(~topic.isin(TOTALS_TOPIC, WINDOWS_TOPIC)),
+        {settings.routed_schema_id: records.PROCESSED_QUOTE},
+    ).select("topic", *records.PROCESSED_QUOTE.columns)
+    totals = messages.where(topic == TOTALS_TOPIC).selectExpr(
+        order, "record_key AS symbol", "bigint(conv(hex(payload), 16, -10)) AS quote_count"
+    )
+    windows = decode_records(
+        messages.where(topic == WINDOWS_TOPIC),
+        {settings.window_schema_id: records.QUOTES_PER_WINDOW},
+    ).select(order, *records.QUOTES_PER_WINDOW.columns)
+    return in_one_table(
+        routed,
+        last_per_key(totals, ["symbol"], [order]).drop(order),
+        last_per_key(windows, ["symbol", "start_time"], [order]).drop(order),
+    )

@@ -61,3 +61,10 @@ def undecoded_records(decoded: DataFrame) -> DataFrame:
     """The records that did not decode, with their bytes and their status as the ``reason``."""
     damaged = decoded.where("status != 'ok'")
     return damaged.selectExpr(*schemas.ENCODED_LOG.names, "status AS reason")
+
+
+def skipped_records(decoded: DataFrame) -> DataFrame:
+    """The records that a consumer cannot use: the undecoded ones, and the rest without a key."""
+    return decoded.where("status != 'ok' OR record_key IS NULL").selectExpr(
+        *schemas.ENCODED_LOG.names, "if(status = 'ok', 'no_key', status) AS reason"
+    )

@@ -32,7 +32,8 @@ GROUP BY ALL
 TOP_SYMBOLS_PER_HOUR = f"""
 WITH {LOGS}, hours AS (SELECT hour_start, symbol, count(*) AS quote_count FROM quotes GROUP BY ALL)
 SELECT hour_start,
-       (row_number() OVER (PARTITION BY hour_start ORDER BY quote_count DESC, symbol))::INT AS place,
+       (row_number() OVER (
+           PARTITION BY hour_start ORDER BY quote_count DESC, symbol))::INT AS place,
        symbol, quote_count,
        quote_count / sum(quote_count) OVER (PARTITION BY hour_start) AS quote_share
 FROM hours QUALIFY place <= 10
@@ -40,7 +41,7 @@ FROM hours QUALIFY place <= 10
 
 FEED_OUTAGES = f"""
 WITH {LOGS},
-busy AS (SELECT {floored("record_ms", 60_000)} AS minute_ms, count(*) AS n FROM quotes GROUP BY ALL),
+busy AS (SELECT {floored("record_ms", 60_000)} AS minute_ms, count(*) AS n FROM quotes GROUP BY 1),
 calendar AS (
     SELECT unnest(generate_series(min(minute_ms), max(minute_ms), 60000)) AS minute_ms FROM busy
 ),

@@ -7,11 +7,12 @@ from quoteloom import schemas
 from quoteloom.jobs.backfill import Backfill
 from quoteloom.operators.joins import lookup_join
 from quoteloom.operators.quotes import with_window
+from quoteloom.operators.topics import consume_outputs
 from quoteloom.plans.inputs import read_leverage_log, replay_quote_log
 from quoteloom.runtime import new_workspace
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.inputs import read_table
-from quoteloom.streaming.application import run_from_logs, run_from_posts
+from quoteloom.streaming.application import run_from_logs, run_from_posts, start_wire_service
 from quoteloom.streaming.enrichment import start_wire_routing
 from quoteloom.streaming.replay import Replay
 from quoteloom.tables.outputs import Outputs
@@ -38,7 +39,7 @@ def _with_total(routed: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def quote_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service from a cold start with the whole leverage log, and return its five outputs."""
+    """Cold-start the service on the whole leverage log, and return its five outputs at the end."""
     replay = replay_quote_log(spark, data_dir)
     read_leverage_log(spark, data_dir).write.parquet(replay.inbox("leverage"))
     for _ in replay.deliveries():
@@ -81,11 +82,24 @@ def live_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wire_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode, enrich and route the encoded quote topic as a stream, skipping what is damaged."""
+def _replay_wire(spark: SparkSession, data_dir: str) -> tuple[Replay, Outputs]:
+    """The encoded quotes ready to be streamed, and outputs that hold the whole leverage log."""
     replay = Replay("seq", quotes=read_table(spark, data_dir, "quote_wire"))
     outputs = Outputs(spark, replay.output_dir)
-    skipped = BatchLog(spark, f"{replay.output_dir}/quarantine/records", schemas.REJECTED_RECORDS)
     outputs.leverage.merge(read_leverage_log(spark, data_dir), 0)
-    replay.play(start_wire_routing, outputs.leverage, outputs.routed, skipped)
+    return replay, outputs
+
+
+def wire_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode, enrich and route the encoded quote topic as a stream, skipping what is damaged."""
+    replay, outputs = _replay_wire(spark, data_dir)
+    replay.play(start_wire_routing, outputs)
     return outputs.routed.read().select("seq", *_ROUTED)
+
+
+def topic_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the service from encoded quotes to five encoded topics, and read these as a consumer."""
+    replay, outputs = _replay_wire(spark, data_dir)
+    sent = BatchLog(spark, f"{replay.output_dir}/topics", schemas.MESSAGES, ["topic"])
+    replay.play(start_wire_service, outputs, sent.append)
+    return consume_outputs(sent.read_batches(), "batch")

@@ -37,7 +37,7 @@ def symbol_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each symbol's quotes a cold replay would give another leverage than a live run."""
+    """Per symbol, the quotes that a cold replay would give another leverage than a live run."""
     return audits.replay_drift(read_quotes(spark, data_dir), read_leverage_log(spark, data_dir))
 
 

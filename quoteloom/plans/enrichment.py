@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.jobs.backfill import Backfill
 from quoteloom.operators.leverage import (
-    current_leverage,
     with_change_in_force,
-    with_current_leverage,
+    with_final_leverage,
     with_leverage_in_force,
 )
 from quoteloom.operators.routing import route, route_by_rules
@@ -37,12 +36,12 @@ def quote_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote with its symbol's current leverage, as a cold replay gives it."""
-    table = current_leverage(read_leverage_log(spark, data_dir))
-    return with_current_leverage(read_quotes(spark, data_dir), table).select(*_PROCESSED)
+    quotes, log = read_quotes(spark, data_dir), read_leverage_log(spark, data_dir)
+    return with_final_leverage(quotes, log).select(*_PROCESSED)
 
 
 def enrich_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote with the leverage change in force when it was published, and that change's age."""
+    """Every quote with the leverage change in force at its publish time, and that change's age."""
     traced = with_change_in_force(read_quotes(spark, data_dir), read_leverage_log(spark, data_dir))
     return traced.selectExpr(
         "seq",
@@ -98,7 +97,7 @@ def stream_enrich_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_quote_log(spark, data_dir)
     outputs = Outputs(spark, replay.output_dir)
     outputs.leverage.merge(read_leverage_log(spark, data_dir), 0)
-    replay.play(start_routing, outputs.leverage, outputs.routed, outputs.quarantine)
+    replay.play(start_routing, outputs)
     return outputs.routed.read().select(*_PROCESSED)
 
 
@@ -110,9 +109,8 @@ def stream_enrich_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = _replay_by_time(spark, data_dir)
     outputs = Outputs(spark, replay.output_dir)
-    sinks = (outputs.leverage, outputs.routed, outputs.quarantine)
     for _ in replay.deliveries():
         changes, quotes = replay.stream("leverage"), replay.stream("quotes")
         wait_for(start_leverage_table(changes, outputs.leverage, f"{replay.progress_dir}/leverage"))
-        wait_for(start_routing(quotes, *sinks, f"{replay.progress_dir}/routing"))
+        wait_for(start_routing(quotes, outputs, f"{replay.progress_dir}/routing"))
     return outputs.routed.read_batches().select(*schemas.ENRICHED_QUOTES.names, "batch")

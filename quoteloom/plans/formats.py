@@ -7,7 +7,7 @@ from quoteloom import records
 from quoteloom.jobs.formats import archive_quotes, decode_dump, export_topics
 from quoteloom.operators.counts import count_totals, count_windows
 from quoteloom.operators.lateness import on_time_quotes
-from quoteloom.operators.leverage import current_leverage, with_current_leverage
+from quoteloom.operators.leverage import with_final_leverage
 from quoteloom.operators.routing import route
 from quoteloom.operators.topics import encode_leverage, encode_routed, encode_totals, encode_windows
 from quoteloom.plans.inputs import read_leverage_log, read_quotes
@@ -34,8 +34,8 @@ def routed_topic_export(
     schema_id: int = records.PROCESSED_QUOTE_ID,
 ) -> DataFrame:
     """Store the routed quotes as the keyed bytes that consumers of the three outputs read."""
-    table = current_leverage(read_leverage_log(spark, data_dir))
-    routed = route(with_current_leverage(read_quotes(spark, data_dir), table))
+    quotes, log = read_quotes(spark, data_dir), read_leverage_log(spark, data_dir)
+    routed = route(with_final_leverage(quotes, log))
     return _export(encode_routed(routed, schema_id), output_dir)
 
 

@@ -67,7 +67,7 @@ def count_service_job(
 
 
 def stream_interval_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the quotes into a window table that keeps 24 hours, and answer the requests from it."""
+    """Stream the quotes into a window table that keeps 24 hours, and answer requests from it."""
     replay = replay_quote_log(spark, data_dir)
     windows = LiveWindowTable(spark, f"{replay.output_dir}/window_counts")
     replay.play(start_windows, windows)

@@ -4,7 +4,9 @@ from quoteloom.functions.times import FOUR_DIGIT_YEARS_MS
 from quoteloom.plans.inputs_sql import LOGS
 
 _RANGES = """
-ranges AS (SELECT DISTINCT * FROM interval_requests WHERE symbol IS NOT NULL AND start_ms <= end_ms),
+ranges AS (
+    SELECT DISTINCT * FROM interval_requests WHERE symbol IS NOT NULL AND start_ms <= end_ms
+),
 hits AS (
     SELECT * FROM ranges JOIN windows USING (symbol) WHERE start_time BETWEEN start_ms AND end_ms
 )"""

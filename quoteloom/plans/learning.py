@@ -42,7 +42,7 @@ def quote_count_forecast(
 def feed_anomaly_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every window by how unusual its rate, delay, price movement and leverage coverage are."""
+    """Score how unusual each window's rate, delay, price movement and leverage coverage are."""
     quotes, log = read_quotes(spark, data_dir), read_leverage_log(spark, data_dir)
     signals = cut_lineage(window_signals(with_leverage_in_force(quotes, log)))
     norms = stored_norms(spark, f"{output_dir or new_workspace(spark, 'anomalies')}/norms")

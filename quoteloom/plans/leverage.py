@@ -8,7 +8,7 @@ from quoteloom.jobs.services import serve_leverage
 from quoteloom.operators.leverage import current_leverage, look_up_leverage, validity_periods
 from quoteloom.operators.replies import with_leverage_reply
 from quoteloom.plans.inputs import read_leverage_log
-from quoteloom.runtime import new_workspace
+from quoteloom.runtime import cut_lineage, new_workspace
 from quoteloom.sources.inputs import read_table
 from quoteloom.streaming.enrichment import start_leverage_table
 from quoteloom.streaming.replay import Replay
@@ -27,7 +27,7 @@ def leverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leverage_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every lookup from the current leverage table."""
-    table = current_leverage(read_leverage_log(spark, data_dir))
+    table = cut_lineage(current_leverage(read_leverage_log(spark, data_dir)))
     return look_up_leverage(read_table(spark, data_dir, "leverage_lookups"), table)
 
 

@@ -1,5 +1,6 @@
 """Sessions, the shared working folder, and helpers for jobs that run several Spark actions."""
 
+import re
 import sys
 import tempfile
 import uuid
@@ -10,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 
 def build_session(app_name: str = "quoteloom") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
@@ -21,6 +24,13 @@ def build_session(app_name: str = "quoteloom") -> SparkSession:
     )
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -63,7 +73,7 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     All of them finish before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

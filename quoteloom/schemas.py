@@ -53,6 +53,7 @@ ENRICHED_QUOTES = schema_of(QUOTES, leverage=DOUBLE)
 ROUTED_QUOTES = schema_of(ENRICHED_QUOTES, topic=STRING)
 TOTALS = schema_of(symbol=STRING, quote_count=LONG)
 WINDOW_COUNTS = schema_of(symbol=STRING, start_time=LONG, end_time=LONG, quote_count=LONG)
+MESSAGES = schema_of(topic=STRING, record_key=STRING, payload=BINARY)
 
 REJECTED_POSTS = schema_of(POSTS, reason=STRING)
 REJECTED_QUOTES = schema_of(QUOTE_LOG, reason=STRING)

@@ -1,18 +1,25 @@
-"""What a deployment may change about the whole pipeline."""
+"""What a deployment may change about the whole service."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
+from quoteloom import records
 from quoteloom.defaults import DEFAULT_TOPIC, RETENTION_MS, ROUTES, WINDOW_MS
+from quoteloom.records import Record
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Routes and windows, shared by the streaming application and its backfill."""
+    """Routes, windows and schema ids, shared by the streaming service and its backfill."""
 
     routes: tuple[tuple[str, str], ...] = ROUTES
     default_topic: str = DEFAULT_TOPIC
     width_ms: int = WINDOW_MS
     retention_ms: int = RETENTION_MS
+    quote_versions: Mapping[int, Record] = field(default_factory=records.QUOTE_VERSIONS.copy)
+    leverage_schema_id: int = records.LEVERAGE_PRICE_ID
+    routed_schema_id: int = records.PROCESSED_QUOTE_ID
+    window_schema_id: int = records.QUOTES_PER_WINDOW_ID
 
     @property
     def grace_ms(self) -> int:

@@ -8,11 +8,12 @@ writer at a time.
 
 import uuid
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quoteloom.runtime import broadcast_limit
 from quoteloom.schemas import LONG, STRING, schema_of
 from quoteloom.sources.files import Folder
 
@@ -45,8 +46,8 @@ class _Dataset:
         return next(filter(self._is_complete, reversed(self._versions(parent))), None)
 
     def _write(self, rows: DataFrame, parent: str = "", suffix: str = "") -> None:
-        numbers = [int(name.rpartition("=")[2].partition("-")[0]) for name in self._versions(parent)]
-        version = f"version={max(numbers, default=-1) + 1:08d}-{uuid.uuid4().hex[:8]}{suffix}"
+        used = [int(name.rpartition("=")[2].partition("-")[0]) for name in self._versions(parent)]
+        version = f"version={max(used, default=-1) + 1:08d}-{uuid.uuid4().hex[:8]}{suffix}"
         (
             rows.select(*self.schema.names)
             .write.format(self.file_format)
@@ -59,8 +60,8 @@ class _Dataset:
     def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {one.dataType.simpleString()}) `{one.name}`" for one in schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         rows = self.spark.read.load(
             paths,
             self.file_format,
@@ -70,6 +71,10 @@ class _Dataset:
         )
         return rows.select(*schema.names)
 
+    def _are_small(self, folders: Iterable[str]) -> bool:
+        limit = broadcast_limit(self.spark)
+        return all(size <= limit for size in accumulate(map(self.folder.size, folders)))
+
 
 class Snapshot(_Dataset):
     """A dataset that every write replaces as a whole."""
@@ -91,6 +96,7 @@ class PartitionedTable(_Dataset):
         self._write(rows)
 
     def read(self) -> DataFrame:
+        """Each partition as the last complete write with rows for it left it."""
         newest = {
             partition: f"{version}/{partition}"
             for version in filter(self._is_complete, self._versions(""))
@@ -111,11 +117,17 @@ class BatchLog(_Dataset):
             if (after is None or batch_id > after) and (through is None or batch_id <= through)
         ]
 
+    def _folders(self, after: int | None, through: int | None) -> list[str]:
+        newest = (self._newest(f"batch={batch_id}/") for batch_id in self._ids(after, through))
+        return list(filter(None, newest))
+
     def has(self, batch_id: int) -> bool:
         return self._newest(f"batch={batch_id}/") is not None
 
     def last_batch(self, through: int | None = None) -> int:
         """The highest complete batch, at most ``through``; -1 if there is none."""
+        if through is not None and self.has(through):
+            return through
         return next(filter(self.has, reversed(self._ids(None, through))), -1)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -129,10 +141,6 @@ class BatchLog(_Dataset):
         """Store ``rows`` in place of whatever the batch holds."""
         self._write(rows, f"batch={batch_id}/")
 
-    def _folders(self, after: int | None = None, through: int | None = None) -> list[str]:
-        newest = (self._newest(f"batch={batch_id}/") for batch_id in self._ids(after, through))
-        return list(filter(None, newest))
-
     def read_batches(self, after: int | None = None, through: int | None = None) -> DataFrame:
         """The rows of the complete batches in ``(after, through]``, with their ``batch``."""
         return self._read(self._folders(after, through), schema_of(self.schema, batch=LONG))
@@ -141,38 +149,10 @@ class BatchLog(_Dataset):
         """The rows of the complete batches in ``(after, through]``."""
         return self.read_batches(after, through).drop("batch")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none unless it is complete."""
+        return self.read(batch_id - 1, batch_id)
 
-class DistinctLog(BatchLog):
-    """A log that takes no row twice. Rows are the same if their ``time`` and ``keys`` are.
-
-    A copy has the time of its original, and each batch's folder is named after the span of time it
-    holds. Looking for copies therefore reads only the batches that overlap the new one.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, time: str, keys: Sequence[str]
-    ):
-        super().__init__(spark, path, schema)
-        self.time = time
-        self.keys = keys
-        self._spans: dict[str, tuple[int, int]] = {}
-        self._indexed_through = -1
-
-    def rewrite(self, rows: DataFrame, batch_id: int) -> None:
-        """Store those of the distinct ``rows`` that no earlier batch holds. Null equals null."""
-        first, last = rows.agg(F.min(self.time), F.max(self.time)).first()
-        if first is None:
-            first, last = 0, -1
-        seen = self._read(self._overlapping(first, last, batch_id - 1), self.schema)
-        same = [rows[name].eqNullSafe(seen[name]) for name in (self.time, *self.keys)]
-        unseen = rows.join(seen.where(F.col(self.time).between(first, last)), same, "left_anti")
-        self._write(unseen, f"batch={batch_id}/", f"_{first}_{last}")
-
-    def _overlapping(self, first: int, last: int, through: int) -> list[str]:
-        if through < self._indexed_through:
-            raise ValueError("batches must be added in ascending order")
-        for folder in self._folders(self._indexed_through, through):
-            _, start, end = folder.split("_")
-            self._spans[folder] = int(start), int(end)
-        self._indexed_through = through
-        return [name for name, (start, end) in self._spans.items() if start <= last and first <= end]
+    def is_small(self, after: int | None = None, through: int | None = None) -> bool:
+        """Whether the files of the batches in ``(after, through]`` fit the broadcast limit."""
+        return self._are_small(self._folders(after, through))

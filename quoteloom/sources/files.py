@@ -29,6 +29,10 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def size(self, relative: str = "") -> int:
+        """The bytes of all files under a subfolder."""
+        return self._system.getContentSummary(self._at(relative)).getLength()
+
     def create(self, relative: str = "") -> None:
         self._system.mkdirs(self._at(relative))
 

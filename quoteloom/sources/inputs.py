@@ -32,7 +32,7 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that producers drop anywhere under ``folder``, as a stream, oldest first."""
+    """The Parquet files that arrive anywhere under ``folder``, as a stream, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -27,7 +27,11 @@ def to_messages(records: DataFrame) -> DataFrame:
 
 def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """A topic as a stream of encoded records, from its earliest offset on the first start."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+    }
     return to_encoded_log(spark.readStream.format("kafka").options(**(settings | options)).load())
 
 

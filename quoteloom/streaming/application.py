@@ -1,23 +1,62 @@
-"""The whole service as streaming jobs: two inputs, a leverage table and five outputs."""
+"""The whole service as a streaming job: two inputs, a leverage table and five outputs.
+
+The inputs may be typed logs, encoded topics or posted JSON. In each case one query reads the
+quotes once and writes all five outputs under the same batch number.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom import schemas
+from quoteloom.defaults import LEVERAGE_TOPIC, QUOTES_TOPIC
 from quoteloom.jobs.ingest import PostIntake
 from quoteloom.operators.posts import LEVERAGE_FEED, QUOTE_FEED
-from quoteloom.operators.quotes import to_quotes
-from quoteloom.operators.routing import route
-from quoteloom.runtime import together
+from quoteloom.operators.quotes import to_quotes, unusable_records
+from quoteloom.operators.wire import decode_records, skipped_records
+from quoteloom.runtime import cached, together
 from quoteloom.settings import Settings
+from quoteloom.sources import kafka
 from quoteloom.sources.inputs import read_inbox
-from quoteloom.streaming.counts import start_totals, start_windows
-from quoteloom.streaming.enrichment import enrich_in_order, start_leverage_table, start_routing
+from quoteloom.streaming.enrichment import (
+    enrich_in_order,
+    start_leverage_table,
+    start_wire_leverage_table,
+)
 from quoteloom.streaming.runner import start, wait_for
 from quoteloom.tables.leverage import BY_PUBLISH_TIME
 from quoteloom.tables.outputs import Outputs
 
+# Takes the messages of one batch (``topic``, ``record_key``, ``payload``) and the batch's number.
+Send = Callable[[DataFrame, int], None]
+_Start = Callable[[str, str | None], StreamingQuery]
+
+
+def _leverage_first(
+    start_leverage: _Start, start_quotes: _Start, progress_dir: str, every: str | None
+) -> list[StreamingQuery]:
+    """Let the leverage table catch up, so that no quote meets a table that is still loading."""
+    wait_for(start_leverage(f"{progress_dir}/leverage", None))
+    queries = [start_quotes(f"{progress_dir}/quotes", every)]
+    if every:
+        queries.append(start_leverage(f"{progress_dir}/leverage", every))
+    return queries
+
+
+def _serve(
+    quotes: DataFrame, batch_id: int, outputs: Outputs, quarantine: Callable[[], None]
+) -> None:
+    together(
+        quotes.sparkSession,
+        lambda: outputs.windows.merge(quotes, batch_id),
+        lambda: outputs.route_with_current_leverage(quotes, batch_id),
+        lambda: outputs.totals.merge(quotes, batch_id),
+        quarantine,
+    )
+
 
 def start_from_logs(
     quote_log: DataFrame,
@@ -26,30 +65,18 @@ def start_from_logs(
     progress_dir: str,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start the service on streams of the two logs.
+    """Start the service on streams of the two typed logs."""
 
-    The leverage table catches up first, so that no quote meets a table that is still loading.
-    Routing and the two counts are queries of their own, and none of them holds up another.
-    """
-    wait_for(start_leverage_table(leverage_log, outputs.leverage, f"{progress_dir}/leverage"))
-    queries = [
-        start_windows(quote_log, outputs.windows, f"{progress_dir}/windows", every),
-        start_totals(quote_log, outputs.totals, f"{progress_dir}/totals", every),
-        start_routing(
-            quote_log,
-            outputs.leverage,
-            outputs.routed,
-            outputs.quarantine,
-            f"{progress_dir}/routing",
-            every,
-            outputs.settings,
-        ),
-    ]
-    if every:
-        queries.append(
-            start_leverage_table(leverage_log, outputs.leverage, f"{progress_dir}/leverage", every)
-        )
-    return queries
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        quarantine = partial(outputs.quarantine.append, unusable_records(batch), batch_id)
+        _serve(to_quotes(batch), batch_id, outputs, quarantine)
+
+    return _leverage_first(
+        partial(start_leverage_table, leverage_log, outputs.leverage),
+        partial(start, quote_log, handle, outputs.published),
+        progress_dir,
+        every,
+    )
 
 
 def run_from_logs(
@@ -69,6 +96,65 @@ def run_from_logs(
     return outputs
 
 
+def start_wire_service(
+    quote_records: DataFrame,
+    outputs: Outputs,
+    send: Send,
+    progress_dir: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Turn encoded quotes into the five outputs, and ``send`` these on as encoded messages.
+
+    Messages are made from what the batch stored. After a crash a batch may be sent again, but then
+    with the same content.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            quarantine = partial(outputs.skipped_quotes.append, skipped_records(batch), batch_id)
+            _serve(to_quotes(batch), batch_id, outputs, quarantine)
+        send(outputs.messages(batch_id), batch_id)
+
+    decoded = decode_records(quote_records, outputs.settings.quote_versions)
+    return start(decoded, handle, outputs.published, progress_dir, every)
+
+
+def start_from_topics(
+    quote_records: DataFrame,
+    leverage_records: DataFrame,
+    outputs: Outputs,
+    send: Send,
+    progress_dir: str,
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Start the service on streams of the two encoded logs."""
+    return _leverage_first(
+        partial(start_wire_leverage_table, leverage_records, outputs),
+        partial(start_wire_service, quote_records, outputs, send),
+        progress_dir,
+        every,
+    )
+
+
+def run_from_kafka(
+    spark: SparkSession,
+    servers: str,
+    output_dir: str,
+    progress_dir: str,
+    every: str | None = None,
+    settings: Settings = Settings(),
+) -> Outputs:
+    """Run the service from its two Kafka input topics to its five Kafka output topics."""
+
+    def send(messages: DataFrame, _: int) -> None:
+        kafka.send(messages, servers)
+
+    outputs = Outputs(spark, output_dir, settings)
+    inputs = (kafka.read_topic(spark, servers, topic) for topic in (QUOTES_TOPIC, LEVERAGE_TOPIC))
+    wait_for(*start_from_topics(*inputs, outputs, send, progress_dir, every))
+    return outputs
+
+
 def run_from_posts(
     spark: SparkSession,
     quotes_dir: str,
@@ -90,15 +176,14 @@ def run_from_posts(
     def handle(posts: DataFrame, batch_id: int) -> None:
         def take_in(intake: PostIntake) -> DataFrame:
             intake.add(posts.where(F.col("feed") == intake.feed.name), batch_id)
-            return intake.log.read(batch_id - 1, batch_id)
+            return intake.log.read_batch(batch_id)
 
         quotes, changes = together(
             spark, lambda: to_quotes(take_in(quote_intake)), lambda: take_in(leverage_intake)
         )
 
         def write_routed() -> None:
-            enriched = enrich_in_order(quotes, changes, outputs.leverage, batch_id)
-            outputs.routed.append(route(enriched, settings.routes, settings.default_topic), batch_id)
+            outputs.route(enrich_in_order(quotes, changes, outputs.leverage, batch_id), batch_id)
 
         together(
             spark,
@@ -112,6 +197,6 @@ def run_from_posts(
         read_inbox(spark, folder, schemas.POSTS).withColumn("feed", F.lit(feed.name))
         for folder, feed in ((quotes_dir, QUOTE_FEED), (leverage_dir, LEVERAGE_FEED))
     )
-    sinks = [quote_intake.log, leverage_intake.log, outputs.routed]
+    sinks = [quote_intake.log, leverage_intake.log, *outputs.published]
     wait_for(start(quote_posts.union(leverage_posts), handle, sinks, progress_dir, every))
     return outputs

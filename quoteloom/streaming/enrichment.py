@@ -1,21 +1,19 @@
 """Give streaming quotes a leverage, from a maintained table or from a stream of changes."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom import records, schemas
-from quoteloom.operators.leverage import with_current_leverage, with_leverage_in_force
+from quoteloom import schemas
+from quoteloom.operators.leverage import with_leverage_in_force
 from quoteloom.operators.quotes import to_quotes, unusable_records
-from quoteloom.operators.routing import route
-from quoteloom.operators.wire import decode_records
+from quoteloom.operators.topics import decode_leverage
+from quoteloom.operators.wire import decode_records, skipped_records
 from quoteloom.runtime import cached, together
-from quoteloom.settings import Settings
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.streaming.runner import start
 from quoteloom.tables.leverage import LeverageTable
+from quoteloom.tables.outputs import Outputs
 
 _BEGINNING_OF_TIME = -(2**63)
 
@@ -27,14 +25,24 @@ def start_leverage_table(
     return start(leverage_log, table.merge, [table.updates], progress_dir, every)
 
 
+def start_wire_leverage_table(
+    encoded: DataFrame, outputs: Outputs, progress_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """``start_leverage_table`` for encoded records. A damaged one is set aside, not a delete."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            changes = batch.where("status = 'ok' AND record_key IS NOT NULL")
+            outputs.skipped_leverage.append(skipped_records(batch), batch_id)
+            outputs.leverage.merge(changes.select(*schemas.LEVERAGE_LOG.names), batch_id)
+
+    decoded = decode_leverage(encoded, outputs.settings.leverage_schema_id)
+    sinks = [outputs.leverage.updates, outputs.skipped_leverage]
+    return start(decoded, handle, sinks, progress_dir, every)
+
+
 def start_routing(
-    quote_log: DataFrame,
-    leverage: LeverageTable,
-    routed: BatchLog,
-    quarantine: BatchLog,
-    progress_dir: str,
-    every: str | None = None,
-    settings: Settings = Settings(),
+    quote_log: DataFrame, outputs: Outputs, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Give each quote what the leverage table holds at that moment, and write it to its topic.
 
@@ -42,47 +50,30 @@ def start_routing(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _route_batch(batch, unusable_records(batch), batch_id, leverage, routed, quarantine, settings)
+        together(
+            batch.sparkSession,
+            lambda: outputs.route_with_current_leverage(to_quotes(batch), batch_id),
+            lambda: outputs.quarantine.append(unusable_records(batch), batch_id),
+        )
 
-    return start(quote_log, handle, [routed, quarantine], progress_dir, every)
+    return start(quote_log, handle, [outputs.routed, outputs.quarantine], progress_dir, every)
 
 
 def start_wire_routing(
-    encoded: DataFrame,
-    leverage: LeverageTable,
-    routed: BatchLog,
-    quarantine: BatchLog,
-    progress_dir: str,
-    every: str | None = None,
-    settings: Settings = Settings(),
-    versions: Mapping[int, records.Record] = records.QUOTE_VERSIONS,
+    encoded: DataFrame, outputs: Outputs, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """``start_routing`` for encoded records. Undecodable ones are quarantined with their bytes."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            reason = F.expr("if(status = 'ok', reason, status)")
-            skipped = unusable_records(batch).withColumn("reason", reason)
-            _route_batch(batch, skipped, batch_id, leverage, routed, quarantine, settings)
+            together(
+                batch.sparkSession,
+                lambda: outputs.route_with_current_leverage(to_quotes(batch), batch_id),
+                lambda: outputs.skipped_quotes.append(skipped_records(batch), batch_id),
+            )
 
-    decoded = decode_records(encoded, versions)
-    return start(decoded, handle, [routed, quarantine], progress_dir, every)
-
-
-def _route_batch(
-    quote_log: DataFrame,
-    skipped: DataFrame,
-    batch_id: int,
-    leverage: LeverageTable,
-    routed: BatchLog,
-    quarantine: BatchLog,
-    settings: Settings,
-) -> None:
-    def write_routed() -> None:
-        enriched = with_current_leverage(to_quotes(quote_log), leverage.live())
-        routed.append(route(enriched, settings.routes, settings.default_topic), batch_id)
-
-    together(quote_log.sparkSession, write_routed, lambda: quarantine.append(skipped, batch_id))
+    decoded = decode_records(encoded, outputs.settings.quote_versions)
+    return start(decoded, handle, [outputs.routed, outputs.skipped_quotes], progress_dir, every)
 
 
 def enrich_in_order(
@@ -115,12 +106,12 @@ def start_asof_enrichment(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quotes = to_quotes(batch.where("is_quote"))
-        with cached(batch.where("NOT is_quote").select(*schemas.LEVERAGE_LOG.names)) as changes:
-
-            def write_enriched() -> None:
-                enriched.append(enrich_in_order(quotes, changes, leverage, batch_id), batch_id)
-
-            together(batch.sparkSession, write_enriched, lambda: leverage.merge(changes, batch_id))
+        changes = batch.where("NOT is_quote").select(*schemas.LEVERAGE_LOG.names)
+        together(
+            batch.sparkSession,
+            lambda: enriched.append(enrich_in_order(quotes, changes, leverage, batch_id), batch_id),
+            lambda: leverage.merge(changes, batch_id),
+        )
 
     both = quote_log.withColumn("is_quote", F.lit(True)).unionByName(
         leverage_log.withColumn("is_quote", F.lit(False)), allowMissingColumns=True

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom import schemas
 from quoteloom.jobs.ingest import PostIntake
 from quoteloom.operators.quotes import first_arrivals, to_quotes
-from quoteloom.sources.datasets import DistinctLog
 from quoteloom.streaming.runner import start
+from quoteloom.tables.distinct import DistinctLog
 
 
 def start_post_intake(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +52,12 @@ class Replay:
 
     def deliveries(self) -> Iterator[int]:
         """Deliver the next stretch of every log, then yield its number."""
-        together(self._spark, *(partial(self._stage, name) for name in self._logs))
-        for number in range(len(self._cuts) + 1):
+        numbers = range(len(self._cuts) + 1)
+        stretches = product(self._logs, numbers)
+        together(self._spark, *(partial(self._stage, *stretch) for stretch in stretches))
+        for number in numbers:
             for name in self._logs:
-                staged = f"staged/{name}/delivery={number}"
-                if self._folder.exists(staged):
-                    self._folder.move(staged, f"inbox/{name}/delivery-{number}")
+                self._folder.move(f"staged/{name}/{number}", f"inbox/{name}/delivery-{number}")
             yield number
 
     def play(self, start_job: Callable[..., StreamingQuery], *outputs: object) -> None:
@@ -72,9 +73,12 @@ class Replay:
         cuts = F.percentile_approx(self._order_by, levels, _CUT_ACCURACY)
         return reduce(lambda one, other: one.union(other), columns).agg(cuts).first()[0] or []
 
-    def _stage(self, name: str) -> None:
-        passed = ((F.col(self._order_by) >= cut).cast("int") for cut in self._cuts)
-        numbered = self._logs[name].withColumn("delivery", sum(passed, F.lit(0)))
-        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.partitionBy("delivery").parquet(f"{self._folder.path}/staged/{name}")
+    def _stage(self, name: str, number: int) -> None:
+        rows, position = self._logs[name], F.col(self._order_by)
+        if number > 0:
+            rows = rows.where(position >= self._cuts[number - 1])
+        if number < len(self._cuts):
+            rows = rows.where(position < self._cuts[number])
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(f"{self._folder.path}/staged/{name}/{number}")
         self._folder.create(f"inbox/{name}")

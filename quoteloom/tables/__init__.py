@@ -1 +1 @@
-"""Keyed tables that are kept current by merging one numbered batch after another."""
+"""Tables and logs that are kept current by merging one numbered batch after another."""

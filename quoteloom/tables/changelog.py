@@ -1,14 +1,20 @@
 """The base of all keyed tables: a published changelog, compacted now and then."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom.operators.compaction import last_per_key
+from quoteloom.operators.joins import narrow_to
+from quoteloom.runtime import cached
 from quoteloom.sources.datasets import BatchLog
 
+# Aggregates for ``Changelog.upsert``. Counts only grow, so the largest stored one is the last.
+ADDED_COUNT = "max(if(is_change, 0, quote_count)) + sum(if(is_change, quote_count, 0))"
+HAS_CHANGE = "bool_or(is_change)"
+
 
 class Changelog:
     """A table in which each batch writes only the rows it changed, and a key's last row counts.
@@ -16,6 +22,9 @@ class Changelog:
     A batch becomes visible at once or not at all, and a batch number takes effect only once, so a
     failed merge leaves the table as it was and a repeated one changes nothing. Reads start from
     the newest compacted copy and so do not slow down as the changelog grows.
+
+    ``time_key`` names a key that is a time. Compacted files are sorted by it, which lets scans for
+    a span of time skip most of them.
     """
 
     def __init__(
@@ -25,11 +34,13 @@ class Changelog:
         schema: StructType,
         keys: Sequence[str],
         compact_every: int | None = 16,
+        time_key: str | None = None,
     ):
         self.keys = list(keys)
         self.updates = BatchLog(spark, f"{path}/updates", schema)
         self.compacted = BatchLog(spark, f"{path}/compacted", schema)
         self.compact_every = compact_every
+        self.time_key = time_key
 
     def needs(self, batch_id: int) -> bool:
         """Whether the batch is still to be merged. Batch numbers must rise."""
@@ -45,6 +56,33 @@ class Changelog:
         if self.compact_every and batch_id - self.compacted.last_batch() >= self.compact_every:
             self.compact()
 
+    def upsert(
+        self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Merge ``changes``, one row per key, with what is stored for their keys.
+
+        ``combine`` gets the changes, flagged ``is_change``, together with one or more stored
+        versions of each key. It returns one row per key, which is published if it has the flag.
+        """
+        if not self.needs(batch_id):
+            return
+        before = self.updates.last_batch(batch_id - 1)
+        if before < 0:
+            self.publish(changes, batch_id)
+            return
+
+        def publish_with(stored: DataFrame) -> None:
+            versions = changes.selectExpr("*", "true AS is_change").union(
+                stored.selectExpr(*changes.columns, "false")
+            )
+            self.publish(combine(versions).where("is_change"), batch_id)
+
+        if self._is_small(before):
+            publish_with(self.records(before))
+        else:
+            with cached(changes):
+                publish_with(self._touched_by(changes, self.records(before)))
+
     def records(self, through: int | None = None) -> DataFrame:
         """The newest compacted rows and the updates since, with their ``batch``."""
         base = self.compacted.last_batch(through)
@@ -56,26 +94,38 @@ class Changelog:
 
         ``where`` is applied at the scan. If it accepts a row, it must accept the key's later rows.
         """
+        through = self.updates.last_batch(through)
         records = self.records(through)
-        return self._last_rows(records if where is None else records.where(where))
+        if where is not None:
+            records = records.where(where)
+        if self.compacted.has(through) or self.updates.last_batch(through - 1) < 0:
+            return records.drop("batch")
+        return self._last_rows(records)
 
     def published(self) -> DataFrame:
         """What a consumer of the whole changelog ends up with, expired keys included."""
         return self._last_rows(self.updates.read_batches())
 
-    def with_stored(
-        self, changes: DataFrame, batch_id: int, where: Column | None = None
-    ) -> DataFrame:
-        """Add to one row per key the struct ``stored``: its row before this batch, or null."""
-        before = self.read(batch_id - 1, where)
-        stored = before.select(*self.keys, F.struct(*before.columns).alias("stored"))
-        return changes.join(stored, self.keys, "left")
-
     def compact(self, keep: Column | None = None) -> None:
         """Write the table as one row per key. Rows that ``keep`` rejects leave it for good."""
         batch_id = self.updates.last_batch()
-        if batch_id >= 0:
-            self.compacted.rewrite(self.read(batch_id, keep), batch_id)
+        if batch_id < 0:
+            return
+        rows = self.read(batch_id, keep)
+        if self.time_key:
+            rows = rows.sortWithinPartitions(self.time_key)
+        self.compacted.rewrite(rows, batch_id)
 
     def _last_rows(self, records: DataFrame) -> DataFrame:
         return last_per_key(records, self.keys, ["batch"]).drop("batch")
+
+    def _is_small(self, through: int) -> bool:
+        base = self.compacted.last_batch(through)
+        return self.compacted.is_small(base - 1, base) and self.updates.is_small(base, through)
+
+    def _touched_by(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """Leave most other keys out, so that a small batch does not shuffle a large table."""
+        if self.time_key:
+            span = changes.agg(F.min(self.time_key), F.max(self.time_key)).first()
+            stored = stored.where(F.col(self.time_key).between(*span))
+        return narrow_to(stored, changes.select(*self.keys))

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.defaults import RETENTION_MS, WINDOW_MS
+from quoteloom.operators.columns import aggregate
 from quoteloom.operators.counts import count_totals, count_windows
-from quoteloom.operators.lateness import on_time_quotes, window_closings
-from quoteloom.operators.quotes import windows_spanned
+from quoteloom.operators.lateness import StreamClock, clock_ticks
 from quoteloom.runtime import cached
-from quoteloom.tables.changelog import Changelog
+from quoteloom.tables.changelog import ADDED_COUNT, HAS_CHANGE, Changelog
 
 _EXPIRIES_PER_RETENTION = 4
 
 
-def _added_to_stored(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("quote_count", F.expr("quote_count + coalesce(stored.quote_count, 0)"))
+def _add_counts(versions: DataFrame) -> DataFrame:
+    keys = [name for name in versions.columns if name not in ("quote_count", "is_change")]
+    return aggregate(versions.groupBy(*keys), quote_count=ADDED_COUNT, is_change=HAS_CHANGE)
 
 
 class TotalsTable(Changelog):
@@ -26,8 +27,7 @@ class TotalsTable(Changelog):
 
     def merge(self, quotes: DataFrame, batch_id: int) -> None:
         """Add a load of quotes."""
-        if self.needs(batch_id):
-            self.publish(_added_to_stored(self.with_stored(count_totals(quotes), batch_id)), batch_id)
+        self.upsert(count_totals(quotes), batch_id, _add_counts)
 
 
 class WindowTable(Changelog):
@@ -42,41 +42,43 @@ class WindowTable(Changelog):
     ):
         if retention_ms <= 0 or retention_ms % width_ms:
             raise ValueError("the retention must be a positive whole number of windows")
-        super().__init__(spark, path, schemas.WINDOW_COUNTS, ["symbol", "start_time"])
+        keys = ["symbol", "start_time"]
+        super().__init__(spark, path, schemas.WINDOW_COUNTS, keys, time_key="start_time")
         self.width_ms = width_ms
         self.retention_ms = retention_ms
         self._newest_window: tuple[int, int | None] = (-1, None)
 
     def merge(self, quotes: DataFrame, batch_id: int) -> None:
-        """Add a load of quotes. Only the stored windows in the load's time span are read."""
-        if self.needs(batch_id):
-            self._add(quotes, batch_id, windows_spanned(quotes, self.width_ms))
-
-    def _add(self, quotes: DataFrame, batch_id: int, touched: Column) -> None:
-        counts = self.with_stored(count_windows(quotes, self.width_ms), batch_id, touched)
-        self.publish(_added_to_stored(counts), batch_id)
+        """Add a load of quotes."""
+        self.upsert(count_windows(quotes, self.width_ms), batch_id, _add_counts)
 
-    def oldest_retained(self, through: int | None = None) -> int | None:
-        """The start of the oldest window within the retention; None while the table is empty.
+    def newest_window(self, through: int | None = None) -> int | None:
+        """The start of the newest window; None while the table is empty.
 
-        Stream time lies in the newest window, which therefore never expires. The table thus holds
-        its own clock, and the two cannot drift apart in a crash.
+        Stream time lies in that window, which therefore never expires. The table thus holds its
+        own clock, and the two cannot drift apart in a crash.
         """
         batch_id = self.updates.last_batch(through)
         known_batch, newest = self._newest_window
         if batch_id != known_batch:
             newest = self.records(batch_id).agg(F.max("start_time")).first()[0]
             self._newest_window = batch_id, newest
-        return None if newest is None else newest - self.retention_ms + self.width_ms
+        return newest
 
     def retained(self) -> DataFrame:
         """The windows within the retention, whether or not the others are removed yet."""
         through = self.updates.last_batch()
-        return self.read(through, _from(self.oldest_retained(through), "start_time"))
+        return self.read(through, self._is_retained("start_time", through))
 
     def expire(self) -> None:
         """Remove the windows that have passed the retention."""
-        self.compact(_from(self.oldest_retained(), "start_time"))
+        self.compact(self._is_retained("start_time"))
+
+    def _is_retained(self, time: str, through: int | None = None) -> Column:
+        newest = self.newest_window(through)
+        if newest is None:
+            return F.lit(True)
+        return F.col(time) >= newest - self.retention_ms + self.width_ms
 
 
 class LiveWindowTable(WindowTable):
@@ -86,21 +88,24 @@ class LiveWindowTable(WindowTable):
         """Add the next stretch of the quote log. The result does not depend on where it was cut."""
         if not self.needs(batch_id):
             return
-        grace_ms = self.retention_ms - self.width_ms
-        with cached(window_closings(quotes, self.width_ms, [grace_ms])) as closings:
-            self.merge_on_time(on_time_quotes(quotes, self.width_ms, grace_ms, closings), batch_id)
+        graces_ms = [self.retention_ms - self.width_ms]
+        arrivals = quotes.select("seq", "symbol", "record_ms")
+        with cached(clock_ticks(arrivals, self.width_ms, graces_ms)) as ticks:
+            clock = StreamClock(ticks, self.width_ms, graces_ms)
+            on_time = clock.mark(arrivals).where("NOT late")
+            self.merge_on_time(on_time, batch_id, clock.newest_window)
+
+    def merge_on_time(self, quotes: DataFrame, batch_id: int, newest: int | None = None) -> None:
+        """Add quotes that only an earlier batch can have made late, such as ones in time order.
 
-    def merge_on_time(self, quotes: DataFrame, batch_id: int) -> None:
-        """Add quotes that only an earlier batch can have made late, such as ones in time order."""
+        Passing the start of their ``newest`` window, if it is known, saves looking it up.
+        """
         if not self.needs(batch_id):
             return
-        oldest = self.oldest_retained(batch_id - 1)
-        self._add(quotes.where(_from(oldest, "record_ms")), batch_id, _from(oldest, "start_time"))
-        if oldest is not None:
-            step_ms = self.retention_ms // _EXPIRIES_PER_RETENTION or 1
-            if self.oldest_retained(batch_id) // step_ms > oldest // step_ms:
-                self.expire()
-
-
-def _from(oldest: int | None, column: str) -> Column:
-    return F.lit(True) if oldest is None else F.col(column) >= oldest
+        before = self.newest_window(batch_id - 1)
+        super().merge(quotes.where(self._is_retained("record_ms", batch_id - 1)), batch_id)
+        if newest is not None:
+            self._newest_window = batch_id, newest if before is None else max(before, newest)
+        step_ms = self.retention_ms // _EXPIRIES_PER_RETENTION or 1
+        if before is not None and self.newest_window(batch_id) // step_ms > before // step_ms:
+            self.expire()

@@ -26,12 +26,12 @@ class LeverageTable(Changelog):
 
     def merge(self, leverage_log: DataFrame, batch_id: int) -> None:
         """Apply a load of upserts and deletes. Loads may hold their records in any order."""
-        if not self.needs(batch_id):
-            return
-        stored = F.col("stored")
-        newer = F.array(*self.order) > F.array(*(stored[name] for name in self.order))
-        candidates = self.with_stored(last_per_key(leverage_log, self.keys, self.order), batch_id)
-        self.publish(candidates.where(stored.isNull() | newer), batch_id)
+        self.upsert(last_per_key(leverage_log, self.keys, self.order), batch_id, self._newest)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """A record that is delivered again ties with its stored self, and then changes nothing."""
+        ranked = versions.selectExpr("*", "NOT is_change AS is_stored")
+        return last_per_key(ranked, self.keys, [*self.order, "is_stored"])
 
     def live(self, through: int | None = None) -> DataFrame:
         """One row per symbol that has a leverage, now or after the batch ``through``."""

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.defaults import TOTALS_TOPIC, WINDOWS_TOPIC
+from quoteloom.operators import topics
 from quoteloom.operators.intervals import count_past_minutes
+from quoteloom.operators.leverage import with_current_leverage
 from quoteloom.operators.replies import count_replies, with_leverage_reply
+from quoteloom.operators.routing import route
 from quoteloom.settings import Settings
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.tables.counts import LiveWindowTable, TotalsTable
@@ -29,21 +32,40 @@ class Outputs:
         self.settings = settings
         self.leverage = LeverageTable(spark, f"{output_dir}/leverage", leverage_order)
         self.routed = BatchLog(spark, f"{output_dir}/routed", schemas.ROUTED_QUOTES, ["topic"])
-        self.quarantine = BatchLog(spark, f"{output_dir}/quarantine/quotes", schemas.REJECTED_QUOTES)
         self.totals = TotalsTable(spark, f"{output_dir}/{TOTALS_TOPIC}")
         self.windows = LiveWindowTable(
             spark, f"{output_dir}/{WINDOWS_TOPIC}", settings.width_ms, settings.retention_ms
         )
+        self.published = [self.routed, self.totals.updates, self.windows.updates]
+
+        aside = f"{output_dir}/quarantine"
+        self.quarantine = BatchLog(spark, f"{aside}/quotes", schemas.REJECTED_QUOTES)
+        self.skipped_quotes = BatchLog(spark, f"{aside}/quote_wire", schemas.REJECTED_RECORDS)
+        self.skipped_leverage = BatchLog(spark, f"{aside}/leverage_wire", schemas.REJECTED_RECORDS)
+
+    def route(self, enriched: DataFrame, batch_id: int) -> None:
+        """Append each enriched quote of a batch to the output for its symbol."""
+        routed = route(enriched, self.settings.routes, self.settings.default_topic)
+        self.routed.append(routed, batch_id)
+
+    def route_with_current_leverage(self, quotes: DataFrame, batch_id: int) -> None:
+        """Route a batch of quotes with what the leverage table holds at this moment."""
+        self.route(with_current_leverage(quotes, self.leverage.live()), batch_id)
+
+    def messages(self, batch_id: int) -> DataFrame:
+        """What one batch added to the five outputs, encoded for their topics."""
+        routed, totals, windows = (log.read_batch(batch_id) for log in self.published)
+        return (
+            topics.encode_routed(routed, self.settings.routed_schema_id)
+            .select(*schemas.MESSAGES.names)
+            .union(topics.encode_totals(totals))
+            .union(topics.encode_windows(windows, self.settings.window_schema_id))
+        )
 
     def content(self) -> DataFrame:
         """All five outputs in one table: the routed quotes and the last update of each count."""
-        totals = self.totals.published().withColumn("topic", F.lit(TOTALS_TOPIC))
-        windows = self.windows.published().withColumn("topic", F.lit(WINDOWS_TOPIC))
-        return (
-            self.routed.read()
-            .select("topic", "symbol", "seq", "trade_value", "trade_time", "leverage")
-            .unionByName(windows, allowMissingColumns=True)
-            .unionByName(totals, allowMissingColumns=True)
+        return topics.in_one_table(
+            self.routed.read(), self.totals.published(), self.windows.published()
         )
 
     def leverage_reply(self, symbol: str) -> DataFrame:

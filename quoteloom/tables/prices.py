@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.defaults import WINDOW_MS
+from quoteloom.operators.columns import aggregate
 from quoteloom.operators.prices import BAR_PRICES, price_bars
-from quoteloom.operators.quotes import windows_spanned
 from quoteloom.schemas import DOUBLE, LONG, STRING, schema_of
-from quoteloom.tables.changelog import Changelog
+from quoteloom.tables.changelog import ADDED_COUNT, HAS_CHANGE, Changelog
 
+_KEYS = ("start_time", "symbol")
 _TICK = schema_of(record_ms=LONG, seq=LONG, trade_value=DOUBLE)
 _BARS = schema_of(
     symbol=STRING,
@@ -20,6 +21,18 @@ _BARS = schema_of(
 )
 
 
+def _combine_bars(versions: DataFrame) -> DataFrame:
+    return aggregate(
+        versions.groupBy(*_KEYS),
+        opening="min(opening)",
+        high_value="max(high_value)",
+        low_value="min(low_value)",
+        closing="max(closing)",
+        quote_count=ADDED_COUNT,
+        is_change=HAS_CHANGE,
+    )
+
+
 class BarTable(Changelog):
     """Open, high, low and close per symbol and window.
 
@@ -29,24 +42,12 @@ class BarTable(Changelog):
     """
 
     def __init__(self, spark: SparkSession, path: str, width_ms: int = WINDOW_MS):
-        super().__init__(spark, path, _BARS, ["start_time", "symbol"], compact_every=None)
+        super().__init__(spark, path, _BARS, _KEYS, compact_every=None, time_key="start_time")
         self.width_ms = width_ms
 
     def merge(self, quotes: DataFrame, batch_id: int) -> None:
         """Add quotes with usable prices, in any order."""
-        if not self.needs(batch_id):
-            return
-        touched = windows_spanned(quotes, self.width_ms)
-        bars = self.with_stored(price_bars(quotes, self.width_ms), batch_id, touched).selectExpr(
-            "symbol",
-            "start_time",
-            "least(opening, stored.opening) AS opening",
-            "greatest(high_value, stored.high_value) AS high_value",
-            "least(low_value, stored.low_value) AS low_value",
-            "greatest(closing, stored.closing) AS closing",
-            "quote_count + coalesce(stored.quote_count, 0) AS quote_count",
-        )
-        self.publish(bars, batch_id)
+        self.upsert(price_bars(quotes, self.width_ms), batch_id, _combine_bars)
 
     def bars(self) -> DataFrame:
         """The current bars with plain prices."""

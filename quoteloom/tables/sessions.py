@@ -20,7 +20,8 @@ class SessionTable(Changelog):
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_ms: int = SESSION_GAP_MS):
-        super().__init__(spark, path, _SESSIONS, ["symbol", "first_ms"], compact_every=None)
+        keys = ["symbol", "first_ms"]
+        super().__init__(spark, path, _SESSIONS, keys, compact_every=None, time_key="first_ms")
         self.gap_ms = gap_ms
 
     def read(self, through: int | None = None, where: Column | None = None) -> DataFrame:
@@ -35,11 +36,11 @@ class SessionTable(Changelog):
         nearby = (F.col("last_ms") >= start) & (F.col("first_ms") <= end)
         with cached(self.read(batch_id - 1, nearby)) as before:
             spans = quote_spans(quotes, self.gap_ms).unionByName(before)
-            old = before.selectExpr(*self.keys, "last_ms AS old_last_ms", "quote_count AS old_count")
+            old = before.selectExpr(*self.keys, "last_ms AS old_end", "quote_count AS old_count")
             changed = (
                 merge_spans(spans, ["symbol"], self.gap_ms)
                 .join(old, self.keys, "full")
                 .where("NOT quote_count <=> old_count")
-                .withColumn("last_ms", F.coalesce("last_ms", "old_last_ms"))
+                .withColumn("last_ms", F.coalesce("last_ms", "old_end"))
             )
             self.publish(changed, batch_id)

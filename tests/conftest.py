@@ -1,15 +1,14 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from quoteloom.operators.slices import MIN_SLICE_ROWS_SETTING
 from tests.rough_tables import write_rough_tables
 
-_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -49,16 +48,38 @@ def rough_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def without_broadcasts(spark) -> Iterator[None]:
-    """Make every join take the path that it takes when its smaller side is large."""
-    spark.conf.set(_BROADCAST_LIMIT, "-1")
-    yield
-    spark.conf.unset(_BROADCAST_LIMIT)
+def set_option(spark) -> Iterator[Callable[[str, object], None]]:
+    """Set session options for the length of one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def sliced(set_option) -> None:
+    """Cut even the smallest table into sixteen slices, as if it were large."""
+    set_option(MIN_SLICE_ROWS_SETTING, 1)
+    set_option("spark.sql.shuffle.partitions", 16)
+
+
+@pytest.fixture
+def as_if_large(sliced, set_option) -> None:
+    """Make every operator take the path that it takes when its inputs are large."""
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(params=["sample", "rough"])
 def data_dir(request) -> str:
-    """The sample tables with broadcast joins, then the rough tables without."""
+    """The sample tables as the small tables they are, then the rough tables as if large."""
     if request.param == "rough":
-        request.getfixturevalue("without_broadcasts")
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -20,8 +20,10 @@ SYMBOLS = ["APPL"] * 8 + [
     *("appl", " APPL", "APPL\n", "GOOGL", "Googl", "GOOGL\t", "", "7203", "true"),
     *("ÖKRØZ", "ökrøz", "ＡＰＰＬ", "𝒜", 'A/B,"N"', "L" * 300, "NOLEV"),
 ]
-PRICES = [100.0, 101.5, 99.25, 110.0, 90.0] * 4 + [0.0, -0.0, -3.0, math.nan, math.inf, 1e300, 5e-324]
-LAGS_MS = [0] * 12 + [1, WINDOW_MS, 5 * MINUTE_MS, DAY_MS - WINDOW_MS, DAY_MS - 1, DAY_MS, 3 * DAY_MS]
+PRICES = [100.0, 101.5, 99.25, 110.0, 90.0] * 4
+PRICES += [0.0, -0.0, -3.0, math.nan, math.inf, 1e300, 5e-324]
+LAGS_MS = [0] * 12
+LAGS_MS += [1, WINDOW_MS, 5 * MINUTE_MS, DAY_MS - WINDOW_MS, DAY_MS - 1, DAY_MS, 3 * DAY_MS]
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
@@ -83,9 +85,11 @@ def rough_rows(seed: int) -> dict[str, list[tuple]]:
     keys, maybe = SYMBOLS + [None], rng.choice
     requests = [(seq, ms, symbol) for seq, symbol, ms in _envelopes(rng, 200, SYMBOLS + ["NEW"])]
     lengths = [-1, 0, 1, WINDOW_MS - 1, WINDOW_MS, HOUR_MS, 3 * DAY_MS, 40 * DAY_MS]
+    look_backs = [None, -1, 0, 1, 5, 300, 1440, 4320, 2**31 - 1]
+    amounts = PRICES + [None]
     return {
         "quote_log": [
-            (seq, key, ms, maybe(keys), maybe(PRICES + [None]), maybe([None, ms, ms - 7, -1, 2**62]))
+            (seq, key, ms, maybe(keys), maybe(amounts), maybe([None, ms, ms - 7, -1, 2**62]))
             for seq, key, ms in _envelopes(rng, 3000, keys)
         ],
         "leverage_log": [
@@ -96,9 +100,7 @@ def rough_rows(seed: int) -> dict[str, list[tuple]]:
         "quote_posts": _posts(rng, 500, ["tradeValue"] * 9 + ["TradeValue"]),
         "leverage_posts": _posts(rng, 200, ["leverage", "leveragePrice"]),
         "leverage_lookups": _with_copies(rng, requests),
-        "count_requests": _with_copies(
-            rng, [(*one, maybe([None, -1, 0, 1, 5, 300, 1440, 4320, 2**31 - 1])) for one in requests]
-        ),
+        "count_requests": _with_copies(rng, [(*one, maybe(look_backs)) for one in requests]),
         "interval_requests": _with_copies(
             rng,
             [

@@ -30,7 +30,8 @@ def test_active_symbols_are_within_five_percent(spark, data_dir):
         SELECT topic, width_ms, {floored("record_ms", "width_ms")}, count(*), count(DISTINCT symbol)
         FROM periods GROUP BY ALL ORDER BY ALL"""
     found = rows_of(activity.approx_active_symbols(spark, data_dir))
-    for (*period, estimate), (*expected, true) in zip(found, sql_rows(exact, data_dir), strict=True):
+    pairs = zip(found, sql_rows(exact, data_dir), strict=True)
+    for (*period, estimate), (*expected, true) in pairs:
         assert period == expected
         assert estimate >= 1 and abs(estimate - true) <= max(1, 0.05 * true)
 

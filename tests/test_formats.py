@@ -11,7 +11,7 @@ import pytest
 from quoteloom import records, schemas
 from quoteloom.operators.topics import encode_routed, encode_totals
 from quoteloom.operators.wire import decode_records
-from quoteloom.plans import application, formats
+from quoteloom.plans import application, application_sql, formats
 from quoteloom.plans.inputs_sql import LOGS, topic_of
 from quoteloom.sources import kafka
 from quoteloom.sources.avro_files import write_avro
@@ -24,8 +24,8 @@ from tests.avro_by_hand import (
     quote_bytes,
     string_bytes,
 )
-from tests.building import frame
-from tests.comparing import assert_rows, rows_of, sql_rows
+from tests.building import frame, write_file
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 
 def test_decoding_agrees_with_a_record_by_record_reader(spark, data_dir):
@@ -135,6 +135,18 @@ def test_the_encoded_stream_routes_every_keyed_record_that_decodes(spark, data_d
     assert_rows(application.wire_stream_job(spark, data_dir), expected)
 
 
+def test_consumers_of_the_encoded_outputs_read_the_typed_results(spark, data_dir, tmp_path):
+    decoded = [
+        (*envelope, *decode_quote(payload)[1:])
+        for *envelope, payload in sql_rows("FROM quote_wire", data_dir)
+    ]
+    write_file(f"{tmp_path}/decoded.parquet", decoded, schemas.QUOTE_LOG)
+    expected = f"""
+        WITH quote_log AS (FROM '{tmp_path}/decoded.parquet')
+        SELECT * EXCLUDE seq FROM ({application_sql.QUOTE_STREAM_JOB})"""
+    assert_matches_sql(application.topic_service_job(spark, data_dir), expected, data_dir)
+
+
 def test_avro_files_declare_the_service_schema(spark, tmp_path):
     quotes = frame(spark, [(1, "A", 0, 1.5)], schemas.QUOTES).coalesce(1)
     write_avro(quotes, str(tmp_path), records.STOCK_QUOTE)
@@ -157,7 +169,8 @@ def test_kafka_messages_become_log_records_in_key_order(spark):
     )
     found = rows_of(kafka.to_encoded_log(messages))
     assert len({seq for seq, *_ in found}) == 3
-    assert [rest for _, *rest in found] == [["A", 1500, b"\1"], [None, 1500, b"\2"], ["A", 1500, None]]
+    expected = [["A", 1500, b"\1"], [None, 1500, b"\2"], ["A", 1500, None]]
+    assert [rest for _, *rest in found] == expected
 
 
 def test_encoded_records_become_kafka_messages(spark):

@@ -44,7 +44,8 @@ def test_the_leverage_service_replies_with_the_price_of_the_moment(spark, data_d
     assert_matches_sql(replies.drop("reply"), leverage_sql.LEVERAGE_AT_REQUEST_TIME, data_dir)
     for symbol, price, reply in rows_of(replies.select("symbol", "leverage", "reply")):
         assert json.loads(reply) == {"symbol": symbol, "leverage": price}
-    latest = f"WITH {POSTS} SELECT symbol, arg_max(leverage, record_ms) FROM posted_changes GROUP BY 1"
+    latest = f"""
+        WITH {POSTS} SELECT symbol, arg_max(leverage, record_ms) FROM posted_changes GROUP BY 1"""
     table = LeverageTable(spark, tmp_path / "leverage").live()
     assert_rows(table.select("symbol", "leverage"), sql_rows(latest, data_dir))
 

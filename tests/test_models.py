@@ -22,19 +22,22 @@ def test_symbols_lie_nearest_to_the_mean_of_their_own_cluster(spark, data_dir, t
     found = learning.symbol_activity_clusters(spark, data_dir, str(tmp_path))
     rows = rows_of(found)
     hours = f"""
-        WITH {LOGS} SELECT symbol, list(hour(epoch_ms(record_ms))) FROM quotes GROUP BY 1 ORDER BY 1"""
+        WITH {LOGS} SELECT symbol, list(hour(epoch_ms(record_ms)))
+        FROM quotes GROUP BY 1 ORDER BY 1"""
     symbols, quoted = zip(*sql_rows(hours, data_dir))
     counts = np.array([np.bincount(own, minlength=24) for own in quoted])
-    assert [row[:3] for row in rows] == list(zip(symbols, counts.sum(axis=1), counts.argmax(axis=1)))
+    totals, peaks = counts.sum(axis=1), counts.argmax(axis=1)
+    assert [row[:3] for row in rows] == list(zip(symbols, totals, peaks))
 
-    profiles, cluster = counts / counts.sum(axis=1, keepdims=True), np.array([row[3] for row in rows])
+    profiles, cluster = counts / totals[:, None], np.array([row[3] for row in rows])
     assert set(cluster) == {0, 1, 2}
     centres = np.array([profiles[cluster == number].mean(axis=0) for number in range(3)])
     nearest = np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(axis=1)
     assert (nearest == cluster).all()
 
     stored = ActivityClusters.load(spark, str(tmp_path / "centres"))
-    assert_rows(stored.assign(activity_profiles(read_quotes(spark, data_dir))).drop("profile"), rows)
+    assigned = stored.assign(activity_profiles(read_quotes(spark, data_dir)))
+    assert_rows(assigned.drop("profile"), rows)
 
 
 def test_fewer_profiles_than_clusters_get_one_each(spark):
@@ -94,9 +97,9 @@ def test_faults_in_unseen_windows_score_highest_and_name_their_cause(spark):
     }
 
     def window(symbol: str, number: int, count: int, delay_ms: int, price: float, leverage) -> list:
-        at = number * WINDOW_MS
+        at, spread = number * WINDOW_MS, price / 500
         return [
-            (0, symbol, at, rng.gauss(price, price / 500), at - rng.randint(1, 3) * delay_ms, leverage)
+            (0, symbol, at, rng.gauss(price, spread), at - rng.randint(1, 3) * delay_ms, leverage)
             for _ in range(count + rng.randrange(2))
         ]
 

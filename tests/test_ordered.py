@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.joins import fits_broadcast, lookup_join, narrow_to, salted_join
 from quoteloom.operators.ordered import SlicedOrder, asof_join
-from quoteloom.operators.slices import key_hash, split_points, with_slice
+from quoteloom.operators.slices import (
+    MAX_SLICES,
+    MIN_SLICE_ROWS_SETTING,
+    key_hash,
+    slice_count,
+    split_points,
+    with_slice,
+)
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("sliced")
+
 
 def _skewed(count: int) -> list[tuple]:
     rng = random.Random(count)
@@ -63,10 +72,14 @@ def test_a_third_of_the_rows_in_one_instant_is_still_spread(spark):
 def test_asof_join_takes_the_last_change_up_to_the_row(spark):
     rng = random.Random(3)
     rows = [(rng.choice("aaab?"), rng.randrange(12), seq) for seq in range(600)]
-    changes = [(rng.choice("aabc"), rng.randrange(2, 12), seq, rng.choice([None, seq])) for seq in range(25)]
+    changes = [
+        (rng.choice("aabc"), rng.randrange(2, 12), seq, rng.choice([None, seq]))
+        for seq in range(25)
+    ]
 
     def in_force(key: str, time: int) -> tuple:
-        return max((one[1:] for one in changes if one[0] == key and one[1] <= time), default=(None,) * 3)
+        earlier = [one[1:] for one in changes if one[0] == key and one[1] <= time]
+        return max(earlier, default=(None,) * 3)
 
     joined = asof_join(
         frame(spark, rows, "key string, time long, seq long"),
@@ -95,3 +108,17 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
     assert lookup_join(facts, large, ["id"], "inner").count() == 100
     assert narrow_to(facts, small.select("id")).count() == 10
     assert narrow_to(facts, spark.range(50, 5_000_000)) is facts
+
+
+def test_the_number_of_slices_follows_the_size_of_the_table(spark, set_option):
+    set_option(MIN_SLICE_ROWS_SETTING, 1000)
+    sizes = {0: 1, 1999: 1, 5000: 5, 10**6: 16, 10**9: 500, 10**14: MAX_SLICES}
+    assert {rows: slice_count(spark, rows) for rows in sizes} == sizes
+
+
+def test_each_slice_of_a_hot_key_is_sorted_in_a_task_of_its_own(spark):
+    rows = spark.range(48_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id")
+    numbered = SlicedOrder.fit(rows, ["key"], ["id"]).running_sum(rows, F.lit(1), "number")
+    tasks = rows_of(numbered.where("number > 0").groupBy(F.spark_partition_id()).count())
+    assert len(tasks) == 16
+    assert max(size for _, size in tasks) < 1.3 * 48_000 / 16

@@ -60,7 +60,10 @@ QUOTE_BODIES = {
     _priced("null"): "no_value",
     **{
         _priced(amount): "bad_value"
-        for amount in ("1e999", "true", "[1]", '""', '"NaN"', '"1,5"', '" 1"', '"1\\n"', '"+1"', '"1d"')
+        for amount in (
+            *("1e999", "true", "[1]", '""', '"NaN"'),
+            *('"1,5"', '" 1"', '"1\\n"', '"+1"', '"1d"'),
+        )
     },
     **{
         _timed(time): "bad_time"

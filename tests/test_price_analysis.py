@@ -29,7 +29,8 @@ def _clipped(values: list[float]) -> tuple:
 
 
 def test_clipping_matches_exact_arithmetic(spark, data_dir, tmp_path):
-    days = sql_rows(f"WITH {LOGS} SELECT symbol, utc_day, list(trade_value) FROM priced GROUP BY ALL", data_dir)
+    per_day = f"WITH {LOGS} SELECT symbol, utc_day, list(trade_value) FROM priced GROUP BY ALL"
+    days = sql_rows(per_day, data_dir)
     expected = [(symbol, day, *_clipped(values)) for symbol, day, values in days]
     assert_rows(prices.bad_tick_clipping(spark, data_dir, str(tmp_path)), expected)
     removed = spark.read.parquet(str(tmp_path / "removed_quotes"))

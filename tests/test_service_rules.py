@@ -52,7 +52,8 @@ def _in_arrival_order(rows, column: str) -> list:
 
 
 def test_the_key_is_the_symbol_and_incomplete_records_are_set_aside(spark):
-    log = frame(spark, [(1, "K", 5, "other", 2.0), (2, None, 5, "A", 2.0), (3, "K", 5)], schemas.QUOTE_LOG)
+    rows = [(1, "K", 5, "other", 2.0), (2, None, 5, "A", 2.0), (3, "K", 5)]
+    log = frame(spark, rows, schemas.QUOTE_LOG)
     assert_rows(to_quotes(log), [(1, "K", 5, 2.0, None)])
     assert _in_arrival_order(unusable_records(log), "reason") == ["no_key", "no_value"]
 
@@ -81,7 +82,7 @@ def test_routes_ignore_case_but_counts_do_not(morning):
 
 
 def test_fixed_routes_and_rule_tables_match_letter_by_letter(spark):
-    routes = [("straße", "a"), ("ΟΔΟΣ", "b"), ("ik", "c"), ("É.%", "d"), ("𐐀", "e"), ("IK", "never")]
+    routes = [("straße", "a"), ("ΟΔΟΣ", "b"), ("ik", "c"), ("É.%", "d"), ("𐐀", "e"), ("IK", "f")]
     expected = {
         "STRAßE": "a",
         "STRAẞE": "a",
@@ -107,7 +108,8 @@ def test_fixed_routes_and_rule_tables_match_letter_by_letter(spark):
 def test_a_range_counts_the_whole_windows_that_start_in_it(spark, morning):
     ranges = [(0, 30_000), (1, 30_000), (0, 0), (1, 29_999), (30_000, 0), (None, 5)]
     requests = [(number, "APPL", *bounds) for number, bounds in enumerate(ranges)]
-    answers = count_ranges(count_windows(morning), frame(spark, requests, schemas.INTERVAL_REQUESTS))
+    asked = frame(spark, requests, schemas.INTERVAL_REQUESTS)
+    answers = count_ranges(count_windows(morning), asked)
     assert_rows(answers.select("request_id", "quote_count"), [(0, 3), (1, 1), (2, 2)])
 
 
@@ -145,7 +147,8 @@ def test_instants_are_written_in_utc_without_a_zero_fraction(spark):
 
 @pytest.mark.parametrize("weight", [0.001, 0.1, 0.999999])
 def test_smoothing_equals_the_recurrence_across_long_silences(spark, weight):
-    counts = {-3: 10**15, 0: 4, 1: 1, **{step: step % 7 + 1 for step in range(300, 9000, 13)}, 50_000: 2}
+    counts = {-3: 10**15, 0: 4, 1: 1, 50_000: 2}
+    counts |= {step: step % 7 + 1 for step in range(300, 9000, 13)}
     rate, expected = 0.0, []
     for step in range(min(counts), max(counts) + 1):
         rate = weight * counts.get(step, 0) + (1 - weight) * rate
@@ -158,5 +161,6 @@ def test_smoothing_equals_the_recurrence_across_long_silences(spark, weight):
 def test_only_a_long_drop_before_the_last_quote_is_an_outage(spark):
     busy = [minute for minute in range(100) if not (60 <= minute < 64 or 80 <= minute < 86)]
     feed = quotes(spark, *[("A", minute * MINUTE_MS) for minute in busy * 10 + [82]])
-    outages = find_outages(feed).select(F.col("start_time") / MINUTE_MS, F.col("end_time") / MINUTE_MS, "quote_count")
+    bounds = F.col("start_time") / MINUTE_MS, F.col("end_time") / MINUTE_MS
+    outages = find_outages(feed).select(*bounds, "quote_count")
     assert_rows(outages, [(80, 86, 1)])

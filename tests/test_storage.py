@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.defaults import DAY_MS, HOUR_MS
 from quoteloom.jobs.maintenance import CountTables
-from quoteloom.sources.datasets import BatchLog, DistinctLog, PartitionedTable, Snapshot
+from quoteloom.operators.counts import count_totals, count_windows
+from quoteloom.sources.datasets import BatchLog, PartitionedTable, Snapshot
 from quoteloom.sources.inputs import read_checked_table, table_path
+from quoteloom.streaming.intake import cleaned_quote_log
 from quoteloom.tables.changelog import Changelog
 from quoteloom.tables.counts import LiveWindowTable, WindowTable
+from quoteloom.tables.distinct import DistinctLog
 from quoteloom.tables.leverage import LeverageTable
 from quoteloom.tables.prices import BarTable
 from quoteloom.tables.sessions import SessionTable
@@ -87,6 +90,31 @@ def test_an_older_value_does_not_revive_a_deleted_key(spark, tmp_path):
     assert_rows(table.changes(1), [("B", 1.0, 1.0, "kept"), ("C", 1.0, 1.0, "updated")])
 
 
+def test_small_batches_merge_into_tables_that_are_too_large_to_shuffle(spark, tmp_path, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", 100)
+    history = [(f"S{number}", number * 30_000) for number in range(50)]
+    news = [("S7", 210_001), ("S9", 210_000), ("S9", 270_000)]
+    tables = CountTables(spark, tmp_path / "counts")
+    cleaned = cleaned_quote_log(spark, tmp_path / "cleaned")
+    for batch_id, load in enumerate([history, news, []]):
+        tables.merge(quotes(spark, *load), batch_id)
+        cleaned.append(quotes(spark, *load), batch_id)
+    assert not tables.totals.updates.is_small() and not cleaned.is_small()
+
+    everything = quotes(spark, *history, *news)
+    assert_rows(tables.totals.read(), rows_of(count_totals(everything)))
+    assert_rows(tables.windows.read(), rows_of(count_windows(everything)))
+    assert_rows(tables.totals.updates.read_batch(1), [("S7", 2), ("S9", 3)])
+    assert_rows(cleaned.read().select("symbol", "record_ms"), {*history, *news})
+
+
+def test_a_record_delivered_again_publishes_no_update(spark, tmp_path):
+    table = LeverageTable(spark, tmp_path)
+    for batch_id in (0, 1):
+        table.merge(frame(spark, [log_record(1, "A", 0)], schemas.LEVERAGE_LOG), batch_id)
+    assert_rows(table.updates.read_batches().select("seq", "batch"), [(1, 0)])
+
+
 def test_count_tables_agree_after_a_half_finished_merge(spark, tmp_path):
     tables = CountTables(spark, tmp_path)
     second = quotes(spark, ("A", 1), ("A", 30_000))

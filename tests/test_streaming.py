@@ -7,16 +7,37 @@ from pathlib import Path
 import pytest
 
 from quoteloom import schemas
-from quoteloom.defaults import APPL_TOPIC, DAY_MS, DEFAULT_TOPIC, GOOGL_TOPIC
+from quoteloom.defaults import (
+    APPL_TOPIC,
+    DAY_MS,
+    DEFAULT_TOPIC,
+    GOOGL_TOPIC,
+    TOTALS_TOPIC,
+    WINDOWS_TOPIC,
+)
 from quoteloom.plans import counts, counts_sql, enrichment
+from quoteloom.plans.inputs_sql import LOGS
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.inputs import read_inbox
-from quoteloom.streaming.application import run_from_logs, run_from_posts, start_from_logs
+from quoteloom.streaming.application import (
+    run_from_logs,
+    run_from_posts,
+    start_from_logs,
+    start_from_topics,
+)
 from quoteloom.streaming.enrichment import enrich_in_order, start_wire_routing
 from quoteloom.streaming.replay import Replay
+from quoteloom.streaming.runner import wait_for
 from quoteloom.tables.leverage import BY_PUBLISH_TIME, LeverageTable
 from quoteloom.tables.outputs import Outputs
-from tests.avro_by_hand import quote_bytes
+from tests.avro_by_hand import (
+    double_bytes,
+    header,
+    long_bytes,
+    optional,
+    quote_bytes,
+    string_bytes,
+)
 from tests.building import drop_file, frame, log_record, quotes
 from tests.comparing import assert_rows, rows_of, sql_rows
 
@@ -55,7 +76,12 @@ def test_a_restart_carries_on_and_a_replayed_batch_changes_nothing(spark, folder
     outputs = run_from_logs(spark, *folders)
     assert_rows(
         outputs.routed.read().select("seq", "leverage", "topic"),
-        [(1, 2.0, APPL_TOPIC), (3, None, DEFAULT_TOPIC), (4, 3.0, APPL_TOPIC), (5, None, APPL_TOPIC)],
+        [
+            (1, 2.0, APPL_TOPIC),
+            (3, None, DEFAULT_TOPIC),
+            (4, 3.0, APPL_TOPIC),
+            (5, None, APPL_TOPIC),
+        ],
     )
     assert_rows(outputs.totals.updates.read(), [("APPL", 1), ("APPL", 2), ("APPL", 3), ("X", 1)])
     assert_rows(
@@ -66,7 +92,7 @@ def test_a_restart_carries_on_and_a_replayed_batch_changes_nothing(spark, folder
 
 
 @pytest.mark.parametrize("dataset", ["quote_log", "routed", "count-total-by-symbol-topic/updates"])
-def test_a_crash_between_two_outputs_loses_and_repeats_nothing(spark, folders, monkeypatch, dataset):
+def test_a_crash_between_outputs_loses_and_repeats_nothing(spark, folders, monkeypatch, dataset):
     def post(post_id: int, **fields) -> tuple:
         return post_id, post_id, json.dumps({"symbol": "googl", **fields})
 
@@ -119,15 +145,54 @@ def test_skipped_records_keep_their_bytes_and_reason(spark):
     rows = [(1, "A", 0, good), (2, None, 0, good), (3, "A", 0, good[:-1]), (4, "A", 0, None)]
     replay = Replay("seq", cuts=[3], quotes=frame(spark, rows, schemas.ENCODED_LOG))
     outputs = Outputs(spark, replay.output_dir)
-    skipped = BatchLog(spark, f"{replay.output_dir}/skipped", schemas.REJECTED_RECORDS)
-    replay.play(start_wire_routing, outputs.leverage, outputs.routed, skipped)
+    replay.play(start_wire_routing, outputs)
     assert_rows(outputs.routed.read().select("seq", "symbol"), [(1, "A")])
     assert_rows(
-        skipped.read_batches().select("payload", "reason", "batch"),
+        outputs.skipped_quotes.read_batches().select("payload", "reason", "batch"),
         [(good, "no_key", 0), (good[:-1], "bad_record", 1), (None, "no_payload", 1)],
     )
 
 
+def test_encoded_topics_are_served_and_a_failed_send_is_repeated(spark, folders):
+    # The damaged payloads are made up for the test.
+    def price(value: float) -> bytes:
+        return header(4) + string_bytes("A") + double_bytes(value)
+
+    outputs, sent = Outputs(spark, folders[2]), []
+
+    def run(send) -> None:
+        streams = (read_inbox(spark, folder, schemas.ENCODED_LOG) for folder in folders[:2])
+        wait_for(*start_from_topics(*streams, outputs, send, folders[3]))
+
+    def fail(messages, batch_id: int) -> None:
+        raise OSError("the broker is down")
+
+    quote = quote_bytes(1, "other", 1.5, None)
+    quote_rows = [(1, "APPL", 5, quote), (2, "B", 30_000, quote), (3, "B", 0, quote[:-1])]
+    changes = [("APPL", price(2.0)), ("APPL", price(3.0)[:-1]), ("B", price(4.0)), ("B", None)]
+    leverage_rows = [(seq, key, 0, payload) for seq, (key, payload) in enumerate(changes)]
+    drop_file(folders[0], quote_rows, schemas.ENCODED_LOG)
+    drop_file(folders[1], [*leverage_rows, (4, None, 0, price(5.0))], schemas.ENCODED_LOG)
+    with pytest.raises(Exception, match="the broker is down"):
+        run(fail)
+    drop_file(folders[1], [(5, "APPL", 0, price(9.0))], schemas.ENCODED_LOG)
+    run(lambda messages, _: sent.extend(rows_of(messages)))
+
+    expected = []
+    served = [("APPL", APPL_TOPIC, 2.0, 0), ("B", DEFAULT_TOPIC, None, 30_000)]
+    for symbol, topic, leverage, start in served:
+        window = string_bytes(symbol) + b"".join(map(long_bytes, (start, start + 30_000, 1)))
+        expected += [
+            (topic, symbol, quote_bytes(3, symbol, 1.5, None) + optional(double_bytes, leverage)),
+            (TOTALS_TOPIC, symbol, bytes(7) + b"\1"),
+            (WINDOWS_TOPIC, symbol, header(5) + window),
+        ]
+    assert sent == sorted(expected)
+    skipped = outputs.skipped_leverage.read().union(outputs.skipped_quotes.read())
+    reasons = [(1, "bad_record"), (3, "bad_record"), (4, "no_key")]
+    assert_rows(skipped.select("seq", "reason"), reasons)
+
+
 def test_a_straggler_gets_the_leverage_known_on_arrival(spark, tmp_path):
     table = LeverageTable(spark, tmp_path, BY_PUBLISH_TIME)
     table.merge(frame(spark, [log_record(1, "A", 100, 2.0)], schemas.LEVERAGE_LOG), 0)
@@ -138,9 +203,10 @@ def test_a_straggler_gets_the_leverage_known_on_arrival(spark, tmp_path):
 
 def test_live_enrichment_uses_the_table_as_it_stood_for_each_batch(spark, data_dir):
     enriched = enrichment.stream_enrich_live(spark, data_dir).collect()
-    usable = "SELECT seq FROM quote_log WHERE record_key NOT NULL AND trade_value NOT NULL ORDER BY 1"
+    usable = f"WITH {LOGS} SELECT seq FROM quotes ORDER BY seq"
     assert sorted((row.seq,) for row in enriched) == sql_rows(usable, data_dir)
-    changes = sql_rows("SELECT record_ms, record_key, leverage FROM leverage_log ORDER BY seq", data_dir)
+    in_order = "SELECT record_ms, record_key, leverage FROM leverage_log ORDER BY seq"
+    changes = sql_rows(in_order, data_dir)
     batches = {row.batch for row in enriched}
     assert len(batches) > 1
     for batch in batches:
