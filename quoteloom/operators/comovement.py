@@ -1,9 +1,9 @@
 """Groups of symbols whose hourly returns are strongly correlated.
 
 Each pair is correlated over the hours that both symbols have, so no per-symbol signature can rule a
-pair out without losing links. Symbols with enough returns are therefore dealt into blocks of bounded
-size, and one task compares two blocks by matrix products. It emits only a spanning forest of the
-links it finds, so its output is linear in its symbols even if they all move together.
+pair out without losing links. Symbols with enough returns are therefore dealt into blocks of
+bounded size, and one task compares two blocks by matrix products. It emits only a spanning forest
+of the links it finds, so its output is linear in its symbols even if they all move together.
 """
 
 import math
@@ -22,6 +22,8 @@ from quoteloom.runtime import cut_lineage, ship_with_tasks
 ship_with_tasks(__name__)
 
 SYMBOLS_PER_BLOCK = 1024
+# A block is a matrix of symbols by hours. Over a long history it holds fewer symbols.
+_CELLS_PER_BLOCK = 2**22
 
 # Sums of squares lose digits when the variance is a tiny part of them. Such pairs, and those within
 # the margin of the threshold, are computed again one by one.
@@ -66,7 +68,10 @@ def spanning_links(
     def link(tile: pa.Table) -> pa.Table:
         return _link_blocks(tile, min_hours, min_correlation)
 
-    blocks = max(1, math.ceil(series.count() / block_size))
+    symbols, hours = series.selectExpr(
+        "count(*)", "max(array_max(returns.hour)) - min(array_min(returns.hour)) + 1"
+    ).first()
+    blocks = math.ceil(symbols * max(1 / block_size, hours / _CELLS_PER_BLOCK)) if symbols else 1
     return (
         series.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -109,10 +114,10 @@ def _link_blocks(tile: pa.Table, min_hours: int, min_correlation: float) -> pa.T
 
     block = tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    ones, others = np.nonzero(_correlated(returns[left], returns[right], min_hours, min_correlation))
+    ones, others = _correlated(returns[left], returns[right], min_hours, min_correlation).nonzero()
     root = _smallest_connected(len(tile), left[ones], right[others])
-    joined = np.flatnonzero(root != np.arange(len(tile)))
-    return pa.table({"symbol": tile["symbol"].take(joined), "linked": tile["symbol"].take(root[joined])})
+    joined, symbols = np.flatnonzero(root != np.arange(len(tile))), tile["symbol"]
+    return pa.table({"symbol": symbols.take(joined), "linked": symbols.take(root[joined])})
 
 
 def _correlated(
@@ -120,7 +125,7 @@ def _correlated(
 ) -> np.ndarray:
     """Which rows of two matrices qualify as pairs, judged on the columns where neither is NaN."""
     has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float).T
-    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    x, y = _around_median(left), _around_median(right).T
     hours = has_x @ has_y
     sum_x, sum_y = x @ has_y, has_x @ y
     squares_x, squares_y = hours * (x**2 @ has_y), hours * (has_x @ y**2)
@@ -138,10 +143,16 @@ def _correlated(
     for one, other in np.argwhere(eligible & doubtful):
         pair = np.stack([left[one], right[other]])
         pair = pair[:, ~np.isnan(pair).any(axis=0)]
-        linked[one, other] = np.ptp(pair, axis=1).all() and np.corrcoef(pair)[0, 1] >= min_correlation
+        both_vary = np.ptp(pair, axis=1).all()
+        linked[one, other] = both_vary and np.corrcoef(pair)[0, 1] >= min_correlation
     return linked
 
 
+def _around_median(returns: np.ndarray) -> np.ndarray:
+    """Shift each row so that a steady trend becomes zero. Missing hours become zero too."""
+    return np.nan_to_num(returns - np.nanmedian(returns, axis=1, keepdims=True))
+
+
 def _smallest_connected(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the smallest node that the given links connect it to."""
     root = np.arange(size)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.slices import Position, key_hash, split_points, with_slice
 
+# Keys spread a small table over tasks by themselves. Without keys, only slices do.
+_MIN_SLICES_WITHOUT_KEYS = 4
+
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.array(key_hash(keys), *order)
@@ -37,7 +40,8 @@ class SlicedOrder:
         row_count: int | None = None,
     ) -> "SlicedOrder":
         """Choose slices that balance ``rows``, or any table that is distributed like them."""
-        return cls(keys, order, split_points(rows, _position(keys, order), row_count))
+        min_slices = 1 if keys else _MIN_SLICES_WITHOUT_KEYS
+        return cls(keys, order, split_points(rows, _position(keys, order), row_count, min_slices))
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` over the key's rows up to and including each row."""
@@ -67,7 +71,7 @@ class SlicedOrder:
             ordered = Window.partitionBy(*group).orderBy(*self.order)
             return aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, frame_end))
 
-        if self.keys and not self.points:
+        if not self.points:
             return rows.withColumn(name, combine(within(*self.keys), F.lit(None)))
         group = [*self.keys, "_slice"]
         sliced = with_slice(rows, _position(self.keys, self.order), self.points, "_slice")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.defaults import DAY_MS, MINUTE_MS, WINDOW_MS
 from quoteloom.functions.times import floor_to
-from quoteloom.operators.sessions import merge_spans
+from quoteloom.operators.columns import aggregate
+from quoteloom.operators.ordered import SlicedOrder
 from quoteloom.runtime import cut_lineage
 
 _REACHES_PER_BLOCK = 5
@@ -108,27 +109,27 @@ def find_outages(
     stray timestamp years away costs nothing.
     """
     minutes = cut_lineage(
-        quotes.groupBy(floor_to("record_ms", MINUTE_MS).alias("minute")).agg(
-            F.count("*").alias("quotes")
-        )
+        aggregate(quotes.groupBy(floor_to("record_ms", MINUTE_MS).alias("busy")), quotes="count(*)")
     )
-    last_minute = minutes.agg(F.max("minute")).first()[0]
-    weak = (
-        minutes.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(history_minutes))))
-        .groupBy((F.col("minute") + F.col("age").cast("long") * MINUTE_MS).alias("first_ms"))
-        .agg(
-            F.expr("sum(if(age = 0, quotes, 0))").alias("quote_count"),
-            F.expr("sum(if(age > 0, quotes, 0))").alias("history"),
-        )
-        .where(
-            (F.col("first_ms") <= F.lit(last_minute))
-            & (F.col("history") >= min_history_quotes)
-            & (F.col("history") > F.col("quote_count") * history_minutes * drop_factor)
+    last_minute = minutes.agg(F.max("busy")).first()[0]
+    reached = minutes.selectExpr(
+        "*", f"explode(sequence(busy, busy + {history_minutes * MINUTE_MS}, {MINUTE_MS})) AS minute"
+    )
+    weak = cut_lineage(
+        aggregate(
+            reached.where(F.col("minute") <= F.lit(last_minute)).groupBy("minute"),
+            own="sum(if(minute = busy, quotes, 0))",
+            history="sum(if(minute > busy, quotes, 0))",
         )
-        .selectExpr("first_ms", "first_ms AS last_ms", "quote_count")
+        .where(F.col("history") >= min_history_quotes)
+        .where(F.col("history") > F.col("own") * history_minutes * drop_factor)
     )
-    return (
-        merge_spans(weak, [], MINUTE_MS)
-        .selectExpr("first_ms AS start_time", f"last_ms + {MINUTE_MS} AS end_time", "quote_count")
-        .where(F.col("end_time") - F.col("start_time") >= min_minutes * MINUTE_MS)
+    # Within a run, the minute and its rank among the weak ones rise in step.
+    ranked = SlicedOrder.fit(weak, [], ["minute"]).running_sum(weak, F.lit(1), "rank")
+    runs = aggregate(
+        ranked.groupBy(F.expr(f"minute - rank * {MINUTE_MS} AS run")),
+        start_time="min(minute)",
+        end_time=f"max(minute) + {MINUTE_MS}",
+        quote_count="sum(own)",
     )
+    return runs.where(f"end_time - start_time >= {min_minutes * MINUTE_MS}").drop("run")

@@ -28,14 +28,14 @@ def _merge_within(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFra
     )
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    """Join each key's spans that overlap or lie at most ``gap_ms`` apart, adding their counts.
+def merge_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Join each symbol's spans that overlap or lie at most ``gap_ms`` apart, adding their counts.
 
-    Spans are merged within time blocks first. What is left of a key is then at most one span per
-    silence longer than the gap, so the busier a key is, the less of it meets in one task.
+    Spans are merged within time blocks first. What is left of a symbol is then at most one span per
+    block and per silence longer than the gap, so the busier it is, the less meets in one task.
     """
     blocks = spans.withColumn("_block", floor_to("first_ms", _GAPS_PER_BLOCK * (gap_ms + 1)))
-    return _merge_within(_merge_within(blocks, [*keys, "_block"], gap_ms), keys, gap_ms)
+    return _merge_within(_merge_within(blocks, ["symbol", "_block"], gap_ms), ["symbol"], gap_ms)
 
 
 def quote_spans(quotes: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

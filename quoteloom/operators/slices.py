@@ -35,15 +35,17 @@ def slice_count(spark: SparkSession, row_count: int) -> int:
     return min(max(slices, 1), MAX_SLICES)
 
 
-def split_points(rows: DataFrame, position: Column, row_count: int | None = None) -> list[Position]:
+def split_points(
+    rows: DataFrame, position: Column, row_count: int | None = None, min_slices: int = 1
+) -> list[Position]:
     """Fewer than ``MAX_SLICES`` ascending positions that cut ``rows`` evenly.
 
     They come from a sample of bounded size. Passing a known ``row_count`` saves counting the rows.
     """
     if row_count is None:
         row_count = rows.count()
-    slices = slice_count(rows.sparkSession, row_count)
-    if slices == 1:
+    slices = max(slice_count(rows.sparkSession, row_count), min_slices)
+    if slices == 1 or row_count == 0:
         return []
     fraction = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, row_count) / row_count
     sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(position).collect())

@@ -10,12 +10,17 @@ from quoteloom.records import Record
 
 @dataclass(frozen=True)
 class Settings:
-    """Routes, windows and schema ids, shared by the streaming service and its backfill."""
+    """Routes, windows and schema ids, shared by the streaming service and its backfill.
+
+    ``single_log`` says that ``seq`` orders all quotes by arrival. Across the partitions of a topic
+    it does not, and then only the quotes of earlier batches can make a streamed quote late.
+    """
 
     routes: tuple[tuple[str, str], ...] = ROUTES
     default_topic: str = DEFAULT_TOPIC
     width_ms: int = WINDOW_MS
     retention_ms: int = RETENTION_MS
+    single_log: bool = True
     quote_versions: Mapping[int, Record] = field(default_factory=records.QUOTE_VERSIONS.copy)
     leverage_schema_id: int = records.LEVERAGE_PRICE_ID
     routed_schema_id: int = records.PROCESSED_QUOTE_ID

@@ -1,9 +1,8 @@
 """Stored datasets that readers never see half written and that reruns never double.
 
 Every write goes to a folder of its own and counts from the moment Spark's committer puts the
-``_SUCCESS`` marker there. Nothing is renamed, overwritten or deleted, so this holds on object
-stores too, and a reader that started before a write is not disturbed by it. A dataset has one
-writer at a time.
+``_SUCCESS`` marker there. Nothing is renamed or overwritten, so this holds on object stores too,
+and a reader that started before a write is not disturbed by it. A dataset has one writer at a time.
 """
 
 import uuid
@@ -34,6 +33,14 @@ class _Dataset:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self.options = options or {}
+        self._own_writes: list[str] = []
+
+    def discard_own_writes(self, keep: int) -> None:
+        """Remove the folders that this very object wrote, except for the last ``keep``."""
+        while len(self._own_writes) > keep:
+            version = self._own_writes.pop(0)
+            self.folder.remove(f"{version}/_SUCCESS")
+            self.folder.remove(version)
 
     def _versions(self, parent: str) -> list[str]:
         """All attempts to write under ``parent``, finished or not, oldest first."""
@@ -56,6 +63,7 @@ class _Dataset:
             .partitionBy(*self.partition_by)
             .save(f"{self.folder.path}/{parent}{version}")
         )
+        self._own_writes.append(parent + version)
 
     def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
@@ -93,7 +101,8 @@ class PartitionedTable(_Dataset):
     """A dataset in which a write replaces just the partitions that it has rows for."""
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        self._write(rows)
+        """Store ``rows`` in few files per partition. A large partition is still split."""
+        self._write(rows.hint("rebalance", *self.partition_by))
 
     def read(self) -> DataFrame:
         """Each partition as the last complete write with rows for it left it."""

@@ -39,3 +39,6 @@ class Folder:
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")
+
+    def remove(self, relative: str) -> None:
+        self._system.delete(self._at(relative), True)

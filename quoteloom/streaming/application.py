@@ -49,10 +49,12 @@ def _leverage_first(
 def _serve(
     quotes: DataFrame, batch_id: int, outputs: Outputs, quarantine: Callable[[], None]
 ) -> None:
+    windows = outputs.windows
+    merge_windows = windows.merge if outputs.settings.single_log else windows.merge_on_time
     together(
         quotes.sparkSession,
-        lambda: outputs.windows.merge(quotes, batch_id),
-        lambda: outputs.route_with_current_leverage(quotes, batch_id),
+        lambda: merge_windows(quotes, batch_id),
+        lambda: outputs.route(outputs.leverage.enrich(quotes), batch_id),
         lambda: outputs.totals.merge(quotes, batch_id),
         quarantine,
     )
@@ -142,7 +144,7 @@ def run_from_kafka(
     output_dir: str,
     progress_dir: str,
     every: str | None = None,
-    settings: Settings = Settings(),
+    settings: Settings = Settings(single_log=False),
 ) -> Outputs:
     """Run the service from its two Kafka input topics to its five Kafka output topics."""
 

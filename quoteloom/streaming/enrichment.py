@@ -52,7 +52,7 @@ def start_routing(
     def handle(batch: DataFrame, batch_id: int) -> None:
         together(
             batch.sparkSession,
-            lambda: outputs.route_with_current_leverage(to_quotes(batch), batch_id),
+            lambda: outputs.route(outputs.leverage.enrich(to_quotes(batch)), batch_id),
             lambda: outputs.quarantine.append(unusable_records(batch), batch_id),
         )
 
@@ -68,7 +68,7 @@ def start_wire_routing(
         with cached(batch):
             together(
                 batch.sparkSession,
-                lambda: outputs.route_with_current_leverage(to_quotes(batch), batch_id),
+                lambda: outputs.route(outputs.leverage.enrich(to_quotes(batch)), batch_id),
                 lambda: outputs.skipped_quotes.append(skipped_records(batch), batch_id),
             )
 
@@ -86,7 +86,8 @@ def enrich_in_order(
     """
     if leverage.updates.last_batch(batch_id - 1) >= 0:
         since = F.explode(F.array(F.lit(_BEGINNING_OF_TIME), "record_ms"))
-        changes = changes.unionByName(leverage.read(batch_id - 1).withColumn("record_ms", since))
+        stored = leverage.read(batch_id - 1, wanted=quotes.selectExpr("symbol AS record_key"))
+        changes = changes.unionByName(stored.withColumn("record_ms", since))
     return with_leverage_in_force(quotes, changes)
 
 

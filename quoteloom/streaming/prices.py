@@ -38,7 +38,8 @@ class JumpMonitor:
     def check(self, prices: DataFrame, batch_id: int) -> None:
         """Raise the alerts of the next stretch of the log."""
         # A stored price is the first of its symbol here, so it cannot raise an alert again.
-        known = prices.unionByName(self.last_prices.read(batch_id - 1))
+        stored = self.last_prices.read(batch_id - 1, wanted=prices.select("symbol"))
+        known = prices.unionByName(stored)
         together(
             prices.sparkSession,
             lambda: self.alerts.append(price_jumps(known, *self.ratios), batch_id),

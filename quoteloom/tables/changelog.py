@@ -15,6 +15,8 @@ from quoteloom.sources.datasets import BatchLog
 ADDED_COUNT = "max(if(is_change, 0, quote_count)) + sum(if(is_change, quote_count, 0))"
 HAS_CHANGE = "bool_or(is_change)"
 
+_COPIES_KEPT_FOR_READERS = 4
+
 
 class Changelog:
     """A table in which each batch writes only the rows it changed, and a key's last row counts.
@@ -89,15 +91,23 @@ class Changelog:
         recent = self.updates.read_batches(base, through)
         return recent if base < 0 else recent.union(self.compacted.read_batches(base - 1, base))
 
-    def read(self, through: int | None = None, where: Column | None = None) -> DataFrame:
+    def read(
+        self,
+        through: int | None = None,
+        where: Column | None = None,
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
         """The table as it is now, or as it was after the batch ``through``.
 
         ``where`` is applied at the scan. If it accepts a row, it must accept the key's later rows.
+        ``wanted`` has key columns, and lets a large table leave out the keys that it lacks.
         """
         through = self.updates.last_batch(through)
         records = self.records(through)
         if where is not None:
             records = records.where(where)
+        if wanted is not None and not self._is_small(through):
+            records = narrow_to(records, wanted.distinct())
         if self.compacted.has(through) or self.updates.last_batch(through - 1) < 0:
             return records.drop("batch")
         return self._last_rows(records)
@@ -107,7 +117,10 @@ class Changelog:
         return self._last_rows(self.updates.read_batches())
 
     def compact(self, keep: Column | None = None) -> None:
-        """Write the table as one row per key. Rows that ``keep`` rejects leave it for good."""
+        """Write the table as one row per key. Rows that ``keep`` rejects leave it for good.
+
+        A long run removes its own older copies, all but the few that a reader may still be on.
+        """
         batch_id = self.updates.last_batch()
         if batch_id < 0:
             return
@@ -115,6 +128,7 @@ class Changelog:
         if self.time_key:
             rows = rows.sortWithinPartitions(self.time_key)
         self.compacted.rewrite(rows, batch_id)
+        self.compacted.discard_own_writes(keep=_COPIES_KEPT_FOR_READERS)
 
     def _last_rows(self, records: DataFrame) -> DataFrame:
         return last_per_key(records, self.keys, ["batch"]).drop("batch")

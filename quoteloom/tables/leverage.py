@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.operators.compaction import last_per_key
-from quoteloom.operators.leverage import live_leverage
+from quoteloom.operators.leverage import live_leverage, with_current_leverage
 from quoteloom.tables.changelog import Changelog
 
 BY_OFFSET = ("seq",)
@@ -37,6 +37,11 @@ class LeverageTable(Changelog):
         """One row per symbol that has a leverage, now or after the batch ``through``."""
         return live_leverage(self.read(through))
 
+    def enrich(self, quotes: DataFrame) -> DataFrame:
+        """Attach the ``leverage`` that the table holds at this moment, or null."""
+        stored = self.read(wanted=quotes.selectExpr("symbol AS record_key"))
+        return with_current_leverage(quotes, live_leverage(stored))
+
     def changes(self, batch_id: int) -> DataFrame:
         """What a batch did to each symbol live before or after: its two values and ``outcome``."""
         old = self.live(batch_id - 1).selectExpr("symbol", "seq old_seq", "leverage old_leverage")

@@ -10,7 +10,6 @@ from quoteloom import schemas
 from quoteloom.defaults import TOTALS_TOPIC, WINDOWS_TOPIC
 from quoteloom.operators import topics
 from quoteloom.operators.intervals import count_past_minutes
-from quoteloom.operators.leverage import with_current_leverage
 from quoteloom.operators.replies import count_replies, with_leverage_reply
 from quoteloom.operators.routing import route
 from quoteloom.settings import Settings
@@ -48,10 +47,6 @@ class Outputs:
         routed = route(enriched, self.settings.routes, self.settings.default_topic)
         self.routed.append(routed, batch_id)
 
-    def route_with_current_leverage(self, quotes: DataFrame, batch_id: int) -> None:
-        """Route a batch of quotes with what the leverage table holds at this moment."""
-        self.route(with_current_leverage(quotes, self.leverage.live()), batch_id)
-
     def messages(self, batch_id: int) -> DataFrame:
         """What one batch added to the five outputs, encoded for their topics."""
         routed, totals, windows = (log.read_batch(batch_id) for log in self.published)

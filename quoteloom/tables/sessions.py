@@ -24,21 +24,29 @@ class SessionTable(Changelog):
         super().__init__(spark, path, _SESSIONS, keys, compact_every=None, time_key="first_ms")
         self.gap_ms = gap_ms
 
-    def read(self, through: int | None = None, where: Column | None = None) -> DataFrame:
-        return super().read(through, where).where("quote_count IS NOT NULL")
+    def read(
+        self,
+        through: int | None = None,
+        where: Column | None = None,
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        return super().read(through, where, wanted).where("quote_count IS NOT NULL")
 
     def merge(self, quotes: DataFrame, batch_id: int) -> None:
         """Add quotes in any order. Only sessions within a gap of their time span are read."""
         if not self.needs(batch_id):
             return
+        spans = quote_spans(quotes, self.gap_ms)
+        if self.updates.last_batch() < 0:
+            self.publish(merge_spans(spans, self.gap_ms), batch_id)
+            return
         time = F.col("record_ms")
         start, end = quotes.agg(F.min(time) - self.gap_ms, F.max(time) + self.gap_ms).first()
         nearby = (F.col("last_ms") >= start) & (F.col("first_ms") <= end)
-        with cached(self.read(batch_id - 1, nearby)) as before:
-            spans = quote_spans(quotes, self.gap_ms).unionByName(before)
+        with cached(self.read(batch_id - 1, nearby, quotes.select("symbol"))) as before:
             old = before.selectExpr(*self.keys, "last_ms AS old_end", "quote_count AS old_count")
             changed = (
-                merge_spans(spans, ["symbol"], self.gap_ms)
+                merge_spans(spans.unionByName(before), self.gap_ms)
                 .join(old, self.keys, "full")
                 .where("NOT quote_count <=> old_count")
                 .withColumn("last_ms", F.coalesce("last_ms", "old_end"))

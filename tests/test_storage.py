@@ -7,6 +7,7 @@ from quoteloom import schemas
 from quoteloom.defaults import DAY_MS, HOUR_MS
 from quoteloom.jobs.maintenance import CountTables
 from quoteloom.operators.counts import count_totals, count_windows
+from quoteloom.operators.sessions import merge_spans, quote_spans
 from quoteloom.sources.datasets import BatchLog, PartitionedTable, Snapshot
 from quoteloom.sources.inputs import read_checked_table, table_path
 from quoteloom.streaming.intake import cleaned_quote_log
@@ -78,6 +79,16 @@ def test_compaction_shortens_reads_and_changes_no_version(spark, tmp_path, total
         assert_rows(table.read(batch_id), [("A", batch_id + 1), ("B", 1)])
 
 
+def test_a_long_run_removes_only_the_old_copies_that_it_wrote_itself(spark, tmp_path, totals):
+    for batch_ids in ([0], range(1, 7)):
+        table = Changelog(spark, tmp_path, schemas.TOTALS, ["symbol"], compact_every=1)
+        for batch_id in batch_ids:
+            table.publish(totals(A=batch_id), batch_id)
+    copies = sorted(copy.parent.name for copy in tmp_path.glob("compacted/*/version=*"))
+    assert copies == [f"batch={batch_id}" for batch_id in (0, 3, 4, 5, 6)]
+    assert_rows(table.read(2), [("A", 2)])
+
+
 def test_an_older_value_does_not_revive_a_deleted_key(spark, tmp_path):
     table = LeverageTable(spark, tmp_path)
     loads = [
@@ -96,7 +107,9 @@ def test_small_batches_merge_into_tables_that_are_too_large_to_shuffle(spark, tm
     news = [("S7", 210_001), ("S9", 210_000), ("S9", 270_000)]
     tables = CountTables(spark, tmp_path / "counts")
     cleaned = cleaned_quote_log(spark, tmp_path / "cleaned")
+    sessions = SessionTable(spark, tmp_path / "sessions")
     for batch_id, load in enumerate([history, news, []]):
+        sessions.merge(quotes(spark, *load), batch_id)
         tables.merge(quotes(spark, *load), batch_id)
         cleaned.append(quotes(spark, *load), batch_id)
     assert not tables.totals.updates.is_small() and not cleaned.is_small()
@@ -106,6 +119,8 @@ def test_small_batches_merge_into_tables_that_are_too_large_to_shuffle(spark, tm
     assert_rows(tables.windows.read(), rows_of(count_windows(everything)))
     assert_rows(tables.totals.updates.read_batch(1), [("S7", 2), ("S9", 3)])
     assert_rows(cleaned.read().select("symbol", "record_ms"), {*history, *news})
+    assert_rows(sessions.read(), rows_of(merge_spans(quote_spans(everything))))
+    assert_rows(tables.totals.read(wanted=frame(spark, [("S7",)], "symbol string")), [("S7", 2)])
 
 
 def test_a_record_delivered_again_publishes_no_update(spark, tmp_path):

@@ -17,6 +17,7 @@ from quoteloom.defaults import (
 )
 from quoteloom.plans import counts, counts_sql, enrichment
 from quoteloom.plans.inputs_sql import LOGS
+from quoteloom.settings import Settings
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.inputs import read_inbox
 from quoteloom.streaming.application import (
@@ -193,6 +194,14 @@ def test_encoded_topics_are_served_and_a_failed_send_is_repeated(spark, folders)
     assert_rows(skipped.select("seq", "reason"), reasons)
 
 
+@pytest.mark.parametrize(("single_log", "counted"), [(True, []), (False, [("A", 1)])])
+def test_offsets_make_a_quote_late_only_within_a_single_log(spark, folders, single_log, counted):
+    for rows in ([log_record(1, "B", DAY_MS), log_record(2, "A", 0)], [log_record(3, "A", 0)]):
+        _deliver(folders, rows, [])
+        outputs = run_from_logs(spark, *folders, settings=Settings(single_log=single_log))
+    assert_rows(outputs.windows.published().select("symbol", "quote_count"), [*counted, ("B", 1)])
+
+
 def test_a_straggler_gets_the_leverage_known_on_arrival(spark, tmp_path):
     table = LeverageTable(spark, tmp_path, BY_PUBLISH_TIME)
     table.merge(frame(spark, [log_record(1, "A", 100, 2.0)], schemas.LEVERAGE_LOG), 0)
