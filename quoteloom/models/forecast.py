@@ -3,7 +3,7 @@
 The baseline is the symbol's mean count in that hour of the day. It is noisy for rare symbols and
 keeps every past burst. The model learns how far to move it towards four steadier estimates, by
 ridge regression on days of the history that are held out in turn. Spark sums the normal equations,
-so only a 4 x 4 system leaves the cluster.
+so only two 5 x 5 matrices leave the cluster.
 """
 
 import json
@@ -98,6 +98,19 @@ class History:
         }
 
 
+def _product_sums(history: History) -> list[np.ndarray]:
+    """Summed products of the features and the baseline's error: held-out days, then the next."""
+    next_day = max(history.recent_days) + DAY_MS
+    terms = [*_ESTIMATES, "(observed - baseline_count)"]
+    sums = ", ".join(f"sum({one} * {other})" for one in terms for other in terms)
+    parts = (
+        history.features([*history.recent_days, next_day])
+        .groupBy(F.col("hour_start") >= next_day)
+        .agg(F.expr(f"array({sums})"))
+    )
+    return [np.reshape(values, (len(terms), -1)) for _, values in sorted(parts.take(2))]
+
+
 @dataclass(frozen=True)
 class CountForecaster:
     """How far the forecast moves from the baseline towards each steadier estimate."""
@@ -105,20 +118,26 @@ class CountForecaster:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, history: History) -> "CountForecaster":
-        """Learn the weights. With a single day nothing can be held out, and they stay small."""
+    def fit(cls, history: History, max_shift: float = 0.1) -> "CountForecaster":
+        """Learn the weights. With a single day nothing can be held out, and they stay small.
+
+        A few busy hours of one symbol can decide the whole fit. So the forecast moves by at most
+        ``max_shift`` times the baseline's daily error, which bounds the harm of a wrong lesson.
+        """
         names = list(_ESTIMATES)
         if history.day_count < 2:
             return cls(dict.fromkeys(names, _PRIOR_WEIGHT))
-        columns = [*map(F.col, names), F.col("observed") - F.col("baseline_count")]
-        products = [F.sum(F.col(name) * column) for name in names for column in columns]
-        sums = history.features(list(history.recent_days)).agg(*products).first()
-        system = np.reshape(sums, (len(names), len(columns)))
+        held_out, ahead = _product_sums(history)
         weights = np.linalg.solve(
-            system[:, :-1] + _RIDGE * np.eye(len(names)), system[:, -1] + _RIDGE * _PRIOR_WEIGHT
+            held_out[:-1, :-1] + _RIDGE * np.eye(len(names)),
+            held_out[:-1, -1] + _RIDGE * _PRIOR_WEIGHT,
         )
         # The real baseline averages one day more than the held-out ones, so it needs less help.
         weights *= (history.day_count - 1) / history.day_count
+        squared_shift = weights @ ahead[:-1, :-1] @ weights
+        allowed = max_shift**2 * held_out[-1, -1] / len(history.recent_days)
+        if squared_shift > allowed:
+            weights *= np.sqrt(allowed / squared_shift)
         return cls(dict(zip(names, weights.tolist())))
 
     def predict(self, history: History, day: int) -> DataFrame:

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.slices import key_hash, split_points, with_slice
+from quoteloom.operators.slices import key_hash, slice_count, split_points, with_slice
 from quoteloom.runtime import broadcast_limit
 
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 _FIELD_BYTES = 8
 _HASH_ROW_BYTES = 2 * _FIELD_BYTES
+# Salted keys are hashed to tasks, so each must be a small part of one for the tasks to even out.
+_SALTS_PER_TASK = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -32,11 +34,13 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     salt is a hash of the row, so a retried task sends every row where the first attempt did.
     ``how`` is inner, left, left_semi or left_anti.
     """
+    row_count = facts.count()
+    tasks = slice_count(facts.sparkSession, row_count)
+    if tasks == 1:
+        return facts.join(table.hint("merge"), list(keys), how)
     hashed = key_hash(keys)
     position = F.array(hashed, F.xxhash64(*facts.columns))
-    points = split_points(facts, position)
-    if not points:
-        return facts.join(table.hint("merge"), list(keys), how)
+    points = split_points(facts, position, row_count, _SALTS_PER_TASK * tasks)
     copies = with_slice(table, F.array(hashed, F.lit(_LONG_MIN)), points, "_first")
     copies = with_slice(copies, F.array(hashed, F.lit(_LONG_MAX)), points, "_last")
     copies = copies.select(*table.columns, F.explode(F.sequence("_first", "_last")).alias("_salt"))

@@ -16,8 +16,8 @@ MIN_SLICE_ROWS_SETTING = "spark.quoteloom.minSliceRows"
 MAX_SLICES = 32_768
 _MIN_SLICE_ROWS = 100_000
 _TARGET_SLICE_ROWS = 2_000_000
-_SAMPLES_PER_SLICE = 256
-_MAX_SAMPLES = 16 * MAX_SLICES
+_SAMPLES_PER_SLICE = 16
+_MIN_SAMPLES = 4096
 
 Position = list[int]
 
@@ -44,10 +44,10 @@ def split_points(
     """
     if row_count is None:
         row_count = rows.count()
-    slices = max(slice_count(rows.sparkSession, row_count), min_slices)
+    slices = max(slice_count(rows.sparkSession, row_count), min(min_slices, MAX_SLICES))
     if slices == 1 or row_count == 0:
         return []
-    fraction = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, row_count) / row_count
+    fraction = min(max(slices * _SAMPLES_PER_SLICE, _MIN_SAMPLES) / row_count, 1.0)
     sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(position).collect())
     slices = min(slices, len(sample))
     return [sample[len(sample) * index // slices] for index in range(1, slices)]

@@ -10,7 +10,7 @@ from quoteloom import schemas
 from quoteloom.defaults import DAY_MS, HOUR_MS, WINDOW_MS
 from quoteloom.models.anomalies import learn_norms, score_windows, window_signals
 from quoteloom.models.clusters import ActivityClusters, activity_profiles
-from quoteloom.models.forecast import CountForecaster, backtest
+from quoteloom.models.forecast import CountForecaster, backtest, squared_errors
 from quoteloom.plans import counts_sql, learning
 from quoteloom.plans.inputs import read_quotes
 from quoteloom.plans.inputs_sql import LOGS
@@ -69,6 +69,18 @@ def test_the_forecast_beats_the_baseline_on_the_held_out_day(spark, larger_sampl
     assert len(CountForecaster.load(spark, str(tmp_path / "model")).weights) == 4
 
 
+def test_a_misleading_history_cannot_make_the_forecast_much_worse(spark):
+    # Every training day has a one-off burst, which teaches the model to discount bursts.
+    # The test day then repeats all of them.
+    def day(number: int, bursts: list[int]) -> list[tuple]:
+        hours = [*range(24), *bursts * 30]
+        return [("A", number * DAY_MS + hour * HOUR_MS) for hour in hours]
+
+    feed = quotes(spark, *day(0, [3]), *day(1, [9]), *day(2, [15]), *day(3, [3, 9, 15, 21]))
+    errors = squared_errors(backtest(feed)[1]).first()
+    assert 1 < errors.model_error / errors.baseline_error < 1.2
+
+
 @pytest.mark.parametrize("training_days", [1, 3])
 def test_the_test_day_does_not_influence_the_forecast(spark, training_days):
     rng = random.Random(training_days)

@@ -100,6 +100,15 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert_rows(salted_join(facts, table, ["key"], how), rows_of(facts.join(table, "key", how)))
 
 
+def test_a_salted_join_evens_out_the_tasks(spark, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(48_000).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "id")
+    joined = salted_join(facts, spark.range(5000).toDF("key"), ["key"], "inner")
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 48_000
+    assert max(sizes) < 1.5 * 48_000 / 16
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark):
     facts = spark.range(100)
     small = spark.range(10).withColumn("text", F.lit("x"))
