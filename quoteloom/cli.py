@@ -21,6 +21,7 @@ from quoteloom.plans import (
     prices,
 )
 from quoteloom.runtime import build_session
+from quoteloom.settings import Settings
 from quoteloom.streaming.application import run_from_kafka, run_from_logs, run_from_posts
 from quoteloom.tables.outputs import Outputs
 
@@ -62,13 +63,17 @@ def _parameter(text: str) -> tuple[str, object]:
     return name, json.loads(value)
 
 
+def _known(parameters: dict[str, object], names: list[str], owner: str) -> dict[str, object]:
+    if unknown := [name for name in parameters if name not in names]:
+        raise SystemExit(f"{owner} has no {', '.join(unknown)}; it takes {names}")
+    return parameters
+
+
 def _run(arguments: argparse.Namespace) -> int:
     job, parameters = available_jobs()[arguments.job], dict(arguments.set)
     if arguments.output_dir:
         parameters["output_dir"] = arguments.output_dir
-    known = list(inspect.signature(job).parameters)[2:]
-    if unknown := [name for name in parameters if name not in known]:
-        raise SystemExit(f"{arguments.job} has no {', '.join(unknown)}; it takes {known}")
+    _known(parameters, list(inspect.signature(job).parameters)[2:], arguments.job)
     result = job(build_session(arguments.job), arguments.data_dir, **parameters)
     if arguments.result_dir:
         result.write.parquet(arguments.result_dir)
@@ -77,6 +82,11 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _settings(arguments: argparse.Namespace, **defaults: object) -> Settings:
+    names = list(inspect.signature(Settings).parameters)
+    return Settings(**defaults | _known(dict(arguments.set), names, "the service"))
+
+
 def _stream(arguments: argparse.Namespace) -> int:
     _SERVICES[arguments.source](
         build_session(),
@@ -85,6 +95,7 @@ def _stream(arguments: argparse.Namespace) -> int:
         arguments.output_dir,
         arguments.progress_dir,
         arguments.every,
+        _settings(arguments),
     )
     return 0
 
@@ -96,6 +107,7 @@ def _kafka(arguments: argparse.Namespace) -> int:
         arguments.output_dir,
         arguments.progress_dir,
         arguments.every,
+        _settings(arguments, single_log=False),
     )
     return 0
 
@@ -109,12 +121,12 @@ def _print_reply(replies: DataFrame) -> int:
 
 
 def _leverage(arguments: argparse.Namespace) -> int:
-    outputs = Outputs(build_session(), arguments.output_dir)
+    outputs = Outputs(build_session(), arguments.output_dir, _settings(arguments))
     return _print_reply(outputs.leverage_reply(arguments.symbol))
 
 
 def _count(arguments: argparse.Namespace) -> int:
-    outputs = Outputs(build_session(), arguments.output_dir)
+    outputs = Outputs(build_session(), arguments.output_dir, _settings(arguments))
     return _print_reply(
         outputs.count_reply(arguments.symbol, arguments.past_minutes, arguments.now_ms)
     )
@@ -136,7 +148,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where the job stores its datasets")
     run.add_argument("--result-dir", help="write the result here as Parquet instead of showing it")
-    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=NUMBER")
 
     stream = command("stream", _stream, "run the service on two folders that files arrive in")
     stream.add_argument("source", choices=_SERVICES, help="what the folders hold")
@@ -156,6 +167,16 @@ def _parser() -> argparse.ArgumentParser:
         query.add_argument("--output-dir", required=True, help="the service's output folder")
     count.add_argument("--past-minutes", type=int, required=True)
     count.add_argument("--now-ms", type=int, help="the end of the look-back; by default, now")
+
+    for configurable in (run, stream, kafka, lookup, count):
+        configurable.add_argument(
+            "--set",
+            type=_parameter,
+            action="append",
+            default=[],
+            metavar="NAME=JSON",
+            help="a parameter of the job or a setting of the service, such as width_ms=60000",
+        )
     return parser
 
 

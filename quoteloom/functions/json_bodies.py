@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
 _LIKE_ANOTHER_TYPE = r'\A(?:[-\d\[{"]|true\z|false\z)'
@@ -28,9 +29,9 @@ def is_one_object(body: Column, parsed: Column) -> Column:
     """Whether ``body`` is exactly one JSON object, given its ``parse_object`` result.
 
     Trailing text that happens to continue the outer object cannot also continue an outer array.
-    Most bodies end at their first closing brace and need no such second reading.
+    Most bodies open with a brace and end at their first closing one, and need no second reading.
     """
-    flat = F.instr(body, "}") == F.length(body)
+    flat = body.startswith("{") & (F.instr(body, "}") == F.length(body))
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
     return parsed["post"].isNotNull() & parsed["corrupt"].isNull() & (flat | alone)
 

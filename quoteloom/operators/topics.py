@@ -1,37 +1,37 @@
 """The content of each topic as keyed, encoded records: ``topic``, ``record_key``, ``payload``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom import records
-from quoteloom.defaults import LEVERAGE_TOPIC, TOTALS_TOPIC, WINDOWS_TOPIC
+from quoteloom.defaults import LEVERAGE_TOPIC, QUOTES_TOPIC, TOTALS_TOPIC, WINDOWS_TOPIC
 from quoteloom.operators.compaction import last_per_key
 from quoteloom.operators.wire import decode_records, encode_payload
 from quoteloom.settings import Settings
 
 
+def _encode_log(log: DataFrame, topic: Column, record: records.Record, schema_id: int) -> DataFrame:
+    payload = encode_payload(record, schema_id).alias("payload")
+    return log.select("seq", topic.alias("topic"), "record_key", "record_ms", payload)
+
+
+def encode_quotes(quote_log: DataFrame, schema_id: int = records.STOCK_QUOTE_ID) -> DataFrame:
+    """Quote log records for the input topic, with their offset and publish time."""
+    return _encode_log(quote_log, F.lit(QUOTES_TOPIC), records.STOCK_QUOTE, schema_id)
+
+
 def encode_routed(routed: DataFrame, schema_id: int = records.PROCESSED_QUOTE_ID) -> DataFrame:
     """Routed quotes as processed-quote records, with their offset and publish time."""
-    return routed.select(
-        "seq",
-        "topic",
-        F.col("symbol").alias("record_key"),
-        "record_ms",
-        encode_payload(records.PROCESSED_QUOTE, schema_id).alias("payload"),
-    )
+    keyed = routed.withColumn("record_key", F.col("symbol"))
+    return _encode_log(keyed, F.col("topic"), records.PROCESSED_QUOTE, schema_id)
 
 
 def encode_leverage(
     leverage_log: DataFrame, schema_id: int = records.LEVERAGE_PRICE_ID
 ) -> DataFrame:
     """Leverage records. A delete has no payload; a payload without a symbol takes the key."""
-    return leverage_log.withColumn("symbol", F.coalesce("symbol", "record_key")).select(
-        "seq",
-        F.lit(LEVERAGE_TOPIC).alias("topic"),
-        "record_key",
-        "record_ms",
-        encode_payload(records.LEVERAGE_PRICE, schema_id).alias("payload"),
-    )
+    named = leverage_log.withColumn("symbol", F.coalesce("symbol", "record_key"))
+    return _encode_log(named, F.lit(LEVERAGE_TOPIC), records.LEVERAGE_PRICE, schema_id)
 
 
 def decode_leverage(encoded: DataFrame, schema_id: int = records.LEVERAGE_PRICE_ID) -> DataFrame:

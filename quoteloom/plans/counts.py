@@ -49,8 +49,11 @@ def window_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll the window counts up to five minutes, hours and days, stored as JSON by width."""
     periods = roll_up(count_windows(read_quotes(spark, data_dir)))
+    # The folders are named after a copy of the width, so that each document keeps its own.
+    documents = periods.withColumn("width", F.col("width_ms"))
     path = f"{output_dir or new_workspace(spark, 'rollup')}/rollup"
-    return Snapshot(spark, path, periods.schema, ["width_ms"], "json").replace(periods)
+    stored = Snapshot(spark, path, documents.schema, ["width"], "json")
+    return stored.replace(documents).drop("width")
 
 
 def totals_compaction(

@@ -8,9 +8,16 @@ from quoteloom.jobs.formats import archive_quotes, decode_dump, export_topics
 from quoteloom.operators.counts import count_totals, count_windows
 from quoteloom.operators.lateness import on_time_quotes
 from quoteloom.operators.leverage import with_final_leverage
+from quoteloom.operators.posts import LEVERAGE_FEED, QUOTE_FEED, accepted_records, check_posts
 from quoteloom.operators.routing import route
-from quoteloom.operators.topics import encode_leverage, encode_routed, encode_totals, encode_windows
-from quoteloom.plans.inputs import read_leverage_log, read_quotes
+from quoteloom.operators.topics import (
+    encode_leverage,
+    encode_quotes,
+    encode_routed,
+    encode_totals,
+    encode_windows,
+)
+from quoteloom.plans.inputs import read_leverage_log, read_posts, read_quotes
 from quoteloom.runtime import new_workspace
 from quoteloom.sources.avro_files import read_avro
 from quoteloom.sources.inputs import read_table
@@ -27,6 +34,22 @@ def _export(encoded: DataFrame, output_dir: str | None) -> DataFrame:
     return stored.withColumn("payload_hex", F.hex("payload")).drop("payload")
 
 
+def post_topic_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    quote_schema_id: int = records.STOCK_QUOTE_ID,
+    leverage_schema_id: int = records.LEVERAGE_PRICE_ID,
+) -> DataFrame:
+    """Store the valid posts as the keyed bytes that the producers of the two input topics send."""
+    quotes, leverage = (
+        accepted_records(check_posts(read_posts(spark, data_dir, feed).distinct(), feed), feed)
+        for feed in (QUOTE_FEED, LEVERAGE_FEED)
+    )
+    quotes = encode_quotes(quotes, quote_schema_id)
+    return _export(quotes.union(encode_leverage(leverage, leverage_schema_id)), output_dir)
+
+
 def routed_topic_export(
     spark: SparkSession,
     data_dir: str,

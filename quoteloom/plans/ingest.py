@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from quoteloom.jobs.ingest import PostIntake
 from quoteloom.operators.posts import LEVERAGE_FEED, QUOTE_FEED, Feed, check_posts, rejected_posts
+from quoteloom.plans.inputs import read_posts
 from quoteloom.runtime import new_workspace
 from quoteloom.sources.datasets import Snapshot
-from quoteloom.sources.inputs import read_checked_table, read_table
+from quoteloom.sources.inputs import read_checked_table
 from quoteloom.streaming.intake import start_post_intake
 from quoteloom.streaming.replay import Replay
 from quoteloom.streaming.runner import wait_for
@@ -15,13 +16,9 @@ from quoteloom.streaming.runner import wait_for
 _FEEDS = (QUOTE_FEED, LEVERAGE_FEED)
 
 
-def _posts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_table(spark, data_dir, f"{feed.name}_posts")
-
-
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
     intake = PostIntake(spark, feed, output_dir or new_workspace(spark, f"{feed.name}-ingest"))
-    intake.add(_posts(spark, data_dir, feed))
+    intake.add(read_posts(spark, data_dir, feed))
     return intake.log.read().withColumnRenamed("seq", "post_id")
 
 
@@ -38,7 +35,7 @@ def leverage_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the posts of both feeds that cannot be published, with the reason for their senders."""
     quotes, leverage = (
-        rejected_posts(check_posts(_posts(spark, data_dir, feed), feed)).select(
+        rejected_posts(check_posts(read_posts(spark, data_dir, feed), feed)).select(
             F.lit(feed.name).alias("feed"), "post_id", "reason", "body"
         )
         for feed in _FEEDS
@@ -49,7 +46,8 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds of posts into their logs, and account for every post by hour."""
-    replay = Replay("received_ms", **{feed.name: _posts(spark, data_dir, feed) for feed in _FEEDS})
+    posts = {feed.name: read_posts(spark, data_dir, feed) for feed in _FEEDS}
+    replay = Replay("received_ms", **posts)
     intakes = {feed.name: PostIntake(spark, feed, replay.output_dir) for feed in _FEEDS}
     for _ in replay.deliveries():
         queries = [

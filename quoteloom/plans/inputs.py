@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom.operators.posts import Feed
 from quoteloom.operators.quotes import to_priced_quotes, to_quotes
 from quoteloom.sources.inputs import read_table
 from quoteloom.streaming.replay import Replay
@@ -22,6 +23,11 @@ def read_leverage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "leverage_log")
 
 
+def read_posts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The posted JSON of one feed, not yet validated."""
+    return read_table(spark, data_dir, f"{feed.name}_posts")
+
+
 def replay_quote_log(spark: SparkSession, data_dir: str) -> Replay:
     """The quote log, ready to be streamed in the order of its offsets."""
     return Replay("seq", quotes=read_table(spark, data_dir, "quote_log"))

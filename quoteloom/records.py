@@ -58,7 +58,10 @@ QUOTES_PER_WINDOW = Record(
 )
 
 # Default schema ids. A deployment passes the ids that its own registry assigned.
-QUOTE_VERSIONS = {1: UNTIMED_QUOTE, 2: STOCK_QUOTE}
+UNTIMED_QUOTE_ID = 1
+STOCK_QUOTE_ID = 2
 PROCESSED_QUOTE_ID = 3
 LEVERAGE_PRICE_ID = 4
 QUOTES_PER_WINDOW_ID = 5
+
+QUOTE_VERSIONS = {UNTIMED_QUOTE_ID: UNTIMED_QUOTE, STOCK_QUOTE_ID: STOCK_QUOTE}

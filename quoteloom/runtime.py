@@ -11,17 +11,21 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Options of the sessions that the library starts itself. No result depends on them.
+SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A stream plans the same queries for every batch: keep their compiled code, and do not record
+    # the Python call site of every expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str = "quoteloom") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_OPTIONS).getOrCreate()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -1,11 +1,10 @@
 """What a deployment may change about the whole service."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from quoteloom import records
 from quoteloom.defaults import DEFAULT_TOPIC, RETENTION_MS, ROUTES, WINDOW_MS
-from quoteloom.records import Record
 
 
 @dataclass(frozen=True)
@@ -16,12 +15,13 @@ class Settings:
     it does not, and then only the quotes of earlier batches can make a streamed quote late.
     """
 
-    routes: tuple[tuple[str, str], ...] = ROUTES
+    routes: Sequence[tuple[str, str]] = ROUTES
     default_topic: str = DEFAULT_TOPIC
     width_ms: int = WINDOW_MS
     retention_ms: int = RETENTION_MS
     single_log: bool = True
-    quote_versions: Mapping[int, Record] = field(default_factory=records.QUOTE_VERSIONS.copy)
+    untimed_quote_schema_id: int = records.UNTIMED_QUOTE_ID
+    quote_schema_id: int = records.STOCK_QUOTE_ID
     leverage_schema_id: int = records.LEVERAGE_PRICE_ID
     routed_schema_id: int = records.PROCESSED_QUOTE_ID
     window_schema_id: int = records.QUOTES_PER_WINDOW_ID
@@ -30,3 +30,11 @@ class Settings:
     def grace_ms(self) -> int:
         """How long after its end a window still accepts quotes."""
         return self.retention_ms - self.width_ms
+
+    @property
+    def quote_versions(self) -> dict[int, records.Record]:
+        """The versions of the quote record by schema id."""
+        return {
+            self.untimed_quote_schema_id: records.UNTIMED_QUOTE,
+            self.quote_schema_id: records.STOCK_QUOTE,
+        }

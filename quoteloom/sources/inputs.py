@@ -29,11 +29,9 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return read_table(spark, data_dir, name)
 
 
-def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``folder``, as a stream.
+
+    A batch takes all files that are new, so files that arrive together need no order among them.
+    """
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

@@ -75,7 +75,7 @@ def start_from_logs(
 
     return _leverage_first(
         partial(start_leverage_table, leverage_log, outputs.leverage),
-        partial(start, quote_log, handle, outputs.published),
+        partial(start, quote_log, handle, outputs.sinks),
         progress_dir,
         every,
     )
@@ -118,7 +118,7 @@ def start_wire_service(
         send(outputs.messages(batch_id), batch_id)
 
     decoded = decode_records(quote_records, outputs.settings.quote_versions)
-    return start(decoded, handle, outputs.published, progress_dir, every)
+    return start(decoded, handle, outputs.sinks, progress_dir, every)
 
 
 def start_from_topics(
@@ -199,6 +199,6 @@ def run_from_posts(
         read_inbox(spark, folder, schemas.POSTS).withColumn("feed", F.lit(feed.name))
         for folder, feed in ((quotes_dir, QUOTE_FEED), (leverage_dir, LEVERAGE_FEED))
     )
-    sinks = [quote_intake.log, leverage_intake.log, *outputs.published]
+    sinks = [quote_intake.log, leverage_intake.log, *outputs.sinks]
     wait_for(start(quote_posts.union(leverage_posts), handle, sinks, progress_dir, every))
     return outputs

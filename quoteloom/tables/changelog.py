@@ -87,9 +87,7 @@ class Changelog:
 
     def records(self, through: int | None = None) -> DataFrame:
         """The newest compacted rows and the updates since, with their ``batch``."""
-        base = self.compacted.last_batch(through)
-        recent = self.updates.read_batches(base, through)
-        return recent if base < 0 else recent.union(self.compacted.read_batches(base - 1, base))
+        return self._records_from(self.compacted.last_batch(through), through)
 
     def read(
         self,
@@ -103,14 +101,14 @@ class Changelog:
         ``wanted`` has key columns, and lets a large table leave out the keys that it lacks.
         """
         through = self.updates.last_batch(through)
-        records = self.records(through)
+        base = self.compacted.last_batch(through)
+        records = self._records_from(base, through)
         if where is not None:
             records = records.where(where)
         if wanted is not None and not self._is_small(through):
             records = narrow_to(records, wanted.distinct())
-        if self.compacted.has(through) or self.updates.last_batch(through - 1) < 0:
-            return records.drop("batch")
-        return self._last_rows(records)
+        is_one_write = base == through or self.updates.last_batch(through - 1) < 0
+        return records.drop("batch") if is_one_write else self._last_rows(records)
 
     def published(self) -> DataFrame:
         """What a consumer of the whole changelog ends up with, expired keys included."""
@@ -130,6 +128,10 @@ class Changelog:
         self.compacted.rewrite(rows, batch_id)
         self.compacted.discard_own_writes(keep=_COPIES_KEPT_FOR_READERS)
 
+    def _records_from(self, base: int, through: int | None) -> DataFrame:
+        recent = self.updates.read_batches(base, through)
+        return recent if base < 0 else recent.union(self.compacted.read_batches(base - 1, base))
+
     def _last_rows(self, records: DataFrame) -> DataFrame:
         return last_per_key(records, self.keys, ["batch"]).drop("batch")
 

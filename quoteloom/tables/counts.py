@@ -109,3 +109,7 @@ class LiveWindowTable(WindowTable):
         step_ms = self.retention_ms // _EXPIRIES_PER_RETENTION or 1
         if before is not None and self.newest_window(batch_id) // step_ms > before // step_ms:
             self.expire()
+
+    def compact(self, keep: Column | None = None) -> None:
+        """Every compaction lets go of the closed windows."""
+        super().compact(self._is_retained("start_time") if keep is None else keep)

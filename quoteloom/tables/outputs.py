@@ -35,7 +35,7 @@ class Outputs:
         self.windows = LiveWindowTable(
             spark, f"{output_dir}/{WINDOWS_TOPIC}", settings.width_ms, settings.retention_ms
         )
-        self.published = [self.routed, self.totals.updates, self.windows.updates]
+        self.sinks = [self.routed, self.totals.updates, self.windows.updates]
 
         aside = f"{output_dir}/quarantine"
         self.quarantine = BatchLog(spark, f"{aside}/quotes", schemas.REJECTED_QUOTES)
@@ -49,7 +49,7 @@ class Outputs:
 
     def messages(self, batch_id: int) -> DataFrame:
         """What one batch added to the five outputs, encoded for their topics."""
-        routed, totals, windows = (log.read_batch(batch_id) for log in self.published)
+        routed, totals, windows = (log.read_batch(batch_id) for log in self.sinks)
         return (
             topics.encode_routed(routed, self.settings.routed_schema_id)
             .select(*schemas.MESSAGES.names)

@@ -7,21 +7,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quoteloom.operators.slices import MIN_SLICE_ROWS_SETTING
+from quoteloom.runtime import SESSION_OPTIONS
 from tests.rough_tables import write_rough_tables
 
+# Tasks on tiny tables end long before the optimising compiler would pay off.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     # A zone with daylight saving and a half-hour offset exposes any reliance on the session's.
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_OPTIONS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

@@ -4,8 +4,12 @@ import json
 
 import pytest
 
-from quoteloom import cli, schemas
-from tests.building import drop_file
+from quoteloom import cli, defaults, schemas
+from quoteloom.sources import kafka
+from quoteloom.sources.inputs import read_inbox
+from quoteloom.tables.outputs import Outputs
+from tests.avro_by_hand import quote_bytes
+from tests.building import drop_file, log_record
 
 
 @pytest.fixture(autouse=True)
@@ -43,6 +47,35 @@ def test_posts_are_streamed_and_then_looked_up(tmp_path, capsys):
     }
 
 
+def test_the_service_takes_its_routes_and_windows_from_settings(spark, tmp_path):
+    drop_file(f"{tmp_path}/quotes", [log_record(1, "film", 45_000)], schemas.QUOTE_LOG)
+    drop_file(f"{tmp_path}/leverage", [], schemas.LEVERAGE_LOG)
+    names = ("quotes", "leverage", "progress", "output")
+    folders = [f"--{name}-dir={tmp_path}/{name}" for name in names]
+    settings = ["--set", 'routes=[["FILM", "films"]]', "--set", "width_ms=60000"]
+    assert cli.main(["stream", "logs", *folders, *settings]) == 0
+    outputs = Outputs(spark, f"{tmp_path}/output")
+    assert outputs.routed.read().first().topic == "films"
+    assert tuple(outputs.windows.read().first()) == ("film", 0, 60_000, 1)
+
+
+def test_the_kafka_command_reads_two_topics_and_sends_the_outputs(tmp_path, monkeypatch):
+    # Folders stand in for the broker's topics.
+    def read_topic(spark, servers: str, topic: str):
+        return read_inbox(spark, f"{tmp_path}/{topic}", schemas.ENCODED_LOG)
+
+    sent = []
+    monkeypatch.setattr(kafka, "read_topic", read_topic)
+    monkeypatch.setattr(kafka, "send", lambda messages, _: sent.extend(messages.collect()))
+    record = (0, "APPL", 0, quote_bytes(77, "APPL", 1.5, None))
+    drop_file(f"{tmp_path}/{defaults.QUOTES_TOPIC}", [record], schemas.ENCODED_LOG)
+    drop_file(f"{tmp_path}/{defaults.LEVERAGE_TOPIC}", [], schemas.ENCODED_LOG)
+    folders = [f"--{name}-dir={tmp_path}/{name}" for name in ("progress", "output")]
+    assert cli.main(["kafka", "broker:9092", *folders, "--set", "quote_schema_id=77"]) == 0
+    topics = [defaults.APPL_TOPIC, defaults.TOTALS_TOPIC, defaults.WINDOWS_TOPIC]
+    assert sorted(message.topic for message in sent) == topics
+
+
 def test_a_job_takes_parameters_and_writes_its_result(spark, sample_dir, tmp_path):
     arguments = ["--set", "places=2", f"--result-dir={tmp_path}/result"]
     assert cli.main(["run", "top_symbols_per_hour", sample_dir, *arguments]) == 0

@@ -9,9 +9,10 @@ import struct
 import pytest
 
 from quoteloom import records, schemas
+from quoteloom.defaults import LEVERAGE_TOPIC, QUOTES_TOPIC
 from quoteloom.operators.topics import encode_routed, encode_totals
 from quoteloom.operators.wire import decode_records
-from quoteloom.plans import application, application_sql, formats
+from quoteloom.plans import application, application_sql, formats, ingest_sql
 from quoteloom.plans.inputs_sql import LOGS, topic_of
 from quoteloom.sources import kafka
 from quoteloom.sources.avro_files import write_avro
@@ -97,6 +98,18 @@ def test_routed_export_holds_the_processed_quotes(spark, data_dir):
     assert_rows(formats.routed_topic_export(spark, data_dir), expected)
 
 
+def test_post_export_holds_the_accepted_posts_of_both_feeds(spark, data_dir):
+    quotes = sql_rows(ingest_sql.QUOTE_INGEST, data_dir)
+    prices = sql_rows(ingest_sql.LEVERAGE_INGEST, data_dir)
+    sent = [(seq, QUOTES_TOPIC, key, ms, quote_bytes(2, *quote)) for seq, key, ms, *quote in quotes]
+    sent += [
+        (seq, LEVERAGE_TOPIC, key, ms, header(4) + string_bytes(symbol) + double_bytes(leverage))
+        for seq, key, ms, symbol, leverage in prices
+    ]
+    expected = [(*envelope, payload.hex().upper()) for *envelope, payload in sent]
+    assert_rows(formats.post_topic_export(spark, data_dir), expected)
+
+
 def test_count_export_holds_totals_and_live_windows(spark, data_dir):
     totals = [
         ("count-total-by-symbol-topic", symbol, count.to_bytes(8, "big"))

@@ -6,7 +6,7 @@ import math
 import pytest
 
 from quoteloom.cli import available_jobs
-from quoteloom.plans import enrichment, intervals, leverage, leverage_sql
+from quoteloom.plans import counts, enrichment, intervals, leverage, leverage_sql
 from quoteloom.plans.inputs_sql import POSTS
 from quoteloom.tables.leverage import LeverageTable
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
@@ -39,6 +39,14 @@ def test_every_record_lands_in_one_output_or_in_the_quarantine(spark, sample_dir
     assert sorted(stored) == sql_rows("SELECT seq FROM quote_log ORDER BY seq", sample_dir)
 
 
+def test_each_rollup_width_is_a_folder_of_complete_documents(spark, sample_dir, tmp_path):
+    periods = counts.window_rollup(spark, sample_dir, str(tmp_path))
+    files = tmp_path.glob("rollup/*/width=86400000/part-*")
+    documents = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    rows = [[document[name] for name in periods.columns] for document in documents]
+    assert_rows(periods.where("width_ms = 86400000"), rows)
+
+
 def test_the_leverage_service_replies_with_the_price_of_the_moment(spark, data_dir, tmp_path):
     replies = leverage.leverage_service_job(spark, data_dir, str(tmp_path))
     assert_matches_sql(replies.drop("reply"), leverage_sql.LEVERAGE_AT_REQUEST_TIME, data_dir)

@@ -24,6 +24,7 @@ QUOTE_BODIES = {
     _priced("1e-999"): ("A", 0.0, None),
     _priced("9007199254740993"): ("A", 9007199254740992.0, None),
     _priced("14.1999999999999992894573"): ("A", 14.2, None),
+    _priced("2." + "0" * 5000): ("A", 2.0, None),
     _priced('null, "tradeValue": 2'): ("A", 2.0, None),
     ' \n{"tradeValue":1,\t"symbol":""}\r\n': ("", 1.0, None),
     '{"symbol": "7203", "tradeValue": 1}': ("7203", 1.0, None),
@@ -46,6 +47,8 @@ QUOTE_BODIES = {
     _priced("1") + _priced("2"): "malformed",
     _priced("1") + ', "post": ' + _priced("2"): "malformed",
     _priced("1,"): "malformed",
+    _priced('1, "extra": {"k": 1'): "malformed",
+    'null, "post": ' + _priced("2"): "malformed",
     _priced("01"): "malformed",
     _priced("NaN"): "malformed",
     _priced('1, "note": "raw\ttab"'): "malformed",

@@ -79,6 +79,20 @@ def test_compaction_shortens_reads_and_changes_no_version(spark, tmp_path, total
         assert_rows(table.read(batch_id), [("A", batch_id + 1), ("B", 1)])
 
 
+def test_a_compaction_in_the_middle_of_a_read_doubles_no_key(spark, tmp_path, totals, monkeypatch):
+    writer, reader = (Changelog(spark, tmp_path, schemas.TOTALS, ["symbol"]) for _ in range(2))
+    for batch_id in range(2):
+        writer.publish(totals(A=batch_id), batch_id)
+    read_batches = reader.updates.read_batches
+
+    def compact_first(*bounds):
+        writer.compact()
+        return read_batches(*bounds)
+
+    monkeypatch.setattr(reader.updates, "read_batches", compact_first)
+    assert_rows(reader.read(), [("A", 1)])
+
+
 def test_a_long_run_removes_only_the_old_copies_that_it_wrote_itself(spark, tmp_path, totals):
     for batch_ids in ([0], range(1, 7)):
         table = Changelog(spark, tmp_path, schemas.TOTALS, ["symbol"], compact_every=1)
