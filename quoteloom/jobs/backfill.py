@@ -48,7 +48,8 @@ class Backfill:
     def write_counts(self, quote_log: DataFrame) -> None:
         """Write both count tables from one aggregate. Counts need no leverage and skip the join."""
         width_ms = self.settings.width_ms
-        marked = mark_late(to_quotes(quote_log), width_ms, self.settings.grace_ms)
+        arrivals = to_quotes(quote_log).select("seq", "symbol", "record_ms")
+        marked = mark_late(arrivals, width_ms, self.settings.grace_ms)
         counts = aggregate(
             marked.groupBy("symbol", "start_time"),
             end_time=f"start_time + {width_ms}",

@@ -13,6 +13,7 @@ _FIELD_BYTES = 8
 _HASH_ROW_BYTES = 2 * _FIELD_BYTES
 # Salted keys are hashed to tasks, so each must be a small part of one for the tasks to even out.
 _SALTS_PER_TASK = 16
+_MAX_KEY_SAMPLES = 2**19
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -27,20 +28,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_count: int | None = None
+) -> DataFrame:
     """A shuffle join that spreads each key of ``facts`` over tasks in proportion to its rows.
 
     Only the ``table`` rows of keys that are spread get copied, once per slice of their key. The
     salt is a hash of the row, so a retried task sends every row where the first attempt did.
     ``how`` is inner, left, left_semi or left_anti.
     """
-    row_count = facts.count()
+    if row_count is None:
+        row_count = facts.count()
     tasks = slice_count(facts.sparkSession, row_count)
     if tasks == 1:
         return facts.join(table.hint("merge"), list(keys), how)
     hashed = key_hash(keys)
     position = F.array(hashed, F.xxhash64(*facts.columns))
-    points = split_points(facts, position, row_count, _SALTS_PER_TASK * tasks)
+    # Any other hash is spread like that of the row, and lets the sample read only the keys.
+    like_position = F.array(hashed, F.xxhash64(F.rand(0)))
+    points = split_points(facts.select(*keys), like_position, row_count, _SALTS_PER_TASK * tasks)
     copies = with_slice(table, F.array(hashed, F.lit(_LONG_MIN)), points, "_first")
     copies = with_slice(copies, F.array(hashed, F.lit(_LONG_MAX)), points, "_last")
     copies = copies.select(*table.columns, F.explode(F.sequence("_first", "_last")).alias("_salt"))
@@ -51,16 +57,47 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     )
 
 
+def _frequent_keys(facts: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame | None:
+    """The hashes of the keys that repeat in a sample, if they cover most rows.
+
+    The sample is small enough for them to be broadcast, and must be large enough that no other key
+    can fill a task.
+    """
+    spark = facts.sparkSession
+    samples = min(broadcast_limit(spark) // _HASH_ROW_BYTES, _MAX_KEY_SAMPLES)
+    if not _SALTS_PER_TASK * slice_count(spark, row_count) <= samples < row_count:
+        return None
+    sample = facts.select(key_hash(keys).alias("_hash")).sample(samples / row_count, seed=0)
+    repeated = sample.groupBy("_hash").count().where("count > 1").toArrow()
+    if repeated["count"].to_numpy().sum() < samples / 2:
+        return None
+    return spark.createDataFrame(repeated.select(["_hash"]))
+
+
+def _by_hash(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, how: str) -> DataFrame:
+    return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("_hash"), how)
+
+
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Broadcast ``table`` if it is measured to be small enough; otherwise salt and shuffle.
+    """Join while shuffling as few of the ``facts`` as the measured size of ``table`` allows.
 
-    ``table`` is read twice, so a costly one should be stored, cached or checkpointed first.
+    A small table is broadcast. Of a large one, just the rows of the frequent keys are, and only the
+    facts with other keys are shuffled. If even those rows are too many, all keys are salted.
+
+    ``table`` is read more than once, so a costly one should be stored, cached or checkpointed.
     """
+    keys = list(keys)
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), list(keys), how)
-    return salted_join(facts, table, keys, how)
+        return facts.join(F.broadcast(table), keys, how)
+    row_count = facts.count()
+    frequent = _frequent_keys(facts, keys, row_count)
+    if frequent is None or not fits_broadcast(head := _by_hash(table, keys, frequent, "left_semi")):
+        return salted_join(facts, table, keys, how, row_count)
+    common, rare = (_by_hash(facts, keys, frequent, side) for side in ("left_semi", "left_anti"))
+    joined_in_place = common.join(F.broadcast(head), keys, how)
+    return joined_in_place.union(rare.join(table.hint("merge"), keys, how))
 
 
 def narrow_to(facts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -71,6 +108,5 @@ def narrow_to(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     if wanted.count() * _HASH_ROW_BYTES > broadcast_limit(facts.sparkSession):
         return facts
-    hashed = key_hash(wanted.columns)
-    hashes = F.broadcast(wanted.select(hashed.alias("_wanted")))
-    return facts.join(hashes, hashed == F.col("_wanted"), "left_semi")
+    hashes = wanted.select(key_hash(wanted.columns).alias("_hash"))
+    return _by_hash(facts, wanted.columns, hashes, "left_semi")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quoteloom.defaults import DAY_MS, MINUTE_MS, WINDOW_MS
 from quoteloom.functions.times import floor_to
 from quoteloom.operators.columns import aggregate
-from quoteloom.operators.ordered import SlicedOrder
 from quoteloom.runtime import cut_lineage
 
 _REACHES_PER_BLOCK = 5
@@ -108,28 +107,40 @@ def find_outages(
     Only a minute shortly after a busy one can be weak, so the calendar is never filled in and a
     stray timestamp years away costs nothing.
     """
+    if drop_factor <= 1:
+        raise ValueError("drop_factor must be above 1")
+    history_ms = history_minutes * MINUTE_MS
     minutes = cut_lineage(
         aggregate(quotes.groupBy(floor_to("record_ms", MINUTE_MS).alias("busy")), quotes="count(*)")
     )
-    last_minute = minutes.agg(F.max("busy")).first()[0]
+    last_minute, peak = minutes.selectExpr("max(busy)", "coalesce(max(quotes), 1)").first()
     reached = minutes.selectExpr(
-        "*", f"explode(sequence(busy, busy + {history_minutes * MINUTE_MS}, {MINUTE_MS})) AS minute"
+        "*", f"explode(sequence(busy, busy + {history_ms}, {MINUTE_MS})) AS start_time"
     )
-    weak = cut_lineage(
+    weak = (
         aggregate(
-            reached.where(F.col("minute") <= F.lit(last_minute)).groupBy("minute"),
-            own="sum(if(minute = busy, quotes, 0))",
-            history="sum(if(minute > busy, quotes, 0))",
+            reached.where(F.col("start_time") <= F.lit(last_minute)).groupBy("start_time"),
+            quotes="sum(if(start_time = busy, quotes, 0))",
+            history="sum(if(start_time > busy, quotes, 0))",
         )
         .where(F.col("history") >= min_history_quotes)
-        .where(F.col("history") > F.col("own") * history_minutes * drop_factor)
+        .where(F.col("history") > F.col("quotes") * history_minutes * drop_factor)
     )
-    # Within a run, the minute and its rank among the weak ones rise in step.
-    ranked = SlicedOrder.fit(weak, [], ["minute"]).running_sum(weak, F.lit(1), "rank")
+    # A run lasts only while the counts keep falling by the factor in every span of history.
+    longest_ms = history_ms * (math.ceil(math.log(peak, drop_factor)) + 2)
+    return _runs(weak, longest_ms).where(f"end_time - start_time >= {min_minutes * MINUTE_MS}")
+
+
+def _runs(minutes: DataFrame, longest_ms: int) -> DataFrame:
+    """Join consecutive minutes. Each run is reported by the block that its end lies in."""
+    block_ms = _REACHES_PER_BLOCK * longest_ms
+    rank = F.row_number().over(Window.partitionBy("_block").orderBy("start_time"))
+    run = F.col("start_time") - rank.cast("long") * MINUTE_MS
+    ranked = _in_blocks(minutes, longest_ms, block_ms).withColumn("_run", run)
     runs = aggregate(
-        ranked.groupBy(F.expr(f"minute - rank * {MINUTE_MS} AS run")),
-        start_time="min(minute)",
-        end_time=f"max(minute) + {MINUTE_MS}",
-        quote_count="sum(own)",
+        ranked.groupBy("_block", "_run"),
+        start_time="min(start_time)",
+        end_time=f"max(start_time) + {MINUTE_MS}",
+        quote_count="sum(quotes)",
     )
-    return runs.where(f"end_time - start_time >= {min_minutes * MINUTE_MS}").drop("run")
+    return runs.where(floor_to("end_time", block_ms) == F.col("_block")).drop("_block", "_run")

@@ -109,6 +109,22 @@ def test_a_salted_join_evens_out_the_tasks(spark, set_option):
     assert max(sizes) < 1.5 * 48_000 / 16
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("frequent_share", "salted"), [(9, False), (3, True)])
+def test_a_large_table_is_broadcast_in_part_if_few_keys_cover_most_rows(
+    spark, set_option, capsys, how, frequent_share, salted
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", 8000)
+    key = f"if(id % 10 < {frequent_share}, nullif(id % 7, 0), id) AS key"
+    facts = spark.range(5000).selectExpr(key, "id")
+    table = spark.range(0, 5000, 3).selectExpr("id AS key", "-id AS tag")
+    joined = lookup_join(facts, table, ["key"], how)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert ("_salt" in plan, "Broadcast" in plan) == (salted, not salted)
+    assert_rows(joined, rows_of(facts.join(table, "key", how)))
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark):
     facts = spark.range(100)
     small = spark.range(10).withColumn("text", F.lit("x"))

@@ -55,7 +55,6 @@ def test_a_large_table_is_salted_and_not_broadcast(plan_of, as_if_large, name):
         "leverage_history",
         "interval_count",
         "interval_edge_error",
-        "feed_outages",
     ],
 )
 def test_ordered_work_is_sliced_and_stays_in_the_jvm(plan_of, as_if_large, name):
@@ -65,6 +64,14 @@ def test_ordered_work_is_sliced_and_stays_in_the_jvm(plan_of, as_if_large, name)
     assert not re.search("SinglePartition|NestedLoop|CartesianProduct|Python", plan)
 
 
+@pytest.mark.parametrize("name", ["feed_outages", "trailing_count_series", "smoothed_quote_rate"])
+def test_time_series_are_cut_into_blocks_of_time(plan_of, name):
+    plan = plan_of(name)
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    assert windows and all("_block" in window for window in windows)
+    assert not re.search("SinglePartition|NestedLoop|CartesianProduct|Python", plan)
+
+
 def test_a_client_question_reaches_the_scan_of_the_stored_table(spark, tmp_path, explain):
     outputs = Outputs(spark, tmp_path)
     for batch_id in range(2):

@@ -164,3 +164,15 @@ def test_only_a_long_drop_before_the_last_quote_is_an_outage(spark):
     bounds = F.col("start_time") / MINUTE_MS, F.col("end_time") / MINUTE_MS
     outages = find_outages(feed).select(*bounds, "quote_count")
     assert_rows(outages, [(80, 86, 1)])
+
+
+@pytest.mark.parametrize("first_silent", [50, 55, 60])
+def test_outages_that_touch_any_full_hour_are_found_whole(spark, first_silent):
+    hours = 100
+    feed = (
+        spark.range(10 * 60 * hours)
+        .where(f"pmod(id div 10 - {first_silent}, 60) >= 10")
+        .selectExpr(f"id * {MINUTE_MS // 10} AS record_ms")
+    )
+    starts = [(60 * hour + first_silent) * MINUTE_MS for hour in range(hours - 1)]
+    assert_rows(find_outages(feed), [(start, start + 10 * MINUTE_MS, 0) for start in starts])
