@@ -52,7 +52,7 @@ def decode_fields(body: Column, fields: Sequence[Field], present: Column) -> Col
             wanted = counts.fill_null(0).to_numpy() > index
             if optional:
                 wanted = reader.read_is_set(wanted)
-            columns[name] = pc.if_else(wanted, getattr(reader, f"read_{kind}")(wanted), None)
+            columns[name] = pc.if_else(wanted, _READERS[kind](reader, wanted), None)
         return pa.StructArray.from_arrays(columns.values(), columns, mask=pa.array(~reader.intact))
 
     schema = ", ".join(f"{name} {_RAW_TYPES[kind]}" for name, kind, _ in layout)
@@ -127,3 +127,6 @@ class _Reader:
         branch = self.read_long(wanted)
         self.intact &= (branch == 0) | (branch == 1)
         return branch == 1
+
+
+_READERS = {"string": _Reader.read_string, "long": _Reader.read_long, "double": _Reader.read_double}

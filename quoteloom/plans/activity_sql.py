@@ -1,4 +1,4 @@
-"""What the exact activity runs return, in DuckDB SQL."""
+"""What the activity runs return, in DuckDB SQL."""
 
 from quoteloom.plans.inputs_sql import LOGS, floored
 
@@ -70,3 +70,22 @@ numbered AS (
 SELECT symbol, min(record_ms) AS first_ms, max(record_ms) AS last_ms, count(*) AS quote_count
 FROM numbered GROUP BY symbol, run
 """
+
+# The true values that the estimates are held against.
+EXACT_ACTIVE_SYMBOLS = f"""
+WITH {LOGS}, periods AS (SELECT *, unnest([3600000, 86400000]) AS width_ms FROM quotes)
+SELECT topic, width_ms, {floored("record_ms", "width_ms")}, count(*), count(DISTINCT symbol)
+FROM periods GROUP BY ALL ORDER BY ALL
+"""
+
+EXACT_HEAVY_SYMBOLS = f"""
+WITH {LOGS}
+SELECT symbol, count(*) AS n FROM quotes WHERE topic = 'all-other-stocks-topic'
+GROUP BY symbol QUALIFY 200 * n >= sum(n) OVER ()
+"""
+
+SORTED_DELAYS = f"""
+WITH {LOGS}
+SELECT topic, hour_start, count(*), list_sort(list(record_ms - trade_time))
+FROM quotes WHERE trade_time IS NOT NULL GROUP BY ALL ORDER BY 1, 2
+"""

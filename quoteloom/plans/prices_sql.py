@@ -1,4 +1,4 @@
-"""What the exact, non-iterative price runs return, in DuckDB SQL."""
+"""What the non-iterative price runs return, in DuckDB SQL."""
 
 from quoteloom.plans.inputs_sql import LOGS
 
@@ -23,3 +23,9 @@ SELECT seq, symbol, trade_value,
        lag(trade_value) OVER (PARTITION BY symbol ORDER BY seq) AS previous_value
 FROM priced QUALIFY trade_value / previous_value NOT BETWEEN 0.9::DOUBLE AND 1.1::DOUBLE
 """
+
+# The true values that the estimated price bands are held against.
+SORTED_PRICES = f"""
+WITH {LOGS}
+SELECT symbol, count(*), list_sort(list(trade_value)) FROM priced GROUP BY ALL ORDER BY 1
+"""

@@ -25,8 +25,8 @@ class Changelog:
     failed merge leaves the table as it was and a repeated one changes nothing. Reads start from
     the newest compacted copy and so do not slow down as the changelog grows.
 
-    ``time_key`` names a key that is a time. Compacted files are sorted by it, which lets scans for
-    a span of time skip most of them.
+    ``time_key`` names a key that is a time. Files are sorted by it, which lets scans for a span of
+    time skip most of their content.
     """
 
     def __init__(
@@ -54,7 +54,7 @@ class Changelog:
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new row of every key that the batch changed."""
-        self.updates.append(changed, batch_id)
+        self.updates.append(self._in_time_order(changed), batch_id)
         if self.compact_every and batch_id - self.compacted.last_batch() >= self.compact_every:
             self.compact()
 
@@ -122,12 +122,12 @@ class Changelog:
         batch_id = self.updates.last_batch()
         if batch_id < 0:
             return
-        rows = self.read(batch_id, keep)
-        if self.time_key:
-            rows = rows.sortWithinPartitions(self.time_key)
-        self.compacted.rewrite(rows, batch_id)
+        self.compacted.rewrite(self._in_time_order(self.read(batch_id, keep)), batch_id)
         self.compacted.discard_own_writes(keep=_COPIES_KEPT_FOR_READERS)
 
+    def _in_time_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.time_key) if self.time_key else rows
+
     def _records_from(self, base: int, through: int | None) -> DataFrame:
         recent = self.updates.read_batches(base, through)
         return recent if base < 0 else recent.union(self.compacted.read_batches(base - 1, base))

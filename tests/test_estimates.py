@@ -11,8 +11,7 @@ from quoteloom.operators.sketches import (
     hourly_symbol_sketches,
     price_bands,
 )
-from quoteloom.plans import activity, prices
-from quoteloom.plans.inputs_sql import LOGS, floored
+from quoteloom.plans import activity, activity_sql, prices, prices_sql
 from tests.comparing import assert_rows, rows_of, sql_rows
 
 
@@ -25,42 +24,32 @@ def _assert_quantiles(answers, levels, values, tolerance: float) -> None:
 
 
 def test_active_symbols_are_within_five_percent(spark, data_dir):
-    exact = f"""
-        WITH {LOGS}, periods AS (SELECT *, unnest([3600000, 86400000]) AS width_ms FROM quotes)
-        SELECT topic, width_ms, {floored("record_ms", "width_ms")}, count(*), count(DISTINCT symbol)
-        FROM periods GROUP BY ALL ORDER BY ALL"""
+    exact = sql_rows(activity_sql.EXACT_ACTIVE_SYMBOLS, data_dir)
     found = rows_of(activity.approx_active_symbols(spark, data_dir))
-    pairs = zip(found, sql_rows(exact, data_dir), strict=True)
-    for (*period, estimate), (*expected, true) in pairs:
+    for (*period, estimate), (*expected, true) in zip(found, exact, strict=True):
         assert period == expected
         assert estimate >= 1 and abs(estimate - true) <= max(1, 0.05 * true)
 
 
 def test_delay_quantiles_are_real_delays_of_the_right_rank(spark, data_dir):
-    exact = f"""
-        WITH {LOGS} SELECT topic, hour_start, count(*), list_sort(list(record_ms - trade_time))
-        FROM quotes WHERE trade_time IS NOT NULL GROUP BY ALL ORDER BY 1, 2"""
+    exact = sql_rows(activity_sql.SORTED_DELAYS, data_dir)
     found = rows_of(activity.approx_delay_quantiles(spark, data_dir))
-    for row, expected in zip(found, sql_rows(exact, data_dir), strict=True):
+    for row, expected in zip(found, exact, strict=True):
         assert row[:3] == expected[:3]
         _assert_quantiles(row[3:], (0.5, 0.95, 0.99), expected[3], 0.002)
 
 
 def test_price_bands_are_real_prices_of_the_right_rank(spark, data_dir):
-    exact = f"""
-        WITH {LOGS} SELECT symbol, count(*), list_sort(list(trade_value))
-        FROM priced GROUP BY ALL ORDER BY 1"""
+    exact = sql_rows(prices_sql.SORTED_PRICES, data_dir)
     found = rows_of(prices.approx_price_bands(spark, data_dir))
-    for row, expected in zip(found, sql_rows(exact, data_dir), strict=True):
+    for row, expected in zip(found, exact, strict=True):
         assert row[:2] == expected[:2]
         _assert_quantiles(row[2:], (0.05, 0.5, 0.95), expected[2], 0.01)
 
 
 def test_heavy_symbols_are_those_above_the_share(spark, data_dir):
-    exact = f"""
-        WITH {LOGS} SELECT symbol, count(*) AS n FROM quotes WHERE topic = 'all-other-stocks-topic'
-        GROUP BY symbol QUALIFY 200 * n >= sum(n) OVER ()"""
-    assert_rows(activity.approx_heavy_symbols(spark, data_dir), sql_rows(exact, data_dir))
+    exact = sql_rows(activity_sql.EXACT_HEAVY_SYMBOLS, data_dir)
+    assert_rows(activity.approx_heavy_symbols(spark, data_dir), exact)
 
 
 def test_the_bounds_hold_when_the_summaries_overflow(spark):

@@ -11,7 +11,7 @@ from quoteloom.defaults import DAY_MS, HOUR_MS, WINDOW_MS
 from quoteloom.models.anomalies import learn_norms, score_windows, window_signals
 from quoteloom.models.clusters import ActivityClusters, activity_profiles
 from quoteloom.models.forecast import CountForecaster, backtest, squared_errors
-from quoteloom.plans import counts_sql, learning
+from quoteloom.plans import counts_sql, learning, learning_sql
 from quoteloom.plans.inputs import read_quotes
 from quoteloom.plans.inputs_sql import LOGS
 from tests.building import frame, quotes
@@ -47,13 +47,7 @@ def test_fewer_profiles_than_clusters_get_one_each(spark):
 
 
 def test_the_forecast_lists_every_hour_of_the_last_day(spark, data_dir):
-    expected = f"""
-        WITH {LOGS}, marked AS (SELECT *, utc_day = max(utc_day) OVER () AS tested FROM quotes),
-        hours AS (SELECT epoch_ms(max(utc_day)) + 3600000 * unnest(range(24)) AS at_ms FROM quotes)
-        SELECT symbol, at_ms AS hour_start, count(*) FILTER (hour_start = at_ms) AS actual_count,
-               count(*) FILTER (NOT tested AND (at_ms - hour_start) % 86400000 = 0)
-                   / (SELECT count(DISTINCT utc_day) - 1 FROM quotes) AS baseline_count
-        FROM marked, hours GROUP BY symbol, at_ms HAVING NOT bool_and(tested)"""
+    expected = learning_sql.ACTUAL_AND_BASELINE_COUNTS
     results = learning.quote_count_forecast(spark, data_dir)
     assert_matches_sql(results.drop("predicted_count"), expected, data_dir)
     assert results.where("predicted_count BETWEEN 0 AND 1e9").count() == results.count()
