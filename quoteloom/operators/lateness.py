@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from quoteloom.defaults import DAY_MS, GRACE_MS, HOUR_MS, MINUTE_MS, WINDOW_MS
 from quoteloom.functions.times import floor_to
-from quoteloom.operators.joins import salted_join
+from quoteloom.operators.joins import fits_broadcast, salted_join
 from quoteloom.operators.ordered import SlicedOrder
 from quoteloom.operators.quotes import with_window
 from quoteloom.runtime import broadcast_limit, cut_lineage
 
 CANDIDATE_GRACES_MS = (0, WINDOW_MS, 5 * MINUTE_MS, HOUR_MS, 6 * HOUR_MS, GRACE_MS, 2 * DAY_MS)
 _CLOSING_ROW_BYTES = 32
+_WINDOWS_PER_BLOCK = 256
 
 
 def final_stream_time(quotes: DataFrame) -> int | None:
@@ -83,17 +84,33 @@ class StreamClock:
         return cls(cut_lineage(clock_ticks(quotes, width_ms, graces_ms)), width_ms, graces_ms)
 
     def mark(self, quotes: DataFrame) -> DataFrame:
-        """Add ``start_time`` and the flag ``late``, once for each ``grace_ms``."""
+        """Add ``start_time`` and the flag ``late``.
+
+        With several graces a quote may repeat, and is flagged once for each ``grace_ms`` it missed.
+        """
         arrivals, closings = with_window(quotes, self._width_ms), self._closings()
         most_bytes = self._tick_count * len(self._graces_ms) * _CLOSING_ROW_BYTES
         if most_bytes <= broadcast_limit(quotes.sparkSession):
             joined = arrivals.join(F.broadcast(closings), "start_time", "left")
         else:
-            joined = salted_join(arrivals, closings, ["start_time"], "left")
+            joined = self._join_long_calendar(arrivals, closings)
         return joined.selectExpr(
             *quotes.columns, "start_time", "grace_ms", "coalesce(seq > closing_seq, false) AS late"
         )
 
+    def _join_long_calendar(self, arrivals: DataFrame, closings: DataFrame) -> DataFrame:
+        """Shuffle only the quotes that arrived after some window near their own had closed."""
+        block = floor_to("start_time", _WINDOWS_PER_BLOCK * self._width_ms).alias("_block")
+        blocks = closings.groupBy(block).agg(F.min("closing_seq").alias("_first_closing"))
+        if not fits_broadcast(blocks):
+            return salted_join(arrivals, closings, ["start_time"], "left")
+        screened = arrivals.select("*", block).join(F.broadcast(blocks), "_block", "left")
+        doubtful = F.expr("coalesce(seq > _first_closing, false)")
+        clear = screened.where(~doubtful).select(*arrivals.columns)
+        suspects = screened.where(doubtful).select(*arrivals.columns)
+        decided = salted_join(suspects, closings, ["start_time"], "left")
+        return decided.unionByName(clear, allowMissingColumns=True)
+
     def _closings(self) -> DataFrame:
         """Per grace and window, the ``closing_seq`` that closed it; null while it is open."""
         width_ms = self._width_ms

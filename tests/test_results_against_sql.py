@@ -30,3 +30,16 @@ def test_rare_events_match_their_sql_where_traffic_is_dense(spark, name, larger_
     job = JOBS[name]
     assert sql_rows(_stated_result(job), larger_sample_dir)
     assert_matches_sql(job(spark, larger_sample_dir), _stated_result(job), larger_sample_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["route_reconciliation", "window_count_changelog", "grace_period_sweep"]
+)
+def test_late_quotes_are_found_with_a_calendar_too_long_to_broadcast(
+    spark, rough_dir, sliced, set_option, capsys, name
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", 3000)
+    result = JOBS[name](spark, rough_dir)
+    result.explain()
+    assert "_first_closing" in capsys.readouterr().out
+    assert_matches_sql(result, _stated_result(JOBS[name]), rough_dir)
