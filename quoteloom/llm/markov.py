@@ -18,6 +18,9 @@ MAX_ORDER = 6
 _DIGIT_BITS = 9
 # The digit before a string's first byte and after its last; a byte's digit is its value plus one.
 _EDGE = 257
+# Ids and other random parts make many contexts that are seen once. A weight above the textbook's 1
+# keeps them from outvoting the words.
+_SMOOTHING = 8
 
 
 def ngrams(strings: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
@@ -58,7 +61,7 @@ class MarkovPair:
         for grams in by_order:
             seen = _look_up(self.grams, self.counts, grams)
             context = _look_up(self.contexts, self.uses_and_followers, grams >> _DIGIT_BITS)
-            uses, followers = context[:, :2], np.maximum(context[:, 2:], 1)
+            uses, followers = context[:, :2], _SMOOTHING * np.maximum(context[:, 2:], 1)
             chances = (seen + followers * chances) / (uses + followers)
         return owners, chances
 
