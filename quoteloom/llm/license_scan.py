@@ -5,6 +5,7 @@ for what is no notice, gives a family and a probability that held-out paragraphs
 A prediction counts only if the paragraph also holds enough of one of that family's templates.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -181,13 +182,15 @@ def _regress(rows: DataFrame, features: list[str]) -> LicenseModel:
     fitted = LogisticRegression(
         family="multinomial", regParam=1e-3, standardization=False, maxIter=40
     ).fit(vectors)
+    # Version numbers vary within a family, so templates are compared without them.
+    pairs = {n for n, gram in enumerate(features) if re.fullmatch(r"\D\S* \D\S*", gram)}
     return LicenseModel(
         families,
         features,
         fitted.coefficientMatrix.toArray().T.tolist(),
         fitted.interceptVector.toArray().tolist(),
         {
-            family: sorted([n for n in template if " " in features[n]] for template in templates)
+            family: sorted(sorted(pairs.intersection(template)) for template in templates)
             for family, templates in by_family.items()
         },
     )
