@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": str(2**31 - 1),
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
     "columnNameOfCorruptRecord": "corrupt",
 }
 _LIKE_ANOTHER_TYPE = r'\A(?:[-\d\[{"]|true\z|false\z)'
@@ -32,7 +32,9 @@ def is_one_object(body: Column, parsed: Column) -> Column:
     Most bodies open with a brace and end at their first closing one, and need no second reading.
     """
     flat = body.startswith("{") & (F.instr(body, "}") == F.length(body))
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
+    listed = F.concat(F.lit('{"posts":['), body, F.lit("]}"))
+    posts = F.from_json(listed, "posts array<struct<unused: string>>, corrupt string", _STRICT)
+    alone = posts["corrupt"].isNull() & F.size(posts["posts"]).eqNullSafe(1)
     return parsed["post"].isNotNull() & parsed["corrupt"].isNull() & (flat | alone)
 
 
@@ -40,8 +42,8 @@ def is_string_field(body: Column, field: str, text: Column) -> Column:
     """Whether a field that was read as ``text`` is a JSON string.
 
     Only text that could also spell another type, such as ``7203``, costs another look at the body.
+    With a space after every quotation mark, names and strings start with one and nothing else does.
     """
-    typed = F.from_json(body, f"`{field}` variant")[field]
-    return F.when(
-        text.rlike(_LIKE_ANOTHER_TYPE), F.schema_of_variant(typed).eqNullSafe("STRING")
-    ).otherwise(text.isNotNull())
+    spaced = parse_object(F.replace(body, F.lit('"'), F.lit('" ')), [f" {field}"])
+    is_string = spaced["post"][f" {field}"].startswith(" ").eqNullSafe(True)
+    return F.when(text.rlike(_LIKE_ANOTHER_TYPE), is_string).otherwise(text.isNotNull())

@@ -17,6 +17,7 @@ def _priced(text: str) -> str:
     return f'{{"symbol": "A", "tradeValue": {text}}}'
 
 
+_DEEP = '{"k": [' * 600 + "]}" * 600
 QUOTE_BODIES = {
     _priced('"1.5", "extra": {"symbol": "B", "k": 1, "k": 2}'): ("A", 1.5, None),
     _priced("-0.25E+1"): ("A", -2.5, None),
@@ -28,6 +29,9 @@ QUOTE_BODIES = {
     _priced('null, "tradeValue": 2'): ("A", 2.0, None),
     ' \n{"tradeValue":1,\t"symbol":""}\r\n': ("", 1.0, None),
     '{"symbol": "7203", "tradeValue": 1}': ("7203", 1.0, None),
+    f'{{"symbol": "7203", "tradeValue": 2.{"0" * 1500}}} ': ("7203", 2.0, None),
+    _priced(f'1, "extra": {_DEEP}'): ("A", 1.0, None),
+    '{"symbol": "\\"q\\\\", "tradeValue": 1}': ('"q\\', 1.0, None),
     '{"symbol": "true", "tradeValue": 1}': ("true", 1.0, None),
     '{"symbol": 1, "symbol": "[x]", "tradeValue": 1}': ("[x]", 1.0, None),
     '{"\\u0073ymbol": " \\u00d6\\t\\"\\ud835\\udc9c", "tradeValue": 1}': (' Ö\t"𝒜', 1.0, None),
