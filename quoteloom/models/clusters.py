@@ -15,7 +15,7 @@ from quoteloom.sources.datasets import Snapshot
 
 _CENTRES = schema_of(cluster_no=INT, centre=ArrayType(DOUBLE))
 _SEEDS = range(10)
-_MAX_ITERATIONS = 300
+_MAX_ITERATIONS = 1000
 
 
 def activity_profiles(quotes: DataFrame) -> DataFrame:
@@ -71,6 +71,8 @@ def _k_means(profiles: DataFrame, clusters: int) -> list[list[float]]:
     vectors = profiles.select(array_to_vector("profile").alias("features"))
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS).fit(vectors)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means did not settle in {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return [centre.tolist() for centre in model.clusterCenters()]
     raise RuntimeError(f"k-means found fewer than {clusters} clusters from every start")

@@ -2,20 +2,21 @@
 
 The baseline is the symbol's mean count in that hour of the day. It is noisy for rare symbols and
 keeps every past burst. The model learns how far to move it towards four steadier estimates, by
-ridge regression on days of the history that are held out in turn. Spark sums the normal equations,
-so only two 5 x 5 matrices leave the cluster.
+ridge regression on every day of the history, held out in turn. Spark sums the normal equations, so
+only two 5 x 5 matrices leave the cluster.
 """
 
-import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.defaults import DAY_MS, HOUR_MS
-from quoteloom.functions.times import floor_to
+from quoteloom.defaults import DAY_MS, HOUR_MS, MINUTE_MS
+from quoteloom.functions.times import floor_to, span_number
 from quoteloom.models.profiles import HOURS, hourly_counts, per_hour
+from quoteloom.operators.joins import lookup_join
 from quoteloom.runtime import cut_lineage
 from quoteloom.schemas import DOUBLE, schema_of
 from quoteloom.sources.datasets import Snapshot
@@ -23,13 +24,14 @@ from quoteloom.sources.datasets import Snapshot
 _ESTIMATES = {
     "adjacent_hours": "(earlier + later) / 2",
     "median_hour": "sort_array(array(earlier, baseline_count, later))[1]",
-    "whole_market": "volume * market[hour]",
+    "whole_market": "volume * market[hour] / market_volume",
     "damped_bursts": "coalesce(volume * try_divide(damped[hour], damped_volume), 0)",
 }
 _WEIGHTS = schema_of(**dict.fromkeys(_ESTIMATES, DOUBLE))
 _PRIOR_WEIGHT = 0.05
 _RIDGE = 10.0
-_HELD_OUT_DAYS = 28
+# Moving by this share of the baseline's error norm adds at most a tenth to the squared error.
+MAX_SHIFT = math.sqrt(1.1) - 1
 
 
 def daily_counts(quotes: DataFrame) -> DataFrame:
@@ -42,37 +44,69 @@ class History:
 
     def __init__(self, daily: DataFrame):
         summed = per_hour("sum(counts[{hour}])")
-        market = cut_lineage(daily.groupBy("day").agg(summed.alias("counts")))
-        self.daily = daily
-        self.day_count, self._market = market.agg(F.count("*"), summed).first()
-        self.recent_days = dict(market.orderBy(F.desc("day")).take(_HELD_OUT_DAYS))
+        self._daily = daily
+        self._days = cut_lineage(daily.groupBy("day").agg(summed.alias("counts")))
+        self.day_count, market = self._days.agg(F.count("*"), summed).first()
+        self._market = F.lit([count or 0 for count in market]).cast("array<bigint>")
+        self._symbols = cut_lineage(
+            daily.groupBy("symbol").agg(
+                summed.alias("sums"),
+                per_hour("sum(sqrt(counts[{hour}]))").alias("roots"),
+                (self.day_count - F.count("*")).alias("silent_days"),
+            )
+        )
 
-    def features(self, days: list[int]) -> DataFrame:
-        """Per symbol and hour of ``days``: the baseline and each estimate's distance from it.
+    def ahead(self) -> DataFrame:
+        """The features of every symbol and hour for a day after the history."""
+        return self._features(self._without_own_day(self._symbols), self.day_count)
 
-        Only the other days of the history contribute. ``observed`` is the day's own count.
+    def held_out(self) -> DataFrame:
+        """The features of every symbol, hour and day of the history, made from the other days.
+
+        The days on which a symbol was silent all look alike, and are one row with their ``weight``.
         """
-        folds = json.dumps([self._without(day) for day in days])
-        layout = "array<struct<day: bigint, other_days: int, market: array<double>>>"
-        own = "coalesce(counts[{hour}], 0)"
+        silent = self._without_own_day(self._symbols).withColumn("weight", F.col("silent_days"))
+        markets = self._days.select("day", *(F.col("counts")[hour] for hour in range(HOURS)))
+        markets = markets.toDF("day", *(f"market_{hour}" for hour in range(HOURS)))
+        quoted = lookup_join(self._daily, markets, ["day"], "inner").join(self._symbols, "symbol")
+        quoted = quoted.withColumns({"own_market": per_hour("market_{hour}"), "weight": F.lit(1)})
+        return self._features(silent.union(quoted.select(*silent.columns)), self.day_count - 1)
+
+    def least_daily_error(self) -> float:
+        """The baseline's summed squared error on the held-out day that it predicts best."""
+
+        def summed(term: str) -> str:
+            return f"sum({' + '.join(term.format(hour=hour) for hour in range(HOURS))}) AS error"
+
+        # With n days, the error in an hour is (n * count - sum) / (n - 1). Its square is summed as
+        # if every symbol were silent, and then corrected for those that were not.
+        own = f"{self.day_count}D * counts[{{hour}}]"
+        if_silent = self._symbols.selectExpr(summed("pow(sums[{hour}], 2)")).first().error
+        days = self._daily.join(self._symbols, "symbol").groupBy("day")
+        corrections = days.agg(F.expr(summed(f"{own} * ({own} - 2 * sums[{{hour}}])")))
+        least = if_silent + corrections.agg(F.min("error")).first()[0]
+        return max(least, 0.0) / (self.day_count - 1) ** 2
+
+    @staticmethod
+    def _without_own_day(symbols: DataFrame) -> DataFrame:
+        nothing = F.array_repeat(F.lit(0).cast("long"), HOURS)
+        return symbols.withColumns({"counts": nothing, "own_market": nothing, "weight": F.lit(1)})
+
+    def _features(self, days: DataFrame, other_days: int) -> DataFrame:
+        """Per row and ``hour``: the baseline, each estimate's distance from it, and the count."""
         return (
-            self.daily.groupBy("symbol")
-            .agg(
-                per_hour("sum(counts[{hour}])").alias("sums"),
-                per_hour("sum(sqrt(counts[{hour}]))").alias("roots"),
-            )
-            .select("*", F.inline(F.from_json(F.lit(folds), layout)))
-            .join(self.daily, ["symbol", "day"], "left")
+            days.withColumn("market", F.zip_with(self._market, "own_market", lambda a, b: a - b))
             .withColumns(
                 {
-                    "means": per_hour(f"(sums[{{hour}}] - {own}) / other_days"),
-                    "damped": per_hour(f"pow(roots[{{hour}}] - sqrt({own}), 2)"),
+                    "means": per_hour(f"(sums[{{hour}}] - counts[{{hour}}]) / {other_days}"),
+                    "damped": per_hour("pow(roots[{hour}] - sqrt(counts[{hour}]), 2)"),
                 }
             )
             .selectExpr(
                 "*",
                 "aggregate(means, 0D, (total, one) -> total + one) AS volume",
                 "aggregate(damped, 0D, (total, one) -> total + one) AS damped_volume",
+                "aggregate(market, 0D, (total, one) -> total + one) AS market_volume",
             )
             .select("*", F.posexplode("means").alias("hour", "baseline_count"))
             .selectExpr(
@@ -81,34 +115,17 @@ class History:
                 f"means[pmod(hour + 1, {HOURS})] AS later",
             )
             .selectExpr(
-                "symbol",
-                f"day + hour * {HOUR_MS} AS hour_start",
-                "coalesce(counts[hour], 0) AS observed",
-                "baseline_count",
+                *("symbol", "hour", "weight", "counts[hour] AS observed", "baseline_count"),
                 *(f"{sql} - baseline_count AS {name}" for name, sql in _ESTIMATES.items()),
             )
         )
 
-    def _without(self, day: int) -> dict:
-        market = np.array([count or 0 for count in self._market]) - self.recent_days.get(day, 0)
-        return {
-            "day": day,
-            "other_days": self.day_count - (day in self.recent_days),
-            "market": (market / max(market.sum(), 1)).tolist(),
-        }
 
-
-def _product_sums(history: History) -> list[np.ndarray]:
-    """Summed products of the features and the baseline's error: held-out days, then the next."""
-    next_day = max(history.recent_days) + DAY_MS
+def _product_sums(features: DataFrame) -> np.ndarray:
+    """The summed products of the features and the baseline's error."""
     terms = [*_ESTIMATES, "(observed - baseline_count)"]
-    sums = ", ".join(f"sum({one} * {other})" for one in terms for other in terms)
-    parts = (
-        history.features([*history.recent_days, next_day])
-        .groupBy(F.col("hour_start") >= next_day)
-        .agg(F.expr(f"array({sums})"))
-    )
-    return [np.reshape(values, (len(terms), -1)) for _, values in sorted(parts.take(2))]
+    sums = (f"sum(weight * {one} * {other})" for one in terms for other in terms)
+    return np.reshape(features.selectExpr(*sums).first(), (len(terms), -1))
 
 
 @dataclass(frozen=True)
@@ -118,16 +135,15 @@ class CountForecaster:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, history: History, max_shift: float = 0.1) -> "CountForecaster":
-        """Learn the weights. With a single day nothing can be held out, and they stay small.
+    def fit(cls, history: History, max_shift: float = MAX_SHIFT) -> "CountForecaster":
+        """Learn the weights from a history of two days or more.
 
         A few busy hours of one symbol can decide the whole fit. So the forecast moves by at most
-        ``max_shift`` times the baseline's daily error, which bounds the harm of a wrong lesson.
+        ``max_shift`` times the baseline's error on its best day, which bounds the harm of a wrong
+        lesson on any day that the baseline does not predict better still.
         """
         names = list(_ESTIMATES)
-        if history.day_count < 2:
-            return cls(dict.fromkeys(names, _PRIOR_WEIGHT))
-        held_out, ahead = _product_sums(history)
+        held_out, ahead = _product_sums(history.held_out()), _product_sums(history.ahead())
         weights = np.linalg.solve(
             held_out[:-1, :-1] + _RIDGE * np.eye(len(names)),
             held_out[:-1, -1] + _RIDGE * _PRIOR_WEIGHT,
@@ -135,17 +151,30 @@ class CountForecaster:
         # The real baseline averages one day more than the held-out ones, so it needs less help.
         weights *= (history.day_count - 1) / history.day_count
         squared_shift = weights @ ahead[:-1, :-1] @ weights
-        allowed = max_shift**2 * held_out[-1, -1] / len(history.recent_days)
+        allowed = max_shift**2 * history.least_daily_error()
         if squared_shift > allowed:
             weights *= np.sqrt(allowed / squared_shift)
         return cls(dict(zip(names, weights.tolist())))
 
+    @classmethod
+    def fit_one_day(cls, quotes: DataFrame, max_shift: float = MAX_SHIFT) -> "CountForecaster":
+        """With no other day to hold out, the odd minutes predict the even ones and the reverse.
+
+        The whole day moves twice as far as a half, while its noise is only √2 times as large.
+        """
+        half = F.explode(F.array(F.lit(0), F.lit(1))).alias("day")
+        parity = F.pmod(span_number("record_ms", MINUTE_MS), F.lit(2)).alias("parity")
+        halves = hourly_counts(quotes, "symbol", parity).select("*", half).groupBy("symbol", "day")
+        halves = halves.agg(per_hour("sum(if(parity = day, counts[{hour}], 0))").alias("counts"))
+        return cls.fit(History(cut_lineage(halves)), max_shift / math.sqrt(2))
+
     def predict(self, history: History, day: int) -> DataFrame:
         """Baseline and forecast for every known symbol and each hour of a day after the history."""
         shift = sum(F.col(name) * weight for name, weight in self.weights.items())
         predicted = F.greatest(F.col("baseline_count") + shift, F.lit(0.0))
-        return history.features([day]).select(
-            "symbol", "hour_start", "baseline_count", predicted.alias("predicted_count")
+        hour_start = (day + F.col("hour").cast("long") * HOUR_MS).alias("hour_start")
+        return history.ahead().select(
+            "symbol", hour_start, "baseline_count", predicted.alias("predicted_count")
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -158,12 +187,17 @@ class CountForecaster:
         return cls(Snapshot(spark, path, _WEIGHTS, file_format="json").read().first().asDict())
 
 
-def backtest(quotes: DataFrame) -> tuple[CountForecaster, DataFrame]:
+def backtest(quotes: DataFrame, max_shift: float = MAX_SHIFT) -> tuple[CountForecaster, DataFrame]:
     """Train on all UTC days but the last, and set the forecast for that one beside its counts."""
     daily = cut_lineage(daily_counts(quotes))
     last_day = daily.agg(F.max("day")).first()[0] or 0
     history = History(daily.where(F.col("day") < last_day))
-    model = CountForecaster.fit(history)
+    if history.day_count > 1:
+        model = CountForecaster.fit(history, max_shift)
+    elif history.day_count == 1:
+        model = CountForecaster.fit_one_day(quotes.where(F.col("record_ms") < last_day), max_shift)
+    else:
+        model = CountForecaster(dict.fromkeys(_ESTIMATES, 0.0))
     actual = (
         daily.where(F.col("day") == last_day)
         .select("symbol", "day", F.posexplode("counts").alias("hour", "actual_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.models.anomalies import learn_norms, score_windows, stored_norms, window_signals
 from quoteloom.models.clusters import ActivityClusters, activity_profiles
-from quoteloom.models.forecast import backtest, squared_errors
+from quoteloom.models.forecast import MAX_SHIFT, backtest, squared_errors
 from quoteloom.operators.leverage import with_leverage_in_force
 from quoteloom.plans.inputs import read_leverage_log, read_quotes
 from quoteloom.runtime import cut_lineage, new_workspace
@@ -26,11 +26,11 @@ def symbol_activity_clusters(
 
 
 def quote_count_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_shift: float = MAX_SHIFT
 ) -> DataFrame:
     """Forecast the last day's hourly counts from the days before; store the model and its error."""
     output_dir = output_dir or new_workspace(spark, "forecast")
-    model, results = backtest(read_quotes(spark, data_dir))
+    model, results = backtest(read_quotes(spark, data_dir), max_shift)
     model.save(spark, f"{output_dir}/model")
     results = Snapshot(spark, f"{output_dir}/forecasts", results.schema).replace(results)
     errors = squared_errors(results)

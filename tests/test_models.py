@@ -10,7 +10,14 @@ from quoteloom import schemas
 from quoteloom.defaults import DAY_MS, HOUR_MS, WINDOW_MS
 from quoteloom.models.anomalies import learn_norms, score_windows, window_signals
 from quoteloom.models.clusters import ActivityClusters, activity_profiles
-from quoteloom.models.forecast import CountForecaster, backtest, squared_errors
+from quoteloom.models.forecast import (
+    MAX_SHIFT,
+    CountForecaster,
+    History,
+    backtest,
+    daily_counts,
+    squared_errors,
+)
 from quoteloom.plans import counts_sql, learning, learning_sql
 from quoteloom.plans.inputs import read_quotes
 from quoteloom.plans.inputs_sql import LOGS
@@ -53,13 +60,16 @@ def test_the_forecast_lists_every_hour_of_the_last_day(spark, data_dir):
     assert results.where("predicted_count BETWEEN 0 AND 1e9").count() == results.count()
 
 
-def test_the_forecast_beats_the_baseline_on_the_held_out_day(spark, larger_sample_dir, tmp_path):
-    results = learning.quote_count_forecast(spark, larger_sample_dir, str(tmp_path))
+@pytest.mark.parametrize(("max_shift", "error_share"), [(0.1, 0.9), (MAX_SHIFT, 0.95)])
+def test_the_forecast_beats_the_baseline_on_the_held_out_day(
+    spark, larger_sample_dir, tmp_path, max_shift, error_share
+):
+    results = learning.quote_count_forecast(spark, larger_sample_dir, str(tmp_path), max_shift)
     actual, baseline, predicted = np.array([row[2:] for row in rows_of(results)]).T
     report = json.loads(next(tmp_path.glob("test_error/*/part-*")).read_text())
     assert report["model_error"] == pytest.approx(((predicted - actual) ** 2).sum())
     assert report["baseline_error"] == pytest.approx(((baseline - actual) ** 2).sum())
-    assert report["model_error"] < 0.9 * report["baseline_error"]
+    assert report["model_error"] < error_share * report["baseline_error"]
     assert len(CountForecaster.load(spark, str(tmp_path / "model")).weights) == 4
 
 
@@ -72,7 +82,7 @@ def test_a_misleading_history_cannot_make_the_forecast_much_worse(spark):
 
     feed = quotes(spark, *day(0, [3]), *day(1, [9]), *day(2, [15]), *day(3, [3, 9, 15, 21]))
     errors = squared_errors(backtest(feed)[1]).first()
-    assert 1 < errors.model_error / errors.baseline_error < 1.2
+    assert 1 < errors.model_error / errors.baseline_error <= 1.1
 
 
 @pytest.mark.parametrize("training_days", [1, 3])
@@ -89,6 +99,21 @@ def test_the_test_day_does_not_influence_the_forecast(spark, training_days):
     assert calm[:, 0] != pytest.approx(calm[:, 1])
 
 
+def test_every_day_of_a_long_history_is_a_target(spark):
+    feed = [("A", day * DAY_MS) for day in range(40)] + [("B", HOUR_MS)] * 3
+    history = History(daily_counts(quotes(spark, *feed)))
+    targets = history.held_out().selectExpr("sum(weight)", "sum(weight * observed)")
+    assert_rows(targets, [(2 * 40 * 24, 43)])
+    assert history.least_daily_error() == pytest.approx((3 / 39) ** 2)
+
+
+def test_the_weights_of_a_single_day_depend_on_its_quotes(spark):
+    rng = random.Random(6)
+    days = ([("A", rng.randrange(span)) for _ in range(300)] for span in (DAY_MS, HOUR_MS))
+    even, peaked = (CountForecaster.fit_one_day(quotes(spark, *day)) for day in days)
+    assert even.weights["adjacent_hours"] > 2 * abs(peaked.weights["adjacent_hours"])
+
+
 def test_every_window_gets_a_finite_anomaly_score(spark, data_dir):
     scores = learning.feed_anomaly_scores(spark, data_dir).where("anomaly_score BETWEEN 0 AND 1e9")
     windows = f"SELECT symbol, start_time, quote_count FROM ({counts_sql.WINDOW_COUNTS})"
