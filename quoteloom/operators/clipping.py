@@ -3,62 +3,81 @@
 A pass removes every kept price that lies too many standard deviations from the mean of the kept
 ones, and passes repeat until one removes nothing. What is kept is always a range of prices.
 
-Quotes are first reduced to distinct prices with counts. A day with a bounded number of them is
-clipped to the end inside one task. A day with more is never gathered: each of its passes is a
-distributed aggregation.
+A day's distinct prices are dealt into parts of bounded size, and each part gives the moments of a
+range from prefix sums. The sums are exact fractions, so neither the number of parts nor the order
+of additions can move a price across the limit. A day of one part needs no shuffle between passes.
 """
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from fractions import Fraction
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from quoteloom.functions.times import utc_day
 from quoteloom.operators.joins import lookup_join
 from quoteloom.runtime import cut_lineage, ship_with_tasks
+from quoteloom.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 
 ship_with_tasks(__name__)
 
-MAX_PRICES_PER_TASK_GROUP = 250_000
+MAX_PRICES_PER_PART = 250_000
 _DAY = ["symbol", "utc_day"]
-_CLIPPED = {
-    "symbol": "string",
-    "utc_day": "date",
-    "quote_count": "bigint",
-    "round_count": "int",
-    "kept_count": "bigint",
-    "low_value": "double",
-    "high_value": "double",
-    "mean_value": "double",
-}
+_CLIPPED = schema_of(
+    symbol=STRING,
+    utc_day=DATE,
+    quote_count=LONG,
+    round_count=INT,
+    kept_count=LONG,
+    low_value=DOUBLE,
+    high_value=DOUBLE,
+    mean_value=DOUBLE,
+)
+_PASSED = schema_of(_CLIPPED, settled=BooleanType())
+_MEASURED = schema_of(_CLIPPED, moments=ArrayType(STRING))
+# A day before its first pass, which keeps every price and only measures them.
+_UNCLIPPED = {"round_count": -1, "low_value": 0.0, "high_value": float("inf")}
 
 
 def clip_days(
-    quotes: DataFrame, deviations: float = 3.29, max_prices: int = MAX_PRICES_PER_TASK_GROUP
+    quotes: DataFrame, deviations: float = 3.29, max_prices: int = MAX_PRICES_PER_PART
 ) -> DataFrame:
     """Per symbol and UTC day of quotes with usable prices, what is left after clipping.
 
-    ``round_count`` is the number of passes that removed something.
+    ``round_count`` is the number of passes that removed something. ``max_prices`` sizes the parts
+    and does not change the result.
     """
     if deviations <= 1:
         raise ValueError("deviations must be above 1, or a pass could remove every price")
+    limit = Fraction(str(deviations))
     prices = cut_lineage(
         _with_day(quotes).groupBy(*_DAY, "trade_value").agg(F.count("*").alias("weight"))
     )
-    crowded = cut_lineage(
-        prices.groupBy(*_DAY)
-        .agg(F.sum("weight").alias("quote_count"), F.count("*").alias("prices"))
-        .where(F.col("prices") > max_prices)
-        .drop("prices")
+    sizes = prices.groupBy(*_DAY).agg(F.ceil(F.count("*") / max_prices).alias("parts"))
+    crowded = cut_lineage(sizes.where("parts > 1"))
+    parts = (
+        lookup_join(prices, crowded, _DAY)
+        .groupBy(*_DAY, F.pmod(F.xxhash64("trade_value"), "parts").alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("trade_value", "weight"))).alias("ticks"))
+        .selectExpr(*_DAY, "part", "ticks.trade_value AS prices", "ticks.weight AS weights")
     )
-    if crowded.isEmpty():
-        return _clip_in_tasks(prices, deviations)
-    ordinary = lookup_join(prices, crowded, _DAY, "left_anti")
-    many = cut_lineage(lookup_join(prices, crowded, _DAY, "left_semi"))
-    return _clip_in_tasks(ordinary, deviations).union(_clip_across_tasks(many, crowded, deviations))
+    days = _map_rows(parts.where("part IS NULL"), partial(_clip_alone, limit=limit), _PASSED)
+    if not crowded.isEmpty():
+        parts = cut_lineage(parts.where("part IS NOT NULL"))
+        start = {name: F.lit(_UNCLIPPED.get(name)) for name in _CLIPPED.names[len(_DAY) :]}
+        active = crowded.withColumns(start).to(_CLIPPED)
+        while not active.isEmpty():
+            passed = cut_lineage(_pass_together(parts, active, limit))
+            days, active = days.union(passed.where("settled")), passed.where("NOT settled")
+    return days.drop("settled")
 
 
 def clipped_quotes(quotes: DataFrame, days: DataFrame) -> DataFrame:
@@ -73,76 +92,92 @@ def _with_day(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("utc_day", utc_day("record_ms"))
 
 
-def _clip_in_tasks(prices: DataFrame, deviations: float) -> DataFrame:
-    ticks = F.sort_array(F.collect_list(F.struct("trade_value", "weight")))
-    schema = ", ".join(f"{name} {kind}" for name, kind in _CLIPPED.items())
-    days = prices.groupBy(*_DAY).agg(ticks.alias("ticks"))
-    return days.mapInArrow(partial(_clip_batches, deviations=deviations), schema)
-
-
-def _clip_batches(batches: Iterator[pa.RecordBatch], deviations: float) -> Iterator[pa.RecordBatch]:
-    """Clip all days of a batch at once; a removed price has weight zero."""
-    for batch in batches:
-        sizes = batch["ticks"].value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        value, weight = (column.to_numpy().copy() for column in batch["ticks"].flatten().flatten())
-        quote_count = np.add.reduceat(weight, starts)
-        passes = np.zeros(len(sizes), np.int32)
-        while True:
-            kept = weight > 0
-            count = np.add.reduceat(weight, starts)
-            low = np.minimum.reduceat(np.where(kept, value, np.inf), starts)
-            high = np.maximum.reduceat(value * kept, starts)
-            # Scaling by a power of two is exact and keeps the squares of huge prices finite.
-            exponent = np.frexp(high)[1]
-            scaled = np.ldexp(value * kept, -exponent.repeat(sizes))
-            mean = np.add.reduceat(weight * scaled, starts) / count
-            distance = np.abs(scaled - mean.repeat(sizes))
-            spread = np.sqrt(np.add.reduceat(weight * distance**2, starts) / count)
-            limit = np.where(low < high, deviations * spread, np.inf)
-            outliers = kept & (distance > limit.repeat(sizes))
-            if not outliers.any():
-                break
-            passes += np.logical_or.reduceat(outliers, starts)
-            weight[outliers] = 0
-        mean = np.clip(np.ldexp(mean, exponent), low, high)
-        columns = [batch["symbol"], batch["utc_day"], quote_count, passes, count, low, high, mean]
-        yield pa.record_batch(columns, names=list(_CLIPPED))
-
-
-def _describe(kept: DataFrame) -> DataFrame:
-    """Count, range and mean of the kept prices. Summing shares of the count cannot overflow."""
-    value, weight, total = F.col("trade_value"), F.col("weight"), F.col("quote_count")
-    return cut_lineage(
-        kept.groupBy(*_DAY, "quote_count", "count_before").agg(
-            F.sum(weight).alias("kept_count"),
-            F.min(value).alias("low_value"),
-            F.max(value).alias("high_value"),
-            (F.sum(value * (weight / total)) * (total / F.sum(weight))).alias("mean_value"),
-        )
-    )
+def _map_rows(rows: DataFrame, change: Callable[[dict], dict], schema: StructType) -> DataFrame:
+    """Apply ``change`` to rows that each stand for a whole day or part."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def change_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changed = [change(row.as_py()) for row in batch.to_struct_array()]
+            yield pa.RecordBatch.from_pylist(changed, arrow_schema)
+
+    return rows.mapInArrow(change_all, schema)
+
+
+def _pass_together(parts: DataFrame, days: DataFrame, limit: Fraction) -> DataFrame:
+    """One pass over days of several parts. Exact moments travel as text."""
+
+    def measure(part: dict) -> dict:
+        moments = _PrefixSums(part.pop("prices"), part.pop("weights")).kept_by(part)
+        return part | {"moments": moments and [str(Fraction(value)) for value in moments]}
+
+    def combine(day: dict) -> dict:
+        *sums, lows, highs = zip(*(map(Fraction, moments) for moments in day["moments"]))
+        return _passed(day, _Moments(*map(sum, sums), float(min(lows)), float(max(highs))), limit)
+
+    measured = _map_rows(parts.join(days, _DAY), measure, _MEASURED)
+    gathered = measured.groupBy(*_CLIPPED.names).agg(F.collect_list("moments").alias("moments"))
+    return _map_rows(gathered, combine, _PASSED)
+
+
+def _clip_alone(part: dict, limit: Fraction) -> dict:
+    sums, day = _PrefixSums(part.pop("prices"), part.pop("weights")), part | _UNCLIPPED
+    while not day.get("settled"):
+        day = _passed(day, sums.kept_by(day), limit)
+    return day
+
+
+class _Moments(NamedTuple):
+    size: Fraction
+    total: Fraction
+    squares: Fraction
+    low: float
+    high: float
+
+    def range_within(self, limit: Fraction) -> tuple[float, float]:
+        """The outermost doubles from ``low`` to ``high`` within ``limit`` deviations."""
+        mean = self.total / self.size
+        reach = limit**2 * (self.squares / self.size - mean**2)
+
+        def is_near(bits: int) -> bool:
+            return (Fraction(np.int64(bits).view(np.float64)) - mean) ** 2 <= reach
+
+        def outermost(end: float, step: int) -> float:
+            # Positive doubles are ordered like their bits.
+            first, middle = np.array([end, float(mean)]).view(np.int64).tolist()
+            if not is_near(first):
+                first += step * bisect_left(range(first, middle, step), True, key=is_near)
+            return float(np.int64(first).view(np.float64))
+
+        return outermost(self.low, 1), outermost(self.high, -1)
+
+
+class _PrefixSums:
+    """Running moments of ascending prices, as integers over a common denominator."""
+
+    def __init__(self, prices: list[float], weights: list[int]):
+        ratios = [price.as_integer_ratio() for price in prices]
+        self.prices, self.unit = prices, max(below for _, below in ratios)
+        scaled = np.array([above * (self.unit // below) for above, below in ratios], object)
+        counts = np.array(weights, object)
+        self.sums = [[0, *accumulate(counts * scaled**power)] for power in range(3)]
+
+    def kept_by(self, day: dict) -> _Moments | None:
+        start = bisect_left(self.prices, day["low_value"])
+        end = bisect_right(self.prices, day["high_value"])
+        moments = (Fraction(one[end] - one[start], self.unit**n) for n, one in enumerate(self.sums))
+        return _Moments(*moments, self.prices[start], self.prices[end - 1]) if start < end else None
 
 
-def _clip_across_tasks(prices: DataFrame, days: DataFrame, deviations: float) -> DataFrame:
-    distance = F.abs(F.col("trade_value") - F.col("mean_value")) / F.col("high_value")
-    spread = F.sqrt(F.sum(F.col("weight") * distance * distance) / F.sum("weight"))
-    within = (distance <= deviations * F.col("spread")) | F.expr("low_value = high_value")
-
-    days = days.withColumn("count_before", F.col("quote_count"))
-    active = _describe(lookup_join(prices, days, _DAY, "inner"))
-    finished, passes = None, 0
-    while not active.isEmpty():
-        limits = cut_lineage(
-            _kept(prices, active).groupBy(*active.columns).agg(spread.alias("spread"))
-        )
-        survivors = _kept(prices, limits).where(within)
-        after = _describe(survivors.withColumn("count_before", F.col("kept_count")))
-        settled = after.where("kept_count = count_before").withColumn("round_count", F.lit(passes))
-        finished = settled if finished is None else finished.union(settled)
-        active, passes = after.where("kept_count < count_before"), passes + 1
-    return finished.select(*_CLIPPED)
-
-
-def _kept(prices: DataFrame, days: DataFrame) -> DataFrame:
-    joined = lookup_join(prices, days, _DAY, "inner")
-    return joined.where("trade_value BETWEEN low_value AND high_value")
+def _passed(day: dict, kept: _Moments, limit: Fraction) -> dict:
+    """A day after the pass that left ``kept``, with the range that the next pass will keep."""
+    low, high = kept.range_within(limit)
+    return day | {
+        "quote_count": day.get("quote_count") or int(kept.size),
+        "round_count": day["round_count"] + 1,
+        "kept_count": int(kept.size),
+        "low_value": low,
+        "high_value": high,
+        "mean_value": float(kept.total / kept.size),
+        "settled": (low, high) == (kept.low, kept.high),
+    }

@@ -1,22 +1,22 @@
 """Groups of symbols whose hourly returns are strongly correlated.
 
 Each pair is correlated over the hours that both symbols have, so no per-symbol signature can rule a
-pair out without losing links. Symbols with enough returns are therefore dealt into blocks of
-bounded size, and one task compares two blocks by matrix products. It emits only a spanning forest
-of the links it finds, so its output is linear in its symbols even if they all move together.
+pair out without losing links. Symbols with enough returns are therefore sorted by when they trade
+and cut into blocks of bounded size. Two blocks that have enough hours in common form a tile, which
+one task compares by matrix products. It emits only a spanning forest of the links it finds, so its
+output is linear in its symbols even if they all move together.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.defaults import HOUR_MS
+from quoteloom.defaults import DAY_MS, HOUR_MS
 from quoteloom.functions.times import span_number
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.joins import lookup_join
+from quoteloom.operators.ordered import SlicedOrder
 from quoteloom.runtime import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,9 +24,10 @@ ship_with_tasks(__name__)
 SYMBOLS_PER_BLOCK = 1024
 # A block is a matrix of symbols by hours. Over a long history it holds fewer symbols.
 _CELLS_PER_BLOCK = 2**22
+_DAY_HOURS = DAY_MS // HOUR_MS
 
 # Sums of squares lose digits when the variance is a tiny part of them. Such pairs, and those within
-# the margin of the threshold, are computed again one by one.
+# the margin of the threshold, are computed again around their own means.
 _MIN_VARIANCE_SHARE = 1e-6
 _MARGIN = 1e-6
 
@@ -60,6 +61,28 @@ def return_series(closes: DataFrame, min_hours: int) -> DataFrame:
     )
 
 
+def in_blocks(series: DataFrame, block_size: int) -> DataFrame:
+    """Add ``block``, shared by symbols whose middle returns are close in week and time of day."""
+    hours = series.select(F.explode("returns.hour")).distinct().count()
+    size = max(min(block_size, _CELLS_PER_BLOCK // max(hours, 1)), 1)
+    middle = F.expr("sort_array(returns.hour)[size(returns) div 2]")
+    order = {
+        "week": span_number(middle, 7 * _DAY_HOURS),
+        "time_of_day": F.pmod(middle, F.lit(_DAY_HOURS)),
+        "tie": F.xxhash64("symbol"),
+    }
+    placed = series.withColumns(order)
+    ranked = SlicedOrder.fit(placed, [], list(order)).running_sum(placed, F.lit(1), "rank")
+    return cut_lineage(ranked.selectExpr("symbol", "returns", f"(rank - 1) div {size} AS block"))
+
+
+def tiles_of(blocks: DataFrame, min_hours: int) -> DataFrame:
+    """The blocks, ``low`` and ``high``, with enough common hours for any two symbols to link."""
+    hours = blocks.select("block", F.explode("returns.hour").alias("hour")).distinct()
+    shared = hours.toDF("low", "hour").join(hours.toDF("high", "hour"), "hour").where("low <= high")
+    return shared.groupBy("low", "high").count().where(F.col("count") >= min_hours).drop("count")
+
+
 def spanning_links(
     series: DataFrame, min_hours: int, min_correlation: float, block_size: int
 ) -> DataFrame:
@@ -68,14 +91,10 @@ def spanning_links(
     def link(tile: pa.Table) -> pa.Table:
         return _link_blocks(tile, min_hours, min_correlation)
 
-    symbols, hours = series.selectExpr(
-        "count(*)", "max(array_max(returns.hour)) - min(array_min(returns.hour)) + 1"
-    ).first()
-    blocks = math.ceil(symbols * max(1 / block_size, hours / _CELLS_PER_BLOCK)) if symbols else 1
+    blocks = in_blocks(series, block_size)
+    sides = F.explode(F.array_distinct(F.array("low", "high"))).alias("block")
     return (
-        series.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        blocks.join(tiles_of(blocks, min_hours).select("low", "high", sides), "block")
         .groupBy("low", "high")
         .applyInArrow(link, "symbol string, linked string")
     )
@@ -140,14 +159,22 @@ def _correlated(
         | (np.abs(correlation - min_correlation) < _MARGIN)
     )
     linked = eligible & (correlation >= min_correlation)
-    for one, other in np.argwhere(eligible & doubtful):
-        pair = np.stack([left[one], right[other]])
-        pair = pair[:, ~np.isnan(pair).any(axis=0)]
-        both_vary = np.ptp(pair, axis=1).all()
-        linked[one, other] = both_vary and np.corrcoef(pair)[0, 1] >= min_correlation
+    pairs = np.argwhere(eligible & doubtful)
+    for some in np.array_split(pairs, len(pairs) * left.shape[1] // _CELLS_PER_BLOCK + 1):
+        ones, others = some.T
+        linked[ones, others] = _paired_correlations(left[ones], right[others]) >= min_correlation
     return linked
 
 
+def _paired_correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Row by row, over the columns where neither is NaN; NaN if either is constant there."""
+    both = np.where(np.isnan(x + y), np.nan, [x, y])
+    vary = (np.nanmin(both, axis=2) < np.nanmax(both, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(both - np.nanmean(both, axis=2, keepdims=True))
+    spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return (x * y).sum(axis=1) / np.where(vary, spread, np.nan)
+
+
 def _around_median(returns: np.ndarray) -> np.ndarray:
     """Shift each row so that a steady trend becomes zero. Missing hours become zero too."""
     return np.nan_to_num(returns - np.nanmedian(returns, axis=1, keepdims=True))

@@ -10,7 +10,13 @@ import pytest
 
 from quoteloom.defaults import HOUR_MS
 from quoteloom.operators.clipping import clip_days
-from quoteloom.operators.comovement import comoving_groups
+from quoteloom.operators.comovement import (
+    comoving_groups,
+    hourly_closes,
+    in_blocks,
+    return_series,
+    tiles_of,
+)
 from quoteloom.operators.components import connected_components
 from quoteloom.plans import prices
 from quoteloom.plans.inputs_sql import LOGS
@@ -52,6 +58,15 @@ def test_days_are_clipped_alike_in_one_task_and_across_tasks(spark, max_prices):
     assert_rows(clip_days(rows, max_prices=max_prices).drop("utc_day"), expected)
 
 
+@pytest.mark.parametrize("max_prices", [1000, 1])
+def test_a_price_exactly_on_the_limit_stays_at_every_size(spark, max_prices):
+    # One price among nine equal ones always lies exactly three deviations from their mean.
+    pairs = [(3.0, 33.0), (0.1, 0.7), (1e300, 1e-300), (5e-324, 1e-323), (1.0, 1.0 + 2**-52)]
+    rows = [(str(pair), 0, price) for pair in pairs for price in [pair[0]] * 9 + [pair[1]]]
+    days = clip_days(quotes(spark, *rows), deviations=3.0, max_prices=max_prices)
+    assert_rows(days.select("round_count", "kept_count"), [(0, 10)] * len(pairs))
+
+
 def test_clipping_takes_as_many_passes_as_it_needs(spark):
     values = [1.0] * 20 + [10.0**power for power in range(1, 250)]
     expected = _clipped(values)
@@ -114,6 +129,19 @@ def test_chains_of_links_are_followed_across_blocks(spark, block_size):
     assert_rows(comoving_groups(quotes(spark, *ticks), block_size=block_size), expected)
 
 
+@pytest.mark.parametrize("strays", [[], [("early0", 0, 1.0), ("early0", HOUR_MS, 2.0)]])
+def test_only_blocks_that_trade_at_the_same_time_are_compared(spark, strays):
+    ticks = [
+        (f"{era}{number}", (first + hour) * HOUR_MS, 1.0 + hour % 3)
+        for era, first in (("early", 470_000), ("late", 480_000))
+        for number in range(4)
+        for hour in range(30)
+    ]
+    series = return_series(hourly_closes(quotes(spark, *ticks, *strays)), 20)
+    tiles = tiles_of(in_blocks(series, block_size=2), 20)
+    assert_rows(tiles, [(0, 0), (0, 1), (1, 1), (2, 2), (2, 3), (3, 3)])
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(400, 600)), (900, 900)]
