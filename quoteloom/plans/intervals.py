@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.defaults import LOOK_BACK_MINUTES, MINUTE_MS
+from quoteloom.defaults import LOOK_BACK_MINUTES, MINUTE_MS, WINDOW_MS
 from quoteloom.jobs.services import serve_counts
 from quoteloom.operators.counts import count_windows
 from quoteloom.operators.intervals import (
@@ -51,8 +51,9 @@ def trailing_count(
     quotes = read_quotes(spark, data_dir)
     if now_ms is None:
         now_ms = final_stream_time(quotes) or 0
-    recent = quotes.where(F.col("record_ms").between(now_ms - minutes * MINUTE_MS, now_ms))
-    return count_past_minutes(count_windows(recent), now_ms, minutes)
+    # The window that is open at the end counts whole.
+    is_recent = F.col("record_ms").between(now_ms - minutes * MINUTE_MS, now_ms + WINDOW_MS)
+    return count_past_minutes(count_windows(quotes.where(is_recent)), now_ms, minutes)
 
 
 def count_service_job(
