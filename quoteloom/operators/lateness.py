@@ -36,10 +36,15 @@ def with_stream_time(quotes: DataFrame) -> DataFrame:
 def find_late_quotes(
     quotes: DataFrame, width_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS
 ) -> DataFrame:
-    """The late quotes, with their window's ``start_time`` and the ``stream_time`` they met."""
-    return with_window(with_stream_time(quotes), width_ms).where(
-        F.col("start_time") <= F.col("stream_time") - (width_ms + grace_ms)
-    )
+    """The late quotes, with their window's ``start_time`` and the ``stream_time`` they met.
+
+    Only the late quotes are sorted, among the first arrival of each millisecond. No other record
+    can move the clock, and their number grows with the calendar and not with the traffic.
+    """
+    movers = cut_lineage(quotes.groupBy("record_ms").agg(F.min("seq").alias("seq")))
+    late = StreamClock.of(movers, width_ms, [grace_ms]).mark(quotes).where("late")
+    timeline = cut_lineage(late).unionByName(movers, allowMissingColumns=True)
+    return with_stream_time(timeline).where("late").drop("late", "grace_ms")
 
 
 def _each_grace(graces_ms: Sequence[int]) -> Column:
