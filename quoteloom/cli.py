@@ -22,8 +22,17 @@ from quoteloom.plans import (
 )
 from quoteloom.runtime import build_session
 from quoteloom.settings import Settings
-from quoteloom.streaming.application import run_from_kafka, run_from_logs, run_from_posts
+from quoteloom.streaming.application import (
+    kafka_sender,
+    read_post_feeds,
+    run_from_kafka,
+    run_from_logs,
+    run_from_posts,
+    start_publisher,
+)
+from quoteloom.streaming.runner import wait_for
 from quoteloom.tables.outputs import Outputs
+from quoteloom.tables.stores import QuoteStores
 
 _PLAN_MODULES = (
     application,
@@ -108,7 +117,28 @@ def _kafka(arguments: argparse.Namespace) -> int:
         arguments.progress_dir,
         arguments.every,
         _settings(arguments, single_log=False),
+        dict(arguments.option),
+    )
+    return 0
+
+
+def _publish(arguments: argparse.Namespace) -> int:
+    query = start_publisher(
+        read_post_feeds(build_session(), arguments.quotes_dir, arguments.leverage_dir),
+        arguments.output_dir,
+        kafka_sender(arguments.servers, dict(arguments.option)),
+        arguments.progress_dir,
+        arguments.every,
+        _settings(arguments),
     )
+    wait_for(query)
+    return 0
+
+
+def _maintain(arguments: argparse.Namespace) -> int:
+    stores = QuoteStores(build_session(), arguments.output_dir, _settings(arguments))
+    for folder in stores.maintain():
+        print(folder)
     return 0
 
 
@@ -151,11 +181,22 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "run the service on two folders that files arrive in")
     stream.add_argument("source", choices=_SERVICES, help="what the folders hold")
-    stream.add_argument("--quotes-dir", required=True)
-    stream.add_argument("--leverage-dir", required=True)
     kafka = command("kafka", _kafka, "run the service between its Kafka topics")
-    kafka.add_argument("servers", help="the brokers to connect to, as host:port")
-    for service in (stream, kafka):
+    publish = command("publish", _publish, "send two folders of posts to the Kafka input topics")
+    for reader in (stream, publish):
+        reader.add_argument("--quotes-dir", required=True)
+        reader.add_argument("--leverage-dir", required=True)
+    for client in (kafka, publish):
+        client.add_argument("servers", help="the brokers to connect to, as host:port")
+        client.add_argument(
+            "--option",
+            type=lambda text: text.partition("=")[::2],
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="an option of Spark's Kafka source and sink, such as kafka.security.protocol=SSL",
+        )
+    for service in (stream, kafka, publish):
         service.add_argument("--output-dir", required=True)
         service.add_argument("--progress-dir", required=True)
         service.add_argument("--every", help='keep running with this trigger, such as "30 seconds"')
@@ -168,7 +209,10 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("--past-minutes", type=int, required=True)
     count.add_argument("--now-ms", type=int, help="the end of the look-back; by default, now")
 
-    for configurable in (run, stream, kafka, lookup, count):
+    maintain = command("maintain", _maintain, "compact the stores and print the superseded folders")
+    maintain.add_argument("--output-dir", required=True, help="the folder of the five quote stores")
+
+    for configurable in (run, stream, kafka, publish, lookup, count, maintain):
         configurable.add_argument(
             "--set",
             type=_parameter,

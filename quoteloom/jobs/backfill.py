@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import schemas
-from quoteloom.defaults import TOTALS_TOPIC, WINDOWS_TOPIC
 from quoteloom.operators.columns import aggregate
 from quoteloom.operators.lateness import mark_late
 from quoteloom.operators.leverage import with_leverage_in_force
@@ -12,43 +11,53 @@ from quoteloom.operators.routing import route
 from quoteloom.runtime import cached, together
 from quoteloom.settings import Settings
 from quoteloom.sources.datasets import Snapshot
+from quoteloom.tables.outputs import Outputs
 
 
-class Backfill:
-    """The outputs as a live run without lag would have left them. A rerun replaces them."""
+def write_routed_history(
+    quote_log: DataFrame, leverage_log: DataFrame, output_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Store each quote, with the leverage of its own time, in its topic's folder; return them."""
+    spark = quote_log.sparkSession
+    routed = Snapshot(spark, f"{output_dir}/routed", schemas.ROUTED_QUOTES, ["topic"])
+    quarantine = Snapshot(spark, f"{output_dir}/quarantine", schemas.REJECTED_QUOTES)
 
-    def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = Settings()):
-        self.settings = settings
-        self.quarantine = Snapshot(spark, f"{output_dir}/quarantine", schemas.REJECTED_QUOTES)
-        self.routed = Snapshot(spark, f"{output_dir}/routed", schemas.ROUTED_QUOTES, ["topic"])
-        self.totals = Snapshot(spark, f"{output_dir}/{TOTALS_TOPIC}", schemas.TOTALS)
-        self.windows = Snapshot(spark, f"{output_dir}/{WINDOWS_TOPIC}", schemas.WINDOW_COUNTS)
+    def write_quotes() -> DataFrame:
+        enriched = with_leverage_in_force(to_quotes(quote_log), leverage_log)
+        return routed.replace(route(enriched, settings.routes, settings.default_topic))
+
+    return together(spark, write_quotes, lambda: quarantine.replace(unusable_records(quote_log)))[0]
 
-    def run(self, quote_log: DataFrame, leverage_log: DataFrame) -> None:
-        """Write all outputs."""
-        together(
-            quote_log.sparkSession,
-            lambda: self.write_routed(quote_log, leverage_log),
-            lambda: self.write_counts(quote_log),
-        )
 
-    def write_routed(self, quote_log: DataFrame, leverage_log: DataFrame) -> None:
-        """Write each quote, with the leverage of its own time, to its topic's folder."""
+class Backfill:
+    """Builds the service's ``Outputs`` as a live run without lag would have left them.
 
-        def write_quotes() -> None:
-            enriched = with_leverage_in_force(to_quotes(quote_log), leverage_log)
-            self.routed.replace(route(enriched, self.settings.routes, self.settings.default_topic))
+    They answer requests like those of a stream, and a stream with a new progress folder carries
+    them on from the records that the backfill did not have. A rerun replaces all of them at once.
+    """
 
-        together(
-            quote_log.sparkSession,
-            write_quotes,
-            lambda: self.quarantine.replace(unusable_records(quote_log)),
-        )
+    def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = Settings()):
+        self.spark = spark
+        self.output_dir = output_dir
+        self.settings = settings
+
+    def run(self, quote_log: DataFrame, leverage_log: DataFrame) -> Outputs:
+        """Write the five outputs, the leverage table and the quarantine."""
+        quotes = to_quotes(quote_log)
+        with Outputs.rebuilt(self.spark, self.output_dir, self.settings) as outputs:
+            together(
+                self.spark,
+                lambda: outputs.route(with_leverage_in_force(quotes, leverage_log), 0),
+                lambda: self._write_counts(quotes, outputs),
+                lambda: outputs.leverage.merge(leverage_log, 0),
+                lambda: outputs.quarantine.append(unusable_records(quote_log), 0),
+            )
+        return outputs
 
-    def write_counts(self, quote_log: DataFrame) -> None:
+    def _write_counts(self, quotes: DataFrame, outputs: Outputs) -> None:
         """Write both count tables from one aggregate. Counts need no leverage and skip the join."""
         width_ms = self.settings.width_ms
-        arrivals = to_quotes(quote_log).select("seq", "symbol", "record_ms")
+        arrivals = quotes.select("seq", "symbol", "record_ms")
         marked = mark_late(arrivals, width_ms, self.settings.grace_ms)
         counts = aggregate(
             marked.groupBy("symbol", "start_time"),
@@ -57,24 +66,26 @@ class Backfill:
             arrivals="count(*)",
         )
         with cached(counts):
-            self.windows.replace(counts.where("quote_count > 0"))
-            self.totals.replace(aggregate(counts.groupBy("symbol"), quote_count="sum(arrivals)"))
+            outputs.windows.publish(counts.where("quote_count > 0"), 0)
+            totals = aggregate(counts.groupBy("symbol"), quote_count="sum(arrivals)")
+            outputs.totals.publish(totals, 0)
 
     def summary(self) -> DataFrame:
-        """Per symbol, what each of the stored outputs holds, to check them against each other."""
+        """Per symbol, what the rebuild put in each output, to check them against each other."""
+        outputs = Outputs(self.spark, self.output_dir, self.settings)
+        quotes, totals, windows = (log.read_batch(0) for log in outputs.sinks)
         routed = aggregate(
-            self.routed.read().groupBy("symbol", "topic"),
+            quotes.groupBy("symbol", "topic"),
             routed_quotes="count(*)",
             leveraged_quotes="count(leverage)",
         )
         windowed = aggregate(
-            self.windows.read().groupBy("symbol"),
+            windows.groupBy("symbol"),
             windowed_quotes="sum(quote_count)",
             active_windows="count(*)",
         )
-        totals = self.totals.read().withColumnRenamed("quote_count", "total_count")
         return (
-            routed.join(totals, "symbol", "left")
+            routed.join(totals.withColumnRenamed("quote_count", "total_count"), "symbol", "left")
             .join(windowed, "symbol", "left")
             .fillna(0, ["windowed_quotes", "active_windows"])
         )

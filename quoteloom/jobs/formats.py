@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import records, schemas
-from quoteloom.operators.wire import decode_records, undecoded_records
-from quoteloom.runtime import cached, together
+from quoteloom.operators.joins import lookup_join
+from quoteloom.operators.topics import decode_leverage
+from quoteloom.operators.wire import decode_records, undecoded_records, without_used_payloads
+from quoteloom.runtime import cached, cut_lineage, together
 from quoteloom.sources.avro_files import write_avro
 from quoteloom.sources.datasets import Snapshot
+from quoteloom.sources.files import Folder
 
 
 def decode_dump(
@@ -18,15 +21,46 @@ def decode_dump(
     versions: Mapping[int, records.Record] = records.QUOTE_VERSIONS,
 ) -> DataFrame:
     """Split encoded quotes into a typed log and a quarantine; return both, with a ``status``."""
-    spark = encoded.sparkSession
-    log = Snapshot(spark, f"{output_dir}/quote_log", schemas.QUOTE_LOG)
-    quarantine = Snapshot(spark, f"{output_dir}/quarantine", schemas.REJECTED_RECORDS)
-    with cached(decode_records(encoded, versions)) as decoded:
-        good = log.replace(decoded.where("status = 'ok'"))
-        bad = quarantine.replace(undecoded_records(decoded))
-    return bad.selectExpr(*schemas.ENVELOPE.names, "reason AS status").unionByName(
-        good.withColumn("status", F.lit("ok")), allowMissingColumns=True
+    good, bad = _split(decode_records(encoded, versions), output_dir, "quote_log")
+    return bad.unionByName(good.withColumn("status", F.lit("ok")), allowMissingColumns=True)
+
+
+def decode_leverage_dump(
+    encoded: DataFrame, output_dir: str, schema_id: int = records.LEVERAGE_PRICE_ID
+) -> DataFrame:
+    """Split encoded leverage into a typed log, deletes included, and a quarantine.
+
+    Returns both with a ``status`` and ``is_current``, true for a value that no later value or
+    delete of its key follows. A damaged record is not in the log, so it neither sets nor deletes.
+    """
+    log, bad = _split(decode_leverage(encoded, schema_id), output_dir, "leverage_log")
+    last = cut_lineage(log.groupBy("record_key").agg(F.max("seq").alias("last_seq")))
+    good = lookup_join(log, last, ["record_key"]).selectExpr(
+        *schemas.ENVELOPE.names,
+        "if(leverage IS NULL, 'delete', 'ok') AS status",
+        "symbol",
+        "leverage",
+        "leverage IS NOT NULL AND seq <=> last_seq AS is_current",
     )
+    return good.unionByName(bad.withColumn("is_current", F.lit(False)), allowMissingColumns=True)
+
+
+def _split(decoded: DataFrame, output_dir: str, log_name: str) -> tuple[DataFrame, DataFrame]:
+    """The stored log, and the envelope and ``status`` of what the stored quarantine holds."""
+    spark = decoded.sparkSession
+    log = Snapshot(spark, f"{output_dir}/{log_name}", schemas.INPUT_TABLES[log_name])
+    quarantine = Snapshot(spark, f"{output_dir}/quarantine", schemas.REJECTED_RECORDS)
+    with cached(without_used_payloads(decoded)) as rows:
+        good = log.replace(rows.where("status = 'ok'"))
+        bad = quarantine.replace(undecoded_records(rows))
+    return good, bad.selectExpr(*schemas.ENVELOPE.names, "reason AS status")
+
+
+def write_record_schemas(spark: SparkSession, path: str, namespace: str | None) -> None:
+    """Write the Avro schemas of the topics' records, one ``NAME.avsc`` each, for consumers."""
+    folder = Folder(spark, path)
+    for record in records.TOPIC_RECORDS:
+        folder.write_text(f"{record.name}.avsc", record.avro_schema(namespace))
 
 
 def export_topics(encoded: DataFrame, output_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
-from quoteloom.defaults import HOUR_MS
+from quoteloom.defaults import DAY_MS, HOUR_MS
 from quoteloom.functions.times import floor_to
-from quoteloom.operators.posts import Feed, accepted_records, check_posts, rejected_posts
+from quoteloom.operators.posts import Feed, accepted_records, check_distinct_posts, rejected_posts
 from quoteloom.runtime import cached, together
 from quoteloom.tables.distinct import DistinctLog
 
@@ -17,7 +17,7 @@ class PostIntake:
     def __init__(self, spark: SparkSession, feed: Feed, output_dir: str):
         self.feed = feed
         self.log = DistinctLog(
-            spark, f"{output_dir}/{feed.name}_log", feed.log_schema, "record_ms", ["seq"]
+            spark, f"{output_dir}/{feed.name}_log", feed.log_schema, "record_ms", ["seq"], DAY_MS
         )
         self.quarantine = DistinctLog(
             spark,
@@ -25,11 +25,12 @@ class PostIntake:
             schemas.REJECTED_POSTS,
             "received_ms",
             ["post_id"],
+            DAY_MS,
         )
 
     def add(self, posts: DataFrame, batch_id: int | None = None) -> None:
         """Validate a load of posts. Those taken in before are skipped, also after a crash."""
-        with cached(check_posts(posts.distinct(), self.feed)) as checked:
+        with cached(check_distinct_posts(posts, self.feed)) as checked:
             together(
                 posts.sparkSession,
                 lambda: self.log.append(accepted_records(checked, self.feed), batch_id),

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.operators.columns import aggregate
 from quoteloom.operators.compaction import last_per_key
 from quoteloom.operators.joins import lookup_join
-from quoteloom.runtime import together
+from quoteloom.runtime import cut_lineage
 from quoteloom.sources.datasets import Snapshot
 from quoteloom.tables.counts import TotalsTable, WindowTable
+from quoteloom.tables.loads import merge_load
 
 
 def compact_log(changelog: DataFrame, keys: Sequence[str], target_dir: str) -> DataFrame:
@@ -26,12 +27,8 @@ class CountTables:
         self.windows = WindowTable(spark, f"{output_dir}/window_counts")
 
     def merge(self, quotes: DataFrame, load_id: int) -> None:
-        """Add a load. Repeating it finishes what a failure left undone and counts nothing twice."""
-        together(
-            quotes.sparkSession,
-            lambda: self.totals.merge(quotes, load_id),
-            lambda: self.windows.merge(quotes, load_id),
-        )
+        """Add a load. A repeat counts nothing twice; other quotes under its number are refused."""
+        merge_load([self.totals, self.windows], quotes, load_id)
 
     def last_load(self) -> int:
         """The last load that reached both tables."""
@@ -48,4 +45,4 @@ class CountTables:
             quote_count="max(quote_count)",
         )
         totals = self.totals.read(load_id).withColumnRenamed("quote_count", "total_count")
-        return lookup_join(windows, totals, ["symbol"])
+        return lookup_join(cut_lineage(windows), totals, ["symbol"])

@@ -31,7 +31,8 @@ def serve_leverage(posts: DataFrame, lookups: DataFrame, output_dir: str) -> Dat
 
     def update_table() -> None:
         table = LeverageTable(spark, f"{output_dir}/leverage", BY_PUBLISH_TIME)
-        table.merge(intake.log.read(after=table.updates.last_batch()), intake.log.last_batch())
+        unmerged = intake.log.records().where(F.col("batch") > table.updates.last_batch())
+        table.merge(unmerged.drop("batch"), intake.log.last_batch())
 
     def answer() -> DataFrame:
         log = intake.log.read()

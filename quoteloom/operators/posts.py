@@ -27,6 +27,7 @@ class Feed:
 # The JSON field names that senders use.
 QUOTE_FEED = Feed("quote", schemas.QUOTE_LOG, "trade_value", ("tradeValue",), "isoDateTime")
 LEVERAGE_FEED = Feed("leverage", schemas.LEVERAGE_LOG, "leverage", ("leverage", "leveragePrice"))
+FEEDS = (QUOTE_FEED, LEVERAGE_FEED)
 
 
 def check_posts(posts: DataFrame, feed: Feed) -> DataFrame:
@@ -59,6 +60,11 @@ def check_posts(posts: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def check_distinct_posts(posts: DataFrame, feed: Feed) -> DataFrame:
+    """``check_posts`` with one row per id. Accepted bodies are gone before the shuffle."""
+    return check_posts(posts, feed).dropDuplicates(["post_id"])
+
+
 def accepted_records(checked: DataFrame, feed: Feed) -> DataFrame:
     """Accepted posts as log records: keyed by symbol, published on receipt, the id as ``seq``."""
     envelope = {

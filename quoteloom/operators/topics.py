@@ -93,3 +93,21 @@ def consume_outputs(messages: DataFrame, order: str, settings: Settings = Settin
         last_per_key(totals, ["symbol"], [order]).drop(order),
         last_per_key(windows, ["symbol", "start_time"], [order]).drop(order),
     )
+
+
+def final_records(messages: DataFrame, order: str, settings: Settings = Settings()) -> DataFrame:
+    """The records of any topics, still encoded, without the counts that a later one replaces.
+
+    The column ``order`` tells which is the later one. Window counts get their ``start_time``.
+    """
+    topic = F.col("topic")
+    windows = decode_records(
+        messages.where(topic == WINDOWS_TOPIC),
+        {settings.window_schema_id: records.QUOTES_PER_WINDOW},
+    ).select(*messages.columns, "start_time")
+    return (
+        messages.where(~topic.isin(TOTALS_TOPIC, WINDOWS_TOPIC))
+        .union(last_per_key(messages.where(topic == TOTALS_TOPIC), ["record_key"], [order]))
+        .withColumn("start_time", F.lit(None).cast("long"))
+        .union(last_per_key(windows, ["record_key", "start_time"], [order]))
+    )

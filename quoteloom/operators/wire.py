@@ -57,6 +57,12 @@ def decode_records(encoded: DataFrame, versions: Mapping[int, Record]) -> DataFr
     )
 
 
+def without_used_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep the bytes of only those records that may be set aside, before caching the rest."""
+    unused = F.expr("if(status != 'ok' OR record_key IS NULL, payload, NULL)")
+    return decoded.withColumn("payload", unused)
+
+
 def undecoded_records(decoded: DataFrame) -> DataFrame:
     """The records that did not decode, with their bytes and their status as the ``reason``."""
     damaged = decoded.where("status != 'ok'")

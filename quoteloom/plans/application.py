@@ -1,21 +1,38 @@
 """The whole service from end to end: rebuilt in one batch run, or streamed."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom import schemas
+from quoteloom import records, schemas
+from quoteloom.defaults import TOTALS_TOPIC, WINDOWS_TOPIC
 from quoteloom.jobs.backfill import Backfill
+from quoteloom.jobs.formats import write_record_schemas
 from quoteloom.operators.joins import lookup_join
 from quoteloom.operators.quotes import with_window
-from quoteloom.operators.topics import consume_outputs
-from quoteloom.plans.inputs import read_leverage_log, replay_quote_log
-from quoteloom.runtime import new_workspace
+from quoteloom.operators.topics import consume_outputs, final_records
+from quoteloom.plans.inputs import offset_reaching, read_leverage_log, replay_quote_log, split_log
+from quoteloom.runtime import cut_lineage, new_workspace
+from quoteloom.settings import Settings
 from quoteloom.sources.datasets import BatchLog
+from quoteloom.sources.folder_topics import FolderTopics
 from quoteloom.sources.inputs import read_table
-from quoteloom.streaming.application import run_from_logs, run_from_posts, start_wire_service
+from quoteloom.streaming.application import (
+    read_post_feeds,
+    run_from_logs,
+    run_from_posts,
+    start_ordered_topic_service,
+    start_publisher,
+    start_wire_service,
+)
 from quoteloom.streaming.enrichment import start_wire_routing
+from quoteloom.streaming.intake import start_stores
 from quoteloom.streaming.replay import Replay
+from quoteloom.streaming.runner import wait_for
+from quoteloom.tables.leverage import BY_PUBLISH_TIME
 from quoteloom.tables.outputs import Outputs
+from quoteloom.tables.stores import QuoteStores
 
 _ROUTED = ("symbol", "trade_value", "trade_time", "leverage", "topic")
 
@@ -33,9 +50,10 @@ def _locations(replay: Replay) -> tuple[str, str, str, str]:
     return replay.inbox("quotes"), replay.inbox("leverage"), replay.output_dir, replay.progress_dir
 
 
-def _with_total(routed: DataFrame, outputs: Outputs) -> DataFrame:
-    totals = outputs.totals.published().withColumnRenamed("quote_count", "total_count")
-    return lookup_join(routed, totals, ["symbol"])
+def _routed_with_total(outputs: Outputs) -> DataFrame:
+    last = outputs.committed()
+    totals = outputs.totals.published(last).withColumnRenamed("quote_count", "total_count")
+    return lookup_join(outputs.routed.read_batches(through=last), totals, ["symbol"])
 
 
 def quote_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,24 +78,29 @@ def quote_stream_resume(
     last_batches = []
     for _ in replay.deliveries():
         outputs = run_from_logs(spark, *_locations(replay))
-        last_batches.append(outputs.routed.last_batch())
+        last_batches.append(outputs.committed())
     run_no = F.when(F.col("batch") <= last_batches[0], 1).otherwise(2)
-    return _with_total(outputs.routed.read_batches(), outputs).select(
+    return _routed_with_total(outputs).select(
         "seq", "symbol", run_no.alias("run_no"), "leverage", "topic", "total_count"
     )
 
 
-def live_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service on posted JSON, and return each routed quote with its two final counts."""
-    replay = Replay(
+def _replay_posts(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay(
         "received_ms",
         quotes=read_table(spark, data_dir, "quote_posts"),
         leverage=read_table(spark, data_dir, "leverage_posts"),
     )
+
+
+def live_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the service on posted JSON, and return each routed quote with its two final counts."""
+    replay = _replay_posts(spark, data_dir)
     for _ in replay.deliveries():
         outputs = run_from_posts(spark, *_locations(replay))
-    routed = with_window(_with_total(outputs.routed.read(), outputs))
-    return lookup_join(routed, outputs.windows.published(), ["symbol", "start_time"]).selectExpr(
+    routed = cut_lineage(with_window(_routed_with_total(outputs)))
+    windows = outputs.windows.published(outputs.committed())
+    return lookup_join(routed, windows, ["symbol", "start_time"]).selectExpr(
         "seq AS post_id", *_ROUTED, "total_count", "quote_count AS window_count"
     )
 
@@ -103,3 +126,93 @@ def topic_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = BatchLog(spark, f"{replay.output_dir}/topics", schemas.MESSAGES, ["topic"])
     replay.play(start_wire_service, outputs, sent.append)
     return consume_outputs(sent.read_batches(), "batch")
+
+
+def posts_to_topics_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    quote_schema_id: int = records.STOCK_QUOTE_ID,
+    leverage_schema_id: int = records.LEVERAGE_PRICE_ID,
+) -> DataFrame:
+    """Publish streamed posts to the two input topics, serve these, and read all seven topics back.
+
+    Publisher and service share only the input topics. ``output_dir`` must be new. Its ``schemas``
+    are the records' Avro schemas, in ``namespace`` if one is given.
+    """
+    settings = Settings(quote_schema_id=quote_schema_id, leverage_schema_id=leverage_schema_id)
+    replay = _replay_posts(spark, data_dir)
+    folder, progress = output_dir or replay.output_dir, replay.progress_dir
+    write_record_schemas(spark, f"{folder}/schemas", namespace)
+    inputs, sent = (FolderTopics(spark, f"{folder}/{side}_topics") for side in ("input", "output"))
+    outputs = Outputs(spark, f"{folder}/service", settings, BY_PUBLISH_TIME)
+    posts = read_post_feeds(spark, replay.inbox("quotes"), replay.inbox("leverage"))
+    publisher = (posts, f"{folder}/publisher", inputs.send, f"{progress}/publisher")
+    for _ in replay.deliveries():
+        wait_for(start_publisher(*publisher, settings=settings))
+        service = (inputs.stream(), outputs, sent.send, f"{progress}/service")
+        wait_for(start_ordered_topic_service(*service))
+    return final_records(inputs.read().union(sent.read()), "batch", settings).selectExpr(
+        *("topic", "record_key", "seq AS post_id", "record_ms", "start_time"),
+        "hex(payload) AS payload_hex",
+    )
+
+
+def _everything_served(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """The stored counts and the answers to both tables of requests, told apart by ``kind``."""
+    counts = outputs.content().where(F.col("topic").isin(TOTALS_TOPIC, WINDOWS_TOPIC))
+    kind = f"if(topic = '{TOTALS_TOPIC}', 'total', 'window') AS kind"
+    intervals = outputs.count_ranges(read_table(spark, data_dir, "interval_requests"))
+    lookups = outputs.look_up(read_table(spark, data_dir, "leverage_lookups"))
+    return (
+        counts.selectExpr(kind, "symbol", "start_time AS item", "quote_count", "leverage")
+        .union(intervals.selectExpr("'interval'", "symbol", "request_id", "quote_count", "NULL"))
+        .union(lookups.selectExpr("'lookup'", "symbol", "request_id", "NULL", "leverage"))
+    )
+
+
+def backfill_handover_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    handover_ms: int = 1_709_812_800_000,
+) -> DataFrame:
+    """Rebuild the service from the logs up to a time, then let the stream carry it on.
+
+    Returns what the stored outputs serve after the rebuild (``stage`` 1) and after the stream (2),
+    and each routed quote under the stage that wrote it.
+    """
+    quote_history, new_quotes = split_log(read_table(spark, data_dir, "quote_log"), handover_ms)
+    leverage_history, new_leverage = split_log(read_leverage_log(spark, data_dir), handover_ms)
+    output_dir = output_dir or new_workspace(spark, "handover")
+    outputs = Backfill(spark, output_dir).run(quote_history, leverage_history)
+    stages = [_everything_served(spark, data_dir, outputs).selectExpr("1 AS stage", "*")]
+
+    replay = Replay("seq", quotes=new_quotes)
+    inboxes = replay.inbox("quotes"), replay.inbox("leverage")
+    new_leverage.write.parquet(replay.inbox("leverage"))
+    for _ in replay.deliveries():
+        outputs = run_from_logs(spark, *inboxes, output_dir, replay.progress_dir)
+    stages.append(_everything_served(spark, data_dir, outputs).selectExpr("2 AS stage", "*"))
+
+    routed = outputs.routed.read_batches(through=outputs.committed())
+    quotes = routed.selectExpr("if(batch = 0, 1, 2)", "topic", "symbol", "seq", "NULL", "leverage")
+    return reduce(lambda one, other: one.union(other), [*stages, quotes])
+
+
+def stream_maintenance_job(
+    spark: SparkSession, data_dir: str, maintain_at_ms: int = 1_709_812_800_000
+) -> DataFrame:
+    """Stream quotes into five stores, maintain them midway and at the end, and count their rows."""
+    quote_log = read_table(spark, data_dir, "quote_log")
+    stop = offset_reaching(quote_log, maintain_at_ms)
+    replay = Replay("seq", quotes=quote_log)
+    stop_after = None if stop is None else replay.cut_before(stop)
+    stores = QuoteStores(spark, replay.output_dir)
+    for number in replay.deliveries():
+        wait_for(start_stores(replay.stream("quotes"), stores, replay.progress_dir))
+        if number == stop_after:
+            stores.maintain()
+    stores.maintain()
+    return stores.inventory()

@@ -1,6 +1,12 @@
 """What the end-to-end runs return, in DuckDB SQL."""
 
+from quoteloom.plans.activity_sql import STREAM_QUOTE_SESSIONS
+from quoteloom.plans.audits_sql import STREAM_RESEND_FILTER
+from quoteloom.plans.counts_sql import STREAM_WINDOW_COUNTS, TOTAL_COUNTS, WINDOW_RETENTION
 from quoteloom.plans.inputs_sql import LOGS, POSTS, floored, topic_of
+from quoteloom.plans.intervals_sql import STREAM_INTERVAL_COUNT
+from quoteloom.plans.leverage_sql import LEVERAGE_LOOKUP
+from quoteloom.plans.prices_sql import STREAM_PRICE_BARS
 
 QUOTE_BACKFILL_JOB = f"""
 WITH {LOGS}
@@ -39,3 +45,40 @@ SELECT q.post_id, q.symbol, trade_value, trade_time, leverage, {topic_of("q.symb
 FROM posted_quotes q
 ASOF LEFT JOIN posted_changes c ON c.symbol = q.symbol AND c.record_ms <= q.record_ms
 """
+
+
+def _history(log: str) -> str:
+    handover = f"SELECT min(seq) FROM main.{log} WHERE record_ms >= 1709812800000"
+    return f"FROM main.{log} WHERE (seq >= ({handover})) IS NOT TRUE"
+
+
+_SERVED = f"""
+SELECT 'total' AS kind, symbol, NULL::BIGINT AS item, quote_count, NULL::DOUBLE AS leverage
+FROM ({TOTAL_COUNTS})
+UNION ALL SELECT 'window', symbol, start_time, quote_count, NULL FROM ({STREAM_WINDOW_COUNTS})
+UNION ALL SELECT 'interval', symbol, request_id, quote_count, NULL FROM ({STREAM_INTERVAL_COUNT})
+UNION ALL SELECT 'lookup', symbol, request_id, NULL, leverage FROM ({LEVERAGE_LOOKUP})
+"""
+
+BACKFILL_HANDOVER_JOB = f"""
+SELECT 1 AS stage, * FROM (
+    WITH quote_log AS ({_history("quote_log")}), leverage_log AS ({_history("leverage_log")})
+    {_SERVED}
+    UNION ALL FROM (WITH {LOGS} SELECT topic, symbol, seq, NULL, leverage FROM traced))
+UNION ALL
+SELECT 2, * FROM (
+    {_SERVED}
+    UNION ALL FROM (
+        WITH {LOGS} SELECT topic, symbol, seq, NULL, leverage
+        FROM replayed ANTI JOIN ({_history("quote_log")}) USING (seq)))
+"""
+
+STREAM_MAINTENANCE_JOB = f"""
+SELECT store, symbol, count(*) AS stored_rows, sum(quote_count)::BIGINT AS quote_count FROM (
+    SELECT 'totals' AS store, symbol, quote_count FROM ({TOTAL_COUNTS})
+    UNION ALL SELECT 'windows', symbol, quote_count FROM ({WINDOW_RETENTION})
+    UNION ALL SELECT 'bars', symbol, quote_count FROM ({STREAM_PRICE_BARS})
+    UNION ALL SELECT 'sessions', symbol, quote_count FROM ({STREAM_QUOTE_SESSIONS})
+    UNION ALL SELECT 'first_arrivals', symbol, 1 FROM ({STREAM_RESEND_FILTER}))
+GROUP BY ALL
+"""

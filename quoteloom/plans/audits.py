@@ -1,14 +1,18 @@
 """Checks on the feeds, the routes and the enrichment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.operators import audits
 from quoteloom.operators.counts import count_totals
 from quoteloom.operators.lateness import losses_by_grace
+from quoteloom.operators.partitions import CANDIDATE_PARTITION_COUNTS, partition_loads
 from quoteloom.operators.routing import rule_loads
 from quoteloom.plans.inputs import read_leverage_log, read_quotes, replay_quote_log
 from quoteloom.sources.inputs import read_checked_table, read_table
-from quoteloom.streaming.intake import cleaned_quote_log, start_resend_filter
+from quoteloom.streaming.intake import start_resend_filter
+from quoteloom.tables.stores import cleaned_quote_log
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +66,13 @@ def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses_by_grace(read_quotes(spark, data_dir))
 
 
+def partition_sizing(
+    spark: SparkSession, data_dir: str, partition_counts: Sequence[int] = CANDIDATE_PARTITION_COUNTS
+) -> DataFrame:
+    """Each partition's load and late quotes if the quote topic were split by key, to size it."""
+    return partition_loads(read_quotes(spark, data_dir), partition_counts)
+
+
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quotes into a cleaned log without the copies that redelivery added."""
     replay = replay_quote_log(spark, data_dir)

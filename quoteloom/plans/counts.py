@@ -13,11 +13,12 @@ from quoteloom.operators.counts import (
     window_updates,
 )
 from quoteloom.operators.lateness import find_late_quotes
-from quoteloom.plans.inputs import read_quotes, replay_quote_log
+from quoteloom.plans.inputs import read_quotes, replay_quote_log, split_log
 from quoteloom.runtime import new_workspace
 from quoteloom.sources.datasets import Snapshot
 from quoteloom.streaming.counts import start_totals, start_watermarked_windows, start_windows
 from quoteloom.tables.counts import LiveWindowTable, TotalsTable, WindowTable
+from quoteloom.tables.loads import merge_load
 
 
 def total_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +72,17 @@ def count_tables_merge(
     data_dir: str,
     output_dir: str | None = None,
     second_load_from_ms: int = 1_709_683_200_000,
+    load_id: int = 0,
 ) -> DataFrame:
     """Merge the quotes into the stored counts in two loads, and show each window after both.
 
-    The second load begins where stream time reaches ``second_load_from_ms``.
+    The second load begins where stream time reaches ``second_load_from_ms``. The loads are numbered
+    ``load_id`` and the next; numbers that the tables have with other quotes are refused.
     """
-    quotes = read_quotes(spark, data_dir)
-    cut = quotes.where(F.col("record_ms") >= second_load_from_ms).agg(F.min("seq")).first()[0]
-    in_first_load = F.lit(True) if cut is None else F.col("seq") < cut
     tables = CountTables(spark, output_dir or new_workspace(spark, "count-merge"))
-    tables.merge(quotes.where(in_first_load), 0)
-    tables.merge(quotes.where(~in_first_load), 1)
+    first, second = split_log(read_quotes(spark, data_dir), second_load_from_ms)
+    tables.merge(first, load_id)
+    tables.merge(second, load_id + 1)
     return tables.report()
 
 
@@ -90,12 +91,18 @@ def window_retention(
     data_dir: str,
     output_dir: str | None = None,
     retention_ms: int = RETENTION_MS,
+    load_id: int = 0,
 ) -> DataFrame:
-    """Store all window counts, expire those older than the retention, and return the rest."""
+    """Store all window counts, remove those older than the retention, and return the rest.
+
+    New quotes for a folder that was used before need a higher ``load_id``, or they are refused.
+    """
     path = f"{output_dir or new_workspace(spark, 'retention')}/window_counts"
     table = WindowTable(spark, path, retention_ms=retention_ms)
-    table.merge(read_quotes(spark, data_dir), 0)
-    table.expire()
+    merge_load([table], read_quotes(spark, data_dir), load_id)
+    if table.holds_expired():
+        table.expire()
+        table.free_space()
     return table.read()
 
 
@@ -115,9 +122,13 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.published()
 
 
-def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the window counts with Spark's watermark, which closes windows between batches."""
-    replay = replay_quote_log(spark, data_dir)
+def stream_watermark_counts(spark: SparkSession, data_dir: str, batches: int = 48) -> DataFrame:
+    """Stream the window counts with Spark's watermark, which closes windows between batches.
+
+    The log arrives in at least ``batches`` short stretches while the query keeps running. The
+    shorter they are, the fewer late quotes slip in before the watermark has caught up.
+    """
+    replay = replay_quote_log(spark, data_dir, batches)
     windows = LiveWindowTable(spark, f"{replay.output_dir}/{WINDOWS_TOPIC}")
-    replay.play(start_watermarked_windows, windows)
+    replay.play_live(start_watermarked_windows, windows)
     return windows.published()

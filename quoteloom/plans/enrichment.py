@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
-from quoteloom.jobs.backfill import Backfill
+from quoteloom.jobs.backfill import write_routed_history
 from quoteloom.operators.leverage import (
     with_change_in_force,
     with_final_leverage,
@@ -20,8 +20,8 @@ from quoteloom.streaming.enrichment import (
     start_leverage_table,
     start_routing,
 )
-from quoteloom.streaming.replay import Replay
-from quoteloom.streaming.runner import wait_for
+from quoteloom.streaming.replay import AT_ONCE, MIN_DELIVERIES, Replay
+from quoteloom.streaming.runner import running
 from quoteloom.tables.leverage import BY_PUBLISH_TIME, LeverageTable
 from quoteloom.tables.outputs import Outputs
 
@@ -62,11 +62,9 @@ def quote_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_sinks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every quote, with the leverage of its own time, to one of the three routed outputs."""
-    backfill = Backfill(spark, output_dir or new_workspace(spark, "routed"))
-    backfill.write_routed(
-        read_table(spark, data_dir, "quote_log"), read_leverage_log(spark, data_dir)
-    )
-    return backfill.routed.read().select(*_PROCESSED, "topic")
+    quote_log, log = read_table(spark, data_dir, "quote_log"), read_leverage_log(spark, data_dir)
+    routed = write_routed_history(quote_log, log, output_dir or new_workspace(spark, "routed"))
+    return routed.select(*_PROCESSED, "topic")
 
 
 def rule_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,9 +76,9 @@ def rule_routing(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return Snapshot(spark, path, routed.schema, ["topic"]).replace(routed).fillna("", "topic")
 
 
-def _replay_by_time(spark: SparkSession, data_dir: str) -> Replay:
-    quote_log = read_table(spark, data_dir, "quote_log")
-    return Replay("record_ms", quotes=quote_log, leverage=read_leverage_log(spark, data_dir))
+def _replay_by_time(spark: SparkSession, data_dir: str, batches: int = MIN_DELIVERIES) -> Replay:
+    quote_log, log = read_table(spark, data_dir, "quote_log"), read_leverage_log(spark, data_dir)
+    return Replay("record_ms", deliveries=batches, quotes=quote_log, leverage=log)
 
 
 def stream_enrich_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +99,22 @@ def stream_enrich_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.routed.read().select(*_PROCESSED)
 
 
-def stream_enrich_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_live(spark: SparkSession, data_dir: str, batches: int = 16) -> DataFrame:
     """Enrich streamed quotes at once from a leverage table that a second query keeps current.
 
-    The two queries share nothing but the stored table. ``batch`` is the micro-batch that wrote the
-    quote; all quotes of a symbol in one batch saw the same version of the table.
+    Both queries run side by side and share nothing but the stored table. The history arrives in at
+    least ``batches`` stretches of time, each one's leverage changes after its quotes, so a quote
+    may get a stale leverage but never one from its future. ``batch`` is the micro-batch that wrote
+    the quote; all quotes of one batch saw the same version of the table.
     """
-    replay = _replay_by_time(spark, data_dir)
-    outputs = Outputs(spark, replay.output_dir)
-    for _ in replay.deliveries():
-        changes, quotes = replay.stream("leverage"), replay.stream("quotes")
-        wait_for(start_leverage_table(changes, outputs.leverage, f"{replay.progress_dir}/leverage"))
-        wait_for(start_routing(quotes, outputs, f"{replay.progress_dir}/routing"))
+    replay = _replay_by_time(spark, data_dir, batches)
+    outputs, progress = Outputs(spark, replay.output_dir), replay.progress_dir
+    changes, quotes = replay.stream("leverage"), replay.stream("quotes")
+    with (
+        running(start_leverage_table(changes, outputs.leverage, f"{progress}/leverage", AT_ONCE)),
+        running(start_routing(quotes, outputs, f"{progress}/routing", AT_ONCE)) as routing,
+    ):
+        for number in replay.deliveries("quotes"):
+            routing.processAllAvailable()
+            replay.deliver("leverage", number)
     return outputs.routed.read_batches().select(*schemas.ENRICHED_QUOTES.names, "batch")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import records
-from quoteloom.jobs.formats import archive_quotes, decode_dump, export_topics
+from quoteloom.jobs.formats import archive_quotes, decode_dump, decode_leverage_dump, export_topics
 from quoteloom.operators.counts import count_totals, count_windows
 from quoteloom.operators.lateness import on_time_quotes
 from quoteloom.operators.leverage import with_final_leverage
-from quoteloom.operators.posts import LEVERAGE_FEED, QUOTE_FEED, accepted_records, check_posts
+from quoteloom.operators.posts import FEEDS, accepted_records, check_distinct_posts
 from quoteloom.operators.routing import route
 from quoteloom.operators.topics import (
     encode_leverage,
@@ -29,6 +29,17 @@ def wire_decode(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return decode_dump(read_table(spark, data_dir, "quote_wire"), output_dir)
 
 
+def leverage_wire_decode(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema_id: int = records.LEVERAGE_PRICE_ID,
+) -> DataFrame:
+    """Decode a dump of the leverage topic, telling a delete from a damaged record."""
+    output_dir = output_dir or new_workspace(spark, "leverage-decode")
+    return decode_leverage_dump(read_table(spark, data_dir, "leverage_wire"), output_dir, schema_id)
+
+
 def _export(encoded: DataFrame, output_dir: str | None) -> DataFrame:
     stored = export_topics(encoded, output_dir or new_workspace(encoded.sparkSession, "export"))
     return stored.withColumn("payload_hex", F.hex("payload")).drop("payload")
@@ -43,8 +54,8 @@ def post_topic_export(
 ) -> DataFrame:
     """Store the valid posts as the keyed bytes that the producers of the two input topics send."""
     quotes, leverage = (
-        accepted_records(check_posts(read_posts(spark, data_dir, feed).distinct(), feed), feed)
-        for feed in (QUOTE_FEED, LEVERAGE_FEED)
+        accepted_records(check_distinct_posts(read_posts(spark, data_dir, feed), feed), feed)
+        for feed in FEEDS
     )
     quotes = encode_quotes(quotes, quote_schema_id)
     return _export(quotes.union(encode_leverage(leverage, leverage_schema_id)), output_dir)

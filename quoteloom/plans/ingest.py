@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.jobs.ingest import PostIntake
-from quoteloom.operators.posts import LEVERAGE_FEED, QUOTE_FEED, Feed, check_posts, rejected_posts
+from quoteloom.operators.posts import (
+    FEEDS,
+    LEVERAGE_FEED,
+    QUOTE_FEED,
+    Feed,
+    check_posts,
+    rejected_posts,
+)
 from quoteloom.plans.inputs import read_posts
 from quoteloom.runtime import new_workspace
 from quoteloom.sources.datasets import Snapshot
@@ -13,8 +20,6 @@ from quoteloom.streaming.intake import start_post_intake
 from quoteloom.streaming.replay import Replay
 from quoteloom.streaming.runner import wait_for
 
-_FEEDS = (QUOTE_FEED, LEVERAGE_FEED)
-
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
     intake = PostIntake(spark, feed, output_dir or new_workspace(spark, f"{feed.name}-ingest"))
@@ -38,7 +43,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
         rejected_posts(check_posts(read_posts(spark, data_dir, feed), feed)).select(
             F.lit(feed.name).alias("feed"), "post_id", "reason", "body"
         )
-        for feed in _FEEDS
+        for feed in FEEDS
     )
     path = f"{output_dir or new_workspace(spark, 'rejects')}/quarantine"
     return Snapshot(spark, path, quotes.schema).replace(quotes.union(leverage).distinct())
@@ -46,9 +51,9 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds of posts into their logs, and account for every post by hour."""
-    posts = {feed.name: read_posts(spark, data_dir, feed) for feed in _FEEDS}
+    posts = {feed.name: read_posts(spark, data_dir, feed) for feed in FEEDS}
     replay = Replay("received_ms", **posts)
-    intakes = {feed.name: PostIntake(spark, feed, replay.output_dir) for feed in _FEEDS}
+    intakes = {feed.name: PostIntake(spark, feed, replay.output_dir) for feed in FEEDS}
     for _ in replay.deliveries():
         queries = [
             start_post_intake(replay.stream(name), intake, f"{replay.progress_dir}/{name}")

@@ -1,11 +1,12 @@
 """The inputs that most runs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.operators.posts import Feed
 from quoteloom.operators.quotes import to_priced_quotes, to_quotes
 from quoteloom.sources.inputs import read_table
-from quoteloom.streaming.replay import Replay
+from quoteloom.streaming.replay import MIN_DELIVERIES, Replay
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,18 @@ def read_posts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, f"{feed.name}_posts")
 
 
-def replay_quote_log(spark: SparkSession, data_dir: str) -> Replay:
+def replay_quote_log(spark: SparkSession, data_dir: str, batches: int = MIN_DELIVERIES) -> Replay:
     """The quote log, ready to be streamed in the order of its offsets."""
-    return Replay("seq", quotes=read_table(spark, data_dir, "quote_log"))
+    return Replay("seq", deliveries=batches, quotes=read_table(spark, data_dir, "quote_log"))
+
+
+def offset_reaching(log: DataFrame, time_ms: int) -> int | None:
+    """The offset at which a log first reaches a publish time; None if it never does."""
+    return log.where(F.col("record_ms") >= time_ms).agg(F.min("seq")).first()[0]
+
+
+def split_log(log: DataFrame, time_ms: int) -> tuple[DataFrame, DataFrame]:
+    """The records that arrived before the log first reached a publish time, and the rest."""
+    cut = offset_reaching(log, time_ms)
+    before = F.lit(True) if cut is None else F.col("seq") < cut
+    return log.where(before), log.where(~before)

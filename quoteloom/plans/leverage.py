@@ -13,6 +13,7 @@ from quoteloom.sources.inputs import read_table
 from quoteloom.streaming.enrichment import start_leverage_table
 from quoteloom.streaming.replay import Replay
 from quoteloom.tables.leverage import LeverageTable
+from quoteloom.tables.loads import merge_load
 
 
 def leverage_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +63,18 @@ def leverage_table_merge(
     data_dir: str,
     output_dir: str | None = None,
     second_load_from_ms: int = 1_709_834_400_000,
+    load_id: int = 0,
 ) -> DataFrame:
-    """Merge the log into the stored table in two loads, and report what the second one changed."""
+    """Merge the log into the stored table in two loads, and report what the second one changed.
+
+    The loads are numbered ``load_id`` and the next; numbers that the table has with other records
+    are refused.
+    """
     log = read_leverage_log(spark, data_dir)
     table = LeverageTable(spark, f"{output_dir or new_workspace(spark, 'leverage-merge')}/leverage")
-    table.merge(log.where(F.col("record_ms") < second_load_from_ms), 0)
-    table.merge(log.where(F.col("record_ms") >= second_load_from_ms), 1)
-    return table.changes(1)
+    merge_load([table], log.where(F.col("record_ms") < second_load_from_ms), load_id)
+    merge_load([table], log.where(F.col("record_ms") >= second_load_from_ms), load_id + 1)
+    return table.changes(load_id + 1)
 
 
 def stream_leverage_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,15 +25,19 @@ class Record:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
-    def avro_schema(self) -> str:
-        """The schema as JSON text; optional fields default to null."""
+    def avro_schema(self, namespace: str | None = None) -> str:
+        """The schema as JSON text; optional fields default to null.
+
+        Readers that generate classes from it find them by ``namespace`` and name.
+        """
         fields = [
             {"name": field.name, "type": ["null", field.kind], "default": None}
             if field.optional
             else {"name": field.name, "type": field.kind}
             for field in self.fields
         ]
-        return json.dumps({"type": "record", "name": self.name, "fields": fields})
+        names = {"name": self.name} | ({"namespace": namespace} if namespace else {})
+        return json.dumps({"type": "record", **names, "fields": fields})
 
 
 # Field names, types and order as the topics' producers and consumers know them.
@@ -57,6 +61,8 @@ QUOTES_PER_WINDOW = Record(
     ),
 )
 
+TOPIC_RECORDS = (STOCK_QUOTE, LEVERAGE_PRICE, PROCESSED_QUOTE, QUOTES_PER_WINDOW)
+
 # Default schema ids. A deployment passes the ids that its own registry assigned.
 UNTIMED_QUOTE_ID = 1
 STOCK_QUOTE_ID = 2

@@ -19,7 +19,14 @@ SESSION_OPTIONS = {
     # the Python call site of every expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state lives on the executors' disks and not on their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MAX_BATCH_ROWS_SETTING = "spark.quoteloom.maxBatchRows"
+_MAX_BATCH_ROWS = 1_000_000_000
 _MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -35,6 +42,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def max_batch_rows(spark: SparkSession) -> int:
+    """About how many records of a backlog one micro-batch takes; the rest wait for the next."""
+    return int(spark.conf.get(MAX_BATCH_ROWS_SETTING, str(_MAX_BATCH_ROWS)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

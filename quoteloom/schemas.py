@@ -40,6 +40,7 @@ INPUT_TABLES = {
     "quote_log": QUOTE_LOG,
     "leverage_log": LEVERAGE_LOG,
     "quote_wire": ENCODED_LOG,
+    "leverage_wire": ENCODED_LOG,
     "quote_posts": POSTS,
     "leverage_posts": POSTS,
     "leverage_lookups": LEVERAGE_LOOKUPS,

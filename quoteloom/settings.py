@@ -13,6 +13,9 @@ class Settings:
 
     ``single_log`` says that ``seq`` orders all quotes by arrival. Across the partitions of a topic
     it does not, and then only the quotes of earlier batches can make a streamed quote late.
+
+    ``max_batch_bytes`` bounds what one micro-batch takes from a folder of log files. Set it only if
+    the files' modification times follow the order of the log.
     """
 
     routes: Sequence[tuple[str, str]] = ROUTES
@@ -20,6 +23,7 @@ class Settings:
     width_ms: int = WINDOW_MS
     retention_ms: int = RETENTION_MS
     single_log: bool = True
+    max_batch_bytes: int | None = None
     untimed_quote_schema_id: int = records.UNTIMED_QUOTE_ID
     quote_schema_id: int = records.STOCK_QUOTE_ID
     leverage_schema_id: int = records.LEVERAGE_PRICE_ID

@@ -12,19 +12,19 @@ _AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 _TYPES = {"string": STRING, "long": LONG, "double": DOUBLE}
 
 
-def _dataset(spark: SparkSession, path: str, record: Record) -> Snapshot:
+def _dataset(spark: SparkSession, path: str, record: Record, namespace: str | None) -> Snapshot:
     schema = schema_of(**{field.name: _TYPES[field.kind] for field in record.fields})
-    options = {"avroSchema": record.avro_schema()}
+    options = {"avroSchema": record.avro_schema(namespace)}
     return Snapshot(spark, path, schema, file_format=_AVRO_FORMAT, options=options)
 
 
-def write_avro(rows: DataFrame, path: str, record: Record) -> None:
+def write_avro(rows: DataFrame, path: str, record: Record, namespace: str | None = None) -> None:
     """Replace the dataset at ``path`` with ``rows``, which must fill every required field."""
     renamed = rows.select(*(F.col(field.column).alias(field.name) for field in record.fields))
-    _dataset(rows.sparkSession, path, record).replace(renamed)
+    _dataset(rows.sparkSession, path, record, namespace).replace(renamed)
 
 
 def read_avro(spark: SparkSession, path: str, record: Record) -> DataFrame:
     """Read a dataset as ``record``. Optional fields that its files lack come back null."""
-    stored = _dataset(spark, path, record).read()
+    stored = _dataset(spark, path, record, None).read()
     return stored.select(*(F.col(field.name).alias(field.column) for field in record.fields))

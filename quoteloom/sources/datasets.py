@@ -17,7 +17,9 @@ from quoteloom.schemas import LONG, STRING, schema_of
 from quoteloom.sources.files import Folder
 
 
-class _Dataset:
+class Dataset:
+    """A folder of versions. It removes no folder but those that this very object wrote."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -38,9 +40,22 @@ class _Dataset:
     def discard_own_writes(self, keep: int) -> None:
         """Remove the folders that this very object wrote, except for the last ``keep``."""
         while len(self._own_writes) > keep:
-            version = self._own_writes.pop(0)
-            self.folder.remove(f"{version}/_SUCCESS")
-            self.folder.remove(version)
+            self._remove_own(self._own_writes[0])
+
+    def reserve_first_batch(self) -> None:
+        """Note that batch 0 is no stream's, so that a stream carries on from batch 1."""
+        self.folder.create("_REBUILT")
+
+    def first_streamed_batch(self) -> int:
+        return int(self.folder.exists("_REBUILT"))
+
+    def _remove_own(self, version: str) -> bool:
+        if version not in self._own_writes:
+            return False
+        self.folder.remove(f"{version}/_SUCCESS")
+        self.folder.remove(version)
+        self._own_writes.remove(version)
+        return True
 
     def _versions(self, parent: str) -> list[str]:
         """All attempts to write under ``parent``, finished or not, oldest first."""
@@ -84,7 +99,7 @@ class _Dataset:
         return all(size <= limit for size in accumulate(map(self.folder.size, folders)))
 
 
-class Snapshot(_Dataset):
+class Snapshot(Dataset):
     """A dataset that every write replaces as a whole."""
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -97,7 +112,7 @@ class Snapshot(_Dataset):
         return self._read(filter(None, [self._newest()]), self.schema)
 
 
-class PartitionedTable(_Dataset):
+class PartitionedTable(Dataset):
     """A dataset in which a write replaces just the partitions that it has rows for."""
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -115,7 +130,7 @@ class PartitionedTable(_Dataset):
         return self._read(newest.values(), self.schema)
 
 
-class BatchLog(_Dataset):
+class BatchLog(Dataset):
     """An append-only dataset of numbered batches, in which each number is stored at most once."""
 
     def _ids(self, after: int | None, through: int | None) -> list[int]:
@@ -162,6 +177,12 @@ class BatchLog(_Dataset):
         """The rows of one batch; none unless it is complete."""
         return self.read(batch_id - 1, batch_id)
 
+    def free_before(self, batch_id: int) -> list[str]:
+        """Remove this object's writes older than the batch's newest; return those of other runs."""
+        older = [one for n in self._ids(None, batch_id) for one in self._versions(f"batch={n}/")]
+        older.remove(self._newest(f"batch={batch_id}/"))
+        return [f"{self.folder.path}/{one}" for one in older if not self._remove_own(one)]
+
     def is_small(self, after: int | None = None, through: int | None = None) -> bool:
         """Whether the files of the batches in ``(after, through]`` fit the broadcast limit."""
         return self._are_small(self._folders(after, through))

@@ -36,6 +36,13 @@ class Folder:
     def create(self, relative: str = "") -> None:
         self._system.mkdirs(self._at(relative))
 
+    def write_text(self, relative: str, text: str) -> None:
+        stream = self._system.create(self._at(relative))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")

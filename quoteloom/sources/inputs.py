@@ -29,9 +29,14 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return read_table(spark, data_dir, name)
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream.
 
     A batch takes all files that are new, so files that arrive together need no order among them.
+    With ``max_batch_bytes`` it takes the oldest that fit, and at least one. That suits a producer
+    that writes its files one after another in the order of the log.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **options)

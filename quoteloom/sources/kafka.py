@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.defaults import LEVERAGE_TOPIC
+from quoteloom.runtime import max_batch_rows
+
 MAX_TOPIC_PARTITIONS = 2**16
 
 
@@ -31,11 +34,19 @@ def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) ->
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(max_batch_rows(spark)),
     }
     return to_encoded_log(spark.readStream.format("kafka").options(**(settings | options)).load())
 
 
 def send(records: DataFrame, servers: str, **options: str) -> None:
-    """Publish a batch of encoded records, each to its own ``topic``, at least once."""
+    """Publish a batch of encoded records, each to its own ``topic``, at least once.
+
+    Leverage records are sent in the order of their log, key by key, since a key's last one counts.
+    """
+    if "seq" in records.columns:
+        lane = F.when(F.col("topic") == LEVERAGE_TOPIC, F.xxhash64("record_key"))
+        records = records.repartition(F.coalesce(lane, "seq"))
+        records = records.sortWithinPartitions("record_ms", "seq")
     writer = to_messages(records).write.format("kafka")
     writer.option("kafka.bootstrap.servers", servers).options(**options).save()

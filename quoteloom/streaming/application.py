@@ -4,7 +4,7 @@ The inputs may be typed logs, encoded topics or posted JSON. In each case one qu
 quotes once and writes all five outputs under the same batch number.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom import schemas
 from quoteloom.defaults import LEVERAGE_TOPIC, QUOTES_TOPIC
 from quoteloom.jobs.ingest import PostIntake
-from quoteloom.operators.posts import LEVERAGE_FEED, QUOTE_FEED
+from quoteloom.operators.posts import FEEDS
 from quoteloom.operators.quotes import to_quotes, unusable_records
-from quoteloom.operators.wire import decode_records, skipped_records
+from quoteloom.operators.topics import decode_leverage, encode_leverage, encode_quotes
+from quoteloom.operators.wire import decode_records, skipped_records, without_used_payloads
 from quoteloom.runtime import cached, together
 from quoteloom.settings import Settings
 from quoteloom.sources import kafka
@@ -92,8 +93,8 @@ def run_from_logs(
 ) -> Outputs:
     """Run the service on two folders of log files, until they are used up or it is stopped."""
     outputs = Outputs(spark, output_dir, settings)
-    quote_log = read_inbox(spark, quotes_dir, schemas.QUOTE_LOG)
-    leverage_log = read_inbox(spark, leverage_dir, schemas.LEVERAGE_LOG)
+    quote_log = read_inbox(spark, quotes_dir, schemas.QUOTE_LOG, settings.max_batch_bytes)
+    leverage_log = read_inbox(spark, leverage_dir, schemas.LEVERAGE_LOG, settings.max_batch_bytes)
     wait_for(*start_from_logs(quote_log, leverage_log, outputs, progress_dir, every))
     return outputs
 
@@ -117,7 +118,7 @@ def start_wire_service(
             _serve(to_quotes(batch), batch_id, outputs, quarantine)
         send(outputs.messages(batch_id), batch_id)
 
-    decoded = decode_records(quote_records, outputs.settings.quote_versions)
+    decoded = without_used_payloads(decode_records(quote_records, outputs.settings.quote_versions))
     return start(decoded, handle, outputs.sinks, progress_dir, every)
 
 
@@ -138,6 +139,11 @@ def start_from_topics(
     )
 
 
+def kafka_sender(servers: str, options: Mapping[str, str] | None = None) -> Send:
+    """Sends each batch to Kafka, at least once."""
+    return lambda messages, _: kafka.send(messages, servers, **options or {})
+
+
 def run_from_kafka(
     spark: SparkSession,
     servers: str,
@@ -145,14 +151,18 @@ def run_from_kafka(
     progress_dir: str,
     every: str | None = None,
     settings: Settings = Settings(single_log=False),
+    options: Mapping[str, str] | None = None,
 ) -> Outputs:
-    """Run the service from its two Kafka input topics to its five Kafka output topics."""
+    """Run the service from its two Kafka input topics to its five Kafka output topics.
 
-    def send(messages: DataFrame, _: int) -> None:
-        kafka.send(messages, servers)
+    ``options`` go to Spark's Kafka source and sink: credentials, a group, a rate limit and so on.
+    """
+
+    def read(topic: str) -> DataFrame:
+        return kafka.read_topic(spark, servers, topic, **options or {})
 
     outputs = Outputs(spark, output_dir, settings)
-    inputs = (kafka.read_topic(spark, servers, topic) for topic in (QUOTES_TOPIC, LEVERAGE_TOPIC))
+    inputs, send = map(read, (QUOTES_TOPIC, LEVERAGE_TOPIC)), kafka_sender(servers, options)
     wait_for(*start_from_topics(*inputs, outputs, send, progress_dir, every))
     return outputs
 
@@ -172,33 +182,108 @@ def run_from_posts(
     a post that is delivered twice is routed and counted once.
     """
     outputs = Outputs(spark, output_dir, settings, BY_PUBLISH_TIME)
-    quote_intake = PostIntake(spark, QUOTE_FEED, output_dir)
-    leverage_intake = PostIntake(spark, LEVERAGE_FEED, output_dir)
+    serve = partial(_serve_in_order, outputs=outputs)
+    posts = read_post_feeds(spark, quotes_dir, leverage_dir)
+    wait_for(_start_intake(posts, outputs.path, serve, outputs.sinks, progress_dir, every))
+    return outputs
+
+
+def read_post_feeds(spark: SparkSession, quotes_dir: str, leverage_dir: str) -> DataFrame:
+    """The posts that arrive in the two folders as one stream, told apart by ``feed``."""
+    quote_posts, leverage_posts = (
+        read_inbox(spark, folder, schemas.POSTS).withColumn("feed", F.lit(feed.name))
+        for folder, feed in zip((quotes_dir, leverage_dir), FEEDS)
+    )
+    return quote_posts.union(leverage_posts)
+
+
+def start_publisher(
+    posts: DataFrame,
+    logs_dir: str,
+    send: Send,
+    progress_dir: str,
+    every: str | None = None,
+    settings: Settings = Settings(),
+) -> StreamingQuery:
+    """Validate the posts of ``read_post_feeds`` and ``send`` the new ones to the two input topics.
+
+    The logs and the quarantine under ``logs_dir`` are the memory by which a post that is delivered
+    again is known. The records also have ``seq`` and ``record_ms``; a minus zero is sent as zero.
+    """
+
+    def publish(quote_log: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        quote_log = quote_log.withColumn("trade_value", F.col("trade_value") + 0.0)
+        changes = changes.withColumn("leverage", F.col("leverage") + 0.0)
+        quotes = encode_quotes(quote_log, settings.quote_schema_id)
+        send(quotes.union(encode_leverage(changes, settings.leverage_schema_id)), batch_id)
 
-    def handle(posts: DataFrame, batch_id: int) -> None:
+    return _start_intake(posts, logs_dir, publish, [], progress_dir, every)
+
+
+def start_ordered_topic_service(
+    records: DataFrame, outputs: Outputs, send: Send, progress_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Serve both encoded input topics from one stream, in which each record has its ``topic``.
+
+    Each quote gets the leverage of its own publish time, as long as batches follow that time and
+    ``outputs`` orders leverage by it. ``send`` gets what ``Outputs.encoded`` gives.
+    """
+    settings = outputs.settings
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        of_quotes, of_leverage = (batch.topic == one for one in (QUOTES_TOPIC, LEVERAGE_TOPIC))
+        quotes = decode_records(batch.where(of_quotes), settings.quote_versions)
+        changes = decode_leverage(batch.where(of_leverage), settings.leverage_schema_id)
+        with (
+            cached(without_used_payloads(quotes)) as quotes,
+            cached(without_used_payloads(changes)) as changes,
+        ):
+            usable = changes.where("status = 'ok' AND record_key IS NOT NULL")
+            usable = usable.select(*schemas.LEVERAGE_LOG.names)
+            together(
+                batch.sparkSession,
+                lambda: _serve_in_order(quotes, usable, batch_id, outputs),
+                lambda: outputs.skipped_quotes.append(skipped_records(quotes), batch_id),
+                lambda: outputs.skipped_leverage.append(skipped_records(changes), batch_id),
+            )
+        send(outputs.encoded(batch_id), batch_id)
+
+    return start(records, handle, outputs.sinks, progress_dir, every)
+
+
+def _start_intake(
+    posts: DataFrame,
+    logs_dir: str,
+    use: Callable[[DataFrame, DataFrame, int], None],
+    sinks: list,
+    progress_dir: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Append each batch of posts to the two logs, and ``use`` what these took in."""
+    intakes = [PostIntake(posts.sparkSession, feed, logs_dir) for feed in FEEDS]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
         def take_in(intake: PostIntake) -> DataFrame:
-            intake.add(posts.where(F.col("feed") == intake.feed.name), batch_id)
+            intake.add(batch.where(F.col("feed") == intake.feed.name), batch_id)
             return intake.log.read_batch(batch_id)
 
-        quotes, changes = together(
-            spark, lambda: to_quotes(take_in(quote_intake)), lambda: take_in(leverage_intake)
-        )
+        use(*together(posts.sparkSession, *(partial(take_in, one) for one in intakes)), batch_id)
 
-        def write_routed() -> None:
-            outputs.route(enrich_in_order(quotes, changes, outputs.leverage, batch_id), batch_id)
+    return start(posts, handle, [*(one.log for one in intakes), *sinks], progress_dir, every)
 
-        together(
-            spark,
-            write_routed,
-            lambda: outputs.leverage.merge(changes, batch_id),
-            lambda: outputs.totals.merge(quotes, batch_id),
-            lambda: outputs.windows.merge_on_time(quotes, batch_id),
-        )
 
-    quote_posts, leverage_posts = (
-        read_inbox(spark, folder, schemas.POSTS).withColumn("feed", F.lit(feed.name))
-        for folder, feed in ((quotes_dir, QUOTE_FEED), (leverage_dir, LEVERAGE_FEED))
+def _serve_in_order(
+    quote_log: DataFrame, changes: DataFrame, batch_id: int, outputs: Outputs
+) -> None:
+    quotes = to_quotes(quote_log)
+
+    def write_routed() -> None:
+        outputs.route(enrich_in_order(quotes, changes, outputs.leverage, batch_id), batch_id)
+
+    together(
+        quotes.sparkSession,
+        write_routed,
+        lambda: outputs.leverage.merge(changes, batch_id),
+        lambda: outputs.totals.merge(quotes, batch_id),
+        lambda: outputs.windows.merge_on_time(quotes, batch_id),
     )
-    sinks = [quote_intake.log, leverage_intake.log, *outputs.sinks]
-    wait_for(start(quote_posts.union(leverage_posts), handle, sinks, progress_dir, every))
-    return outputs

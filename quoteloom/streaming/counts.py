@@ -49,7 +49,8 @@ def start_watermarked_windows(
     """Publish changed window counts from Spark's state store, closing windows by watermark.
 
     A batch costs only as much as the windows it touches, which suits short triggers. The watermark
-    moves between batches, so some quotes just past the grace period are still counted.
+    moves between batches and takes effect one batch later, so a late quote is still counted if its
+    window closed in its own batch or the one before.
     """
     grace_ms = windows.retention_ms - windows.width_ms
     counts = (
@@ -73,4 +74,4 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep each symbol's quoting sessions current, however late a quote comes."""
     times = to_quotes(quote_log).select("symbol", "record_ms")
-    return start(times, sessions.merge, [sessions.updates], progress_dir, every)
+    return start(times, sessions.merge, [sessions], progress_dir, every)

@@ -8,7 +8,7 @@ from quoteloom import schemas
 from quoteloom.operators.leverage import with_leverage_in_force
 from quoteloom.operators.quotes import to_quotes, unusable_records
 from quoteloom.operators.topics import decode_leverage
-from quoteloom.operators.wire import decode_records, skipped_records
+from quoteloom.operators.wire import decode_records, skipped_records, without_used_payloads
 from quoteloom.runtime import cached, together
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.streaming.runner import start
@@ -36,7 +36,7 @@ def start_wire_leverage_table(
             outputs.skipped_leverage.append(skipped_records(batch), batch_id)
             outputs.leverage.merge(changes.select(*schemas.LEVERAGE_LOG.names), batch_id)
 
-    decoded = decode_leverage(encoded, outputs.settings.leverage_schema_id)
+    decoded = without_used_payloads(decode_leverage(encoded, outputs.settings.leverage_schema_id))
     sinks = [outputs.leverage.updates, outputs.skipped_leverage]
     return start(decoded, handle, sinks, progress_dir, every)
 
@@ -72,7 +72,7 @@ def start_wire_routing(
                 lambda: outputs.skipped_quotes.append(skipped_records(batch), batch_id),
             )
 
-    decoded = decode_records(encoded, outputs.settings.quote_versions)
+    decoded = without_used_payloads(decode_records(encoded, outputs.settings.quote_versions))
     return start(decoded, handle, [outputs.routed, outputs.skipped_quotes], progress_dir, every)
 
 

@@ -1,13 +1,13 @@
-"""Streams that feed the logs: posted JSON, and quotes with their resent copies removed."""
+"""Streams that feed logs and stores: posted JSON, and quotes without their resent copies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom import schemas
 from quoteloom.jobs.ingest import PostIntake
 from quoteloom.operators.quotes import first_arrivals, to_quotes
 from quoteloom.streaming.runner import start
 from quoteloom.tables.distinct import DistinctLog
+from quoteloom.tables.stores import QuoteStores
 
 
 def start_post_intake(
@@ -17,12 +17,6 @@ def start_post_intake(
     return start(posts, intake.add, [intake.log, intake.quarantine], progress_dir, every)
 
 
-def cleaned_quote_log(spark: SparkSession, path: str) -> DistinctLog:
-    """A log of quotes in which no two differ only in their offset."""
-    identity = ["symbol", "trade_value", "trade_time"]
-    return DistinctLog(spark, path, schemas.QUOTES, "record_ms", identity)
-
-
 def start_resend_filter(
     quote_log: DataFrame, cleaned: DistinctLog, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -36,3 +30,20 @@ def start_resend_filter(
         cleaned.append(first_arrivals(quotes), batch_id)
 
     return start(to_quotes(quote_log), handle, [cleaned], progress_dir, every)
+
+
+def start_stores(
+    quote_log: DataFrame,
+    stores: QuoteStores,
+    progress_dir: str,
+    every: str | None = None,
+    maintain_every: int | None = None,
+) -> StreamingQuery:
+    """Feed all five stores, and maintain them after each ``maintain_every`` batches."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stores.merge(batch, batch_id)
+        if maintain_every and (batch_id + 1) % maintain_every == 0:
+            stores.maintain()
+
+    return start(quote_log, handle, stores.sinks, progress_dir, every)

@@ -22,7 +22,7 @@ def start_bars(
 ) -> StreamingQuery:
     """Publish the bars that each batch opened or corrected."""
     quotes = to_priced_quotes(quote_log).drop("trade_time")
-    return start(quotes, bars.merge, [bars.updates], progress_dir, every)
+    return start(quotes, bars.merge, [bars], progress_dir, every)
 
 
 class JumpMonitor:

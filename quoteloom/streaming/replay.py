@@ -1,19 +1,21 @@
 """Play stored logs into a streaming job, to reprocess history with the code that runs live."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.runtime import new_workspace, together
+from quoteloom.operators.slices import with_slice
+from quoteloom.runtime import max_batch_rows, new_workspace, together
 from quoteloom.sources.files import Folder
 from quoteloom.sources.inputs import read_inbox
-from quoteloom.streaming.runner import wait_for
+from quoteloom.streaming.runner import running, wait_for
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+AT_ONCE = "0 seconds"
 _CUT_ACCURACY = 100
 # Small row groups let a delivery of few files still be read by many tasks.
 _ROW_GROUP_BYTES = 2 * 1024**2
@@ -23,7 +25,8 @@ class Replay:
     """Delivers logs to inbox folders, stretch by stretch and in step with each other.
 
     The stretches are ranges of the column ``order_by``: those between the given ``cuts``, or else
-    ``deliveries`` of about equal size. Rows are neither changed nor shuffled. The inboxes and the
+    ``deliveries`` of about equal size, and more if these would exceed the session's batch size.
+    Each log is copied in one pass, its rows neither changed nor shuffled. The inboxes and the
     folders for the job's output and progress lie in a fresh workspace.
     """
 
@@ -31,7 +34,7 @@ class Replay:
         self,
         order_by: str,
         cuts: Sequence[int] | None = None,
-        deliveries: int = DELIVERIES,
+        deliveries: int = MIN_DELIVERIES,
         **logs: DataFrame,
     ):
         self._order_by = order_by
@@ -41,6 +44,8 @@ class Replay:
         self._folder = Folder(self._spark, new_workspace(self._spark, "replay"))
         self.output_dir = f"{self._folder.path}/output"
         self.progress_dir = f"{self._folder.path}/progress"
+        for name in logs:
+            self._folder.create(f"inbox/{name}")
 
     def inbox(self, name: str) -> str:
         """The folder that the named log arrives in."""
@@ -50,35 +55,53 @@ class Replay:
         """The named log as a stream."""
         return read_inbox(self._spark, self.inbox(name), self._logs[name].schema)
 
-    def deliveries(self) -> Iterator[int]:
-        """Deliver the next stretch of every log, then yield its number."""
-        numbers = range(len(self._cuts) + 1)
-        stretches = product(self._logs, numbers)
-        together(self._spark, *(partial(self._stage, *stretch) for stretch in stretches))
-        for number in numbers:
-            for name in self._logs:
-                self._folder.move(f"staged/{name}/{number}", f"inbox/{name}/delivery-{number}")
+    def cut_before(self, position: int) -> int:
+        """End a stretch just before ``position`` as well, and return that stretch's number."""
+        self._cuts = sorted({*self._cuts, position})
+        return self._cuts.index(position)
+
+    def deliveries(self, *names: str) -> Iterator[int]:
+        """Deliver the next stretch of the named logs, by default of all, then yield its number."""
+        together(self._spark, *(partial(self._stage, name) for name in self._logs))
+        for number in range(len(self._cuts) + 1):
+            for name in names or self._logs:
+                self.deliver(name, number)
             yield number
 
+    def deliver(self, name: str, number: int) -> None:
+        """Let one stretch of a log that ``deliveries`` was not asked for arrive, all at once."""
+        staged = f"staged/{name}/delivery={number}"
+        if self._folder.exists(staged):
+            self._folder.move(staged, f"inbox/{name}/delivery-{number}")
+
     def play(self, start_job: Callable[..., StreamingQuery], *outputs: object) -> None:
         """After every delivery, restart ``start_job(*streams, *outputs, progress_dir)``."""
         for _ in self.deliveries():
             wait_for(start_job(*map(self.stream, self._logs), *outputs, self.progress_dir))
 
+    def play_live(self, start_job: Callable[..., StreamingQuery], *outputs: object) -> None:
+        """Like ``play``, with one query that keeps running and takes each delivery as a batch."""
+        streams = map(self.stream, self._logs)
+        with running(start_job(*streams, *outputs, self.progress_dir, AT_ONCE)) as query:
+            for _ in self.deliveries():
+                query.processAllAvailable()
+
     def _even_cuts(self, deliveries: int) -> list[int]:
-        if deliveries < 2:
-            return []
         columns = (log.select(self._order_by) for log in self._logs.values())
-        levels = [number / deliveries for number in range(1, deliveries)]
-        cuts = F.percentile_approx(self._order_by, levels, _CUT_ACCURACY)
-        return reduce(lambda one, other: one.union(other), columns).agg(cuts).first()[0] or []
-
-    def _stage(self, name: str, number: int) -> None:
-        rows, position = self._logs[name], F.col(self._order_by)
-        if number > 0:
-            rows = rows.where(position >= self._cuts[number - 1])
-        if number < len(self._cuts):
-            rows = rows.where(position < self._cuts[number])
-        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(f"{self._folder.path}/staged/{name}/{number}")
-        self._folder.create(f"inbox/{name}")
+        positions = reduce(lambda one, other: one.union(other), columns)
+
+        def count_and_cut(parts: int) -> tuple[int, list[int]]:
+            levels = [number / parts for number in range(parts)]
+            cuts = F.percentile_approx(self._order_by, levels, _CUT_ACCURACY * parts)
+            rows, cuts = positions.agg(F.count("*"), cuts).first()
+            return rows, (cuts or [])[1:]
+
+        rows, cuts = count_and_cut(deliveries)
+        needed = math.ceil(rows / max_batch_rows(self._spark))
+        return count_and_cut(needed)[1] if needed > deliveries else cuts
+
+    def _stage(self, name: str) -> None:
+        points = [[cut] for cut in self._cuts]
+        rows = with_slice(self._logs[name], F.array(self._order_by), points, "delivery")
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery")
+        writer.parquet(f"{self._folder.path}/staged/{name}")

@@ -1,10 +1,12 @@
 """Start streaming queries and wait for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.sources.buckets import BucketedLog
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.files import Folder
 
@@ -14,7 +16,7 @@ _POLL_SECONDS = 1
 def start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
-    sinks: Sequence[BatchLog],
+    sinks: Sequence[BatchLog | BucketedLog],
     progress_dir: str,
     every: str | None = None,
     output_mode: str = "append",
@@ -22,15 +24,17 @@ def start(
     """Pass each micro-batch and its number to ``handle_batch``, which appends it to ``sinks``.
 
     Sinks skip a batch number that they already hold. A query without saved progress would count
-    from zero and so lose its first batches, which is why it may only start on empty sinks.
+    from zero and so lose its first batches, which is why it may only start on sinks that are empty
+    or hold nothing but a rebuild. The rebuild is their batch 0, and the stream's batches follow it.
     """
+    first = max(sink.first_streamed_batch() for sink in sinks)
     if not Folder(stream.sparkSession, progress_dir).names("offsets"):
         for sink in sinks:
-            if sink.last_batch() >= 0:
+            if sink.last_batch() >= first:
                 raise ValueError(f"{sink.folder.path} was not written from {progress_dir}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(lambda batch, number: handle_batch(batch, first + number))
         .outputMode(output_mode)
         .option("checkpointLocation", progress_dir)
         .trigger(**trigger)
@@ -38,6 +42,16 @@ def start(
     )
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Let a query run for the length of a block, and then work off the input that it has left."""
+    try:
+        yield query
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -10,6 +10,7 @@ from quoteloom.operators.compaction import last_per_key
 from quoteloom.operators.joins import narrow_to
 from quoteloom.runtime import cached
 from quoteloom.sources.datasets import BatchLog
+from quoteloom.sources.files import Folder
 
 # Aggregates for ``Changelog.upsert``. Counts only grow, so the largest stored one is the last.
 ADDED_COUNT = "max(if(is_change, 0, quote_count)) + sum(if(is_change, quote_count, 0))"
@@ -18,6 +19,12 @@ HAS_CHANGE = "bool_or(is_change)"
 _COPIES_KEPT_FOR_READERS = 4
 
 
+def beside_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Both in one table, told apart by ``is_change``."""
+    flagged = changes.selectExpr("*", "true AS is_change")
+    return flagged.union(stored.selectExpr(*changes.columns, "false"))
+
+
 class Changelog:
     """A table in which each batch writes only the rows it changed, and a key's last row counts.
 
@@ -35,9 +42,10 @@ class Changelog:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_every: int | None = 16,
+        compact_every: int = 16,
         time_key: str | None = None,
     ):
+        self.folder = Folder(spark, path)
         self.keys = list(keys)
         self.updates = BatchLog(spark, f"{path}/updates", schema)
         self.compacted = BatchLog(spark, f"{path}/compacted", schema)
@@ -55,7 +63,7 @@ class Changelog:
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new row of every key that the batch changed."""
         self.updates.append(self._in_time_order(changed), batch_id)
-        if self.compact_every and batch_id - self.compacted.last_batch() >= self.compact_every:
+        if batch_id - self.compacted.last_batch() >= self.compact_every:
             self.compact()
 
     def upsert(
@@ -74,10 +82,7 @@ class Changelog:
             return
 
         def publish_with(stored: DataFrame) -> None:
-            versions = changes.selectExpr("*", "true AS is_change").union(
-                stored.selectExpr(*changes.columns, "false")
-            )
-            self.publish(combine(versions).where("is_change"), batch_id)
+            self.publish(combine(beside_stored(changes, stored)).where("is_change"), batch_id)
 
         if self._is_small(before):
             publish_with(self.records(before))
@@ -110,9 +115,11 @@ class Changelog:
         is_one_write = base == through or self.updates.last_batch(through - 1) < 0
         return records.drop("batch") if is_one_write else self._last_rows(records)
 
-    def published(self) -> DataFrame:
-        """What a consumer of the whole changelog ends up with, expired keys included."""
-        return self._last_rows(self.updates.read_batches())
+    def published(self, through: int | None = None) -> DataFrame:
+        """The last update of every key; of expired keys too, unless their space was freed."""
+        if self.folder.exists("_TRIMMED"):
+            return self.read(through)
+        return self._last_rows(self.updates.read_batches(through=through))
 
     def compact(self, keep: Column | None = None) -> None:
         """Write the table as one row per key. Rows that ``keep`` rejects leave it for good.
@@ -125,6 +132,19 @@ class Changelog:
         self.compacted.rewrite(self._in_time_order(self.read(batch_id, keep)), batch_id)
         self.compacted.discard_own_writes(keep=_COPIES_KEPT_FOR_READERS)
 
+    def free_space(self) -> list[str]:
+        """Give up the updates and copies that the newest compacted copy supersedes.
+
+        Folders that this object wrote are removed, and those of other runs are returned. The batch
+        of that copy stays as an empty one, so that its number is not used again.
+        """
+        base = self.compacted.last_batch()
+        if base < 0:
+            return []
+        self.folder.create("_TRIMMED")
+        self.updates.rewrite(self.updates.read_batch(base).limit(0), base)
+        return self.updates.free_before(base) + self.compacted.free_before(base)
+
     def _in_time_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.time_key) if self.time_key else rows
 

@@ -65,11 +65,15 @@ class WindowTable(Changelog):
             self._newest_window = batch_id, newest
         return newest
 
-    def retained(self) -> DataFrame:
+    def retained(self, through: int | None = None) -> DataFrame:
         """The windows within the retention, whether or not the others are removed yet."""
-        through = self.updates.last_batch()
+        through = self.updates.last_batch(through)
         return self.read(through, self._is_retained("start_time", through))
 
+    def holds_expired(self) -> bool:
+        """Whether ``expire`` has anything to remove."""
+        return not self.records().where(~self._is_retained("start_time")).isEmpty()
+
     def expire(self) -> None:
         """Remove the windows that have passed the retention."""
         self.compact(self._is_retained("start_time"))

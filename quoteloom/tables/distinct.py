@@ -7,46 +7,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom.operators.joins import narrow_to
-from quoteloom.sources.datasets import BatchLog
+from quoteloom.runtime import cached
+from quoteloom.sources.buckets import BUCKET_MS, BucketedLog, overlaps
 
 
-class DistinctLog(BatchLog):
+class DistinctLog(BucketedLog):
     """A log that takes no row twice. Rows are the same if their ``time`` and ``keys`` are.
 
-    A copy has the time of its original, and each batch's folder is named after the span of time it
-    holds. Looking for copies therefore reads only the batches that overlap the new one.
+    A copy has the time of its original, so looking for copies reads only the new rows' buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, time: str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time: str,
+        keys: Sequence[str],
+        bucket_ms: int = BUCKET_MS,
     ):
-        super().__init__(spark, path, schema)
-        self.time = time
+        super().__init__(spark, path, schema, time, bucket_ms)
         self.identity = [time, *keys]
-        self._spans: dict[str, tuple[int, int]] = {}
-        self._indexed_through = -1
-
-    def rewrite(self, rows: DataFrame, batch_id: int) -> None:
-        """Store those of the distinct ``rows`` that no earlier batch holds. Null equals null."""
-        first, last = rows.agg(F.min(self.time), F.max(self.time)).first()
-        if first is None:
-            first, last = 0, -1
-        if overlapping := self._overlapping(first, last, batch_id - 1):
-            seen = self._read(overlapping, self.schema).where(F.col(self.time).between(first, last))
-            if not self._are_small(overlapping):
-                newest = max(self._spans[folder][1] for folder in overlapping)
-                stragglers = rows.where(F.col(self.time) <= newest)
-                seen = narrow_to(seen, stragglers.select(*self.identity))
-            same = " AND ".join(f"given.{name} <=> seen.{name}" for name in self.identity)
-            rows = rows.alias("given").join(seen.alias("seen"), F.expr(same), "left_anti")
-        self._write(rows, f"batch={batch_id}/", f"_{first}_{last}")
-
-    def _overlapping(self, first: int, last: int, through: int) -> list[str]:
-        if through < self._indexed_through:
-            raise ValueError("batches must be added in ascending order")
-        for folder in self._folders(self._indexed_through, through):
-            _, start, end = folder.split("_")
-            self._spans[folder] = int(start), int(end)
-        self._indexed_through = through
-        spans = self._spans.items()
-        return [folder for folder, (start, end) in spans if max(start, first) <= min(end, last)]
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store, as the given or the next batch, those of the distinct ``rows`` that are new.
+
+        Null equals null.
+        """
+        before = self.last_batch()
+        batch_id = before + 1 if batch_id is None else batch_id
+        if before < 0:
+            self.publish(rows, batch_id)
+        elif self.needs(batch_id):
+            with cached(rows):
+                self.publish(self._unseen(rows), batch_id)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        spans, time = self.spans(rows, self.time), F.col(self.time)
+        seen = self._records_to_merge_with(spans).where(overlaps(time, time, spans))
+        if not self.is_small(spans):
+            seen = narrow_to(seen, rows.select(*self.identity))
+        same = " AND ".join(f"given.{name} <=> seen.{name}" for name in self.identity)
+        return rows.alias("given").join(seen.alias("seen"), F.expr(same), "left_anti")

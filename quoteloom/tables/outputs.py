@@ -1,7 +1,8 @@
 """The datasets of one running service, and the two questions that clients ask of them."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,28 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.defaults import TOTALS_TOPIC, WINDOWS_TOPIC
 from quoteloom.operators import topics
-from quoteloom.operators.intervals import count_past_minutes
+from quoteloom.operators.intervals import count_past_minutes, count_ranges
+from quoteloom.operators.leverage import look_up_leverage
 from quoteloom.operators.replies import count_replies, with_leverage_reply
 from quoteloom.operators.routing import route
 from quoteloom.settings import Settings
 from quoteloom.sources.datasets import BatchLog
+from quoteloom.sources.files import Folder
 from quoteloom.tables.counts import LiveWindowTable, TotalsTable
 from quoteloom.tables.leverage import BY_OFFSET, LeverageTable
 
 
+def _rebuilds(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name.startswith("rebuild-")]
+
+
 class Outputs:
-    """Everything the service stores under one folder. Any session can read it during a run."""
+    """Everything the service stores under one folder. Any session can read it during a run.
+
+    The outputs are written side by side, and a batch is ``committed`` once all of them hold it. The
+    reading methods stop there, so they never show part of a batch. If the folder has a complete
+    rebuild, the outputs are those of the newest one.
+    """
 
     def __init__(
         self,
@@ -28,6 +40,9 @@ class Outputs:
         settings: Settings = Settings(),
         leverage_order: Sequence[str] = BY_OFFSET,
     ):
+        folder = Folder(spark, output_dir)
+        complete = [name for name in _rebuilds(folder) if folder.exists(f"{name}/_COMPLETE")]
+        self.path = output_dir = "/".join([folder.path, *complete[-1:]])
         self.settings = settings
         self.leverage = LeverageTable(spark, f"{output_dir}/leverage", leverage_order)
         self.routed = BatchLog(spark, f"{output_dir}/routed", schemas.ROUTED_QUOTES, ["topic"])
@@ -42,26 +57,55 @@ class Outputs:
         self.skipped_quotes = BatchLog(spark, f"{aside}/quote_wire", schemas.REJECTED_RECORDS)
         self.skipped_leverage = BatchLog(spark, f"{aside}/leverage_wire", schemas.REJECTED_RECORDS)
 
+    @classmethod
+    @contextmanager
+    def rebuilt(
+        cls, spark: SparkSession, output_dir: str, settings: Settings = Settings()
+    ) -> Iterator["Outputs"]:
+        """Empty outputs to write batch 0 to, which replace the old ones when the block succeeds."""
+        folder = Folder(spark, output_dir)
+        last = int(max(_rebuilds(folder), default="0").removeprefix("rebuild-"))
+        name = f"rebuild-{last + 1:06d}"
+        outputs = cls(spark, f"{folder.path}/{name}", settings)
+        for log in (*outputs.sinks, outputs.leverage.updates):
+            log.reserve_first_batch()
+        yield outputs
+        folder.create(f"{name}/_COMPLETE")
+
+    def committed(self) -> int:
+        """The last batch that all outputs hold; -1 before the first."""
+        return min(sink.last_batch() for sink in self.sinks)
+
     def route(self, enriched: DataFrame, batch_id: int) -> None:
         """Append each enriched quote of a batch to the output for its symbol."""
         routed = route(enriched, self.settings.routes, self.settings.default_topic)
         self.routed.append(routed, batch_id)
 
-    def messages(self, batch_id: int) -> DataFrame:
-        """What one batch added to the five outputs, encoded for their topics."""
+    def encoded(self, batch_id: int) -> DataFrame:
+        """What one batch added to the five outputs, encoded; quotes keep their offset and time."""
         routed, totals, windows = (log.read_batch(batch_id) for log in self.sinks)
-        return (
-            topics.encode_routed(routed, self.settings.routed_schema_id)
-            .select(*schemas.MESSAGES.names)
-            .union(topics.encode_totals(totals))
-            .union(topics.encode_windows(windows, self.settings.window_schema_id))
+        counts = topics.encode_windows(windows, self.settings.window_schema_id)
+        return topics.encode_routed(routed, self.settings.routed_schema_id).unionByName(
+            topics.encode_totals(totals).union(counts), allowMissingColumns=True
         )
 
+    def messages(self, batch_id: int) -> DataFrame:
+        """Topic, key and payload of what one batch added to the five outputs."""
+        return self.encoded(batch_id).select(*schemas.MESSAGES.names)
+
     def content(self) -> DataFrame:
         """All five outputs in one table: the routed quotes and the last update of each count."""
-        return topics.in_one_table(
-            self.routed.read(), self.totals.published(), self.windows.published()
-        )
+        last = self.committed()
+        counts = (table.published(last) for table in (self.totals, self.windows))
+        return topics.in_one_table(self.routed.read(through=last), *counts)
+
+    def look_up(self, requests: DataFrame) -> DataFrame:
+        """Answer a table of leverage lookups."""
+        return look_up_leverage(requests, self.leverage.live())
+
+    def count_ranges(self, requests: DataFrame) -> DataFrame:
+        """Answer a table of interval requests from the retained windows."""
+        return count_ranges(self.windows.retained(self.committed()), requests)
 
     def leverage_reply(self, symbol: str) -> DataFrame:
         """The JSON ``reply`` with a symbol's current leverage; no row if it has none."""
@@ -75,5 +119,5 @@ class Outputs:
         """
         if now_ms is None:
             now_ms = time.time_ns() // 1_000_000
-        windows = self.windows.retained().where(F.col("symbol") == symbol)
+        windows = self.windows.retained(self.committed()).where(F.col("symbol") == symbol)
         return count_replies(count_past_minutes(windows, now_ms, past_minutes)).select("reply")

@@ -1,12 +1,17 @@
 """The stored price bars."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.defaults import WINDOW_MS
 from quoteloom.operators.columns import aggregate
+from quoteloom.operators.compaction import last_per_key
+from quoteloom.operators.joins import narrow_to
 from quoteloom.operators.prices import BAR_PRICES, price_bars
+from quoteloom.runtime import cached
 from quoteloom.schemas import DOUBLE, LONG, STRING, schema_of
-from quoteloom.tables.changelog import ADDED_COUNT, HAS_CHANGE, Changelog
+from quoteloom.sources.buckets import BucketedLog, overlaps
+from quoteloom.tables.changelog import ADDED_COUNT, HAS_CHANGE, beside_stored
 
 _KEYS = ("start_time", "symbol")
 _TICK = schema_of(record_ms=LONG, seq=LONG, trade_value=DOUBLE)
@@ -33,22 +38,35 @@ def _combine_bars(versions: DataFrame) -> DataFrame:
     )
 
 
-class BarTable(Changelog):
+class BarTable(BucketedLog):
     """Open, high, low and close per symbol and window.
 
     A quote corrects its bar however late it comes, so no bar is ever final. They are kept in files
-    and not in streaming state, and a batch reads only those in its own time span. Because the table
-    grows with the history, compacting it is left to a scheduled job.
+    and not in streaming state, and a batch reads only the buckets of time that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, width_ms: int = WINDOW_MS):
-        super().__init__(spark, path, _BARS, _KEYS, compact_every=None, time_key="start_time")
+        super().__init__(spark, path, _BARS, "start_time")
         self.width_ms = width_ms
 
     def merge(self, quotes: DataFrame, batch_id: int) -> None:
         """Add quotes with usable prices, in any order."""
-        self.upsert(price_bars(quotes, self.width_ms), batch_id, _combine_bars)
+        changes = price_bars(quotes, self.width_ms)
+        if self.last_batch() < 0:
+            self.publish(changes, batch_id)
+        elif self.needs(batch_id):
+            with cached(changes):
+                versions = beside_stored(changes, self._touched_by(changes))
+                self.publish(_combine_bars(versions).where("is_change"), batch_id)
 
     def bars(self) -> DataFrame:
         """The current bars with plain prices."""
         return self.read().selectExpr("symbol", "start_time", *BAR_PRICES, "quote_count")
+
+    def _touched_by(self, changes: DataFrame) -> DataFrame:
+        spans, time = self.spans(changes, self.time), F.col(self.time)
+        stored = self._records_to_merge_with(spans).where(overlaps(time, time, spans))
+        return stored if self.is_small(spans) else narrow_to(stored, changes.select(*_KEYS))
+
+    def _current(self, records: DataFrame) -> DataFrame:
+        return last_per_key(records, _KEYS, ["batch"])

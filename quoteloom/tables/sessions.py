@@ -1,54 +1,62 @@
 """The stored quoting sessions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.operators.compaction import last_per_key
+from quoteloom.operators.joins import narrow_to
 from quoteloom.operators.sessions import SESSION_GAP_MS, merge_spans, quote_spans
 from quoteloom.runtime import cached
 from quoteloom.schemas import LONG, STRING, schema_of
-from quoteloom.tables.changelog import Changelog
+from quoteloom.sources.buckets import BucketedLog, overlaps
 
+_KEYS = ["symbol", "last_ms"]
 _SESSIONS = schema_of(symbol=STRING, first_ms=LONG, last_ms=LONG, quote_count=LONG)
 
 
-class SessionTable(Changelog):
+class SessionTable(BucketedLog):
     """The stretches in which each symbol is quoted without a pause longer than the gap.
 
-    A late quote can move a session's start or join two sessions. The changelog withdraws the ones
-    that no longer exist with a null ``quote_count``. Because the table grows with the history,
-    compacting it is left to a scheduled job.
+    A session lies in the bucket of its last quote, so one that has run for a year is still found in
+    the newest. A quote can move a session's end or join two sessions; the ones that no longer exist
+    are withdrawn with a null ``quote_count``.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_ms: int = SESSION_GAP_MS):
-        keys = ["symbol", "first_ms"]
-        super().__init__(spark, path, _SESSIONS, keys, compact_every=None, time_key="first_ms")
+        super().__init__(spark, path, _SESSIONS, "last_ms")
         self.gap_ms = gap_ms
 
-    def read(
-        self,
-        through: int | None = None,
-        where: Column | None = None,
-        wanted: DataFrame | None = None,
-    ) -> DataFrame:
-        return super().read(through, where, wanted).where("quote_count IS NOT NULL")
-
     def merge(self, quotes: DataFrame, batch_id: int) -> None:
-        """Add quotes in any order. Only sessions within a gap of their time span are read."""
+        """Add quotes in any order."""
         if not self.needs(batch_id):
             return
         spans = quote_spans(quotes, self.gap_ms)
-        if self.updates.last_batch() < 0:
+        if self.last_batch() < 0:
             self.publish(merge_spans(spans, self.gap_ms), batch_id)
             return
-        time = F.col("record_ms")
-        start, end = quotes.agg(F.min(time) - self.gap_ms, F.max(time) + self.gap_ms).first()
-        nearby = (F.col("last_ms") >= start) & (F.col("first_ms") <= end)
-        with cached(self.read(batch_id - 1, nearby, quotes.select("symbol"))) as before:
-            old = before.selectExpr(*self.keys, "last_ms AS old_end", "quote_count AS old_count")
+        with cached(self._within_reach(quotes)) as before:
+            old = before.selectExpr(*_KEYS, "first_ms AS old_start", "quote_count AS old_count")
             changed = (
                 merge_spans(spans.unionByName(before), self.gap_ms)
-                .join(old, self.keys, "full")
+                .join(old, _KEYS, "full")
                 .where("NOT quote_count <=> old_count")
-                .withColumn("last_ms", F.coalesce("last_ms", "old_end"))
+                .withColumn("first_ms", F.coalesce("first_ms", "old_start"))
             )
             self.publish(changed, batch_id)
+
+    def _within_reach(self, quotes: DataFrame) -> DataFrame:
+        """The sessions at most a gap away from the quotes. Older buckets are not opened."""
+        spans = {
+            bucket: (first - self.gap_ms, last + self.gap_ms)
+            for bucket, (first, last) in self.spans(quotes, "record_ms").items()
+        }
+        oldest = min((first // self.bucket_ms for first, _ in spans.values()), default=float("inf"))
+        buckets = [bucket for bucket in self.buckets() if bucket >= oldest]
+        nearby = overlaps(F.col("first_ms"), F.col("last_ms"), spans)
+        records = self._records_to_merge_with(buckets).where(nearby)
+        if not self.is_small(buckets):
+            records = narrow_to(records, quotes.select("symbol").distinct())
+        return self._current(records).drop("batch")
+
+    def _current(self, records: DataFrame) -> DataFrame:
+        return last_per_key(records, _KEYS, ["batch"]).where("quote_count IS NOT NULL")

@@ -60,6 +60,13 @@ def _payload(rng: random.Random) -> bytes | None:
     return rng.choice([whole] * 4 + [None, whole[:at], flipped, whole + b"\x80"])
 
 
+def _leverage_payload(rng: random.Random) -> bytes | None:
+    symbol, price = rng.choice([*SYMBOLS, b"\xff"]), rng.choice(PRICES)
+    record = avro_by_hand.string_bytes(symbol) + avro_by_hand.double_bytes(price)
+    whole = avro_by_hand.header(rng.choice([4, 4, 4, 1])) + record
+    return rng.choice([whole, whole, None, whole[: rng.randrange(len(whole))], whole + b"\1"])
+
+
 def _body(rng: random.Random, amount_field: str) -> str | None:
     fields = {
         "symbol": rng.choice(SYMBOLS + [None, 7203, ["APPL"]]),
@@ -121,6 +128,7 @@ def rough_rows(seed: int) -> dict[str, list[tuple]]:
             (4, "", "0042"),
             (5, "Ökrøz", "shadowed"),
         ],
+        "leverage_wire": [(*one, _leverage_payload(rng)) for one in _envelopes(rng, 200, SYMBOLS)],
     }
 
 

@@ -59,21 +59,33 @@ def test_the_service_takes_its_routes_and_windows_from_settings(spark, tmp_path)
     assert tuple(outputs.windows.read().first()) == ("film", 0, 60_000, 1)
 
 
-def test_the_kafka_command_reads_two_topics_and_sends_the_outputs(tmp_path, monkeypatch):
+def test_published_posts_reach_the_output_topics_with_the_given_options(tmp_path, monkeypatch):
     # Folders stand in for the broker's topics.
-    def read_topic(spark, servers: str, topic: str):
+    sent, given = [], {"kafka.security.protocol": "SSL"}
+
+    def read_topic(spark, servers: str, topic: str, **options: str):
+        assert options == given
+        own = [message for message in sent if message.topic == topic]
+        rows = [[message[name] for name in schemas.ENCODED_LOG.names] for message in own]
+        drop_file(f"{tmp_path}/{topic}", rows, schemas.ENCODED_LOG)
         return read_inbox(spark, f"{tmp_path}/{topic}", schemas.ENCODED_LOG)
 
-    sent = []
+    def send(messages, servers: str, **options: str) -> None:
+        assert options == given
+        sent.extend(messages.collect())
+
     monkeypatch.setattr(kafka, "read_topic", read_topic)
-    monkeypatch.setattr(kafka, "send", lambda messages, _: sent.extend(messages.collect()))
-    record = (0, "APPL", 0, quote_bytes(77, "APPL", 1.5, None))
-    drop_file(f"{tmp_path}/{defaults.QUOTES_TOPIC}", [record], schemas.ENCODED_LOG)
-    drop_file(f"{tmp_path}/{defaults.LEVERAGE_TOPIC}", [], schemas.ENCODED_LOG)
-    folders = [f"--{name}-dir={tmp_path}/{name}" for name in ("progress", "output")]
-    assert cli.main(["kafka", "broker:9092", *folders, "--set", "quote_schema_id=77"]) == 0
+    monkeypatch.setattr(kafka, "send", send)
+    drop_file(f"{tmp_path}/quotes", [(0, 0, '{"symbol":"APPL","tradeValue":1.5}')], schemas.POSTS)
+    drop_file(f"{tmp_path}/leverage", [], schemas.POSTS)
+    inboxes = [f"--{name}-dir={tmp_path}/{name}" for name in ("quotes", "leverage")]
+    shared = ["broker:9092", "--set=quote_schema_id=77", "--option=kafka.security.protocol=SSL"]
+    for command, *own in (["publish", *inboxes], ["kafka"]):
+        folders = [f"--{name}-dir={tmp_path}/{command}/{name}" for name in ("progress", "output")]
+        assert cli.main([command, *shared, *own, *folders]) == 0
+    assert sent[0].payload == quote_bytes(77, "APPL", 1.5, None)
     topics = [defaults.APPL_TOPIC, defaults.TOTALS_TOPIC, defaults.WINDOWS_TOPIC]
-    assert sorted(message.topic for message in sent) == topics
+    assert sorted(message.topic for message in sent) == [*topics, defaults.QUOTES_TOPIC]
 
 
 def test_a_job_takes_parameters_and_writes_its_result(spark, sample_dir, tmp_path):

@@ -5,11 +5,12 @@ import json
 import math
 import random
 import struct
+from collections import Counter
 
 import pytest
 
 from quoteloom import records, schemas
-from quoteloom.defaults import LEVERAGE_TOPIC, QUOTES_TOPIC
+from quoteloom.defaults import LEVERAGE_TOPIC, QUOTES_TOPIC, TOTALS_TOPIC, WINDOWS_TOPIC
 from quoteloom.operators.topics import encode_routed, encode_totals
 from quoteloom.operators.wire import decode_records
 from quoteloom.plans import application, application_sql, formats, ingest_sql
@@ -35,6 +36,20 @@ def test_decoding_agrees_with_a_record_by_record_reader(spark, data_dir):
     assert_rows(formats.wire_decode(spark, data_dir), expected)
 
 
+def test_a_damaged_leverage_record_neither_sets_nor_deletes_its_key(spark, data_dir):
+    # The leverage record has the layout of the untimed quote, under another schema id.
+    as_quote = {header(4): header(1), header(1): header(9), header(2): header(9)}
+    rows, last = [], {}
+    for seq, key, record_ms, payload in sql_rows("FROM leverage_wire ORDER BY seq", data_dir):
+        payload = payload and as_quote.get(payload[:5], payload[:5]) + payload[5:]
+        status, symbol, leverage, _ = decode_quote(payload)
+        rows.append((seq, key, record_ms, status.replace("no_payload", "delete"), symbol, leverage))
+        if status in ("ok", "no_payload"):
+            last[key] = seq
+    expected = [(*row, row[3] == "ok" and last[row[1]] == row[0]) for row in rows]
+    assert_rows(formats.leverage_wire_decode(spark, data_dir), expected)
+
+
 def test_each_kind_of_damage_gets_its_status(spark):
     untimed = header(2) + string_bytes("A") + double_bytes(1.0)
     cases = [
@@ -160,6 +175,34 @@ def test_consumers_of_the_encoded_outputs_read_the_typed_results(spark, data_dir
     assert_matches_sql(application.topic_service_job(spark, data_dir), expected, data_dir)
 
 
+def test_posts_travel_through_all_seven_topics(spark, data_dir, tmp_path):
+    prices = sql_rows(ingest_sql.LEVERAGE_INGEST, data_dir)
+    sent = [
+        (LEVERAGE_TOPIC, key, seq, ms, None, header(4) + string_bytes(key) + double_bytes(one + 0))
+        for seq, key, ms, _, one in prices
+    ]
+    routed = f"""
+        SELECT post_id, record_ms, r.symbol, r.trade_value + 0, r.trade_time, leverage, topic
+        FROM ({application_sql.LIVE_POSTS_JOB}) r
+        JOIN ({ingest_sql.QUOTE_INGEST}) USING (post_id)"""
+    totals, windows = Counter(), Counter()
+    for seq, ms, key, value, time, leverage, topic in sql_rows(routed, data_dir):
+        enriched = quote_bytes(3, key, value + 0, time)
+        enriched += optional(lambda price: double_bytes(price + 0), leverage)
+        sent.append((QUOTES_TOPIC, key, seq, ms, None, quote_bytes(2, key, value + 0, time)))
+        sent.append((topic, key, seq, ms, None, enriched))
+        totals[key] += 1
+        windows[key, ms - ms % 30_000] += 1
+    sent += [(TOTALS_TOPIC, key, None, None, None, n.to_bytes(8)) for key, n in totals.items()]
+    for (key, start), count in windows.items():
+        record = string_bytes(key) + b"".join(map(long_bytes, (start, start + 30_000, count)))
+        sent.append((WINDOWS_TOPIC, key, None, None, start, header(5) + record))
+    found = application.posts_to_topics_job(spark, data_dir, str(tmp_path), "org.example.quotes")
+    assert_rows(found, [(*envelope, payload.hex().upper()) for *envelope, payload in sent])
+    declared = [json.loads(file.read_text()) for file in tmp_path.glob("schemas/*.avsc")]
+    assert [schema["namespace"] for schema in declared] == ["org.example.quotes"] * 4
+
+
 def test_avro_files_declare_the_service_schema(spark, tmp_path):
     quotes = frame(spark, [(1, "A", 0, 1.5)], schemas.QUOTES).coalesce(1)
     write_avro(quotes, str(tmp_path), records.STOCK_QUOTE)

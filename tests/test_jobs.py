@@ -7,7 +7,7 @@ import pytest
 
 from quoteloom.cli import available_jobs
 from quoteloom.plans import counts, enrichment, intervals, leverage, leverage_sql
-from quoteloom.plans.inputs_sql import POSTS
+from quoteloom.plans.inputs_sql import LOGS, POSTS
 from quoteloom.tables.leverage import LeverageTable
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
 
@@ -31,6 +31,25 @@ def test_a_rerun_into_the_same_folder_doubles_nothing(spark, sample_dir, tmp_pat
     assert_rows(job(spark, sample_dir, str(tmp_path)), first)
 
 
+@pytest.mark.parametrize("name", ["leverage_table_merge", "count_tables_merge", "window_retention"])
+def test_new_input_is_refused_under_a_used_number(spark, sample_dir, rough_dir, tmp_path, name):
+    job = available_jobs()[name]
+    job(spark, sample_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="had other rows; new ones need a load_id above"):
+        job(spark, rough_dir, str(tmp_path))
+    symbols = {row.symbol for row in job(spark, rough_dir, str(tmp_path), load_id=2).collect()}
+    assert symbols & {"𝒜", "true", "L" * 300}
+
+
+def test_a_look_back_that_ends_inside_a_window_counts_all_of_it(spark, larger_sample_dir):
+    now_ms = 1_709_670_720_000
+    expected = f"""
+        WITH {LOGS} SELECT symbol, count(*) AS quote_count FROM quotes
+        WHERE start_time BETWEEN {now_ms} - 18000000 AND {now_ms} GROUP BY 1"""
+    found = intervals.trailing_count(spark, larger_sample_dir, now_ms=now_ms)
+    assert_matches_sql(found.select("symbol", "quote_count"), expected, larger_sample_dir)
+
+
 def test_every_record_lands_in_one_output_or_in_the_quarantine(spark, sample_dir, tmp_path):
     enrichment.routed_sinks(spark, sample_dir, str(tmp_path))
     folders = [*tmp_path.glob("routed/*/topic=*"), tmp_path / "quarantine"]

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quoteloom.cli import available_jobs
+from quoteloom.operators.posts import QUOTE_FEED, check_distinct_posts
+from quoteloom.plans.inputs import read_posts
 from quoteloom.runtime import cut_lineage, new_workspace
 from quoteloom.tables.outputs import Outputs
 from tests.building import quotes
@@ -72,6 +74,17 @@ def test_time_series_are_cut_into_blocks_of_time(plan_of, name):
     assert not re.search("SinglePartition|NestedLoop|CartesianProduct|Python", plan)
 
 
+def test_late_quotes_are_found_without_shuffling_the_other_quotes(plan_of):
+    assert "quote_log" not in plan_of("late_quotes")
+
+
+def test_posts_are_parsed_before_they_are_shuffled(spark, sample_dir, explain):
+    checked = check_distinct_posts(read_posts(spark, sample_dir, QUOTE_FEED), QUOTE_FEED)
+    after, before = explain(checked).split("Exchange")
+    assert "from_json" in before and "from_json" not in after
+    assert checked.where("reason IS NULL AND body IS NOT NULL").isEmpty()
+
+
 def test_a_client_question_reaches_the_scan_of_the_stored_table(spark, tmp_path, explain):
     outputs = Outputs(spark, tmp_path)
     for batch_id in range(2):

@@ -6,6 +6,8 @@ import importlib.util
 import pytest
 
 from quoteloom.cli import available_jobs
+from quoteloom.plans.inputs import replay_quote_log
+from quoteloom.runtime import MAX_BATCH_ROWS_SETTING
 from tests.comparing import assert_matches_sql, sql_rows
 
 
@@ -25,6 +27,13 @@ def test_job_matches_its_sql(spark, name, data_dir):
     assert_matches_sql(job(spark, data_dir), _stated_result(job), data_dir)
 
 
+@pytest.mark.parametrize("name", ["quote_stream_job", "stream_quote_sessions"])
+def test_smaller_batches_defer_rows_and_change_no_result(spark, sample_dir, set_option, name):
+    set_option(MAX_BATCH_ROWS_SETTING, 1000)
+    assert len(list(replay_quote_log(spark, sample_dir).deliveries())) == 5
+    assert_matches_sql(JOBS[name](spark, sample_dir), _stated_result(JOBS[name]), sample_dir)
+
+
 @pytest.mark.parametrize("name", ["count_bursts", "feed_outages"])
 def test_rare_events_match_their_sql_where_traffic_is_dense(spark, name, larger_sample_dir):
     job = JOBS[name]

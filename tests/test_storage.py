@@ -10,13 +10,14 @@ from quoteloom.operators.counts import count_totals, count_windows
 from quoteloom.operators.sessions import merge_spans, quote_spans
 from quoteloom.sources.datasets import BatchLog, PartitionedTable, Snapshot
 from quoteloom.sources.inputs import read_checked_table, table_path
-from quoteloom.streaming.intake import cleaned_quote_log
 from quoteloom.tables.changelog import Changelog
 from quoteloom.tables.counts import LiveWindowTable, WindowTable
 from quoteloom.tables.distinct import DistinctLog
 from quoteloom.tables.leverage import LeverageTable
+from quoteloom.tables.loads import merge_load
 from quoteloom.tables.prices import BarTable
 from quoteloom.tables.sessions import SessionTable
+from quoteloom.tables.stores import cleaned_quote_log
 from tests.building import frame, log_record, quotes, write_file
 from tests.comparing import assert_rows, rows_of
 
@@ -60,7 +61,7 @@ def test_a_distinct_log_knows_old_rows_after_it_is_reopened(spark, tmp_path, tot
     for load in loads:
         log = DistinctLog(spark, tmp_path, schemas.TOTALS, "quote_count", ["symbol"])
         log.append(load)
-    assert_rows(log.read_batches(), [("A", -5, 0), ("B", 1, 0), ("A", 900, 2), ("C", -5, 3)])
+    assert_rows(log.records(), [("A", -5, 0), ("B", 1, 0), ("A", 900, 2), ("C", -5, 3)])
 
 
 def test_a_write_replaces_only_its_own_partitions(spark, tmp_path, totals):
@@ -148,7 +149,7 @@ def test_count_tables_agree_after_a_half_finished_merge(spark, tmp_path):
     tables = CountTables(spark, tmp_path)
     second = quotes(spark, ("A", 1), ("A", 30_000))
     tables.merge(quotes(spark, ("A", 0)), 0)
-    tables.totals.merge(second, 2)
+    merge_load([tables.totals], second, 2)
     assert_rows(tables.report(), [("A", 0, 0, 1, 1)])
     tables.merge(second, 2)
     tables.merge(second, 2)

@@ -2,9 +2,12 @@
 
 import json
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quoteloom import schemas
 from quoteloom.defaults import (
@@ -15,10 +18,10 @@ from quoteloom.defaults import (
     TOTALS_TOPIC,
     WINDOWS_TOPIC,
 )
+from quoteloom.jobs.backfill import Backfill
 from quoteloom.plans import counts, counts_sql, enrichment
 from quoteloom.plans.inputs_sql import LOGS
 from quoteloom.settings import Settings
-from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.inputs import read_inbox
 from quoteloom.streaming.application import (
     run_from_logs,
@@ -26,9 +29,16 @@ from quoteloom.streaming.application import (
     start_from_logs,
     start_from_topics,
 )
-from quoteloom.streaming.enrichment import enrich_in_order, start_wire_routing
-from quoteloom.streaming.replay import Replay
-from quoteloom.streaming.runner import wait_for
+from quoteloom.streaming.counts import start_watermarked_windows
+from quoteloom.streaming.enrichment import (
+    enrich_in_order,
+    start_leverage_table,
+    start_routing,
+    start_wire_routing,
+)
+from quoteloom.streaming.replay import AT_ONCE, Replay
+from quoteloom.streaming.runner import running, wait_for
+from quoteloom.tables.counts import LiveWindowTable
 from quoteloom.tables.leverage import BY_PUBLISH_TIME, LeverageTable
 from quoteloom.tables.outputs import Outputs
 from tests.avro_by_hand import (
@@ -62,6 +72,24 @@ def _forget_last_commits(progress_dir: str) -> None:
             file.unlink()
 
 
+@contextmanager
+def _failing_writes(dataset: str) -> Iterator[None]:
+    """Expect the block to fail because nothing can be written to one dataset."""
+
+    def unless_down(write):
+        def guarded(writer: DataFrameWriter, path: str) -> None:
+            if f"/{dataset}/" in path:
+                raise OSError("storage is down")
+            write(writer, path)
+
+        return guarded
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="storage is down"):
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, unless_down(getattr(DataFrameWriter, name)))
+        yield
+
+
 def test_a_restart_carries_on_and_a_replayed_batch_changes_nothing(spark, folders):
     first = [log_record(1, "APPL", 0), log_record(2, None, 0), log_record(3, "X", DAY_MS)]
     _deliver(folders, first, [log_record(1, "APPL", 0, 2.0)])
@@ -93,21 +121,13 @@ def test_a_restart_carries_on_and_a_replayed_batch_changes_nothing(spark, folder
 
 
 @pytest.mark.parametrize("dataset", ["quote_log", "routed", "count-total-by-symbol-topic/updates"])
-def test_a_crash_between_outputs_loses_and_repeats_nothing(spark, folders, monkeypatch, dataset):
+def test_a_crash_between_outputs_loses_and_repeats_nothing(spark, folders, dataset):
     def post(post_id: int, **fields) -> tuple:
         return post_id, post_id, json.dumps({"symbol": "googl", **fields})
 
     drop_file(folders[0], [post(2, tradeValue=5), post(3)], schemas.POSTS)
     drop_file(folders[1], [post(1, leverage=7)], schemas.POSTS)
-    append = BatchLog.append
-
-    def failing_append(log: BatchLog, *arguments) -> None:
-        if log.folder.path.endswith(dataset):
-            raise OSError("storage is down")
-        append(log, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is down"):
-        patch.setattr(BatchLog, "append", failing_append)
+    with _failing_writes(dataset):
         run_from_posts(spark, *folders)
 
     drop_file(folders[0], [post(2, tradeValue=5), post(4, tradeValue=6)], schemas.POSTS)
@@ -118,12 +138,35 @@ def test_a_crash_between_outputs_loses_and_repeats_nothing(spark, folders, monke
     assert_rows(outputs.windows.published(), [("googl", 0, 30_000, 2)])
 
 
+@pytest.mark.parametrize("dataset", ["routed", TOTALS_TOPIC, WINDOWS_TOPIC])
+def test_readers_never_see_part_of_a_rebuild_or_of_a_batch(spark, folders, dataset):
+    def served() -> tuple:
+        outputs = Outputs(spark, folders[2])
+        count = json.loads(outputs.count_reply("A", 1, 0).first().reply)["count"]
+        return count, sorted(row.quote_count or 0 for row in outputs.content().collect())
+
+    history = frame(spark, [log_record(1, "A", 0)], schemas.QUOTE_LOG)
+    leverage_log = frame(spark, [log_record(1, "A", 0, 2.0)], schemas.LEVERAGE_LOG)
+    backfill = Backfill(spark, folders[2])
+    backfill.run(history, leverage_log)
+    with _failing_writes(dataset):
+        backfill.run(history.union(history), leverage_log)
+    _deliver(folders, [log_record(2, "A", 0)], [])
+    with _failing_writes(dataset):
+        run_from_logs(spark, *folders)
+    assert served() == (1, [0, 1, 1])
+
+    outputs = run_from_logs(spark, *folders)
+    assert served() == (2, [0, 0, 2, 2])
+    assert json.loads(outputs.leverage_reply("A").first().reply)["leverage"] == 2.0
+
+
 def test_the_tables_answer_while_the_service_keeps_running(spark, folders):
     now_ms = time.time_ns() // 1_000_000
     _deliver(folders, [], [])
     quote_log = read_inbox(spark, folders[0], schemas.QUOTE_LOG)
     leverage_log = read_inbox(spark, folders[1], schemas.LEVERAGE_LOG)
-    running = start_from_logs(
+    queries = start_from_logs(
         quote_log, leverage_log, Outputs(spark, folders[2]), folders[3], "200 milliseconds"
     )
     reader = Outputs(spark.newSession(), folders[2])
@@ -131,12 +174,12 @@ def test_the_tables_answer_while_the_service_keeps_running(spark, folders):
         for number in (1, 2):
             record = log_record(number, "A", now_ms, float(number))
             _deliver(folders, [record], [record])
-            for query in running:
+            for query in queries:
                 query.processAllAvailable()
             assert json.loads(reader.leverage_reply("A").first().reply)["leverage"] == number
             assert json.loads(reader.count_reply("A", 300).first().reply)["count"] == number
     finally:
-        for query in running:
+        for query in queries:
             query.stop()
 
 
@@ -210,8 +253,8 @@ def test_a_straggler_gets_the_leverage_known_on_arrival(spark, tmp_path):
     assert_rows(enriched.select("record_ms", "leverage"), [(50, 2.0), (199, 2.0), (200, 3.0)])
 
 
-def test_live_enrichment_uses_the_table_as_it_stood_for_each_batch(spark, data_dir):
-    enriched = enrichment.stream_enrich_live(spark, data_dir).collect()
+def test_live_enrichment_never_uses_a_leverage_from_the_future(spark, data_dir):
+    enriched = enrichment.stream_enrich_live(spark, data_dir, batches=5).collect()
     usable = f"WITH {LOGS} SELECT seq FROM quotes ORDER BY seq"
     assert sorted((row.seq,) for row in enriched) == sql_rows(usable, data_dir)
     in_order = "SELECT record_ms, record_key, leverage FROM leverage_log ORDER BY seq"
@@ -220,20 +263,39 @@ def test_live_enrichment_uses_the_table_as_it_stood_for_each_batch(spark, data_d
     assert len(batches) > 1
     for batch in batches:
         own = [row for row in enriched if row.batch == batch]
-        newest = max(row.record_ms for row in own)
-        following = min((row.record_ms for row in enriched if row.batch > batch), default=2**63)
-        # The delivery ended somewhere between this batch's last quote and the next one's first.
-        ends = {following} | {time for time, *_ in changes if newest < time < following}
+        oldest = min(row.record_ms for row in own)
+        # The table held all changes up to some moment before the batch's first quote.
+        ends = {oldest} | {time for time, *_ in changes if time < oldest}
         tables = [{key: value for time, key, value in changes if time < end} for end in ends]
         given = [repr(row.leverage) for row in own]
         assert given in [[repr(table.get(row.symbol)) for row in own] for table in tables]
 
 
+def test_quotes_flow_while_the_leverage_query_is_stopped(spark, folders):
+    _deliver(folders, [], [log_record(1, "A", 0, 1.0)])
+    outputs = Outputs(spark, folders[2])
+    quote_log = read_inbox(spark, folders[0], schemas.QUOTE_LOG)
+    leverage_log = read_inbox(spark, folders[1], schemas.LEVERAGE_LOG)
+    with running(start_routing(quote_log, outputs, f"{folders[3]}/quotes", AT_ONCE)) as routing:
+        for seq in (2, 3):
+            wait_for(start_leverage_table(leverage_log, outputs.leverage, f"{folders[3]}/leverage"))
+            _deliver(folders, [log_record(seq, "A", 0)], [log_record(seq, "A", 0, float(seq))])
+            routing.processAllAvailable()
+    assert_rows(outputs.routed.read().select("seq", "leverage"), [(2, 1.0), (3, 2.0)])
+
+
+def test_a_backlog_of_files_is_worked_off_in_bounded_batches(spark, folders):
+    for seq in (1, 2):
+        _deliver(folders, [log_record(seq, "A", 0)], [])
+    outputs = run_from_logs(spark, *folders, settings=Settings(max_batch_bytes=1))
+    assert_rows(outputs.totals.updates.read_batches(), [("A", 1, 0), ("A", 2, 1)])
+
+
 def test_the_watermark_drops_only_quotes_that_are_late(spark, rough_dir):
     def by_window(rows: list[tuple]) -> dict:
         return {row[:3]: row[3] for row in rows}
 
-    found = by_window(rows_of(counts.stream_watermark_counts(spark, rough_dir)))
+    found = by_window(rows_of(counts.stream_watermark_counts(spark, rough_dir, batches=8)))
     on_time = by_window(sql_rows(counts_sql.STREAM_WINDOW_COUNTS, rough_dir))
     every = by_window(sql_rows(counts_sql.WINDOW_COUNTS, rough_dir))
     assert found.keys() <= every.keys()
@@ -241,6 +303,20 @@ def test_the_watermark_drops_only_quotes_that_are_late(spark, rough_dir):
     assert sum(found.values()) < sum(every.values())
 
 
+@pytest.mark.parametrize(("idle_batches", "counted"), [(False, 4), (True, 3)])
+def test_the_watermark_takes_effect_one_batch_late(spark, set_option, idle_batches, counted):
+    # When the stream falls idle, that one batch is an empty one and no late quote gets through.
+    set_option("spark.sql.streaming.noDataMicroBatches.enabled", idle_batches)
+    arrivals = [("A", 0), ("B", DAY_MS - 1), ("A", 1), ("A", 2), ("B", DAY_MS), ("A", 3)]
+    arrivals += [("A", 4), ("A", 30_000)]
+    log = frame(spark, [log_record(n, *one) for n, one in enumerate(arrivals)], schemas.QUOTE_LOG)
+    replay = Replay("seq", cuts=range(1, 7), quotes=log)
+    windows = LiveWindowTable(spark, replay.output_dir)
+    replay.play_live(start_watermarked_windows, windows)
+    expected = [("A", 0, counted), ("A", 30_000, 1), ("B", DAY_MS - 30_000, 1), ("B", DAY_MS, 1)]
+    assert_rows(windows.published().drop("end_time"), expected)
+
+
 def test_a_start_without_its_saved_progress_is_refused(spark, folders):
     _deliver(folders, [], [log_record(1, "A", 0)])
     Outputs(spark, folders[2]).leverage.merge(frame(spark, [], schemas.LEVERAGE_LOG), 0)
