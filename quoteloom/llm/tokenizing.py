@@ -1,12 +1,14 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quoteloom.llm.arrays import binary_array, chunks, flat_bytes, offsets_of, spread
@@ -20,6 +22,9 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 2**20
 _WORDS_PER_CALL = 256
+_PROBE = f"It's  the END,\tisn't it?!\nÉté, 2024. {' x'.join(string.punctuation)}"
+# No UTF-8 sequence that starts below this byte is a mark that could combine with a letter.
+_FIRST_MARK_BYTE = 0xCC
 _PIECES = f"{KEY_SCHEMA}, start long, length long, doc_tokens long, ids binary"
 
 
@@ -37,8 +42,9 @@ def token_pieces(
     """Encode each text, append ``end_id``, and cut the ids after every ``max_tokens``.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library; executors need no copy of it.
-    ``by_word`` encodes each distinct word only once, which is several times faster. It gives the
-    same ids if, and only if, the tokenizer splits at white space and drops it.
+    ``by_word`` encodes each distinct word only once, which is several times faster. It is for
+    tokenizers that lower-case, drop white space and part letters from punctuation; one that is seen
+    to do otherwise is refused.
 
     Returns per piece ``doc_id``, ``text_hash``, ``start`` (its document's ids before it),
     ``length``, ``doc_tokens`` and ``ids`` as little-endian unsigned 32-bit numbers.
@@ -46,16 +52,23 @@ def token_pieces(
     A null or empty text is ``end_id`` alone. Every row is encoded, also a repeated one or one with
     a null id. Other columns are ignored, and an empty table gives no rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
+    definition = Path(tokenizer_path).read_bytes()
+    if by_word:
+        encoders = _TextEncoder(definition), _WordEncoder(definition, {})
+        if not np.array_equal(*(encoder.encode(pa.array([_PROBE]))[0] for encoder in encoders)):
+            raise ValueError(f"{tokenizer_path} cannot be applied word by word")
+    # A Python worker keeps its copy of a broadcast value, so its tasks share the words it has seen.
+    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(definition.value)
+        encoder = _WordEncoder(*shared.value) if by_word else _TextEncoder(shared.value[0])
         for batch in chunks(batches, "text"):
             ids, bounds = encoder.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _cut(batch, ended, np.diff(bounds) + 1, max_tokens)
 
-    return keyed_texts(docs).mapInArrow(encode_batches, _PIECES)
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(encode_batches, _PIECES)
 
 
 def _cut(batch: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, limit: int) -> pa.RecordBatch:
@@ -86,29 +99,47 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Remembers the ids of a bounded number of words, and starts afresh when it has that many."""
+    """Keeps the ids of a bounded number of words in ``known``, which is emptied when full."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, known: dict[str, bytes]):
         super().__init__(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.known = known
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added_tokens = [token.content.encode().lower() for token in added]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
+        words = Words(self._with_fewer_spellings(texts))
         numbered = words.numbered()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = [word for word in distinct if word not in self.known]
+        each = np.fromiter(map(self.known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(each, None))
         for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        encoded = pa.array([self.known[word] for word in distinct], pa.large_binary())
-        data, offsets = flat_bytes(encoded.take(numbered.indices))
+            some = new[first : first + _WORDS_PER_CALL]
+            each[some] = self._encode_words(distinct[some].tolist())
+        self.known.update(zip(distinct[new], each[new]))
+        data, offsets = flat_bytes(pa.array(each, pa.large_binary()).take(numbered.indices))
         return data.view(ID_TYPE), offsets[words.bounds] // ID_TYPE.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoded = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        each = binary_array(ids, ID_TYPE.itemsize * offsets).to_numpy(zero_copy_only=False)
-        self.known.update(zip(words, each))
+    def _with_fewer_spellings(self, texts: pa.Array) -> pa.Array:
+        """Spell "Word," as "word ,", wherever the tokenizer cannot tell the difference."""
+        data, bounds = flat_bytes(texts)
+        lowered = data.tobytes().lower()
+        if any(token in lowered for token in self.added_tokens):
+            return texts
+        plain = np.frombuffer(lowered, np.uint8).copy()
+        before_marks = np.flatnonzero(data[1:] >= _FIRST_MARK_BYTE)
+        plain[before_marks] = data[before_marks]
+        letters, punctuation = (
+            np.frombuffer(lowered.translate(bytes(chr(byte) in kind for byte in range(256))), bool)
+            for kind in (string.ascii_lowercase, string.punctuation)
+        )
+        cuts = np.flatnonzero(letters[:-1] & punctuation[1:]) + 1
+        spaced = np.insert(plain, cuts, ord(" "))
+        return binary_array(spaced, bounds + np.searchsorted(cuts, bounds))
+
+    def _encode_words(self, words: list[str]) -> np.ndarray:
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = ID_TYPE.itemsize * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
+        return binary_array(np.array(encoded.ids, ID_TYPE), offsets).to_numpy(zero_copy_only=False)

@@ -62,6 +62,21 @@ def test_sequences_give_back_the_documents_of_a_tokenizer_that_keeps_spaces(spar
     assert rebuilt == {n: ids.tobytes() for n, ids in _ids(texts, "byte_bpe_50k.json").items()}
 
 
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark):
+    rng = random.Random(5)
+    parts = [*"aJIsT'.,<=| \n\x1c\x85É9ΣİẞǅK中", "\u030c", "\u0307", "\u0338", "'LL", "Word"]
+    texts = {n: "".join(rng.choices(parts, k=n % 50)) for n in range(3000)}
+    texts[3000] = "a<|endoftext|>B. <|ENDOFTEXT|>"
+    pieces = queries.training_pieces(documents(spark, texts.items()).repartition(3))
+    expected = [(doc_id, ids.tobytes()) for doc_id, ids in _ids(texts).items()]
+    assert_rows(pieces.select("doc_id", "ids"), expected)
+
+
+def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word(spark):
+    with pytest.raises(ValueError, match="cannot be applied word by word"):
+        token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 8, by_word=True)
+
+
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
     pieces = frame(spark, [(size, 0, 0, size, b"\7\0\0\0" * size) for size in (4, 6)], _PIECES)
     sequences = assemble_sequences(pack_pieces(pieces, 8), pad_id=9, capacity=8)
