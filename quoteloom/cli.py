@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from quoteloom import schemas
 from quoteloom.plans import (
     activity,
     application,
@@ -22,6 +23,7 @@ from quoteloom.plans import (
 )
 from quoteloom.runtime import build_session
 from quoteloom.settings import Settings
+from quoteloom.sources.inputs import read_inbox
 from quoteloom.streaming.application import (
     kafka_sender,
     read_post_feeds,
@@ -30,6 +32,7 @@ from quoteloom.streaming.application import (
     run_from_posts,
     start_publisher,
 )
+from quoteloom.streaming.intake import start_stores
 from quoteloom.streaming.runner import wait_for
 from quoteloom.tables.outputs import Outputs
 from quoteloom.tables.stores import QuoteStores
@@ -135,6 +138,19 @@ def _publish(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _stores(arguments: argparse.Namespace) -> int:
+    spark, settings = build_session(), _settings(arguments)
+    query = start_stores(
+        read_inbox(spark, arguments.quotes_dir, schemas.QUOTE_LOG, settings.max_batch_bytes),
+        QuoteStores(spark, arguments.output_dir, settings),
+        arguments.progress_dir,
+        arguments.every,
+        arguments.maintain_every,
+    )
+    wait_for(query)
+    return 0
+
+
 def _maintain(arguments: argparse.Namespace) -> int:
     stores = QuoteStores(build_session(), arguments.output_dir, _settings(arguments))
     for folder in stores.maintain():
@@ -196,7 +212,10 @@ def _parser() -> argparse.ArgumentParser:
             metavar="NAME=VALUE",
             help="an option of Spark's Kafka source and sink, such as kafka.security.protocol=SSL",
         )
-    for service in (stream, kafka, publish):
+    stores = command("stores", _stores, "feed totals, windows, bars, sessions and first arrivals")
+    stores.add_argument("--quotes-dir", required=True)
+    stores.add_argument("--maintain-every", type=int, metavar="BATCHES")
+    for service in (stream, kafka, publish, stores):
         service.add_argument("--output-dir", required=True)
         service.add_argument("--progress-dir", required=True)
         service.add_argument("--every", help='keep running with this trigger, such as "30 seconds"')
@@ -212,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     maintain = command("maintain", _maintain, "compact the stores and print the superseded folders")
     maintain.add_argument("--output-dir", required=True, help="the folder of the five quote stores")
 
-    for configurable in (run, stream, kafka, publish, lookup, count, maintain):
+    for configurable in (run, stream, kafka, publish, stores, lookup, count, maintain):
         configurable.add_argument(
             "--set",
             type=_parameter,

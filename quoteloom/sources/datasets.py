@@ -178,10 +178,20 @@ class BatchLog(Dataset):
         return self.read(batch_id - 1, batch_id)
 
     def free_before(self, batch_id: int) -> list[str]:
-        """Remove this object's writes older than the batch's newest; return those of other runs."""
+        """Remove this object's writes older than the batch's newest; return those of other runs.
+
+        A batch's folder goes with its first write, which made it, so that listings stay short.
+        """
         older = [one for n in self._ids(None, batch_id) for one in self._versions(f"batch={n}/")]
         older.remove(self._newest(f"batch={batch_id}/"))
-        return [f"{self.folder.path}/{one}" for one in older if not self._remove_own(one)]
+        left = []
+        for version in older:
+            batch = version.partition("/")[0]
+            if not self._remove_own(version):
+                left.append(f"{self.folder.path}/{version}")
+            elif "version=00000000" in version and not self.folder.names(batch):
+                self.folder.remove(batch)
+        return left
 
     def is_small(self, after: int | None = None, through: int | None = None) -> bool:
         """Whether the files of the batches in ``(after, through]`` fit the broadcast limit."""

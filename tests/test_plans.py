@@ -86,9 +86,11 @@ def test_posts_are_parsed_before_they_are_shuffled(spark, sample_dir, explain):
 
 
 def test_a_client_question_reaches_the_scan_of_the_stored_table(spark, tmp_path, explain):
-    outputs = Outputs(spark, tmp_path)
+    outputs, batch = Outputs(spark, tmp_path), quotes(spark, ("A", 0))
     for batch_id in range(2):
-        outputs.windows.merge(quotes(spark, ("A", 0)), batch_id)
+        outputs.route(outputs.leverage.enrich(batch), batch_id)
+        outputs.totals.merge(batch, batch_id)
+        outputs.windows.merge(batch, batch_id)
     pushed = re.search(r"PushedFilters: \[(.*?)\]", explain(outputs.count_reply("A", 1, 60_000)))[1]
     assert "EqualTo(symbol,A)" in pushed and "LessThanOrEqual(start_time,60000)" in pushed
 

@@ -11,7 +11,7 @@ from quoteloom.sources import buckets
 from quoteloom.tables.prices import BarTable
 from quoteloom.tables.sessions import SessionTable
 from quoteloom.tables.stores import QuoteStores, cleaned_quote_log
-from tests.building import frame, log_record, quotes
+from tests.building import drop_file, frame, log_record, quotes
 from tests.comparing import assert_rows, rows_of
 
 
@@ -90,6 +90,17 @@ def test_the_command_names_what_other_runs_left(spark, stores, tmp_path, monkeyp
     assert set(map(Path, capsys.readouterr().out.split())) == superseded
 
 
+def test_a_stream_maintains_its_own_stores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    for seq in (1, 2):
+        drop_file(f"{tmp_path}/quotes", [log_record(seq, "A", seq)], schemas.QUOTE_LOG)
+    folders = [f"--{name}-dir={tmp_path}/{name}" for name in ("quotes", "progress", "output")]
+    assert cli.main(["stores", *folders, "--maintain-every=2", "--set=max_batch_bytes=1"]) == 0
+    stored = QuoteStores(spark, f"{tmp_path}/output").inventory()
+    assert_rows(stored.select("stored_rows", "quote_count"), [(1, 2)] * 4 + [(2, 2)])
+    assert [folder.name for folder in tmp_path.glob("output/totals/updates/*")] == ["batch=1"]
+
+
 def test_expired_windows_leave_the_storage(spark, sample_dir, tmp_path):
     kept = rows_of(counts.window_retention(spark, sample_dir, str(tmp_path)))
     assert_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), kept)
