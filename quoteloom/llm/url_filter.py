@@ -47,11 +47,11 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models, and the logistic curve from their difference to a probability."""
+    """The two language models, and the probability of blocking at some ascending scores."""
 
     markov: MarkovPair
-    slope: float
-    intercept: float
+    scores: Sequence[float] = (0.0,)
+    probabilities: Sequence[float] = (0.5,)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -101,9 +101,11 @@ def fit_url_model(
         )
         grams, *counts = (column.to_numpy() for column in counted.columns)
         markov = MarkovPair(grams, np.column_stack(counts), order)
-        scored = _with_scores(urls.where(held_out), markov)
-        histogram = scored.groupBy(F.round("score", _SCORE_DIGITS), "blocked").count().collect()
-    return UrlModel(markov, *_logistic_curve(*np.array(sorted(histogram), float).reshape(-1, 3).T))
+        scored = _with_scores(urls.where(held_out), UrlModel(markov))
+        histogram = scored.groupBy(F.round("score", _SCORE_DIGITS)).agg(
+            F.count("*"), F.count_if("blocked")
+        )
+        return UrlModel(markov, *zip(*_rising_rates(sorted(histogram.collect()))))
 
 
 def filter_urls(
@@ -123,15 +125,9 @@ def filter_urls(
     are judged alike and learnt once. Other columns are ignored, and an empty table gives no rows.
     """
     ruled = apply_rules(pages, rules)
-    model = model or fit_url_model(ruled)
-    probability = 1 / (1 + F.exp(-model.slope * F.col("score") - model.intercept))
-    by_model = F.when(probability > max_block_probability, BLOCK).otherwise(ALLOW)
-    return _with_scores(ruled, model.markov).select(
-        *("page_id", "host", "path", "rule"),
-        F.coalesce("verdict", by_model).alias("verdict"),
-        "score",
-        probability.alias("block_probability"),
-    )
+    by_model = F.when(F.col("block_probability") > max_block_probability, BLOCK).otherwise(ALLOW)
+    scored = _with_scores(ruled, model or fit_url_model(ruled))
+    return scored.withColumn("verdict", F.coalesce("verdict", by_model)).drop("url")
 
 
 def _in_portions(urls: pa.Array) -> Iterator[slice]:
@@ -151,34 +147,33 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
                 yield pa.record_batch({"gram": distinct, "allowed": allows, "blocked": blocks})
 
 
-def _with_scores(urls: DataFrame, markov: MarkovPair) -> DataFrame:
-    shared = Shared(urls.sparkSession, markov)
+def _with_scores(urls: DataFrame, model: UrlModel) -> DataFrame:
+    shared = Shared(urls.sparkSession, model)
 
-    @F.arrow_udf("double")
-    def score(batch: pa.Array) -> pa.Array:
-        scores = [shared.value.log_ratios(batch[some]) for some in _in_portions(batch)]
-        return pa.array(np.concatenate([[], *scores]))
+    @F.arrow_udf("score double, block_probability double")
+    def judge(batch: pa.Array) -> pa.Array:
+        model = shared.value
+        ratios = (model.markov.log_ratios(batch[some]) for some in _in_portions(batch))
+        scores = np.concatenate([[], *ratios])
+        chances = np.interp(scores, model.scores, model.probabilities)
+        return pa.StructArray.from_arrays([scores, chances], ["score", "block_probability"])
 
-    return urls.withColumn("score", score("url"))
+    return urls.withColumn("judged", judge("url")).select(*urls.columns, "judged.*")
 
 
-def _logistic_curve(
-    scores: np.ndarray, blocked: np.ndarray, weights: np.ndarray
-) -> tuple[float, float]:
-    """Platt scaling by Newton's method. Softened targets keep it finite if no example is missed."""
-    n_blocked, n_allowed = weights @ blocked, weights @ (1 - blocked)
-    targets = np.where(blocked, (n_blocked + 1) / (n_blocked + 2), 1 / (n_allowed + 2))
-    inputs = np.column_stack([scores, np.ones_like(scores)])
+def _rising_rates(histogram: list[tuple[float, int, int]]) -> list[tuple[float, float]]:
+    """Isotonic regression: pool ascending (score, URLs, blocked) until the blocked share rises.
+
+    Returns each pool's mean score and share. Half a URL on either side keeps small pools modest.
+    """
 
-    def loss(curve: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
+    def share(pool: np.ndarray) -> float:
+        return (pool[2] + 0.5) / (pool[1] + 1)
 
-    curve = np.zeros(2)
-    while True:
-        chances = np.exp(-np.logaddexp(0, -inputs @ curve))
-        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances)))
-        better = min((curve + step / 2**halvings for halvings in range(20)), key=loss)
-        if loss(better) >= loss(curve) * (1 - 1e-12):
-            return float(curve[0]), float(curve[1])
-        curve = better
+    pools = []
+    for score, urls, blocked in histogram:
+        pool = np.array([score * urls, urls, blocked])
+        while pools and share(pools[-1]) >= share(pool):
+            pool += pools.pop()
+        pools.append(pool)
+    return [(pool[0] / pool[1], share(pool)) for pool in pools]
