@@ -107,9 +107,9 @@ LOOKALIKES = (
 
 
 def labelled_paragraphs(
-    notices: Mapping[str, Sequence[str]] = NOTICES, variants: int = 12
+    notices: Mapping[str, Sequence[str]] = NOTICES, variants: int = 24
 ) -> Iterator[dict[str, str]]:
-    """Each notice as it is met in the wild: whole, with a word lost or set among other sentences.
+    """Each notice as it is met in the wild: cut short, with a word lost or among other sentences.
 
     The unknown class has lookalikes treated the same way, and notices' words in random order.
     """
@@ -118,6 +118,8 @@ def labelled_paragraphs(
 
     def varied(text: str) -> str:
         words = text.split()
+        head, tail = (chance.randint(0, len(words) // 4) for _ in range(2))
+        words = words[head : len(words) - tail]
         if len(words) > 5 and chance.random() < 0.5:
             del words[chance.randrange(len(words))]
         around = chance.sample(LOOKALIKES, chance.randrange(3))
@@ -128,6 +130,6 @@ def labelled_paragraphs(
             yield {"family": family, "text": text}
             for _ in range(variants):
                 yield {"family": family, "text": varied(text)}
-    for _ in range(variants * len(LOOKALIKES)):
+    for _ in range(variants * len(LOOKALIKES) // 2):
         jumble = chance.choices(all_words, k=chance.randint(1, 9))
         yield {"family": UNKNOWN, "text": " ".join(jumble)}
