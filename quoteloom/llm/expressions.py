@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the space and the five ASCII controls from tab to return.
+WORD = r"\S+"
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:

@@ -6,6 +6,7 @@ built-in Spark, and texts are never shuffled.
 """
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,7 +20,8 @@ from quoteloom.llm.staging import store
 # The character classes: white space, lower-case or caseless letters, digits, capitals, punctuation,
 # exclamation and question marks, and all others.
 _CHARACTER_BINS = 7
-_PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Letters that are listed one by one are matched by table, faster than by range or category.
+_PLAIN = rf"[{string.ascii_lowercase} ]+|[\s\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
 _DIGIT = r"\p{N}"
 _CLASSES = (r"[\p{Lu}\p{Lt}]", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]""", r"[!?¡¿！？]")
 _SYMBOL = r"[#*$%&|<>]"
@@ -31,6 +33,9 @@ _SHARE_STEPS = 10_000
 class QualityRules:
     """The limits. A distance lies between 0, for equal histograms, and 1.
 
+    A language's common words are the ``common_words`` function words, taken to be words of up to
+    ``function_word_length`` characters, that most of its texts have.
+
     Three guards protect short texts. Below ``min_words`` no distance is measured. A text may
     diverge further by ``sampling_margin`` times what a random sample of its length is expected to.
     And its first ``stray_digits`` digits, such as one key or phone number, are not counted.
@@ -39,6 +44,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     common_words: int = 20
+    function_word_length: int = 5
     max_character_distance: float = 0.16
     max_word_distance: float = 0.25
     stray_digits: int = 80
@@ -68,7 +74,7 @@ def judge_quality(
     """
     texts = _texts(docs)
     known = texts if trusted is None else _texts(trusted)
-    vocabulary = store(_common_words(known, rules.common_words), "common-words")
+    vocabulary = store(_common_words(known, rules), "common-words")
     profiles = store(_profiles(texts, vocabulary, rules), "text-profiles")
     examples = profiles if trusted is None else _profiles(known, vocabulary, rules)
     references = store(_references(examples, rules), "language-references")
@@ -100,14 +106,15 @@ def _texts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
 
 
-def _common_words(texts: DataFrame, size: int) -> DataFrame:
-    """Per language, the words that most texts have. Repeating a word in a text adds nothing."""
-    word = F.explode(F.array_distinct(matches(F.col("text"), WORD))).alias("word")
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """A word counts once per text, so that repetitive junk cannot make it common."""
+    short = matches(F.col("text"), rf"(?<!\S)\S{{1,{rules.function_word_length}}}+(?!\S)")
+    word = F.explode(F.array_distinct(short)).alias("word")
     by_use = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     counted = texts.where("lang != ''").select("lang", word).groupBy("lang", "word").count()
     return (
         counted.withColumn("rank", F.row_number().over(by_use))
-        .where(F.col("rank") <= size)
+        .where(F.col("rank") <= rules.common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list("word")).alias("common"))
     )
@@ -122,7 +129,7 @@ def _profiles(texts: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> D
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
             _repeated_words(words).alias("n_repeat_words"),
-            _word_counts(words, common, rules.common_words).alias("word_counts"),
+            _word_counts(words, common, rules).alias("word_counts"),
         )
 
     def of_marks(marks: Column) -> Column:
@@ -165,14 +172,18 @@ def _with_rest(counts: Column, whole: Column) -> Column:
     return let(counts, lambda known: F.array_append(known, whole - total(known)))
 
 
-def _word_counts(words: Column, common: Column, size: int) -> Column:
+def _word_counts(words: Column, common: Column, rules: QualityRules) -> Column:
     def histogram(places: Column) -> Column:
-        bins = F.sequence(F.lit(1).cast("long"), F.lit(size))
+        bins = F.sequence(F.lit(1).cast("long"), F.lit(rules.common_words))
         counts = F.transform(bins, lambda n: F.size(places) - F.size(F.array_remove(places, n)))
         return _with_rest(counts.cast("array<long>"), F.size(words))
 
-    places = F.transform(words, lambda word: F.array_position(common, word))
-    return let(F.array_remove(places, 0), histogram)
+    def places_in(known: Column) -> Column:
+        short = F.filter(words, lambda word: F.length(word) <= rules.function_word_length)
+        return F.array_remove(F.transform(short, lambda word: F.array_position(known, word)), 0)
+
+    # Copying the list unpacks its strings once, instead of at every comparison.
+    return let(let(F.transform(common, lambda word: word), places_in), histogram)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -208,11 +219,12 @@ def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose key, the leading part of their order, another value has too."""
 
     def beside_equal(ordered: Column) -> Column:
-        def recurs(value: Column, index: Column) -> Column:
-            before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
-            return (key(value) == before) | (key(value) == after)
+        def equals_previous(index: Column) -> Column:
+            return key(F.get(ordered, index)) == key(F.try_element_at(ordered, index))
 
-        return F.filter(ordered, recurs)
+        indexes = F.sequence(F.lit(1), F.greatest(F.size(ordered), F.lit(1)))
+        pairs = F.transform(F.filter(indexes, equals_previous), lambda n: F.array(n - 1, n))
+        return F.transform(F.array_distinct(F.flatten(pairs)), lambda index: ordered[index])
 
     return let(F.sort_array(values), beside_equal)
 
