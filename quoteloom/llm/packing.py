@@ -70,9 +70,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     with the two new names. No pieces give no rows; a null length or one too long is an error.
     """
     spark = pieces.sparkSession
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"),
+        "length",
+        F.xxhash64(*KEY, "start").alias("place"),
+        F.monotonically_increasing_id().alias("piece_no"),
+    )
+    stored = store(numbered, "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(fitting).count().collect())
+    histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have 1 to {capacity} tokens")
     patterns = shortest_pack_first(histogram, capacity)
@@ -81,20 +87,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         pa.schema((name, pa.int64()) for name in _SLOT_COLUMNS),
     )
 
-    rows = pieces.select(
-        F.struct("*").alias("piece"), "length", F.xxhash64(*KEY, "start").alias("place")
-    )
-    order = SlicedOrder.fit(rows, ["length"], ["place"], sum(histogram.values()))
-    return (
-        order.running_sum(rows, F.lit(1), "rank")
+    # Only lengths are ranked. The token ids are shuffled once, evenly, to meet their places.
+    lengths = stored.drop("piece")
+    order = SlicedOrder.fit(lengths, ["length"], ["place", "piece_no"], sum(histogram.values()))
+    places = (
+        order.running_sum(lengths, F.lit(1), "rank")
         .join(F.broadcast(spark.createDataFrame(slots)), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
-            "piece.*",
+            "piece_no",
             "first_sequence + (rank - first_rank) div repeats AS sequence_id",
             "first_offset + (rank - first_rank) % repeats * length AS offset",
         )
     )
+    return stored.join(places, "piece_no").select("piece.*", "sequence_id", "offset")
 
 
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +21,7 @@ ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 2**20
+_CACHE_BYTES = 2**25
 _WORDS_PER_CALL = 256
 _PROBE = f"It's  the END,\tisn't it?!\nÉté, 2024. {' x'.join(string.punctuation)}"
 # No UTF-8 sequence that starts below this byte is a mark that could combine with a letter.
@@ -54,16 +55,18 @@ def token_pieces(
     """
     definition = Path(tokenizer_path).read_bytes()
     if by_word:
-        encoders = _TextEncoder(definition), _WordEncoder(definition, {})
+        encoders = _TextEncoder(definition), _WordEncoder(definition)
         if not np.array_equal(*(encoder.encode(pa.array([_PROBE]))[0] for encoder in encoders)):
             raise ValueError(f"{tokenizer_path} cannot be applied word by word")
-    # A Python worker keeps its copy of a broadcast value, so its tasks share the words it has seen.
+    # A Python worker keeps its copy of a broadcast value, so its tasks can share one encoder.
     shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordEncoder(*shared.value) if by_word else _TextEncoder(shared.value[0])
+        definition, of_worker = shared.value
+        if not of_worker:
+            of_worker["encoder"] = (_WordEncoder if by_word else _TextEncoder)(definition)
         for batch in chunks(batches, "text"):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = of_worker["encoder"].encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _cut(batch, ended, np.diff(bounds) + 1, max_tokens)
 
@@ -99,29 +102,41 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Keeps the ids of a bounded number of words in ``known``, which is emptied when full."""
+    """Remembers words and their ids up to ``_CACHE_BYTES``; the common ones are met early."""
 
-    def __init__(self, definition: bytes, known: dict[str, bytes]):
+    def __init__(self, definition: bytes):
         super().__init__(definition)
-        self.known = known
+        self.known_words = self.known_ids = pa.array([], pa.binary())
+        # A word of the letters a to z needs neither normalising nor splitting.
+        self.bare_model = Tokenizer(self.tokenizer.model)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added_tokens = [token.content.encode().lower() for token in added]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(self._with_fewer_spellings(texts))
         numbered = words.numbered()
-        distinct = numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        each = np.fromiter(map(self.known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(each, None))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            each[some] = self._encode_words(distinct[some].tolist())
-        self.known.update(zip(distinct[new], each[new]))
-        data, offsets = flat_bytes(pa.array(each, pa.large_binary()).take(numbered.indices))
+        data, offsets = flat_bytes(self._ids_of(numbered.dictionary).take(numbered.indices))
         return data.view(ID_TYPE), offsets[words.bounds] // ID_TYPE.itemsize
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        wanted_as = pc.index_in(self.known_words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+        is_plain = pc.match_substring_regex(distinct, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        plain, other = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
+        new = distinct.take(np.append(plain, other))
+        places[np.append(plain, other)] = len(wanted_as) + np.arange(len(new))
+        ids = pa.concat_arrays(
+            [
+                self.known_ids,
+                *_encode_words(self.bare_model, new[: len(plain)]),
+                *_encode_words(self.tokenizer, new[len(plain) :]),
+            ]
+        )
+        if ids.nbytes + self.known_words.nbytes + new.nbytes <= _CACHE_BYTES:
+            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new]), ids
+        return ids.take(places)
+
     def _with_fewer_spellings(self, texts: pa.Array) -> pa.Array:
         """Spell "Word," as "word ,", wherever the tokenizer cannot tell the difference."""
         data, bounds = flat_bytes(texts)
@@ -139,7 +154,11 @@ class _WordEncoder(_TextEncoder):
         spaced = np.insert(plain, cuts, ord(" "))
         return binary_array(spaced, bounds + np.searchsorted(cuts, bounds))
 
-    def _encode_words(self, words: list[str]) -> np.ndarray:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = ID_TYPE.itemsize * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return binary_array(np.array(encoded.ids, ID_TYPE), offsets).to_numpy(zero_copy_only=False)
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
+    spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    for first in range(0, len(spelled), _WORDS_PER_CALL):
+        some = spelled[first : first + _WORDS_PER_CALL]
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(np.fromiter(encoded.word_ids, int), np.arange(len(some) + 1))
+        yield binary_array(np.fromiter(encoded.ids, ID_TYPE), ID_TYPE.itemsize * offsets)
