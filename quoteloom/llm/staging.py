@@ -6,7 +6,8 @@ adaptive execution splits.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,24 @@ from quoteloom.runtime import new_workspace
 from quoteloom.sources.files import Folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, free the shuffle files that this took, and read them back."""
+    if scope := _SCOPE.get():
+        return scope.enter_context(staged(rows, label))
     return _write(rows, new_workspace(rows.sparkSession, label))
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove what operators ``store`` during the block. Write their results before it ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``store``, for a table that is not needed after the block and is then removed."""
