@@ -17,6 +17,7 @@ from quoteloom.llm.quality import drop_low_quality
 from quoteloom.llm.queries import read_corpus_table, training_pieces
 from quoteloom.llm.secret_scan import find_secrets, redact_secrets
 from quoteloom.llm.simhash import drop_near_duplicates
+from quoteloom.llm.staging import temporary_tables
 from quoteloom.runtime import build_session, new_workspace
 
 
@@ -59,8 +60,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or new_workspace(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output_dir}/{name}")
+        with temporary_tables():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
 
