@@ -1,5 +1,7 @@
 """Secrets are found, judged by their owners and redacted. All credentials here are made up."""
 
+import pytest
+
 from quoteloom.llm import queries
 from quoteloom.llm.secret_scan import find_secrets, redact_secrets
 from tests.building import frame
@@ -11,7 +13,9 @@ _FROM_A_MANUAL = "Mq7ZtR2vKx9LwP4sNj8HyB3g"
 _OF_ONE_OWNER = "Tz5WkQ8nRy2VxM6pLs9GhJ4u"
 
 
-def test_base_spans_match_brute_force(spark, corpus_dir):
+@pytest.mark.parametrize("corpus", ["larger_sample_dir", "awkward_dir"])
+def test_base_spans_match_brute_force(spark, request, corpus):
+    corpus_dir = request.getfixturevalue(corpus)
     rows = rows_of(queries.secret_scan(spark, corpus_dir))
     assert [row[:5] for row in rows] == sorted(brute_force.base_secrets(texts_in(corpus_dir)))
     for *_, digest, spans, _, _ in rows:

@@ -31,7 +31,7 @@ def _labelled_urls(seed: int, count: int, noise: float = 0.1) -> list[tuple[str,
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_url_model(frame(spark, _labelled_urls(1, 3000), "url string, verdict string"))
+    return fit_url_model(frame(spark, _labelled_urls(1, 10_000), "url string, verdict string"))
 
 
 def test_the_longest_rule_of_a_host_or_its_parents_decides(spark):
