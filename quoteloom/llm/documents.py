@@ -20,9 +20,16 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*_key(), _text().alias("text"), *more)
 
 
+def _document(*key: Column | str) -> Column:
+    """The key as one column. Structs are equal even if a field is null in both, so null ids join.
+
+    With exactly one type on both sides, a join needs no cast and can reuse a partitioning.
+    """
+    return F.struct(*key).cast(f"struct<{KEY_SCHEMA}>").alias("document")
+
+
 def _under_one_key(results: DataFrame) -> DataFrame:
-    """Structs are equal even if a field is null in both, so a null id joins like any other."""
-    return results.select(F.struct(*KEY).alias("document"), *results.drop(*KEY).columns)
+    return results.select(_document(*KEY), *results.drop(*KEY).columns)
 
 
 def with_results(keyed: DataFrame, results: DataFrame) -> DataFrame:
@@ -31,10 +38,19 @@ def with_results(keyed: DataFrame, results: DataFrame) -> DataFrame:
     return joined.select("document.*", *joined.columns[1:])
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(_document(*_key()), F.struct("*").alias("row"))
+
+
 def join_rows(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     """Join ``results`` to whole input rows, kept in the struct ``row`` so that no name clashes."""
-    rows = docs.select(F.struct(*_key()).alias("document"), F.struct("*").alias("row"))
-    return rows.join(_under_one_key(results), "document", how)
+    return _whole_rows(docs).join(_under_one_key(results), "document", how)
+
+
+def keep_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One unchanged row of ``docs`` for each of the distinct documents ``wanted``."""
+    rows = _whole_rows(docs).dropDuplicates(["document"])
+    return rows.join(_under_one_key(wanted.select(*KEY)), "document").select("row.*")
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import changes, whole_groups
-from quoteloom.llm.documents import KEY, join_rows, keyed_texts
+from quoteloom.llm.documents import KEY, keep_once, keyed_texts
 from quoteloom.llm.expressions import WORD, constant, lower_ascii, matches
 from quoteloom.llm.staging import store
 from quoteloom.operators.components import connected_components
@@ -170,5 +170,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of ``docs`` per group of ``near_duplicate_groups``: that of its first."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
-    kept = join_rows(docs, firsts.select(*KEY), "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    return keep_once(docs, firsts)
