@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.llm.documents import KEY, drop_documents, keyed_texts
+from quoteloom.llm.documents import KEY, keyed_texts
 from quoteloom.llm.expressions import WORD, let, matches, total
 from quoteloom.llm.staging import store
 
@@ -72,19 +72,22 @@ def judge_quality(
     characters alone. Equally common words are ranked by spelling. Repeated rows are judged alike
     and weigh once in a reference. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = _texts(docs)
-    known = texts if trusted is None else _texts(trusted)
-    vocabulary = store(_common_words(known, rules), "common-words")
-    profiles = store(_profiles(texts, vocabulary, rules), "text-profiles")
-    examples = profiles if trusted is None else _profiles(known, vocabulary, rules)
-    references = store(_references(examples, rules), "language-references")
-    return _verdicts(profiles.join(references, "lang", "left"), rules)
+    return _judged(_texts(docs), rules, trusted).select(
+        *KEY,
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "character_distance", "word_distance"),
+    )
+
 
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``judge_quality`` keeps.
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose document ``judge_quality`` keeps."""
-    rejected = judge_quality(docs, rules).where("NOT kept").select(*KEY)
-    return drop_documents(docs, store(rejected, "low-quality"))
+    Each row is stored beside its measures, so that the verdicts need not be joined back to it.
+    """
+    rows = _texts(docs, F.struct("*").alias("row"))
+    return _judged(rows, rules, trusted).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
@@ -102,8 +105,18 @@ def _shares(counts: Column) -> Column:
     return let(whole, lambda size: F.transform(counts, lambda count: count / size))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return keyed_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+def _texts(docs: DataFrame, *more: Column) -> DataFrame:
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
+    return keyed_texts(docs, lang.alias("lang"), *more)
+
+
+def _judged(texts: DataFrame, rules: QualityRules, trusted: DataFrame | None) -> DataFrame:
+    known = texts if trusted is None else _texts(trusted)
+    vocabulary = store(_common_words(known, rules), "common-words")
+    profiles = store(_profiles(texts, vocabulary, rules), "text-profiles")
+    examples = profiles if trusted is None else _profiles(known, vocabulary, rules)
+    references = store(_references(examples, rules), "language-references")
+    return _with_verdicts(profiles.join(references, "lang", "left"), rules)
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
@@ -140,9 +153,9 @@ def _profiles(texts: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> D
             F.array(*(_count(marks, pattern) for pattern in _CLASSES)).alias("class_counts"),
         )
 
+    carried = texts.drop("text").columns
     measured = texts.join(vocabulary, "lang", "left").select(
-        *KEY,
-        "lang",
+        *carried,
         F.length(text).alias("n_chars"),
         _repeated_lines(text).alias("n_dup_lines"),
         let(matches(text, WORD), of_words).alias("words"),
@@ -156,7 +169,7 @@ def _profiles(texts: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> D
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return (
-        measured.select(*KEY, "lang", "n_chars", "n_dup_lines", "words.*", "marks.*")
+        measured.select(*carried, "n_chars", "n_dup_lines", "words.*", "marks.*")
         .withColumn("character_counts", characters)
         .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
         .drop("n_marks", "n_digits", "class_counts")
@@ -256,7 +269,7 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _verdicts(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+def _with_verdicts(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     def distance(counts: str, usual: str) -> Column:
         long_enough = F.col("n_words") >= max(rules.min_words, 1)
         return F.when(long_enough, jensen_shannon_distance(F.col(counts), F.col(usual)))
@@ -275,7 +288,4 @@ def _verdicts(profiles: DataFrame, rules: QualityRules) -> DataFrame:
         "character_distance": distance("character_counts", "usual_characters"),
         "word_distance": distance("word_counts", "usual_words"),
     }
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return profiles.withColumns(distances).select(
-        *KEY, *counts, "base_failed", kept.alias("kept"), *distances
-    )
+    return profiles.withColumns(distances).withColumn("kept", kept)

@@ -1,11 +1,15 @@
 """The stages' decisions take effect, in order. The planted texts and the token are made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quoteloom.llm.queries import END_ID, TOKENIZER
+from quoteloom.llm.documents import keep_once, keyed_texts
+from quoteloom.llm.queries import END_ID, TOKENIZER, read_corpus_table
+from quoteloom.llm.staging import store
 from quoteloom.llm.tokenizing import ID_TYPE, tokenizer_file
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import prose, write_corpus
@@ -22,7 +26,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         25: f"{prose(25)} password: 8sK2mQ9x",
     }
     data_dir = write_corpus(tmp_path, (clean | planted).items(), [(0, prose("question", 20))])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    working_tables = set(shared.glob("quoteloom/*"))
     packed = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
+    assert set(shared.glob("quoteloom/*")) == working_tables
 
     survivors = [[22, 23, 24, 25], [24, 25], [25], [25]]
     for (name, _), planted_ids in zip(corpus_pipeline.STAGES, survivors):
@@ -55,5 +62,17 @@ def test_each_stage_takes_odd_rows(spark, odd_docs, awkward_dir, name, doc_ids):
         assert {value for row in rows for value in row[5:]} == {"extra"}
 
 
+def test_filters_shuffle_the_texts_at_most_once(spark, awkward_dir, set_option, capsys):
+    def shuffles(rows) -> int:
+        rows.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+    docs = read_corpus_table(spark, awkward_dir)
+    assert shuffles(corpus_pipeline.quality_rules(spark, docs, awkward_dir)) == 0
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    # One shuffle is of the texts, and one of the keys.
+    assert shuffles(keep_once(docs, store(keyed_texts(docs), "wanted"))) == 2
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
