@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.defaults import DAY_MS, GRACE_MS, HOUR_MS, MINUTE_MS, WINDOW_MS
 from quoteloom.functions.times import floor_to
+from quoteloom.operators.columns import aggregate
 from quoteloom.operators.lateness import on_time_quotes
 from quoteloom.operators.ordered import SlicedOrder
 from quoteloom.operators.quotes import with_window
@@ -30,6 +31,16 @@ def count_windows(quotes: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
+def count_arrivals(quotes: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
+    """``count_windows`` with each count's ``first_seq``. Totals and stream time follow from it."""
+    return aggregate(
+        with_window(quotes, width_ms).groupBy("symbol", "start_time"),
+        end_time=f"start_time + {width_ms}",
+        quote_count="count(*)",
+        first_seq="min(seq)",
+    )
+
+
 def total_updates(quotes: DataFrame) -> DataFrame:
     """Add ``quote_count``: the symbol's total just after each quote arrived."""
     return SlicedOrder.fit(quotes, ["symbol"], ["seq"]).running_sum(quotes, F.lit(1), "quote_count")

@@ -81,8 +81,9 @@ class StreamClock:
         self._ticks = ticks
         self._width_ms = width_ms
         self._graces_ms = graces_ms
-        self._tick_count, newest_ms = ticks.selectExpr("count(*)", "max(ms)").first()
-        self.newest_window = None if newest_ms is None else newest_ms - newest_ms % width_ms
+        start = floor_to("ms", width_ms)
+        span = ticks.agg(F.count("*"), F.min(start), F.max(start)).first()
+        self._tick_count, self.oldest_window, self.newest_window = span
 
     @classmethod
     def of(cls, quotes: DataFrame, width_ms: int, graces_ms: Sequence[int]) -> "StreamClock":

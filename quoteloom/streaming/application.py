@@ -50,13 +50,10 @@ def _leverage_first(
 def _serve(
     quotes: DataFrame, batch_id: int, outputs: Outputs, quarantine: Callable[[], None]
 ) -> None:
-    windows = outputs.windows
-    merge_windows = windows.merge if outputs.settings.single_log else windows.merge_on_time
     together(
         quotes.sparkSession,
-        lambda: merge_windows(quotes, batch_id),
+        lambda: outputs.count(quotes, batch_id, by_record=outputs.settings.single_log),
         lambda: outputs.route(outputs.leverage.enrich(quotes), batch_id),
-        lambda: outputs.totals.merge(quotes, batch_id),
         quarantine,
     )
 
@@ -284,6 +281,5 @@ def _serve_in_order(
         quotes.sparkSession,
         write_routed,
         lambda: outputs.leverage.merge(changes, batch_id),
-        lambda: outputs.totals.merge(quotes, batch_id),
-        lambda: outputs.windows.merge_on_time(quotes, batch_id),
+        lambda: outputs.count(quotes, batch_id, by_record=False),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.defaults import RETENTION_MS, WINDOW_MS
 from quoteloom.operators.columns import aggregate
-from quoteloom.operators.counts import count_totals, count_windows
+from quoteloom.operators.counts import count_arrivals, count_totals, count_windows
 from quoteloom.operators.lateness import StreamClock, clock_ticks
 from quoteloom.runtime import cached
 from quoteloom.tables.changelog import ADDED_COUNT, HAS_CHANGE, Changelog
@@ -29,6 +29,11 @@ class TotalsTable(Changelog):
         """Add a load of quotes."""
         self.upsert(count_totals(quotes), batch_id, _add_counts)
 
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add a load that is already counted, in any number of rows per symbol."""
+        totals = aggregate(counts.groupBy("symbol"), quote_count="sum(quote_count)")
+        self.upsert(totals, batch_id, _add_counts)
+
 
 class WindowTable(Changelog):
     """The number of quotes per symbol and window, however late they come."""
@@ -90,24 +95,48 @@ class LiveWindowTable(WindowTable):
 
     def merge(self, quotes: DataFrame, batch_id: int) -> None:
         """Add the next stretch of the quote log. The result does not depend on where it was cut."""
+        with cached(count_arrivals(quotes, self.width_ms)) as counts:
+            self.merge_counted(quotes, counts, batch_id)
+
+    def merge_counted(self, quotes: DataFrame, counts: DataFrame, batch_id: int) -> None:
+        """Like ``merge``, given the cached ``count_arrivals`` of the quotes.
+
+        Only the quotes of windows that this very stretch closes are read again, to tell which of
+        them came in time. A short stretch seldom has any.
+        """
         if not self.needs(batch_id):
             return
-        graces_ms = [self.retention_ms - self.width_ms]
-        arrivals = quotes.select("seq", "symbol", "record_ms")
-        with cached(clock_ticks(arrivals, self.width_ms, graces_ms)) as ticks:
-            clock = StreamClock(ticks, self.width_ms, graces_ms)
-            on_time = clock.mark(arrivals).where("NOT late")
-            self.merge_on_time(on_time, batch_id, clock.newest_window)
-
-    def merge_on_time(self, quotes: DataFrame, batch_id: int, newest: int | None = None) -> None:
-        """Add quotes that only an earlier batch can have made late, such as ones in time order.
+        counts = counts.where(self._is_retained("start_time", batch_id - 1))
+        ticks = aggregate(counts.groupBy(F.col("start_time").alias("ms")), seq="min(first_seq)")
+        with cached(ticks):
+            clock = StreamClock(ticks, self.width_ms, [self.retention_ms - self.width_ms])
+            on_time = self._without_late(counts.drop("first_seq"), quotes, clock)
+            self.add_on_time(on_time, batch_id, clock.newest_window)
+
+    def _without_late(self, counts: DataFrame, quotes: DataFrame, clock: StreamClock) -> DataFrame:
+        oldest, newest = clock.oldest_window, clock.newest_window
+        if newest is None or newest - oldest < self.retention_ms:
+            return counts
+        first_open = newest - self.retention_ms + self.width_ms
+        doubtful = quotes.where(F.col("record_ms").between(oldest, first_open - 1))
+        on_time = clock.mark(doubtful.select("seq", "symbol", "record_ms")).where("NOT late")
+        certain = counts.where(F.col("start_time") >= first_open)
+        return certain.unionByName(count_windows(on_time, self.width_ms))
+
+    def merge_on_time(self, quotes: DataFrame, batch_id: int) -> None:
+        """Add quotes that only an earlier batch can have made late, such as ones in time order."""
+        self.add_on_time(count_windows(quotes, self.width_ms), batch_id)
+
+    def add_on_time(self, counts: DataFrame, batch_id: int, newest: int | None = None) -> None:
+        """Add window counts, except to the windows that an earlier batch has closed.
 
         Passing the start of their ``newest`` window, if it is known, saves looking it up.
         """
         if not self.needs(batch_id):
             return
         before = self.newest_window(batch_id - 1)
-        super().merge(quotes.where(self._is_retained("record_ms", batch_id - 1)), batch_id)
+        still_open = counts.where(self._is_retained("start_time", batch_id - 1))
+        self.upsert(still_open.select(*schemas.WINDOW_COUNTS.names), batch_id, _add_counts)
         if newest is not None:
             self._newest_window = batch_id, newest if before is None else max(before, newest)
         step_ms = self.retention_ms // _EXPIRIES_PER_RETENTION or 1

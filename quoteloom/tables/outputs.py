@@ -3,6 +3,7 @@
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.defaults import TOTALS_TOPIC, WINDOWS_TOPIC
 from quoteloom.operators import topics
+from quoteloom.operators.counts import count_arrivals
 from quoteloom.operators.intervals import count_past_minutes, count_ranges
 from quoteloom.operators.leverage import look_up_leverage
 from quoteloom.operators.replies import count_replies, with_leverage_reply
 from quoteloom.operators.routing import route
+from quoteloom.runtime import cached, together
 from quoteloom.settings import Settings
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.files import Folder
@@ -81,6 +84,18 @@ class Outputs:
         routed = route(enriched, self.settings.routes, self.settings.default_topic)
         self.routed.append(routed, batch_id)
 
+    def count(self, quotes: DataFrame, batch_id: int, by_record: bool = True) -> None:
+        """Add a batch to the totals and the windows, from one aggregate of its quotes.
+
+        Stream time moves with every record or, unless ``by_record``, only between batches.
+        """
+        with cached(count_arrivals(quotes, self.settings.width_ms)) as counts:
+            if by_record:
+                add_windows = partial(self.windows.merge_counted, quotes, counts, batch_id)
+            else:
+                add_windows = partial(self.windows.add_on_time, counts, batch_id)
+            together(quotes.sparkSession, add_windows, partial(self.totals.add, counts, batch_id))
+
     def encoded(self, batch_id: int) -> DataFrame:
         """What one batch added to the five outputs, encoded; quotes keep their offset and time."""
         routed, totals, windows = (log.read_batch(batch_id) for log in self.sinks)
