@@ -24,9 +24,12 @@ def write_routed_history(
 
     def write_quotes() -> DataFrame:
         enriched = with_leverage_in_force(to_quotes(quote_log), leverage_log)
-        return routed.replace(route(enriched, settings.routes, settings.default_topic))
+        return routed.replace_if_changed(route(enriched, settings.routes, settings.default_topic))
 
-    return together(spark, write_quotes, lambda: quarantine.replace(unusable_records(quote_log)))[0]
+    def write_quarantine() -> None:
+        quarantine.replace_if_changed(unusable_records(quote_log))
+
+    return together(spark, write_quotes, write_quarantine)[0]
 
 
 class Backfill:

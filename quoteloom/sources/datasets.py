@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom.runtime import broadcast_limit
@@ -17,6 +18,15 @@ from quoteloom.schemas import LONG, STRING, schema_of
 from quoteloom.sources.files import Folder
 
 
+def content_digest(rows: DataFrame) -> str:
+    """The number of rows and a checksum of them that does not depend on their order.
+
+    Spark's hash skips nulls, so it is also told which columns are null.
+    """
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return "{}_{}".format(*rows.agg(F.count("*"), F.sum(hashed.cast("decimal(20)"))).first())
+
+
 class Dataset:
     """A folder of versions. It removes no folder but those that this very object wrote."""
 
@@ -107,6 +117,17 @@ class Snapshot(Dataset):
         self._write(rows)
         return self.read()
 
+    def replace_if_changed(self, rows: DataFrame) -> DataFrame:
+        """Like ``replace``, but the same rows again are not written a second time.
+
+        The folder then still holds one copy, also for readers that know nothing of versions. If
+        there is an earlier write and the rows differ from it, they are computed twice.
+        """
+        stored = self.read()
+        if self._newest() and content_digest(stored) == content_digest(rows.select(stored.columns)):
+            return stored
+        return self.replace(rows)
+
     def read(self) -> DataFrame:
         """The last complete write; no rows before the first."""
         return self._read(filter(None, [self._newest()]), self.schema)

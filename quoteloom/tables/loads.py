@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quoteloom.runtime import together
+from quoteloom.sources.datasets import content_digest
 from quoteloom.tables.counts import TotalsTable, WindowTable
 from quoteloom.tables.leverage import LeverageTable
 
@@ -19,8 +19,7 @@ def merge_load(
     A fingerprint of the rows is kept with the number. Repeating a load finishes what a failure left
     undone and counts nothing twice; different rows under its number raise a ``ValueError``.
     """
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))
-    fingerprint = "{}_{}".format(*rows.agg(F.count("*"), checksum).first())
+    fingerprint = content_digest(rows)
     for table in tables:
         attempts = table.folder.names(f"_loads/{load_id}")
         if table.needs(load_id):
