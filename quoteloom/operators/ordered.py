@@ -38,9 +38,14 @@ class SlicedOrder:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        min_slices: int = 1,
     ) -> "SlicedOrder":
-        """Choose slices that balance ``rows``, or any table that is distributed like them."""
-        min_slices = 1 if keys else _MIN_SLICES_WITHOUT_KEYS
+        """Choose slices that balance ``rows``, or any table that is distributed like them.
+
+        Even a small table gets ``min_slices``, as far as it has rows for them.
+        """
+        if not keys:
+            min_slices = max(min_slices, _MIN_SLICES_WITHOUT_KEYS)
         return cls(keys, order, split_points(rows, _position(keys, order), row_count, min_slices))
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
