@@ -88,8 +88,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     )
 
     # Only lengths are ranked. The token ids are shuffled once, evenly, to meet their places.
-    lengths = stored.drop("piece")
-    order = SlicedOrder.fit(lengths, ["length"], ["place", "piece_no"], sum(histogram.values()))
+    lengths, n_pieces = stored.drop("piece"), sum(histogram.values())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = SlicedOrder.fit(lengths, ["length"], ["place", "piece_no"], n_pieces, min_slices=tasks)
     places = (
         order.running_sum(lengths, F.lit(1), "rank")
         .join(F.broadcast(spark.createDataFrame(slots)), "length")
