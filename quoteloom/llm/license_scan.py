@@ -2,10 +2,12 @@
 
 A paragraph is the set of its words and word pairs. Multinomial logistic regression, with a class
 for what is no notice, gives a family and a probability that held-out paragraphs calibrate.
-A prediction counts only if the paragraph also holds enough of one of that family's templates.
+A prediction counts only if the paragraph also holds enough of one of that family's templates,
+including a part that sets it apart: "released under the terms of" fits many, and confirms none.
 """
 
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -33,6 +35,7 @@ _FOLDS = 5
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
 _PARAGRAPH = [*KEY, "paragraph_no"]
 _LABELLED = "family string, text string"
+_TEMPLATES = "map<string, array<struct<pairs array<int>, telling array<int>>>>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class LicenseModel:
     features: list[str]
     weights: list[list[float]]
     intercepts: list[float]
-    templates: dict[str, list[list[int]]]
+    templates: dict[str, list[dict[str, list[int]]]]
     temperature: float = 1.0
 
 
@@ -87,16 +90,20 @@ def classify_paragraphs(
 
     Texts are parted at the pattern ``paragraph_break``. Returns ``doc_id``, ``text_hash``,
     ``paragraph_no`` from 0, ``family``, ``probability``, ``template_share``, the largest share of a
-    template's word pairs that the paragraph has, and ``confirmed``, whether that is enough.
+    template's word pairs that the paragraph has, and ``confirmed``, whether that is enough. A
+    template counts only if the paragraph has one of its telling pairs.
     """
+
+    def share(template: Column) -> Column:
+        held = F.size(F.array_intersect(template["pairs"], "features"))
+        is_told = F.arrays_overlap(template["telling"], "features")
+        return F.when(is_told, F.try_divide(held, F.size(template["pairs"])))
+
     split = F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "text")
     paragraphs = _with_features(keyed_texts(docs).select(*KEY, split), _PARAGRAPH, model.features)
     chances = _probabilities(model, F.lit(model.temperature)).alias("probability")
     names = constant(model.families, "array<string>").alias("family")
-    shares = F.transform(
-        constant(model.templates, "map<string, array<array<int>>>")[F.col("family")],
-        lambda pairs: F.try_divide(F.size(F.array_intersect(pairs, "features")), F.size(pairs)),
-    )
+    shares = F.transform(constant(model.templates, _TEMPLATES)[F.col("family")], share)
     return (
         with_costly_column(paragraphs, "best", F.array_max(F.arrays_zip(chances, names)))
         .select(*_PARAGRAPH, "best.family", "best.probability", "features")
@@ -182,20 +189,31 @@ def _regress(rows: DataFrame, features: list[str]) -> LicenseModel:
     fitted = LogisticRegression(
         family="multinomial", regParam=1e-3, standardization=False, maxIter=40
     ).fit(vectors)
-    # Version numbers vary within a family, so templates are compared without them.
-    pairs = {n for n, gram in enumerate(features) if re.fullmatch(r"\D\S* \D\S*", gram)}
     return LicenseModel(
         families,
         features,
         fitted.coefficientMatrix.toArray().T.tolist(),
         fitted.interceptVector.toArray().tolist(),
-        {
-            family: sorted(sorted(pairs.intersection(template)) for template in templates)
-            for family, templates in by_family.items()
-        },
+        _template_pairs(by_family, features),
     )
 
 
+def _template_pairs(by_family: Mapping[str, list[list[int]]], features: list[str]) -> dict:
+    """Each template's word ``pairs``, and the ``telling`` ones, which the fewest families use.
+
+    Version numbers vary within a family, so templates are compared without them.
+    """
+    pairs = {n for n, gram in enumerate(features) if re.fullmatch(r"\D\S* \D\S*", gram)}
+    users = Counter(pair for templates in by_family.values() for pair in set().union(*templates))
+
+    def described(template: list[int]) -> dict[str, list[int]]:
+        own = sorted(pairs.intersection(template))
+        fewest = min((users[pair] for pair in own), default=0)
+        return {"pairs": own, "telling": [pair for pair in own if users[pair] == fewest]}
+
+    return {family: list(map(described, sorted(listed))) for family, listed in by_family.items()}
+
+
 def _temperature(held_out: DataFrame, model: LicenseModel) -> float:
     """The temperature under which the held-out labels are most likely."""
     label = F.array_position(F.lit(model.families), F.col("family")).cast("int") - 1

@@ -26,6 +26,36 @@ _UNSEEN = {
     prose("no notice", 3000): UNKNOWN,
 }
 
+# Held out: neither the templates nor the training may be adjusted to these.
+_HELD_OUT = {
+    "The contents of this repository are made available under the MIT License.": "MIT",
+    "# This module is released under the terms of the MIT licence": "MIT",
+    "You can use this toolkit under the Apache License 2.0.": "Apache",
+    "/* SPDX-License-Identifier: Apache-2.0 */": "Apache",
+    "Use of this file is governed by a BSD-style license found in the root folder.": "BSD",
+    "The parser is available under the BSD 3-Clause License (see LICENSE.txt).": "BSD",
+    "This game comes to you under the terms of the GNU General Public License.": "GPL",
+    "All firmware in this folder is released under the GNU GPL v3 or later.": "GPL",
+    "The bindings fall under the GNU Lesser General Public License, version 3.": "LGPL",
+    "This web app is published under the GNU Affero General Public License v3.": "AGPL",
+    "The add-on is offered under the Mozilla Public License, version 2.0.": "MPL",
+    "Figures and tables in this article are licensed under CC BY 3.0.": "CC-BY",
+    "Text is shared under a Creative Commons Attribution-ShareAlike 3.0 License.": "CC-BY-SA",
+    "These lecture notes are licensed under CC BY-NC-SA 2.5 by their author.": "CC-BY-NC",
+    "The recording is licensed under CC BY-ND 2.0.": "CC-BY-ND",
+    "(c) 2004-2021 Northwind Press. All rights reserved worldwide.": "proprietary",
+    "No part of this book may be reproduced without written permission.": "proprietary",
+    "The data set is dedicated to the public domain under CC0.": "public-domain",
+    "The board revoked the surgeon's license after a public hearing.": UNKNOWN,
+    "Prisoners were released under the terms of the treaty.": UNKNOWN,
+    "Restart the Apache web server after you modify this file.": UNKNOWN,
+    "A gnu is a large antelope, and the lesser kudu is a smaller one.": UNKNOWN,
+    "Permission to land was granted by the tower at noon.": UNKNOWN,
+    "Researchers at MIT released a new version of their robot.": UNKNOWN,
+    "The redistribution of land changed the rights of all farmers.": UNKNOWN,
+    "Taxis must be licensed under the rules of the county.": UNKNOWN,
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -37,6 +67,14 @@ def test_unseen_wordings_get_their_family_and_other_text_none(spark, model):
     assert_rows(found.select("doc_id", "license"), enumerate(_UNSEEN.values()))
 
 
+def test_held_out_sentences_are_mostly_right_and_otherwise_unknown(spark, model):
+    found = scan_licenses(documents(spark, enumerate(_HELD_OUT)), model)
+    named = [family for _, family in sorted(found.select("doc_id", "license").collect())]
+    misses = {text: one for text, one in zip(_HELD_OUT, named) if one != _HELD_OUT[text]}
+    assert len(misses) <= 0.15 * len(_HELD_OUT)
+    assert set(misses.values()) <= {UNKNOWN}
+
+
 def test_every_notice_in_the_sample_is_found_and_nothing_else(spark, larger_sample_dir, model):
     phrases = {
         "Apache": "Apache License",
