@@ -9,19 +9,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from quoteloom.llm.arrays import flat_bytes, spread
+from quoteloom.llm.arrays import changes, flat_bytes, spread
 from quoteloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MAX_ORDER = 6
-_DIGIT_BITS = 9
+DIGIT_BITS = 9
 # The digit before a string's first byte and after its last; a byte's digit is its value plus one.
 _EDGE = 257
 # Ids and other random parts make many contexts that are seen once. A weight above the textbook's 1
 # keeps them from outvoting the words.
 _SMOOTHING = 8
 
+# Ascending n-grams, and for each its count, its context's uses and its context's followers, all
+# three in either class.
+Fetched = tuple[np.ndarray, np.ndarray]
+
 
 def ngrams(strings: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     """The string of each byte and end mark, and their n-grams with 0 to ``order`` of context."""
@@ -34,7 +38,7 @@ def ngrams(strings: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarr
         grams = np.zeros_like(digits)
         for back in range(order + 1):
             earlier = np.where(places < back, _EDGE, np.roll(digits, back))
-            grams = grams | earlier << _DIGIT_BITS * back
+            grams = grams | earlier << DIGIT_BITS * back
             yield grams
 
     return np.repeat(np.arange(len(strings)), sizes), by_order()
@@ -45,29 +49,44 @@ class MarkovPair:
 
     A byte is predicted from as long a context as its class has seen. A context leans on the next
     shorter one the more, the more different bytes have followed it.
+
+    A context must come with all of its n-grams or with none. If some contexts are kept elsewhere,
+    the counts of the n-grams that are ``lacking`` are passed along with the strings as ``fetched``.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
         ascending = np.argsort(grams)
         self.order, self.grams, self.counts = order, grams[ascending], counts[ascending]
-        self.contexts, firsts = np.unique(self.grams >> _DIGIT_BITS, return_index=True)
+        self.contexts, firsts = np.unique(self.grams >> DIGIT_BITS, return_index=True)
         totals = np.hstack([self.counts, self.counts > 0])
         self.uses_and_followers = np.add.reduceat(totals, firsts)
 
-    def probabilities(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def lacking(self, strings: pa.Array) -> np.ndarray:
+        """The distinct n-grams of ``strings`` whose context is not held here."""
+        grams = np.sort(np.concatenate([*ngrams(strings, self.order)[1]]))
+        grams = grams[changes(grams)]
+        context = _look_up(self.contexts, self.uses_and_followers, grams >> DIGIT_BITS)
+        return grams[~context.any(axis=1)]
+
+    def probabilities(
+        self, strings: pa.Array, fetched: Fetched | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The string of each byte and end mark, and its probability in either class."""
         owners, by_order = ngrams(strings, self.order)
         chances = np.full((len(owners), 2), 1 / _EDGE)
         for grams in by_order:
             seen = _look_up(self.grams, self.counts, grams)
-            context = _look_up(self.contexts, self.uses_and_followers, grams >> _DIGIT_BITS)
+            context = _look_up(self.contexts, self.uses_and_followers, grams >> DIGIT_BITS)
+            if fetched is not None:
+                more = _look_up(*fetched, grams)
+                seen, context = seen + more[:, :2], context + more[:, 2:]
             uses, followers = context[:, :2], _SMOOTHING * np.maximum(context[:, 2:], 1)
             chances = (seen + followers * chances) / (uses + followers)
         return owners, chances
 
-    def log_ratios(self, strings: pa.Array) -> np.ndarray:
+    def log_ratios(self, strings: pa.Array, fetched: Fetched | None = None) -> np.ndarray:
         """Per string, by how many bits a byte the second class predicts it better."""
-        owners, chances = self.probabilities(strings)
+        owners, chances = self.probabilities(strings, fetched)
         return np.bincount(owners, np.log2(chances[:, 1] / chances[:, 0])) / np.bincount(owners)
 
 

@@ -2,6 +2,9 @@
 
 The URLs that rules decide are the examples from which the models of accepted and of rejected URLs
 are learnt. Some of them are held out to turn the difference between the models into a probability.
+
+The models keep every n-gram of their examples. The most used contexts, the head, are broadcast.
+The others, the tail, stay in a table to which the n-grams of the URLs being scored are joined.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,21 +20,25 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import portions
 from quoteloom.llm.expressions import constant, let, lower_ascii
-from quoteloom.llm.markov import MAX_ORDER, MarkovPair, ngrams
+from quoteloom.llm.markov import DIGIT_BITS, MAX_ORDER, MarkovPair, ngrams
 from quoteloom.llm.shared_values import Shared
-from quoteloom.llm.staging import staged
+from quoteloom.llm.staging import staged, store
 from quoteloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ALLOW, BLOCK = "allow", "block"
 ORDER = 5
+# How many n-grams may be broadcast. No result depends on it.
 MAX_NGRAMS = 2**20
 FOLDS = 5
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _RULES = "array<struct<verdict string, host string, path string>>"
 _COUNTS = "gram long, allowed long, blocked long"
+_CLASSES = ["allowed", "blocked"]
+_TOTALS = ["allowed_uses", "blocked_uses", "allowed_followers", "blocked_followers"]
+_JUDGED = "score double, block_probability double"
 _BYTES_AT_ONCE = 2**18
 # Scores are counted in steps of a hundredth of a bit; they cannot exceed a few hundred bits.
 _SCORE_DIGITS = 2
@@ -47,11 +54,15 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models, and the probability of blocking at some ascending scores."""
+    """The two language models, and the probability of blocking at some ascending scores.
+
+    ``markov`` holds the head. ``tail`` has a row for each other context, if there are any.
+    """
 
     markov: MarkovPair
     scores: Sequence[float] = (0.0,)
     probabilities: Sequence[float] = (0.5,)
+    tail: DataFrame | None = None
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -82,8 +93,8 @@ def fit_url_model(
 ) -> UrlModel:
     """Learn from all distinct rows with a ``url`` and a ``verdict``; one fold in five calibrates.
 
-    N-grams are counted over all training URLs. The model keeps the ``max_ngrams`` most frequent,
-    which bounds its size: where a long context is rare, a shorter one predicts.
+    N-grams are counted over all training URLs and all are kept, in a table that is stored like
+    any other working table. At most ``max_ngrams`` of them are also held in memory.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -95,17 +106,13 @@ def fit_url_model(
             .mapInArrow(partial(_count_ngrams, order=order), _COUNTS)
             .groupBy("gram")
             .agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
-            .orderBy((F.col("allowed") + F.col("blocked")).desc(), "gram")
-            .limit(max_ngrams)
-            .toArrow()
         )
-        grams, *counts = (column.to_numpy() for column in counted.columns)
-        markov = MarkovPair(grams, np.column_stack(counts), order)
-        scored = _with_scores(urls.where(held_out), UrlModel(markov))
+        markov, tail = _head_and_tail(store(_by_context(counted), "url-counts"), order, max_ngrams)
+        scored = _with_scores(urls.where(held_out), UrlModel(markov, tail=tail))
         histogram = scored.groupBy(F.round("score", _SCORE_DIGITS)).agg(
             F.count("*"), F.count_if("blocked")
         )
-        return UrlModel(markov, *zip(*_rising_rates(sorted(histogram.collect()))))
+        return UrlModel(markov, *zip(*_rising_rates(sorted(histogram.collect()))), tail=tail)
 
 
 def filter_urls(
@@ -147,20 +154,85 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
                 yield pa.record_batch({"gram": distinct, "allowed": allows, "blocked": blocks})
 
 
+def _by_context(counted: DataFrame) -> DataFrame:
+    """Each ``context`` with its totals and the counts of its ``grams``, at most 257 of them."""
+    entry = F.struct("gram", F.struct(*_CLASSES))
+    return counted.groupBy(F.shiftright("gram", DIGIT_BITS).alias("context")).agg(
+        *(F.sum(name).alias(f"{name}_uses") for name in _CLASSES),
+        *(F.count_if(F.col(name) > 0).alias(f"{name}_followers") for name in _CLASSES),
+        F.map_from_entries(F.collect_list(entry)).alias("grams"),
+    )
+
+
+def _head_and_tail(
+    contexts: DataFrame, order: int, max_ngrams: int
+) -> tuple[MarkovPair, DataFrame | None]:
+    """Part the contexts at the lowest power of two of uses that leaves the head small enough."""
+    level = F.floor(F.log2(F.col("allowed_uses") + F.col("blocked_uses")))
+    sizes = contexts.groupBy(level).agg(F.sum(F.size("grams"))).collect()
+    head, tail, held = contexts, None, 0
+    for cut, size in sorted(sizes, reverse=True):
+        held += size
+        if held > max_ngrams:
+            head, tail = contexts.where(level > cut), contexts.where(level <= cut)
+            break
+    entries = head.select(F.explode("grams").alias("gram", "counts")).select("gram", "counts.*")
+    grams, *counts = (column.to_numpy() for column in entries.toArrow().columns)
+    return MarkovPair(grams, np.column_stack(counts), order), tail
+
+
 def _with_scores(urls: DataFrame, model: UrlModel) -> DataFrame:
-    shared = Shared(urls.sparkSession, model)
+    shared = Shared(urls.sparkSession, UrlModel(model.markov, model.scores, model.probabilities))
+    if model.tail is not None:
+        scored = _scores_with_tail(urls, shared, model.tail)
+        return urls.join(scored, "url").select(*urls.columns, *scored.columns[1:])
 
-    @F.arrow_udf("score double, block_probability double")
+    @F.arrow_udf(_JUDGED)
     def judge(batch: pa.Array) -> pa.Array:
         model = shared.value
         ratios = (model.markov.log_ratios(batch[some]) for some in _in_portions(batch))
-        scores = np.concatenate([[], *ratios])
-        chances = np.interp(scores, model.scores, model.probabilities)
-        return pa.StructArray.from_arrays([scores, chances], ["score", "block_probability"])
+        return _calibrated(np.concatenate([[], *ratios]), model).to_struct_array()
 
     return urls.withColumn("judged", judge("url")).select(*urls.columns, "judged.*")
 
 
+def _scores_with_tail(urls: DataFrame, head: Shared, tail: DataFrame) -> DataFrame:
+    """Score each distinct ``url``, in groups that fetch from ``tail`` what the head lacks.
+
+    A group has about ``_BYTES_AT_ONCE`` of URLs and asks for each n-gram once, so what a task holds
+    does not grow with the input, and a very common host sends one row per group and n-gram.
+    """
+
+    def ask(group: pa.Table) -> pa.Table:
+        grams = head.value.markov.lacking(group["url"].combine_chunks())
+        return pa.table({"group": pa.repeat(group["group"][0], len(grams)), "gram": grams})
+
+    def judge(group: pa.Table, answers: pa.Table) -> pa.Table:
+        model, batch = head.value, group["url"].combine_chunks()
+        ascending = answers.select(["gram", *_CLASSES, *_TOTALS]).sort_by("gram")
+        grams, *counts = (column.to_numpy() for column in ascending.columns)
+        scores = model.markov.log_ratios(batch, (grams, np.column_stack(counts)))
+        return pa.table(_calibrated(scores, model)).add_column(0, "url", batch)
+
+    n_bytes = urls.agg(F.sum(F.octet_length("url"))).first()[0] or 0
+    number = F.pmod(F.xxhash64("url", F.lit("group")), F.lit(n_bytes // _BYTES_AT_ONCE + 1))
+    groups = urls.select("url").distinct().withColumn("group", number).groupBy("group")
+    seen = F.try_element_at("grams", "gram")
+    counts = (F.zeroifnull(seen[name]).alias(name) for name in _CLASSES)
+    answers = (
+        groups.applyInArrow(ask, "group long, gram long")
+        .withColumn("context", F.shiftright("gram", DIGIT_BITS))
+        .join(tail.hint("merge"), "context")
+        .select("group", "gram", *counts, *_TOTALS)
+    )
+    return groups.cogroup(answers.groupBy("group")).applyInArrow(judge, f"url string, {_JUDGED}")
+
+
+def _calibrated(scores: np.ndarray, model: UrlModel) -> pa.RecordBatch:
+    chances = np.interp(scores, model.scores, model.probabilities)
+    return pa.record_batch({"score": scores, "block_probability": chances})
+
+
 def _rising_rates(histogram: list[tuple[float, int, int]]) -> list[tuple[float, float]]:
     """Isotonic regression: pool ascending (score, URLs, blocked) until the blocked share rises.
 

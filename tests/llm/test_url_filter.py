@@ -2,12 +2,13 @@
 
 import random
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from quoteloom.llm import queries
+from quoteloom.llm import queries, url_filter
 from quoteloom.llm.url_filter import ALLOW, BLOCK, apply_rules, filter_urls, fit_url_model
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -77,6 +78,31 @@ def test_the_next_byte_has_a_distribution_after_any_context(model, context):
     assert following.min() > 0 and following.sum(axis=0) == pytest.approx([1, 1])
 
 
+@pytest.mark.parametrize("max_ngrams", [0, 2000])
+def test_rare_hosts_are_judged_alike_however_little_is_broadcast(spark, monkeypatch, max_ngrams):
+    monkeypatch.setattr(url_filter, "_BYTES_AT_ONCE", 2000)
+    rng = random.Random(3)
+    names = ("".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(200))
+    sites = {f"https://{name}.example/": rng.choice([ALLOW, BLOCK]) for name in names}
+    labelled = [(f"{site}{page}", verdict) for site, verdict in sites.items() for page in range(6)]
+    examples = frame(spark, labelled, "url string, verdict string")
+    whole, parted = fit_url_model(examples), fit_url_model(examples, max_ngrams=max_ngrams)
+    assert len(parted.markov.grams) <= max_ngrams < len(whole.markov.grams)
+
+    def verdicts(urls: list[str | None]) -> list[str]:
+        pages = frame(spark, enumerate(urls), PAGES)
+        found, expected = (sorted(filter_urls(pages, [], one).collect()) for one in (parted, whole))
+        assert [row[:-2] for row in found] == [row[:-2] for row in expected]
+        np.testing.assert_allclose([row[-2:] for row in found], [row[-2:] for row in expected])
+        return [row.verdict for row in found]
+
+    odd = [None, "", "://", "://", "http://É.example/" + "x" * 5000]
+    assert verdicts([f"{site}new" for site in sites] + odd)[: len(sites)] == [*sites.values()]
+    # The tail has nothing for this URL.
+    assert len(verdicts(["ÉÉ"])) == 1
+    assert verdicts([]) == []
+
+
 def test_odd_pages_are_allowed_when_there_is_nothing_to_learn_from(spark):
     rows = [(1, None), (None, ""), (2, "http://a.net/" + "x" * 300_000), (3, "://"), (3, "://")]
     judged = filter_urls(with_clashing_columns(frame(spark, rows, PAGES)), queries.URL_RULES)
