@@ -4,6 +4,10 @@ A paragraph is the set of its words and word pairs. Multinomial logistic regress
 for what is no notice, gives a family and a probability that held-out paragraphs calibrate.
 A prediction counts only if the paragraph also holds enough of one of that family's templates,
 including a part that sets it apart: "released under the terms of" fits many, and confirms none.
+
+Paragraphs end at blank lines, so a hard-wrapped notice is read whole. The classifier names one
+family at a time, and a paragraph may hold several notices or much other text. So its single lines,
+and its runs of lines up to one that ends a sentence, are classified too.
 """
 
 import re
@@ -13,7 +17,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.documents import KEY, keyed_texts, with_results
@@ -26,14 +30,19 @@ MAX_EXAMPLES = 50_000
 MAX_FEATURES = 20_000
 MIN_PROBABILITY = 0.5
 MIN_TEMPLATE_SHARE = 0.5
-PARAGRAPH_BREAK = r"\n"
+# A line without letters or digits is blank, like the bare "#" or " *" in a comment.
+PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 
+_SENTENCE_END = r"[.!?][ \t\r]*\n"
+# A name that is wrapped at its hyphen, such as BY-NC, stays in one piece.
+_LINE_END = r"\n(?<!\w-\r?\n)"
 _WORD = r"[a-z0-9\p{L}]+"
 # Words that tell nothing unless another kind of word is next to them.
 _FILLER = "(a|an|and|are|as|at|be|by|for|from|in|is|it|no|of|on|or|that|the|this|to|was|with)"
 _FOLDS = 5
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
 _PARAGRAPH = [*KEY, "paragraph_no"]
+_PASSAGE = [*_PARAGRAPH, "passage_no", "is_line"]
 _LABELLED = "family string, text string"
 _TEMPLATES = "map<string, array<struct<pairs array<int>, telling array<int>>>>"
 
@@ -86,31 +95,31 @@ def classify_paragraphs(
     min_probability: float = MIN_PROBABILITY,
     min_template_share: float = MIN_TEMPLATE_SHARE,
 ) -> DataFrame:
-    """The paragraphs to which ``model`` gives a family with at least ``min_probability``.
+    """The families that ``model`` gives each paragraph, or a part of it, with ``min_probability``.
 
-    Texts are parted at the pattern ``paragraph_break``. Returns ``doc_id``, ``text_hash``,
-    ``paragraph_no`` from 0, ``family``, ``probability``, ``template_share``, the largest share of a
-    template's word pairs that the paragraph has, and ``confirmed``, whether that is enough. A
-    template counts only if the paragraph has one of its telling pairs.
+    Texts are parted at the pattern ``paragraph_break``. Returns one row per paragraph and family:
+    ``doc_id``, ``text_hash``, ``paragraph_no`` from 0, ``family``, ``probability``,
+    ``template_share``, the largest share of a template's word pairs that was found, and
+    ``confirmed``, whether that is enough. A template counts only with one of its telling pairs.
     """
 
-    def share(template: Column) -> Column:
-        held = F.size(F.array_intersect(template["pairs"], "features"))
+    def overlap(template: Column) -> Column:
+        held = F.array_intersect(template["pairs"], "features")
+        share = F.try_divide(F.size(held), F.size(template["pairs"]))
         is_told = F.arrays_overlap(template["telling"], "features")
-        return F.when(is_told, F.try_divide(held, F.size(template["pairs"])))
+        return F.when(is_told, F.struct(share.alias("share"), held.alias("pairs")))
 
-    split = F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "text")
-    paragraphs = _with_features(keyed_texts(docs).select(*KEY, split), _PARAGRAPH, model.features)
+    passages = _with_features(_passages(docs, paragraph_break), _PASSAGE, model.features)
     chances = _probabilities(model, F.lit(model.temperature)).alias("probability")
     names = constant(model.families, "array<string>").alias("family")
-    shares = F.transform(constant(model.templates, _TEMPLATES)[F.col("family")], share)
-    return (
-        with_costly_column(paragraphs, "best", F.array_max(F.arrays_zip(chances, names)))
-        .select(*_PARAGRAPH, "best.family", "best.probability", "features")
+    overlaps = F.transform(constant(model.templates, _TEMPLATES)[F.col("family")], overlap)
+    return _once_per_notice(
+        with_costly_column(passages, "best", F.array_max(F.arrays_zip(chances, names)))
+        .select(*_PASSAGE, "best.family", "best.probability", "features")
         .where((F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability))
-        .withColumn("template_share", F.zeroifnull(F.array_max(shares)))
+        .withColumn("overlap", F.array_max(overlaps))
+        .withColumn("template_share", F.zeroifnull("overlap.share"))
         .withColumn("confirmed", F.col("template_share") >= min_template_share)
-        .drop("features")
     )
 
 
@@ -119,7 +128,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, **options)
 
     Returns per input row ``doc_id``, ``text_hash``, ``license``, the most probable confirmed family
     or ``unknown``, its ``probability`` and ``template_share``, all confirmed ``families``, sorted,
-    and how many paragraphs were confirmed (``n_notices``) and were not (``n_unconfirmed``).
+    and how many notices were confirmed (``n_notices``) and were not (``n_unconfirmed``). A family
+    counts once per paragraph.
 
     A null or empty text is ``unknown``. Of equally probable families the last by name is chosen.
     Repeated rows get the same result. Other columns are ignored, and an empty table gives no rows.
@@ -142,6 +152,39 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, **options)
     )
 
 
+def _passages(docs: DataFrame, paragraph_break: str) -> DataFrame:
+    """The distinct texts among each paragraph, its runs of lines and its lines."""
+    paragraphs = F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "text")
+    parts = F.concat(F.array("text"), F.split("text", _SENTENCE_END), F.split("text", _LINE_END))
+    # A run has lost its closing mark. Without it, a line equals the run that it makes on its own.
+    distinct = F.array_distinct(F.transform(parts, lambda part: F.btrim(part, F.lit(".!? \t\r\n"))))
+    return (
+        keyed_texts(docs)
+        .select(*KEY, paragraphs)
+        .select(*_PARAGRAPH, F.posexplode(distinct).alias("passage_no", "text"))
+        .withColumn("is_line", ~F.col("text").contains("\n"))
+    )
+
+
+def _once_per_notice(passages: DataFrame) -> DataFrame:
+    """The best passage of each paragraph and family, unless it is a piece of a wrapped notice.
+
+    The first line of a wrapped CC-BY-NC notice reads like most of a CC-BY notice, but is none.
+    """
+    best = F.max(F.struct("confirmed", "template_share", "is_line", "probability", "overlap.pairs"))
+    wrapped = F.collect_list(F.when(F.col("confirmed") & ~F.col("is_line"), F.col("pairs")))
+    is_covered = F.exists("wrapped", lambda pairs: F.size(F.array_except("pairs", pairs)) == 0)
+    is_piece = F.col("is_line") & (F.col("template_share") < 1) & is_covered
+    return (
+        passages.groupBy(*_PARAGRAPH, "family")
+        .agg(best.alias("best"))
+        .select(*_PARAGRAPH, "family", "best.*")
+        .withColumn("wrapped", wrapped.over(Window.partitionBy(*_PARAGRAPH)))
+        .where(~is_piece.eqNullSafe(True))
+        .select(*_PARAGRAPH, "family", "probability", "template_share", "confirmed")
+    )
+
+
 def _word_pairs(paragraphs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``word`` of each paragraph with the ``next``, which is null at the end."""
     return (

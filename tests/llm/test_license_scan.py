@@ -1,12 +1,14 @@
 """The licence classifier on wordings that it was not trained on. The sentences are made up."""
 
+import textwrap
+
 import pytest
 
 from quoteloom.llm import queries
-from quoteloom.llm.license_notices import UNKNOWN
+from quoteloom.llm.license_notices import NOTICES, UNKNOWN
 from quoteloom.llm.license_scan import classify_paragraphs, fit_license_model, scan_licenses
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import documents, prose, texts_in
+from tests.llm.corpora import documents, prose, texts_in, write_corpus
 
 _UNSEEN = {
     "This project is licensed under the MIT license, see the file COPYING.": "MIT",
@@ -56,6 +58,25 @@ _HELD_OUT = {
     "Taxis must be licensed under the rules of the county.": UNKNOWN,
 }
 
+# The published wording and line breaks, with a made-up holder.
+_MIT_GRANT = """\
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+_MIT_FILE = f"""\
+MIT License
+
+Copyright (c) 2020 Acme Ltd.
+
+{_MIT_GRANT}
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -91,6 +112,31 @@ def test_every_notice_in_the_sample_is_found_and_nothing_else(spark, larger_samp
     assert_rows(found.select("doc_id", "families"), expected)
 
 
+def test_the_query_finds_a_hard_wrapped_notice(spark, tmp_path):
+    cases = {
+        _MIT_FILE: ("MIT", 1),
+        _MIT_FILE.replace("\n", "\r\n"): ("MIT", 1),
+        textwrap.indent(_MIT_FILE, " * ", lambda _: True): ("MIT", 1),
+        f"{prose(1, 3000)}\n{_MIT_GRANT}{prose(2, 3000)}": ("MIT", 1),
+        f"{NOTICES['GPL'][0]}\nAll rights reserved.\n{_MIT_GRANT}": ("GPL,MIT,proprietary", 3),
+    }
+    found = queries.license_scan(spark, write_corpus(tmp_path, enumerate(cases)))
+    expected = [(number, *case) for number, case in enumerate(cases.values())]
+    assert_rows(found.select("doc_id", "families", "n_notices"), expected)
+
+
+def test_a_notice_wrapped_at_any_width_counts_once_and_for_its_own_family(spark, model):
+    cases = {
+        textwrap.fill(text, width): family
+        for family, texts in NOTICES.items()
+        for text in texts
+        for width in range(20, 81)
+    }
+    found = scan_licenses(documents(spark, enumerate(cases)), model)
+    expected = [(number, [family], 1) for number, family in enumerate(cases.values())]
+    assert_rows(found.select("doc_id", "families", "n_notices"), expected)
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(spark, model):
     text = f"{prose(1)}\n\nLicensed under the\nMIT License, more or less.\n\nAll rights reserved."
     docs = documents(spark, [(1, text)])
