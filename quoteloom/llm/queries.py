@@ -98,12 +98,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's secrets, and count those that look live or are widely copied.
 
-    The table names no repositories, so each document counts as one, owned by its source.
+    The table names no repositories, so each document counts as one, owned by its source. The span of
+    a base kind is its whole match, so that of an assignment starts at the name.
     """
     docs = read_corpus_table(spark, data_dir)
     base_kinds = [pattern.kind for pattern in PATTERNS if pattern.base]
-    span = F.struct("start", "kind_no", F.concat_ws(":", "kind", "start", "end").alias("label"))
-    lists = {"base_spans": F.col("kind").isin(base_kinds), "spans": F.col("reported")}
+    is_base = F.col("kind").isin(base_kinds)
+    start = F.when(is_base, F.col("match_start")).otherwise(F.col("start"))
+    span = F.struct(start, "kind_no", F.concat_ws(":", "kind", start, "end").alias("label"))
+    lists = {"base_spans": is_base, "spans": F.col("reported")}
     counts = {f"n_{kind}": F.col("kind") == kind for kind in base_kinds} | {
         "n_live": F.col("reported") & (F.col("verdict") == "live"),
         "n_examples": F.col("reported") & (F.col("verdict") == "example"),

@@ -88,7 +88,7 @@ def base_secrets(texts: Texts) -> list[tuple]:
     rows = []
     for doc_id, text in texts.items():
         found = sorted(
-            (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
             for number, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least

@@ -7,7 +7,7 @@ from quoteloom.llm.secret_scan import find_secrets, redact_secrets
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import documents, texts_in
+from tests.llm.corpora import documents, texts_in, write_corpus
 
 _FROM_A_MANUAL = "Mq7ZtR2vKx9LwP4sNj8HyB3g"
 _OF_ONE_OWNER = "Tz5WkQ8nRy2VxM6pLs9GhJ4u"
@@ -24,6 +24,13 @@ def test_base_spans_match_brute_force(spark, request, corpus):
     assert any(row[1] for row in rows)
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    text = f'é𝒜 Token = "{"0a1b" * 6}" passwd:short'
+    [row] = queries.secret_scan(spark, write_corpus(tmp_path, [(1, text)])).collect()
+    spans = "assign:3:36,hex:12:36"
+    assert row[:6] == (1, 1, 0, 1, brute_force.sha256(spans), spans)
+
+
 def test_owners_tell_a_copied_example_from_a_live_credential(spark):
     files = [
         *((f"see {_FROM_A_MANUAL}", f"repo{n}", f"owner{n}") for n in range(5)),
