@@ -1,5 +1,7 @@
 """Total and window counts: computed, replayed as changelogs, streamed and maintained."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from quoteloom.operators.lateness import find_late_quotes
 from quoteloom.plans.inputs import read_quotes, replay_quote_log, split_log
 from quoteloom.runtime import new_workspace
 from quoteloom.sources.datasets import Snapshot
+from quoteloom.sources.inputs import read_table
 from quoteloom.streaming.counts import start_totals, start_watermarked_windows, start_windows
 from quoteloom.tables.counts import LiveWindowTable, TotalsTable, WindowTable
 from quoteloom.tables.loads import merge_load
@@ -130,5 +133,7 @@ def stream_watermark_counts(spark: SparkSession, data_dir: str, batches: int = 4
     """
     replay = replay_quote_log(spark, data_dir, batches)
     windows = LiveWindowTable(spark, f"{replay.output_dir}/{WINDOWS_TOPIC}")
-    replay.play_live(start_watermarked_windows, windows)
+    batch_rows = read_table(spark, data_dir, "quote_log").count() // batches
+    start_counts = partial(start_watermarked_windows, batch_rows=batch_rows, close_at_once=True)
+    replay.play_live(start_counts, windows)
     return windows.published()

@@ -1,16 +1,33 @@
 """Counts that are published as changelogs while quotes stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.operators.counts import count_totals
 from quoteloom.operators.quotes import to_quotes
+from quoteloom.operators.slices import slice_count
+from quoteloom.runtime import session_options
 from quoteloom.streaming.runner import start
 from quoteloom.tables.changelog import Changelog
 from quoteloom.tables.counts import LiveWindowTable, TotalsTable, WindowTable
 from quoteloom.tables.sessions import SessionTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 4
+# A query with one stateful step may drop late rows by its newest watermark, and then needs no empty
+# batch to put that watermark in force.
+_CLOSE_AT_ONCE = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+def _state_partitions(spark: SparkSession, batch_rows: int) -> int:
+    """As many as a batch keeps busy: each one writes files in every batch, however few its rows."""
+    least = min(int(spark.conf.get(_PARTITIONS)), _MIN_STATE_PARTITIONS)
+    return max(slice_count(spark, batch_rows), least)
+
 
 def _publish_updates(
     aggregate: DataFrame, table: Changelog, progress_dir: str, every: str | None
@@ -44,14 +61,26 @@ def start_windows(
 
 
 def start_watermarked_windows(
-    quote_log: DataFrame, windows: WindowTable, progress_dir: str, every: str | None = None
+    quote_log: DataFrame,
+    windows: WindowTable,
+    progress_dir: str,
+    every: str | None = None,
+    batch_rows: int | None = None,
+    close_at_once: bool = False,
 ) -> StreamingQuery:
     """Publish changed window counts from Spark's state store, closing windows by watermark.
 
     A batch costs only as much as the windows it touches, which suits short triggers. The watermark
     moves between batches and takes effect one batch later, so a late quote is still counted if its
-    window closed in its own batch or the one before.
+    window closed in its own batch or the one before. With ``close_at_once`` it takes effect in the
+    very next batch, as it otherwise does only after a pause, and pauses cost no empty batches.
+
+    ``batch_rows``, the expected size of a batch, decides how many partitions a new state gets.
     """
+    spark = quote_log.sparkSession
+    options = dict(_CLOSE_AT_ONCE) if close_at_once else {}
+    if batch_rows is not None:
+        options[_PARTITIONS] = str(_state_partitions(spark, batch_rows))
     grace_ms = windows.retention_ms - windows.width_ms
     counts = (
         to_quotes(quote_log)
@@ -66,7 +95,8 @@ def start_watermarked_windows(
             "count AS quote_count",
         )
     )
-    return _publish_updates(counts, windows, progress_dir, every)
+    with session_options(spark, options):
+        return _publish_updates(counts, windows, progress_dir, every)
 
 
 def start_sessions(

@@ -19,6 +19,8 @@ AT_ONCE = "0 seconds"
 _CUT_ACCURACY = 100
 # Small row groups let a delivery of few files still be read by many tasks.
 _ROW_GROUP_BYTES = 2 * 1024**2
+# Spark starts a job to list more than 32 subfolders, and a stream lists its inbox at every poll.
+_DELIVERIES_PER_FOLDER = 32
 
 
 class Replay:
@@ -72,7 +74,9 @@ class Replay:
         """Let one stretch of a log that ``deliveries`` was not asked for arrive, all at once."""
         staged = f"staged/{name}/delivery={number}"
         if self._folder.exists(staged):
-            self._folder.move(staged, f"inbox/{name}/delivery-{number}")
+            group = f"inbox/{name}/group-{number // _DELIVERIES_PER_FOLDER}"
+            self._folder.create(group)
+            self._folder.move(staged, f"{group}/delivery-{number}")
 
     def play(self, start_job: Callable[..., StreamingQuery], *outputs: object) -> None:
         """After every delivery, restart ``start_job(*streams, *outputs, progress_dir)``."""

@@ -22,7 +22,7 @@ from quoteloom.jobs.backfill import Backfill
 from quoteloom.plans import counts, counts_sql, enrichment
 from quoteloom.plans.inputs_sql import LOGS
 from quoteloom.settings import Settings
-from quoteloom.sources.inputs import read_inbox
+from quoteloom.sources.inputs import read_inbox, table_path
 from quoteloom.streaming.application import (
     run_from_logs,
     run_from_posts,
@@ -49,7 +49,7 @@ from tests.avro_by_hand import (
     quote_bytes,
     string_bytes,
 )
-from tests.building import drop_file, frame, log_record, quotes
+from tests.building import drop_file, frame, log_record, quotes, write_file
 from tests.comparing import assert_rows, rows_of, sql_rows
 
 
@@ -317,6 +317,22 @@ def test_the_watermark_takes_effect_one_batch_late(spark, set_option, idle_batch
     assert_rows(windows.published().drop("end_time"), expected)
 
 
+def test_a_small_delivery_costs_one_batch_of_few_tasks(spark, tmp_path, set_option, monkeypatch):
+    set_option("spark.sql.shuffle.partitions", 16)
+    arrivals = [("A", 0), ("B", DAY_MS), ("A", 1), ("B", 2 * DAY_MS)]
+    path = table_path(tmp_path, "quote_log")
+    write_file(path, [log_record(n, *one) for n, one in enumerate(arrivals)], schemas.QUOTE_LOG)
+    replay = Replay("seq", cuts=[1, 2, 3], quotes=spark.read.parquet(path))
+    monkeypatch.setattr(counts, "replay_quote_log", lambda *_: replay)
+    found = counts.stream_watermark_counts(spark, str(tmp_path))
+    assert_rows(found.drop("end_time"), [("A", 0, 1), ("B", DAY_MS, 1), ("B", 2 * DAY_MS, 1)])
+    progress = Path(replay.progress_dir)
+    assert len(list(progress.glob("commits/[0-9]*"))) == 4
+    assert len(list(progress.glob("state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
+
+
 def test_a_start_without_its_saved_progress_is_refused(spark, folders):
     _deliver(folders, [], [log_record(1, "A", 0)])
     Outputs(spark, folders[2]).leverage.merge(frame(spark, [], schemas.LEVERAGE_LOG), 0)
