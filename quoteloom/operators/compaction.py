@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import sift
+
 
 def last_per_key(
     changelog: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)
@@ -17,3 +21,19 @@ def last_per_key(
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     values = [F.max_by(name, rank).alias(name) for name in changelog.columns if name not in keys]
     return changelog.groupBy(*keys).agg(*values).select(*changelog.columns)
+
+
+def last_per_timed_key(records: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """``last_per_key`` by ``batch``, for batches that mostly follow ``time``, one of the ``keys``.
+
+    Only a record whose time an earlier batch had reached can replace another. The keys of such
+    stragglers are shuffled, and all others stay where they are.
+    """
+    newest = records.groupBy("batch").agg(F.max(time).alias("end")).dropna()
+    batches, ends = newest.toArrow().sort_by("batch").columns
+    before = pa.table({"batch": batches[1:], "_reached": pc.cumulative_max(ends)[:-1]})
+    reached = F.broadcast(records.sparkSession.createDataFrame(before))
+    marked = records.join(reached, "batch", "left")
+    stragglers = marked.where((F.col(time) <= F.col("_reached")) | F.isnull(time))
+    contested, alone = sift(records, stragglers.select(*keys))
+    return alone.union(last_per_key(contested, keys, ["batch"]))

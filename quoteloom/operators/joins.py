@@ -1,6 +1,6 @@
 """Equi-joins of a large, skewed table with a table that has few rows per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ _HASH_ROW_BYTES = 2 * _FIELD_BYTES
 # Salted keys are hashed to tasks, so each must be a small part of one for the tasks to even out.
 _SALTS_PER_TASK = 16
 _MAX_KEY_SAMPLES = 2**19
+# In a Bloom filter, each key sets four bits of one 64-bit word, named by the low bits of its hash.
+_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(4))
+_WORD_ROW_BYTES = 3 * _FIELD_BYTES
+_MAX_KEYS_PER_WORD = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -110,3 +114,43 @@ def narrow_to(facts: DataFrame, wanted: DataFrame) -> DataFrame:
         return facts
     hashes = wanted.select(key_hash(wanted.columns).alias("_hash"))
     return _by_hash(facts, wanted.columns, hashes, "left_semi")
+
+
+def sift(facts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose key may be in ``wanted``, and those whose key is not.
+
+    A Bloom filter holds twenty times the keys of ``narrow_to``. With even more, any row may be in.
+    """
+    key_count = max(wanted.count(), 1)
+    words = min(broadcast_limit(facts.sparkSession) // _WORD_ROW_BYTES, key_count)
+    if key_count > words * _MAX_KEYS_PER_WORD:
+        return facts, facts.limit(0)
+    hashed = key_hash(wanted.columns).alias("_hash")
+    word, bits = F.expr(f"pmod(shiftright(_hash, 24), {words})"), F.expr(_KEY_BITS)
+    bloom = wanted.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return tuple(
+        facts.select("*", hashed).join(F.broadcast(bloom), passes, side).drop("_hash")
+        for side in ("left_semi", "left_anti")
+    )
+
+
+def merge_stragglers(
+    changes: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """``merge(changes, stored)``, for a ``merge`` that leaves a change with a new key as it is.
+
+    ``time`` is one of the ``keys``, so a change that is later than all stored rows is new. Only the
+    other changes are shuffled, with the stored rows of their keys. ``changes`` should be cached.
+    """
+    newest = stored.agg(F.max(time)).first()[0]
+    if newest is None:
+        return changes
+    stragglers = changes.where(F.col(time) <= newest)
+    touched, _ = sift(stored, stragglers.select(*keys))
+    merged = merge(stragglers, touched).select(*changes.columns)
+    return changes.where((F.col(time) > newest) | F.isnull(time)).union(merged)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from quoteloom.defaults import HOUR_MS
 from quoteloom.functions.times import span_number
 from quoteloom.schemas import LONG, schema_of
-from quoteloom.sources.datasets import Dataset
+from quoteloom.sources.datasets import DELTA_ENCODING, Dataset
 
 BUCKET_MS = 6 * HOUR_MS
 MAX_WRITES_PER_BUCKET = 16
@@ -98,7 +98,7 @@ class BucketedLog(Dataset):
         """Write these buckets, by default all, with only their current rows."""
         buckets = self.buckets() if buckets is None else buckets
         if untidy := [bucket for bucket in buckets if len(self._live_writes(bucket)) > 1]:
-            self._commit(self._current(self.records(untidy)), self.last_batch(), _WHOLE, untidy)
+            self._commit(self._compacted(untidy), self.last_batch(), _WHOLE, untidy)
 
     def free_space(self, buckets: Iterable[int] | None = None) -> list[str]:
         """Remove the superseded folders that this object wrote, and return those of other runs."""
@@ -115,6 +115,10 @@ class BucketedLog(Dataset):
         """Those records of whole buckets that still count."""
         return records
 
+    def _compacted(self, buckets: list[int]) -> DataFrame:
+        """What a compaction keeps of these buckets."""
+        return self._current(self.records(buckets))
+
     def _records_to_merge_with(self, buckets: Iterable[int]) -> DataFrame:
         """Like ``records``, after compacting the buckets that have gathered too many writes.
 
@@ -132,7 +136,7 @@ class BucketedLog(Dataset):
         placed = rows.select(*self.schema.names, "batch", number.alias("bucket"))
         writer = placed.sortWithinPartitions("bucket", self.time).write.partitionBy("bucket")
         try:
-            writer.parquet(f"{self.folder.path}/data/{name}")
+            writer.options(**DELTA_ENCODING).parquet(f"{self.folder.path}/data/{name}")
             for bucket in {*buckets, *self._buckets_in(name)}:
                 self.folder.create(_part(name, bucket))
                 self.folder.create(f"index/{bucket}/{name}")

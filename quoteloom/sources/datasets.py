@@ -17,6 +17,13 @@ from quoteloom.runtime import broadcast_limit
 from quoteloom.schemas import LONG, STRING, schema_of
 from quoteloom.sources.files import Folder
 
+# Parquet options for rows in about the order of their log. Their times and offsets seldom repeat,
+# but take few bits as differences from the row before.
+DELTA_ENCODING = {
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("seq", "record_ms", "trade_time")},
+}
+
 
 def content_digest(rows: DataFrame) -> str:
     """The number of rows and a checksum of them that does not depend on their order.

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteloom.operators.compaction import last_per_key
-from quoteloom.operators.joins import narrow_to
+from quoteloom.operators.compaction import last_per_key, last_per_timed_key
+from quoteloom.operators.joins import merge_stragglers, narrow_to
 from quoteloom.runtime import cached
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.files import Folder
@@ -73,6 +73,7 @@ class Changelog:
 
         ``combine`` gets the changes, flagged ``is_change``, together with one or more stored
         versions of each key. It returns one row per key, which is published if it has the flag.
+        A change whose key is new must come out of it as it went in.
         """
         if not self.needs(batch_id):
             return
@@ -81,14 +82,14 @@ class Changelog:
             self.publish(changes, batch_id)
             return
 
-        def publish_with(stored: DataFrame) -> None:
-            self.publish(combine(beside_stored(changes, stored)).where("is_change"), batch_id)
+        def merge(rows: DataFrame, stored: DataFrame) -> DataFrame:
+            return combine(beside_stored(rows, stored)).where("is_change")
 
         if self._is_small(before):
-            publish_with(self.records(before))
+            self.publish(merge(changes, self.records(before)), batch_id)
         else:
             with cached(changes):
-                publish_with(self._touched_by(changes, self.records(before)))
+                self.publish(self._merge_touched(changes, self.records(before), merge), batch_id)
 
     def records(self, through: int | None = None) -> DataFrame:
         """The newest compacted rows and the updates since, with their ``batch``."""
@@ -129,7 +130,12 @@ class Changelog:
         batch_id = self.updates.last_batch()
         if batch_id < 0:
             return
-        self.compacted.rewrite(self._in_time_order(self.read(batch_id, keep)), batch_id)
+        if self.time_key and not self._is_small(batch_id):
+            records = self.records(batch_id).where(F.lit(True) if keep is None else keep)
+            rows = last_per_timed_key(records, self.keys, self.time_key)
+        else:
+            rows = self.read(batch_id, keep)
+        self.compacted.rewrite(self._in_time_order(rows), batch_id)
         self.compacted.discard_own_writes(keep=_COPIES_KEPT_FOR_READERS)
 
     def free_space(self) -> list[str]:
@@ -159,9 +165,15 @@ class Changelog:
         base = self.compacted.last_batch(through)
         return self.compacted.is_small(base - 1, base) and self.updates.is_small(base, through)
 
-    def _touched_by(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+    def _merge_touched(
+        self,
+        changes: DataFrame,
+        stored: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
         """Leave most other keys out, so that a small batch does not shuffle a large table."""
-        if self.time_key:
-            span = changes.agg(F.min(self.time_key), F.max(self.time_key)).first()
-            stored = stored.where(F.col(self.time_key).between(*span))
-        return narrow_to(stored, changes.select(*self.keys))
+        if not self.time_key:
+            return merge(changes, narrow_to(stored, changes.select(*self.keys)))
+        span = changes.agg(F.min(self.time_key), F.max(self.time_key)).first()
+        stored = stored.where(F.col(self.time_key).between(*span))
+        return merge_stragglers(changes, stored, self.keys, self.time_key, merge)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteloom.operators.joins import narrow_to
+from quoteloom.operators.joins import merge_stragglers
 from quoteloom.runtime import cached
 from quoteloom.sources.buckets import BUCKET_MS, BucketedLog, overlaps
 
@@ -45,7 +45,10 @@ class DistinctLog(BucketedLog):
     def _unseen(self, rows: DataFrame) -> DataFrame:
         spans, time = self.spans(rows, self.time), F.col(self.time)
         seen = self._records_to_merge_with(spans).where(overlaps(time, time, spans))
-        if not self.is_small(spans):
-            seen = narrow_to(seen, rows.select(*self.identity))
+        if self.is_small(spans):
+            return self._without(rows, seen)
+        return merge_stragglers(rows, seen, self.identity, self.time, self._without)
+
+    def _without(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
         same = " AND ".join(f"given.{name} <=> seen.{name}" for name in self.identity)
         return rows.alias("given").join(seen.alias("seen"), F.expr(same), "left_anti")

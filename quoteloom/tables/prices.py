@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.defaults import WINDOW_MS
 from quoteloom.operators.columns import aggregate
-from quoteloom.operators.compaction import last_per_key
-from quoteloom.operators.joins import narrow_to
+from quoteloom.operators.compaction import last_per_key, last_per_timed_key
+from quoteloom.operators.joins import merge_stragglers
 from quoteloom.operators.prices import BAR_PRICES, price_bars
 from quoteloom.runtime import cached
 from quoteloom.schemas import DOUBLE, LONG, STRING, schema_of
@@ -26,16 +26,16 @@ _BARS = schema_of(
 )
 
 
-def _combine_bars(versions: DataFrame) -> DataFrame:
+def _combine_bars(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return aggregate(
-        versions.groupBy(*_KEYS),
+        beside_stored(changes, stored).groupBy(*_KEYS),
         opening="min(opening)",
         high_value="max(high_value)",
         low_value="min(low_value)",
         closing="max(closing)",
         quote_count=ADDED_COUNT,
         is_change=HAS_CHANGE,
-    )
+    ).where("is_change")
 
 
 class BarTable(BucketedLog):
@@ -56,17 +56,23 @@ class BarTable(BucketedLog):
             self.publish(changes, batch_id)
         elif self.needs(batch_id):
             with cached(changes):
-                versions = beside_stored(changes, self._touched_by(changes))
-                self.publish(_combine_bars(versions).where("is_change"), batch_id)
+                self.publish(self._with_stored(changes), batch_id)
 
     def bars(self) -> DataFrame:
         """The current bars with plain prices."""
         return self.read().selectExpr("symbol", "start_time", *BAR_PRICES, "quote_count")
 
-    def _touched_by(self, changes: DataFrame) -> DataFrame:
+    def _with_stored(self, changes: DataFrame) -> DataFrame:
         spans, time = self.spans(changes, self.time), F.col(self.time)
         stored = self._records_to_merge_with(spans).where(overlaps(time, time, spans))
-        return stored if self.is_small(spans) else narrow_to(stored, changes.select(*_KEYS))
+        if self.is_small(spans):
+            return _combine_bars(changes, stored)
+        return merge_stragglers(changes, stored, _KEYS, self.time, _combine_bars)
 
     def _current(self, records: DataFrame) -> DataFrame:
         return last_per_key(records, _KEYS, ["batch"])
+
+    def _compacted(self, buckets: list[int]) -> DataFrame:
+        if self.is_small(buckets):
+            return super()._compacted(buckets)
+        return last_per_timed_key(self.records(buckets), _KEYS, self.time)

@@ -6,13 +6,16 @@ import pytest
 
 from quoteloom import cli, schemas
 from quoteloom.defaults import DAY_MS
+from quoteloom.operators.joins import sift
 from quoteloom.plans import counts
 from quoteloom.sources import buckets
+from quoteloom.tables.counts import WindowTable
 from quoteloom.tables.prices import BarTable
 from quoteloom.tables.sessions import SessionTable
 from quoteloom.tables.stores import QuoteStores, cleaned_quote_log
 from tests.building import drop_file, frame, log_record, quotes
 from tests.comparing import assert_rows, rows_of
+from tests.measuring import shuffled_bytes
 
 
 @pytest.fixture
@@ -51,6 +54,36 @@ def test_a_straggler_after_200_batches_opens_few_folders(spark, tmp_path, opened
     assert table.read_batch(200).count() == 2
 
 
+@pytest.mark.parametrize("table_at", [BarTable, WindowTable, cleaned_quote_log])
+def test_a_few_stragglers_do_not_shuffle_the_history(spark, tmp_path, set_option, table_at):
+    def load(ids):
+        columns = ("string(id) symbol", "id record_ms", "id + 1D trade_value", "id trade_time")
+        return ids.selectExpr("id seq", *columns)
+
+    set_option("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    table = table_at(spark, str(tmp_path))
+    add = table.append if table_at is cleaned_quote_log else table.merge
+    add(load(spark.range(60_000)), 0)
+    at_first = shuffled_bytes(spark)
+    table.records().repartition("symbol").write.save(format="noop", mode="append")
+    with_history = shuffled_bytes(spark)
+    add(load(spark.range(60_000, 62_000).union(spark.range(59_999, 0, -60))), 1)
+    table.compact()
+    assert shuffled_bytes(spark) - with_history < (with_history - at_first) / 3
+    assert table.read().count() == 62_000
+    if table_at is not cleaned_quote_log:
+        assert_rows(table.read().groupBy("quote_count").count(), [(1, 61_000), (2, 1000)])
+
+
+def test_sifting_keeps_every_wanted_key_and_few_others(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    facts = spark.range(50_000).selectExpr("nullif(id, 0) AS key")
+    is_wanted = "key IS NULL OR key % 25 = 0"
+    kept, rest = sift(facts, facts.where(is_wanted))
+    assert kept.where(is_wanted).count() == 2000
+    assert kept.count() == 50_000 - rest.count() < 3000
+
+
 def test_a_busy_bucket_is_compacted_as_batches_come(spark, tmp_path, opened, monkeypatch):
     monkeypatch.setattr(buckets, "MAX_WRITES_PER_BUCKET", 2)
     table = BarTable(spark, str(tmp_path))
