@@ -13,16 +13,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteloom.operators.columns import with_costly_column
 from quoteloom.operators.slices import Position, key_hash, split_points, with_slice
 
 # Keys spread a small table over tasks by themselves. Without keys, only slices do.
 _MIN_SLICES_WITHOUT_KEYS = 4
+_ARRAY_INDEX_BITS = 31
+_BEFORE_ALL_TIMES = -(2**63)
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.array(key_hash(keys), *order)
 
 
+def _with_last_index(rows: DataFrame, time: str, max_length: int) -> DataFrame:
+    """Add ``_at``: the last place in the sorted ``_times`` that is not after ``time``, or else 0.
+
+    This is a binary search with one projection per bit, which stays inside generated code.
+    """
+    rows = rows.selectExpr("*", f"{time} AS _until", "0 AS _at")
+    for bit in reversed(range(min(max_length.bit_length(), _ARRAY_INDEX_BITS))):
+        ahead = f"_at | {2**bit}"
+        rows = rows.withColumn("_at", F.expr(f"if(get(_times, {ahead}) <= _until, {ahead}, _at)"))
+    return rows.drop("_until")
+
+
 @dataclass(frozen=True)
 class SlicedOrder:
     """An order within each key, cut into slices. Keys and the integer order columns are filled."""
@@ -63,6 +78,38 @@ class SlicedOrder:
         """
         return self._scan(rows, value, name, F.max, F.greatest, -1)
 
+    def last_change(
+        self, rows: DataFrame, changes: DataFrame, change_count: int, name: str
+    ) -> DataFrame:
+        """Add the largest struct ``name`` among the key's ``changes`` up to each row's time.
+
+        Time is the first order column and the struct's first field. The rows are not sorted: each
+        one searches the sorted list of its key's changes in its own slice.
+        """
+        group, position = [*self.keys, "_slice"], _position(self.keys, self.order)
+        asked = with_slice(rows, position, self.points, "_slice")
+        given = sliced = with_slice(changes, position, self.points, "_slice")
+        if self.points:
+            tasks = len(self.points) + 1
+            asked, given = (one.repartitionById(tasks, "_slice") for one in (asked, sliced))
+        time = f"coalesce(`{self.order[0]}`, {_BEFORE_ALL_TIMES}L)"
+        lists = given.groupBy(*group).agg(
+            F.sort_array(F.collect_list(F.expr(time))).alias("_times"),
+            F.sort_array(F.collect_list(name)).alias("_changes"),
+        )
+        same = [F.expr(f"asked.`{key}` <=> lists.`{key}`") for key in self.keys]
+        same.append(F.expr("asked._slice = lists._slice"))
+        joined = asked.alias("asked").join(lists.hint("shuffle_hash").alias("lists"), same, "left")
+        found = _with_last_index(joined.select("asked.*", "_times", "_changes"), time, change_count)
+        local = F.expr(f"if(get(_times, _at) <= {time}, get(_changes, _at), NULL)")
+        if not self.points:
+            return with_costly_column(found, name, local).select(*rows.columns, name)
+        return (
+            found.select(*asked.columns, local.alias(name))
+            .join(F.broadcast(self._carried(sliced, F.col(name), F.max)), group, "left")
+            .select(*rows.columns, F.coalesce(name, "_carried").alias(name))
+        )
+
     def _scan(
         self,
         rows: DataFrame,
@@ -134,15 +181,13 @@ def asof_join(
         key,
         *(F.col(own).alias(shared) for own, shared in zip(change_order, row_order)),
         F.lit(0).alias("_side"),
-        F.struct(*change_order, *details).alias("_change"),
-    )
-    timeline = rows.withColumn("_side", F.lit(1)).unionByName(placed, allowMissingColumns=True)
-    order = SlicedOrder.fit(timeline, [key], [time, "_side", tie])
-    return (
-        order.earlier_max(timeline, F.col("_change"), name)
-        .where("_side = 1")
-        .select(*rows.columns, name)
+        F.struct(*change_order, *details).alias(name),
     )
+    asking = rows.withColumn("_side", F.lit(1))
+    timeline = asking.unionByName(placed, allowMissingColumns=True)
+    row_count, change_count = timeline.selectExpr("count(*)", "count_if(_side = 0)").first()
+    order = SlicedOrder.fit(timeline, [key], [time, "_side", tie], row_count)
+    return order.last_change(asking, placed, change_count, name).select(*rows.columns, name)
 
 
 def totals_until(

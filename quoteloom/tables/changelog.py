@@ -120,7 +120,10 @@ class Changelog:
         """The last update of every key; of expired keys too, unless their space was freed."""
         if self.folder.exists("_TRIMMED"):
             return self.read(through)
-        return self._last_rows(self.updates.read_batches(through=through))
+        updates = self.updates.read_batches(through=through)
+        if self.time_key and not self.updates.is_small(through=through):
+            return last_per_timed_key(updates, self.keys, self.time_key).drop("batch")
+        return self._last_rows(updates)
 
     def compact(self, keep: Column | None = None) -> None:
         """Write the table as one row per key. Rows that ``keep`` rejects leave it for good.

@@ -18,7 +18,7 @@ from quoteloom.operators.replies import count_replies, with_leverage_reply
 from quoteloom.operators.routing import route
 from quoteloom.runtime import cached, together
 from quoteloom.settings import Settings
-from quoteloom.sources.datasets import BatchLog
+from quoteloom.sources.datasets import DELTA_ENCODING, BatchLog
 from quoteloom.sources.files import Folder
 from quoteloom.tables.counts import LiveWindowTable, TotalsTable
 from quoteloom.tables.leverage import BY_OFFSET, LeverageTable
@@ -48,7 +48,9 @@ class Outputs:
         self.path = output_dir = "/".join([folder.path, *complete[-1:]])
         self.settings = settings
         self.leverage = LeverageTable(spark, f"{output_dir}/leverage", leverage_order)
-        self.routed = BatchLog(spark, f"{output_dir}/routed", schemas.ROUTED_QUOTES, ["topic"])
+        self.routed = BatchLog(
+            spark, f"{output_dir}/routed", schemas.ROUTED_QUOTES, ["topic"], options=DELTA_ENCODING
+        )
         self.totals = TotalsTable(spark, f"{output_dir}/{TOTALS_TOPIC}")
         self.windows = LiveWindowTable(
             spark, f"{output_dir}/{WINDOWS_TOPIC}", settings.width_ms, settings.retention_ms

@@ -93,6 +93,17 @@ def test_asof_join_takes_the_last_change_up_to_the_row(spark):
     assert_rows(joined.select(F.col("seq").alias("row"), "change.*"), expected)
 
 
+def test_asof_join_shuffles_its_rows_once_and_does_not_sort_them(spark, capsys):
+    rows = spark.range(200_000).selectExpr("'hot' AS key", "id AS time", "id AS seq")
+    changes = spark.range(0, 200_000, 3).selectExpr("'hot' AS key", "id AS time", "id AS seq")
+    joined = asof_join(rows, changes, "key", ("time", "seq"), ("time", "seq"), "change")
+    joined.explain()
+    without_carried_values = capsys.readouterr().out.partition("BroadcastExchange")[0]
+    assert "Sort " not in without_carried_values and "Window" not in without_carried_values
+    assert without_carried_values.count("Exchange") == 2
+    assert joined.where("change.time = time - time % 3").count() == 200_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     facts = frame(spark, [*_skewed(800), (None, -1, 0)], "key string, seq long, value long")

@@ -20,6 +20,7 @@ from quoteloom.tables.sessions import SessionTable
 from quoteloom.tables.stores import cleaned_quote_log
 from tests.building import frame, log_record, quotes, write_file
 from tests.comparing import assert_rows, rows_of
+from tests.measuring import shuffled_bytes
 
 
 @pytest.fixture
@@ -80,6 +81,18 @@ def test_compaction_shortens_reads_and_changes_no_version(spark, tmp_path, total
         assert_rows(table.read(batch_id), [("A", batch_id + 1), ("B", 1)])
 
 
+def test_reading_all_windows_shuffles_only_the_updated_ones(spark, tmp_path, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    table = WindowTable(spark, tmp_path)
+    at_first = shuffled_bytes(spark)
+    for batch_id, step in enumerate([1, 1000, 2000]):
+        ids = spark.range(0, 40_000, step)
+        table.merge(ids.selectExpr("string(id) AS symbol", "id * 1000 AS record_ms"), batch_id)
+    merged = shuffled_bytes(spark)
+    assert_rows(table.published().groupBy("quote_count").count(), [(1, 39_960), (2, 20), (3, 20)])
+    assert shuffled_bytes(spark) - merged < (merged - at_first) / 10
+
+
 def test_a_compaction_in_the_middle_of_a_read_doubles_no_key(spark, tmp_path, totals, monkeypatch):
     writer, reader = (Changelog(spark, tmp_path, schemas.TOTALS, ["symbol"]) for _ in range(2))
     for batch_id in range(2):
