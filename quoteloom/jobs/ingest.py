@@ -31,10 +31,11 @@ class PostIntake:
     def add(self, posts: DataFrame, batch_id: int | None = None) -> None:
         """Validate a load of posts. Those taken in before are skipped, also after a crash."""
         with cached(check_distinct_posts(posts, self.feed)) as checked:
+            accepted, rejected = accepted_records(checked, self.feed), rejected_posts(checked)
             together(
                 posts.sparkSession,
-                lambda: self.log.append(accepted_records(checked, self.feed), batch_id),
-                lambda: self.quarantine.append(rejected_posts(checked), batch_id),
+                lambda: self.log.append(accepted, batch_id, cache=False),
+                lambda: self.quarantine.append(rejected, batch_id, cache=False),
             )
 
     def hourly_account(self) -> DataFrame:

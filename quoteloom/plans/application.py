@@ -13,7 +13,7 @@ from quoteloom.operators.joins import lookup_join
 from quoteloom.operators.quotes import with_window
 from quoteloom.operators.topics import consume_outputs, final_records
 from quoteloom.plans.inputs import offset_reaching, read_leverage_log, replay_quote_log, split_log
-from quoteloom.runtime import cut_lineage, new_workspace
+from quoteloom.runtime import cut_lineage, new_workspace, together
 from quoteloom.settings import Settings
 from quoteloom.sources.datasets import BatchLog
 from quoteloom.sources.folder_topics import FolderTopics
@@ -138,8 +138,9 @@ def posts_to_topics_job(
 ) -> DataFrame:
     """Publish streamed posts to the two input topics, serve these, and read all seven topics back.
 
-    Publisher and service share only the input topics. ``output_dir`` must be new. Its ``schemas``
-    are the records' Avro schemas, in ``namespace`` if one is given.
+    Publisher and service share only the input topics, so one delivery is served while the next is
+    published. ``output_dir`` must be new. Its ``schemas`` are the records' Avro schemas, in
+    ``namespace`` if one is given.
     """
     settings = Settings(quote_schema_id=quote_schema_id, leverage_schema_id=leverage_schema_id)
     replay = _replay_posts(spark, data_dir)
@@ -149,10 +150,20 @@ def posts_to_topics_job(
     outputs = Outputs(spark, f"{folder}/service", settings, BY_PUBLISH_TIME)
     posts = read_post_feeds(spark, replay.inbox("quotes"), replay.inbox("leverage"))
     publisher = (posts, f"{folder}/publisher", inputs.send, f"{progress}/publisher")
-    for _ in replay.deliveries():
+    service = (outputs, sent.send, f"{progress}/service")
+
+    def publish() -> None:
         wait_for(start_publisher(*publisher, settings=settings))
-        service = (inputs.stream(), outputs, sent.send, f"{progress}/service")
-        wait_for(start_ordered_topic_service(*service))
+
+    def serve() -> None:
+        wait_for(start_ordered_topic_service(inputs.stream(), *service))
+
+    for number in replay.deliveries():
+        if number == 0:
+            publish()
+        else:
+            together(spark, serve, publish)
+    serve()
     return final_records(inputs.read().union(sent.read()), "batch", settings).selectExpr(
         *("topic", "record_key", "seq AS post_id", "record_ms", "start_time"),
         "hex(payload) AS payload_hex",

@@ -228,9 +228,12 @@ def start_ordered_topic_service(
     settings = outputs.settings
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        of_quotes, of_leverage = (batch.topic == one for one in (QUOTES_TOPIC, LEVERAGE_TOPIC))
-        quotes = decode_records(batch.where(of_quotes), settings.quote_versions)
-        changes = decode_leverage(batch.where(of_leverage), settings.leverage_schema_id)
+        of_quotes, of_leverage = (
+            batch.where(batch.topic == topic).select(*schemas.ENCODED_LOG.names)
+            for topic in (QUOTES_TOPIC, LEVERAGE_TOPIC)
+        )
+        quotes = decode_records(of_quotes, settings.quote_versions).drop("symbol")
+        changes = decode_leverage(of_leverage, settings.leverage_schema_id)
         with (
             cached(without_used_payloads(quotes)) as quotes,
             cached(without_used_payloads(changes)) as changes,

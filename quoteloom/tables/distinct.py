@@ -1,6 +1,7 @@
 """Logs that recognise a row they already hold, however much later its copy arrives."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,17 @@ class DistinctLog(BucketedLog):
         super().__init__(spark, path, schema, time, bucket_ms)
         self.identity = [time, *keys]
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, cache: bool = True) -> None:
         """Store, as the given or the next batch, those of the distinct ``rows`` that are new.
 
-        Null equals null.
+        Null equals null. Rows that are cheap to read several times need no ``cache``.
         """
         before = self.last_batch()
         batch_id = before + 1 if batch_id is None else batch_id
         if before < 0:
             self.publish(rows, batch_id)
         elif self.needs(batch_id):
-            with cached(rows):
+            with cached(rows) if cache else nullcontext():
                 self.publish(self._unseen(rows), batch_id)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:

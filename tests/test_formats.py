@@ -5,6 +5,7 @@ import json
 import math
 import random
 import struct
+import threading
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ from quoteloom.plans import application, application_sql, formats, ingest_sql
 from quoteloom.plans.inputs_sql import LOGS, topic_of
 from quoteloom.sources import kafka
 from quoteloom.sources.avro_files import write_avro
+from quoteloom.sources.inputs import table_path
 from tests.avro_by_hand import (
     decode_quote,
     double_bytes,
@@ -203,6 +205,24 @@ def test_posts_travel_through_all_seven_topics(spark, data_dir, tmp_path):
     assert [schema["namespace"] for schema in declared] == ["org.example.quotes"] * 4
 
 
+def test_the_publisher_does_not_wait_for_the_service(spark, tmp_path, monkeypatch):
+    posts = [(number, number, "{}") for number in range(30)]
+    for name in ("quote_posts", "leverage_posts"):
+        write_file(table_path(tmp_path, name), posts, schemas.POSTS)
+    runs, both_running = Counter(), threading.Barrier(2, timeout=20)
+
+    def run(job: str) -> None:
+        runs[job] += 1
+        if (job, runs[job]) not in [("publisher", 1), ("service", 3)]:
+            both_running.wait()
+
+    monkeypatch.setattr(application, "start_publisher", lambda *_, settings: "publisher")
+    monkeypatch.setattr(application, "start_ordered_topic_service", lambda *_: "service")
+    monkeypatch.setattr(application, "wait_for", run)
+    application.posts_to_topics_job(spark, str(tmp_path))
+    assert runs == {"publisher": 3, "service": 3}
+
+
 def test_avro_files_declare_the_service_schema(spark, tmp_path):
     quotes = frame(spark, [(1, "A", 0, 1.5)], schemas.QUOTES).coalesce(1)
     write_avro(quotes, str(tmp_path), records.STOCK_QUOTE)
