stream_maintenance_job: stop rereading rows to prepare a merge

Symptom: Merges and compactions went back to the batch and to the stored history just to learn time spans, key counts and the newest stored time.
Evidence: On 4.8 M quotes the job read 93.4 M rows. Sessions scanned every later batch four times, bars and first arrivals read all touched buckets twice, and key filters were recomputed for their count and for each use.
Fix: Sessions reuse their aggregated spans, narrow_to and sift build their filter in one pass bounded by the broadcast limit, the newest time comes from the newest bucket, and the search for stragglers passes its bounds to the scan.
Effect: at 1 GB of input CPU 3142 -> 1752 s, shuffle 4.22 -> 4.28 GB, spill 0.23 -> 0.23 GB, read 23.99 -> 19.85 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 9676 -> 5405 s, shuffle 24.97 -> 25.23 GB, spill 1.16 -> 1.40 GB, read 132.17 -> 113.38 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1998 -> 1732 s, shuffle 3.99 -> 4.04 GB, spill 0.23 -> 0.23 GB, read 23.24 -> 19.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -33,7 +33,10 @@ def last_per_timed_key(records: DataFrame, keys: Sequence[str], time: str) -> Da
     batches, ends = newest.toArrow().sort_by("batch").columns
     before = pa.table({"batch": batches[1:], "_reached": pc.cumulative_max(ends)[:-1]})
     reached = F.broadcast(records.sparkSession.createDataFrame(before))
-    marked = records.join(reached, "batch", "left")
+    # Unlike the join's, these bounds reach the scan, which then skips most files.
+    later = records.where(~F.col("batch").isin(batches[:1].to_pylist()))
+    behind = later.where((F.col(time) <= pc.max(before["_reached"]).as_py()) | F.isnull(time))
+    marked = behind.join(reached, "batch", "left")
     stragglers = marked.where((F.col(time) <= F.col("_reached")) | F.isnull(time))
     contested, alone = sift(records, stragglers.select(*keys))
     return alone.union(last_per_key(contested, keys, ["batch"]))

@@ -11,6 +11,8 @@ from quoteloom.runtime import broadcast_limit
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 _FIELD_BYTES = 8
 _HASH_ROW_BYTES = 2 * _FIELD_BYTES
+# Spark broadcasts no more rows than this, whatever the limit in bytes.
+_MAX_BROADCAST_ROWS = 512_000_000
 # Salted keys are hashed to tasks, so each must be a small part of one for the tasks to even out.
 _SALTS_PER_TASK = 16
 _MAX_KEY_SAMPLES = 2**19
@@ -108,26 +110,36 @@ def narrow_to(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the rows whose key is not in ``wanted`` if that is possible without a shuffle.
 
     This only saves work for a later join or aggregate. Keys are compared by hash, so null matches
-    null and a stray row may pass; with too many keys to broadcast, all rows stay.
+    null and a stray row may pass; with too many keys to broadcast, all rows stay. ``wanted`` is
+    read once, however often the result is.
     """
-    if wanted.count() * _HASH_ROW_BYTES > broadcast_limit(facts.sparkSession):
+    spark = facts.sparkSession
+    room = min(broadcast_limit(spark) // _HASH_ROW_BYTES, _MAX_BROADCAST_ROWS)
+    if room < 0:
+        return facts
+    hashes = wanted.select(key_hash(wanted.columns).alias("_hash")).limit(room + 1).toArrow()
+    if len(hashes) > room:
         return facts
-    hashes = wanted.select(key_hash(wanted.columns).alias("_hash"))
-    return _by_hash(facts, wanted.columns, hashes, "left_semi")
+    return _by_hash(facts, wanted.columns, spark.createDataFrame(hashes), "left_semi")
 
 
 def sift(facts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle: the rows whose key may be in ``wanted``, and those whose key is not.
 
     A Bloom filter holds twenty times the keys of ``narrow_to``. With even more, any row may be in.
+    ``wanted`` is read once, however often the results are.
     """
-    key_count = max(wanted.count(), 1)
-    words = min(broadcast_limit(facts.sparkSession) // _WORD_ROW_BYTES, key_count)
-    if key_count > words * _MAX_KEYS_PER_WORD:
+    spark = facts.sparkSession
+    words = broadcast_limit(spark) // _WORD_ROW_BYTES
+    if words < 1:
         return facts, facts.limit(0)
     hashed = key_hash(wanted.columns).alias("_hash")
     word, bits = F.expr(f"pmod(shiftright(_hash, 24), {words})"), F.expr(_KEY_BITS)
-    bloom = wanted.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    by_word = wanted.select(hashed).groupBy(word.alias("_word"))
+    filled = by_word.agg(F.bit_or(bits).alias("_bits"), F.count("*").alias("keys")).toArrow()
+    if filled["keys"].to_numpy().sum() > words * _MAX_KEYS_PER_WORD:
+        return facts, facts.limit(0)
+    bloom = spark.createDataFrame(filled.select(["_word", "_bits"]))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return tuple(
         facts.select("*", hashed).join(F.broadcast(bloom), passes, side).drop("_hash")
@@ -140,14 +152,15 @@ def merge_stragglers(
     stored: DataFrame,
     keys: Sequence[str],
     time: str,
+    newest: int | None,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """``merge(changes, stored)``, for a ``merge`` that leaves a change with a new key as it is.
 
-    ``time`` is one of the ``keys``, so a change that is later than all stored rows is new. Only the
-    other changes are shuffled, with the stored rows of their keys. ``changes`` should be cached.
+    ``time`` is one of the ``keys`` and no stored row is later than ``newest``, which is None if
+    there are none. So a later change is new, and only the other changes are shuffled, with the
+    stored rows of their keys. ``changes`` should be cached.
     """
-    newest = stored.agg(F.max(time)).first()[0]
     if newest is None:
         return changes
     stragglers = changes.where(F.col(time) <= newest)

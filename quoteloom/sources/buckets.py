@@ -129,6 +129,16 @@ class BucketedLog(Dataset):
         self.compact(full)
         return self.records(buckets)
 
+    def _newest_within(self, spans: Spans) -> int | None:
+        """The last stored time in the spans. Older buckets are read only if the newest has none."""
+        time = F.col(self.time)
+        stored = sorted(bucket for bucket in spans if self._live_writes(bucket))
+        for buckets in filter(None, (stored[-1:], stored[:-1])):
+            rows = self.records(buckets).where(overlaps(time, time, spans))
+            if (newest := rows.agg(F.max(time)).first()[0]) is not None:
+                return newest
+        return None
+
     def _commit(self, rows: DataFrame, batch_id: int, kind: str, buckets: Iterable[int] = ()):
         """Write and index ``rows``, also for those of ``buckets`` in which none are left."""
         name = f"{batch_id:012d}_{kind}_{uuid.uuid4().hex[:8]}"

@@ -179,4 +179,5 @@ class Changelog:
             return merge(changes, narrow_to(stored, changes.select(*self.keys)))
         span = changes.agg(F.min(self.time_key), F.max(self.time_key)).first()
         stored = stored.where(F.col(self.time_key).between(*span))
-        return merge_stragglers(changes, stored, self.keys, self.time_key, merge)
+        newest = stored.agg(F.max(self.time_key)).first()[0]
+        return merge_stragglers(changes, stored, self.keys, self.time_key, newest, merge)

@@ -48,7 +48,8 @@ class DistinctLog(BucketedLog):
         seen = self._records_to_merge_with(spans).where(overlaps(time, time, spans))
         if self.is_small(spans):
             return self._without(rows, seen)
-        return merge_stragglers(rows, seen, self.identity, self.time, self._without)
+        newest = self._newest_within(spans)
+        return merge_stragglers(rows, seen, self.identity, self.time, newest, self._without)
 
     def _without(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
         same = " AND ".join(f"given.{name} <=> seen.{name}" for name in self.identity)

@@ -67,7 +67,8 @@ class BarTable(BucketedLog):
         stored = self._records_to_merge_with(spans).where(overlaps(time, time, spans))
         if self.is_small(spans):
             return _combine_bars(changes, stored)
-        return merge_stragglers(changes, stored, _KEYS, self.time, _combine_bars)
+        newest = self._newest_within(spans)
+        return merge_stragglers(changes, stored, _KEYS, self.time, newest, _combine_bars)
 
     def _current(self, records: DataFrame) -> DataFrame:
         return last_per_key(records, _KEYS, ["batch"])

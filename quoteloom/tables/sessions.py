@@ -34,7 +34,7 @@ class SessionTable(BucketedLog):
         if self.last_batch() < 0:
             self.publish(merge_spans(spans, self.gap_ms), batch_id)
             return
-        with cached(self._within_reach(quotes)) as before:
+        with cached(spans), cached(self._within_reach(spans)) as before:
             old = before.selectExpr(*_KEYS, "first_ms AS old_start", "quote_count AS old_count")
             changed = (
                 merge_spans(spans.unionByName(before), self.gap_ms)
@@ -44,18 +44,22 @@ class SessionTable(BucketedLog):
             )
             self.publish(changed, batch_id)
 
-    def _within_reach(self, quotes: DataFrame) -> DataFrame:
-        """The sessions at most a gap away from the quotes. Older buckets are not opened."""
+    def _within_reach(self, quoted: DataFrame) -> DataFrame:
+        """The sessions at most a gap away from these ``quote_spans``. Older buckets are not opened.
+
+        No span is longer than the gap, so whatever is near a span is near one of its two ends.
+        """
+        ends = quoted.select(F.explode(F.array("first_ms", "last_ms")).alias("record_ms"))
         spans = {
             bucket: (first - self.gap_ms, last + self.gap_ms)
-            for bucket, (first, last) in self.spans(quotes, "record_ms").items()
+            for bucket, (first, last) in self.spans(ends, "record_ms").items()
         }
         oldest = min((first // self.bucket_ms for first, _ in spans.values()), default=float("inf"))
         buckets = [bucket for bucket in self.buckets() if bucket >= oldest]
         nearby = overlaps(F.col("first_ms"), F.col("last_ms"), spans)
         records = self._records_to_merge_with(buckets).where(nearby)
         if not self.is_small(buckets):
-            records = narrow_to(records, quotes.select("symbol").distinct())
+            records = narrow_to(records, quoted.select("symbol").distinct())
         return self._current(records).drop("batch")
 
     def _current(self, records: DataFrame) -> DataFrame:

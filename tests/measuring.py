@@ -1,6 +1,6 @@
 """What Spark did during a test."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffled_bytes(spark: SparkSession) -> int:
@@ -8,3 +8,24 @@ def shuffled_bytes(spark: SparkSession) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+class RowMeter:
+    """Counts the rows that all actions together take from the frames that it watches."""
+
+    def __init__(self, spark: SparkSession):
+        self._taken = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._taken.value
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        taken = self._taken
+
+        def count(batches):
+            for batch in batches:
+                taken.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
