backfill_handover_job: scan the quote history five times, not eight

Symptom: The rebuild read the whole quote history again for things that its own aggregates already knew.
Evidence: Eight scans of 4.25 M rows made up 34 M of the 70.9 M rows read. Three served the lateness join, whose calendar of all windows was too long to broadcast, and one only counted quotes for the as-of join.
Fix: The clock also keeps each window's last arrival, so mark_late cuts a long calendar down to the windows that had a late quote, and still uses the salted join if those do not fit. The as-of join takes its row count from the totals just written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1980 -> 1798 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 5.92 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6708 -> 4484 s, shuffle 13.33 -> 13.29 GB, spill 0.00 -> 0.00 GB, read 40.21 -> 34.98 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2153 -> 1765 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 5.77 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -50,13 +50,20 @@ class Backfill:
         with Outputs.rebuilt(self.spark, self.output_dir, self.settings) as outputs:
             together(
                 self.spark,
-                lambda: outputs.route(with_leverage_in_force(quotes, leverage_log), 0),
-                lambda: self._write_counts(quotes, outputs),
+                lambda: self._count_and_route(quotes, leverage_log, outputs),
                 lambda: outputs.leverage.merge(leverage_log, 0),
                 lambda: outputs.quarantine.append(unusable_records(quote_log), 0),
             )
         return outputs
 
+    def _count_and_route(
+        self, quotes: DataFrame, leverage_log: DataFrame, outputs: Outputs
+    ) -> None:
+        """Count first, so that the totals tell the as-of join how many quotes it has to spread."""
+        self._write_counts(quotes, outputs)
+        quote_count = outputs.totals.read().selectExpr("sum(quote_count)").first()[0] or 0
+        outputs.route(with_leverage_in_force(quotes, leverage_log, quote_count), 0)
+
     def _write_counts(self, quotes: DataFrame, outputs: Outputs) -> None:
         """Write both count tables from one aggregate. Counts need no leverage and skip the join."""
         width_ms = self.settings.width_ms

@@ -57,15 +57,19 @@ def clock_ticks(
     """The first arrival (``seq``) and a time (``ms``) in each stretch between two deadlines.
 
     That is all it takes to know when windows closed. They close for all symbols at once, so this
-    summary grows with the calendar and not with the traffic.
+    summary grows with the calendar and not with the traffic. ``last_seq`` is the last arrival.
     """
     # Stream time passes a deadline at the same point of every window, given by the grace.
     offsets = sorted({grace_ms % width_ms for grace_ms in graces_ms} | {0})
     stretches = [floor_to(F.col("record_ms") - offset, width_ms) for offset in offsets]
     return (
         quotes.groupBy(*stretches)
-        .agg(F.min("record_ms").alias("ms"), F.min("seq").alias("seq"))
-        .select("ms", "seq")
+        .agg(
+            F.min("record_ms").alias("ms"),
+            F.min("seq").alias("seq"),
+            F.max("seq").alias("last_seq"),
+        )
+        .select("ms", "seq", "last_seq")
     )
 
 
@@ -89,14 +93,20 @@ class StreamClock:
     def of(cls, quotes: DataFrame, width_ms: int, graces_ms: Sequence[int]) -> "StreamClock":
         return cls(cut_lineage(clock_ticks(quotes, width_ms, graces_ms)), width_ms, graces_ms)
 
-    def mark(self, quotes: DataFrame) -> DataFrame:
+    def mark(self, quotes: DataFrame, own_quotes: bool = False) -> DataFrame:
         """Add ``start_time`` and the flag ``late``.
 
         With several graces a quote may repeat, and is flagged once for each ``grace_ms`` it missed.
+        ``own_quotes`` says that the ticks were taken from these very quotes. They then tell which
+        windows had a late quote, and a long calendar is cut down to those.
         """
         arrivals, closings = with_window(quotes, self._width_ms), self._closings()
         most_bytes = self._tick_count * len(self._graces_ms) * _CLOSING_ROW_BYTES
-        if most_bytes <= broadcast_limit(quotes.sparkSession):
+        is_short = most_bytes <= broadcast_limit(quotes.sparkSession)
+        if own_quotes and not is_short:
+            closings = cut_lineage(self._with_late_quotes(closings))
+            is_short = fits_broadcast(closings)
+        if is_short:
             joined = arrivals.join(F.broadcast(closings), "start_time", "left")
         else:
             joined = self._join_long_calendar(arrivals, closings)
@@ -104,6 +114,12 @@ class StreamClock:
             *quotes.columns, "start_time", "grace_ms", "coalesce(seq > closing_seq, false) AS late"
         )
 
+    def _with_late_quotes(self, closings: DataFrame) -> DataFrame:
+        """The closings of the windows whose last quote arrived after they had closed."""
+        last = self._ticks.select(floor_to("ms", self._width_ms).alias("_start"), "last_seq")
+        missed = F.expr("start_time = _start AND closing_seq < last_seq")
+        return closings.join(last, missed, "left_semi")
+
     def _join_long_calendar(self, arrivals: DataFrame, closings: DataFrame) -> DataFrame:
         """Shuffle only the quotes that arrived after some window near their own had closed."""
         block = floor_to("start_time", _WINDOWS_PER_BLOCK * self._width_ms).alias("_block")
@@ -141,7 +157,8 @@ class StreamClock:
 
 def mark_late(quotes: DataFrame, width_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS) -> DataFrame:
     """Add ``start_time`` and the flag ``late``."""
-    return StreamClock.of(quotes, width_ms, [grace_ms]).mark(quotes).drop("grace_ms")
+    clock = StreamClock.of(quotes, width_ms, [grace_ms])
+    return clock.mark(quotes, own_quotes=True).drop("grace_ms")
 
 
 def on_time_quotes(

@@ -54,20 +54,29 @@ def _changes(leverage_log: DataFrame) -> DataFrame:
 
 
 def with_change_in_force(
-    rows: DataFrame, leverage_log: DataFrame, time: str = "record_ms", row_id: str = "seq"
+    rows: DataFrame,
+    leverage_log: DataFrame,
+    time: str = "record_ms",
+    row_id: str = "seq",
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``change``: ``record_ms``, ``seq`` and ``leverage`` of the record in force at ``time``.
 
     A change in the row's own millisecond applies. The struct is null before a symbol's first one.
     """
-    return asof_join(
-        rows, _changes(leverage_log), "symbol", (time, row_id), ("record_ms", "seq"), "change"
-    )
+    changes, change_order = _changes(leverage_log), ("record_ms", "seq")
+    return asof_join(rows, changes, "symbol", (time, row_id), change_order, "change", row_count)
+
 
+def with_leverage_in_force(
+    quotes: DataFrame, leverage_log: DataFrame, quote_count: int | None = None
+) -> DataFrame:
+    """Attach the ``leverage`` that was in force when each quote was published, or null.
 
-def with_leverage_in_force(quotes: DataFrame, leverage_log: DataFrame) -> DataFrame:
-    """Attach the ``leverage`` that was in force when each quote was published, or null."""
-    return with_change_in_force(quotes, leverage_log).select(*quotes.columns, "change.leverage")
+    Passing a known ``quote_count`` saves counting the quotes.
+    """
+    traced = with_change_in_force(quotes, leverage_log, row_count=quote_count)
+    return traced.select(*quotes.columns, "change.leverage")
 
 
 def validity_periods(leverage_log: DataFrame) -> DataFrame:

@@ -169,11 +169,13 @@ def asof_join(
     row_order: tuple[str, str],
     change_order: tuple[str, str],
     name: str,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the struct ``name``: the last change of each row's key at or before the row's time.
 
     Each order names a time column and a column that is unique within one instant. The struct holds
-    every column of ``changes`` but the key, and is null if no change came early enough.
+    every column of ``changes`` but the key, and is null if no change came early enough. Passing a
+    known ``row_count`` saves counting the rows.
     """
     details = [column for column in changes.columns if column not in (key, *change_order)]
     time, tie = row_order
@@ -185,8 +187,12 @@ def asof_join(
     )
     asking = rows.withColumn("_side", F.lit(1))
     timeline = asking.unionByName(placed, allowMissingColumns=True)
-    row_count, change_count = timeline.selectExpr("count(*)", "count_if(_side = 0)").first()
-    order = SlicedOrder.fit(timeline, [key], [time, "_side", tie], row_count)
+    if row_count is None:
+        total, change_count = timeline.selectExpr("count(*)", "count_if(_side = 0)").first()
+    else:
+        change_count = placed.count()
+        total = row_count + change_count
+    order = SlicedOrder.fit(timeline, [key], [time, "_side", tie], total)
     return order.last_change(asking, placed, change_count, name).select(*rows.columns, name)
 
 
