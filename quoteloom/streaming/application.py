@@ -225,30 +225,38 @@ def start_ordered_topic_service(
     Each quote gets the leverage of its own publish time, as long as batches follow that time and
     ``outputs`` orders leverage by it. ``send`` gets what ``Outputs.encoded`` gives.
     """
-    settings = outputs.settings
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        of_quotes, of_leverage = (
-            batch.where(batch.topic == topic).select(*schemas.ENCODED_LOG.names)
-            for topic in (QUOTES_TOPIC, LEVERAGE_TOPIC)
-        )
-        quotes = decode_records(of_quotes, settings.quote_versions).drop("symbol")
-        changes = decode_leverage(of_leverage, settings.leverage_schema_id)
-        with (
-            cached(without_used_payloads(quotes)) as quotes,
-            cached(without_used_payloads(changes)) as changes,
-        ):
-            usable = changes.where("status = 'ok' AND record_key IS NOT NULL")
-            usable = usable.select(*schemas.LEVERAGE_LOG.names)
+        quotes = batch.where(batch.topic == QUOTES_TOPIC)
+        changes = batch.where(batch.topic == LEVERAGE_TOPIC)
+        usable = changes.where("status = 'ok' AND record_key IS NOT NULL")
+        usable = usable.select(*schemas.LEVERAGE_LOG.names)
+        with cached(batch):
+            # This write fills the cache. Writes that start beside it would each decode the batch.
+            outputs.skipped_quotes.append(skipped_records(quotes), batch_id)
             together(
                 batch.sparkSession,
                 lambda: _serve_in_order(quotes, usable, batch_id, outputs),
-                lambda: outputs.skipped_quotes.append(skipped_records(quotes), batch_id),
                 lambda: outputs.skipped_leverage.append(skipped_records(changes), batch_id),
             )
         send(outputs.encoded(batch_id), batch_id)
 
-    return start(records, handle, outputs.sinks, progress_dir, every)
+    decoded = _decode_input_topics(records, outputs.settings)
+    return start(decoded, handle, outputs.sinks, progress_dir, every)
+
+
+def _decode_input_topics(records: DataFrame, settings: Settings) -> DataFrame:
+    """The records of both input topics with their ``status`` and the fields of their ``topic``.
+
+    On the stream, a filter by topic reaches the scan. On a micro-batch it would read every record.
+    """
+    of_quotes, of_leverage = (
+        records.where(records.topic == topic).select(*schemas.ENCODED_LOG.names, "topic")
+        for topic in (QUOTES_TOPIC, LEVERAGE_TOPIC)
+    )
+    quotes = decode_records(of_quotes, settings.quote_versions).drop("symbol")
+    changes = decode_leverage(of_leverage, settings.leverage_schema_id)
+    return without_used_payloads(quotes.unionByName(changes, allowMissingColumns=True))
 
 
 def _start_intake(
